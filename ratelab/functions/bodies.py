@@ -3,8 +3,12 @@
 A body must be exactly one standard JSON object. A repeated key's last value counts, a rate is a
 finite number or a string holding one, and the time is a JSON integer.
 
-Most bodies are clean and are read once, straight into doubles. Only a body that fails that
-reading is read again with its values as text, so that one bad value spares its neighbours.
+``from_json`` gives up on a value of the wrong type, so a body is read in up to three ways, each
+slower and more lenient than the one before. Most bodies need only the first.
+
+1. Rates as doubles.
+2. Rates as text, so that one bad value spares its neighbours.
+3. Both members as text, which tells broken JSON from a member of the wrong type.
 """
 
 from collections.abc import Callable
@@ -12,7 +16,7 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ratelab.functions.numbers import is_finite, text_to_rate
+from ratelab.functions.numbers import JSON_NUMBER, finite_or_null, is_finite, text_to_number
 
 STANDARD_JSON = {
     "allowSingleQuotes": "false",
@@ -20,6 +24,9 @@ STANDARD_JSON = {
     "columnNameOfCorruptRecord": "failure",
 }
 
+# The opening quote of a string that starts like a number or an object, escaped or not.
+LOOKALIKE_STRING = r'"(?=[-0-9{]|\\u00(?:2[dD]|3[0-9]|7[bB]))'
+
 
 def decode_body(body: Column, member: str) -> Column:
     """A struct of ``well_formed``, ``epoch`` and ``rates``, the object under ``member``.
@@ -28,34 +35,33 @@ def decode_body(body: Column, member: str) -> Column:
     maps to null.
     """
 
-    def choose(clean: Column) -> Column:
-        rates = clean[member]
-        values = F.map_values(rates)
-        overflowed = ~(is_finite(F.array_min(values)) & is_finite(F.array_max(values)))
-        return F.when(
-            clean.isNotNull() & ~F.coalesce(overflowed, F.lit(False)),
-            _decoded(F.lit(True), clean["timestamp"], rates),
-        ).otherwise(_decode_leniently(body, member))
+    def read(values: str, to_doubles: Callable[[Column], Column]) -> Column:
+        def decoded(found: Column) -> Column:
+            rates = to_doubles(found[member])
+            return F.when(found.isNotNull(), _decoded(F.lit(True), found["timestamp"], rates))
+
+        return _let(_object(body, f"timestamp bigint, {member} map<string,{values}>"), decoded)
 
-    def settle_repeats(decoded: Column) -> Column:
-        return decoded.withField("rates", _last_value_wins(decoded["rates"]))
+    def tidy(decoded: Column) -> Column:
+        rates = _let(_last_value_wins(decoded["rates"]), _without_overflows)
+        return _decoded(decoded["well_formed"], decoded["epoch"], rates)
 
-    clean = _let(_read(body, f"timestamp bigint, {member} map<string,double>"), _only_object)
-    return _let(_let(clean, choose), settle_repeats)
+    readings = (read("double", lambda rates: rates), read("string", _numbers), _as_text(body, member))
+    return _let(F.coalesce(*readings), tidy)
 
 
 def outline_body(body: Column, member: str) -> Column:
     """A struct of ``epoch`` and ``has_rates``: ``decode_body`` without the cost of the values."""
 
-    def outline(epoch: Column, rates: Column) -> Column:
-        return F.struct(epoch.alias("epoch"), rates.isNotNull().alias("has_rates"))
+    def outline(found: Column, epoch: str, rates: str) -> Column:
+        has_rates = found[rates].isNotNull().alias("has_rates")
+        return F.when(found.isNotNull(), F.struct(found[epoch].alias("epoch"), has_rates))
 
-    def choose(clean: Column) -> Column:
-        lenient = _let(_decode_leniently(body, member), lambda d: outline(d["epoch"], d["rates"]))
-        return F.when(clean.isNull(), lenient).otherwise(outline(clean["timestamp"], clean[member]))
-
-    clean = _let(_read(body, f"timestamp bigint, {member} struct<unread:string>"), _only_object)
-    return _let(clean, choose)
+    quick = _object(body, f"timestamp bigint, {member} struct<unread:string>")
+    return F.coalesce(
+        _let(quick, lambda found: outline(found, "timestamp", member)),
+        _let(_as_text(body, member), lambda found: outline(found, "epoch", "rates")),
+    )
 
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -63,44 +69,49 @@ def _let(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: use(bound))[0]
 
 
-def _read(body: Column, members: str) -> Column:
-    """Parse the body inside a frame, because ``from_json`` ignores text after the first value."""
-    framed = F.concat(F.lit('{"found":['), body, F.lit('],"closed":true}'))
-    schema = f"found array<struct<{members}>>, closed boolean, failure string"
-    return F.from_json(framed, schema, STANDARD_JSON)
+def _object(body: Column, members: str) -> Column:
+    """The body's members; null unless it is one object whose members have the asked types.
+
+    The body is parsed inside a frame, because ``from_json`` ignores text after the first value.
+    """
+
+    def only_item(read: Column) -> Column:
+        whole = read["failure"].isNull() & read["closed"] & (F.size(read["items"]) == 1)
+        return F.when(whole, read["items"][0])
+
+    framed = F.concat(F.lit('{"items":['), body, F.lit('],"closed":true}'))
+    schema = f"items array<struct<{members}>>, closed boolean, failure string"
+    return _let(F.from_json(framed, schema, STANDARD_JSON), only_item)
 
 
-def _only_object(read: Column) -> Column:
-    """The body's members; null unless it is one object whose members have the asked types."""
-    whole = read["failure"].isNull() & read["closed"] & (F.size(read["found"]) == 1)
-    return F.when(whole, read["found"][0])
+def _as_text(body: Column, member: str) -> Column:
+    """Decode any body. Strings lose their quotes as text, so lookalikes get a mark first."""
+
+    def decoded(found: Column) -> Column:
+        unmarked = F.from_json(body, f"{member} string")[member]
+        rates = _numbers(F.from_json(unmarked, "map<string,string>"))
+        time = found["timestamp"]
+        epoch = F.when(time.rlike(JSON_NUMBER), time.try_cast("bigint"))
+        return _decoded(found.isNotNull(), epoch, F.when(found[member].startswith("{"), rates))
+
+    marked = F.regexp_replace(body, LOOKALIKE_STRING, '"_')
+    return _let(_object(marked, f"timestamp string, {member} string"), decoded)
 
 
 def _decoded(well_formed: Column, epoch: Column, rates: Column) -> Column:
     return F.struct(well_formed.alias("well_formed"), epoch.alias("epoch"), rates.alias("rates"))
 
 
-def _decode_leniently(body: Column, member: str) -> Column:
-    def from_texts(read: Column) -> Column:
-        members = F.get(read["found"], 0)
-        time = members["timestamp"]
-        epoch = F.when(F.schema_of_variant(time) == "BIGINT", time.try_cast("bigint"))
-        rates = F.transform_values(members[member], lambda _, text: text_to_rate(text))
-
-        # A failure is either broken JSON or a member that is no object. Any value can be read as
-        # text, so a reading as text tells the two apart.
-        def diagnose(raw: Column) -> Column:
-            return _decoded(
-                raw.isNotNull(),
-                F.when(raw.isNotNull(), epoch),
-                F.when(raw[member].startswith("{"), rates),
-            )
+def _numbers(texts: Column) -> Column:
+    return F.transform_values(texts, lambda _, text: text_to_number(text))
 
-        return F.when(
-            _only_object(read).isNotNull(), _decoded(F.lit(True), epoch, rates)
-        ).otherwise(_let(_let(_read(body, f"{member} string"), _only_object), diagnose))
 
-    return _let(_read(body, f"timestamp variant, {member} map<string,string>"), from_texts)
+def _without_overflows(rates: Column) -> Column:
+    """A number such as ``1e999`` is read as infinity. Few maps have one, so few are rebuilt."""
+    values = F.map_values(rates)
+    in_range = _let(F.array_min(values), is_finite) & _let(F.array_max(values), is_finite)
+    rebuilt = F.transform_values(rates, lambda _, rate: finite_or_null(rate))
+    return F.when(in_range, rates).otherwise(rebuilt)
 
 
 def _last_value_wins(rates: Column) -> Column:

@@ -25,13 +25,12 @@ def finite_or_null(value: Column) -> Column:
     return F.when(is_finite(value), value)
 
 
-def text_to_rate(text: Column) -> Column:
-    """The finite number that ``text`` spells in JSON's grammar, else null.
+def text_to_number(text: Column) -> Column:
+    """The number that ``text`` spells in JSON's grammar, else null.
 
     A plain cast would also take padding, ``NaN``, hexadecimal and suffixes such as ``1d``.
     """
-    number = text.try_cast("double")
-    return F.when(text.rlike(JSON_NUMBER), finite_or_null(number))
+    return F.when(text.rlike(JSON_NUMBER), text.try_cast("double"))
 
 
 def zero_below(value: Column, noise: Column | float) -> Column:

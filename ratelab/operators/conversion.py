@@ -49,7 +49,7 @@ def implied_rates(quotes: DataFrame, root: str = defaults.BASE) -> DataFrame:
         F.lit(root).alias("currency"), F.lit(None).cast("string").alias("via"), F.lit(1.0).alias("rate")
     )
     levels = []
-    while not (reached := LookupTable(level, ["currency"])).is_empty:
+    while not (reached := LookupTable(checkpoint(level), ["currency"])).is_empty:
         levels.append(reached.table.withColumn("hops", F.lit(len(levels))))
         links = checkpoint(reached.attach(links, "anti"))
         leaving = links.select(

@@ -9,10 +9,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratelab import defaults
+from ratelab.functions.numbers import is_positive
 from ratelab.functions.times import utc_day
-from ratelab.operators.joins import lookup
+from ratelab.operators.joins import LookupTable, lookup
 from ratelab.operators.refits import by_day
-from ratelab.operators.versions import rates_in_force
+from ratelab.operators.versions import rates_in_force, recency
 from ratelab.workspace import checkpoint
 
 # Fewer returns than this say too little about how a currency moves.
@@ -45,8 +46,21 @@ def day_bars(observations: DataFrame) -> DataFrame:
 
 
 def closes(observations: DataFrame) -> DataFrame:
-    """One ``close_rate`` per currency and date that has a rate in force."""
-    return day_bars(observations).select("currency", "date", "close_rate")
+    """One ``close_rate`` per currency and date that has a rate in force.
+
+    A day's last write at its last timestamp is the close unless its rate is unusable, and finding
+    it combines map-side. Only for the few other days are all corrections resolved by a shuffle.
+    """
+    day = ["currency", "date"]
+    quotes = observations.where(F.col("currency").isNotNull() & F.col("timestamp").isNotNull())
+    quotes = quotes.withColumn("date", utc_day("timestamp"))
+    last = checkpoint(quotes.groupBy(*day).agg(F.max_by("rate", recency()).alias("close_rate")))
+    stands = is_positive(F.col("close_rate"))
+    unsettled = LookupTable(last.where(~stands.eqNullSafe(True)).select(*day), day)
+    if unsettled.is_empty:
+        return last
+    resolved = day_bars(unsettled.attach(quotes, "semi"))
+    return last.where(stands).unionByName(resolved.select(*day, "close_rate"))
 
 
 def with_returns(day_closes: DataFrame) -> DataFrame:

@@ -18,31 +18,39 @@ SALTS = 256
 
 
 class LookupTable:
-    """A table with one row per key, computed once and measured, to be joined onto skewed rows.
+    """A table with one row per key, measured so that it can be joined onto skewed rows.
 
     The number of currencies has no bound, so the table is broadcast only if it turns out smaller
     than ``spark.ratelab.broadcastBytes``. Otherwise the join shuffles, with hot keys salted.
+    The table is read more than once, so it should come from a checkpoint or a cache.
     """
 
     def __init__(self, table: DataFrame, keys: Sequence[str]):
-        self.keys = list(keys)
-        self.table = checkpoint(table)
+        self.table, self.keys = table, list(keys)
         width = _bytes(F.struct(*table.columns), table.schema)
-        self.n_bytes = self.table.agg(F.sum(width)).first()[0] or 0
+        self.n_bytes = table.agg(F.sum(width)).first()[0] or 0
 
     @property
     def is_empty(self) -> bool:
         return self.n_bytes == 0
 
-    def attach(self, rows: DataFrame, how: str = "left") -> DataFrame:
-        """``rows`` joined with the table; ``how`` is ``left``, ``inner``, ``semi`` or ``anti``."""
-        limit = int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(BROADCAST_BYTES)))
-        if self.n_bytes <= limit:
+    @property
+    def is_small(self) -> bool:
+        limit = self.table.sparkSession.conf.get(BROADCAST_SETTING, str(BROADCAST_BYTES))
+        return self.n_bytes <= int(limit)
+
+    def attach(self, rows: DataFrame, how: str = "left", like: DataFrame | None = None) -> DataFrame:
+        """``rows`` joined with the table; ``how`` is ``left``, ``inner``, ``semi`` or ``anti``.
+
+        Finding the hot keys takes a pass over ``rows``, or over ``like`` if that is given: a
+        frame with much the same keys that is cheaper to compute.
+        """
+        if self.is_small:
             return rows.join(F.broadcast(self.table), self.keys, how)
 
         key = F.xxhash64(*self.keys)
-        frequent = rows.select(key.alias("key")).freqItems(["key"], HOT_SHARE).first()[0]
-        is_hot = key.isin(frequent)
+        keys = (rows if like is None else like).select(key.alias("key"))
+        is_hot = key.isin(keys.freqItems(["key"], HOT_SHARE).first()[0])
         # The salt comes from the row's content, so a retried task sends each row the same way.
         salt = F.when(is_hot, F.pmod(F.xxhash64(*rows.columns), F.lit(SALTS))).otherwise(0)
         every_salt = F.sequence(F.lit(0), F.when(is_hot, SALTS - 1).otherwise(0))
@@ -51,9 +59,15 @@ class LookupTable:
         return salted.join(copies, [*self.keys, "salt"], how).drop("salt")
 
 
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join a table with one row per key onto ``rows``; see ``LookupTable``."""
-    return LookupTable(table, keys).attach(rows, how)
+def lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    like: DataFrame | None = None,
+) -> DataFrame:
+    """Compute a table with one row per key once and join it onto ``rows``; see ``LookupTable``."""
+    return LookupTable(checkpoint(table), keys).attach(rows, how, like)
 
 
 def as_of(probes: DataFrame, rates: DataFrame, at: str, slice_seconds: int = DAY) -> DataFrame:
@@ -68,10 +82,12 @@ def as_of(probes: DataFrame, rates: DataFrame, at: str, slice_seconds: int = DAY
     marks = rates.select(
         "currency", F.col("timestamp").alias(at), F.col("timestamp").alias("rate_timestamp"), "rate"
     )
+    # A slice that cannot be null spares the two readers of the timeline different null filters,
+    # which would keep Spark from sharing the shuffles beneath it.
     timeline = (
         probes.unionByName(marks, allowMissingColumns=True)
-        .dropna(subset=["currency", at])
-        .withColumn("slice", period_number(at, slice_seconds))
+        .where(F.col("currency").isNotNull() & F.col(at).isNotNull())
+        .withColumn("slice", F.coalesce(period_number(at, slice_seconds), F.lit(0)))
     )
     found = ("rate_timestamp", "rate")
 

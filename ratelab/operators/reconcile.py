@@ -112,11 +112,12 @@ def gaps_over_history(
     conversions: DataFrame, rates: DataFrame, base: str = defaults.BASE
 ) -> DataFrame:
     """Per currency, how far each of the second provider's quotes lay from the rate then in force."""
-    responses = payloads.once_each(payloads.with_base(conversions, base))
+    # Copies are dropped after decoding, so that both passes of the join share the decoded shuffle.
+    decoded = payloads.decode(payloads.with_base(conversions, base), CONVERSIONS)
     quotes = (
-        payloads.quotes(responses, CONVERSIONS)
-        .where(F.col("rate") > 0)
-        .select("currency", "fetched_at", F.col("rate").alias("quoted_rate"))
+        payloads.once_each(decoded.select("seq", "fetched_at", "rates"))
+        .select("fetched_at", F.explode("rates").alias("currency", "quoted_rate"))
+        .where(F.col("quoted_rate") > 0)
     )
     gap = F.abs(F.col("quoted_rate") - F.col("rate")) / F.col("rate")
     return (

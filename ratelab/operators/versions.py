@@ -1,18 +1,29 @@
 """Repeats and corrections: which of the rows written for one currency and timestamp counts."""
 
 from collections.abc import Sequence
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratelab import schemas
 from ratelab.functions.numbers import is_positive
-from ratelab.operators.joins import lookup
+from ratelab.functions.times import utc_day
+from ratelab.operators.joins import LookupTable, lookup
 from ratelab.operators.ordering import with_neighbours
+from ratelab.workspace import checkpoint
 
 KEY = ("currency", "timestamp")
 
 
+def recency() -> Column:
+    """One number that orders rows by ``timestamp``, then ``seq``.
+
+    A struct would order them too, but makes Spark sort the rows instead of hashing them.
+    """
+    return F.unix_micros("timestamp").cast("decimal(19,0)") * F.lit(Decimal(2**64)) + F.col("seq")
+
+
 def last_writes(rows: DataFrame, keys: Sequence[str] = KEY) -> DataFrame:
     """The row with the highest ``seq`` for each key; rows with a null in the key are dropped.
 
@@ -47,7 +58,14 @@ def survivors(observations: DataFrame) -> DataFrame:
 
 
 def beside_stored(incoming: DataFrame, stored: DataFrame) -> DataFrame:
-    """Give incoming rows, one per key, the ``old_rate`` and ``old_seq`` stored for that key."""
+    """Give incoming rows, one per key, the ``old_rate`` and ``old_seq`` stored for that key.
+
+    ``incoming`` should come from a checkpoint or a cache. If its keys are few enough to broadcast,
+    as in an hourly batch, the other stored rows are dropped at the scan and never shuffled.
+    """
+    keys = LookupTable(incoming.select(*KEY), KEY)
+    if keys.is_small:
+        stored = keys.attach(stored, "semi")
     old = last_writes(stored.select(*KEY, "rate", "seq"))
     renamed = old.withColumnsRenamed({"rate": "old_rate", "seq": "old_seq"})
     return incoming.join(renamed, list(KEY), "left")
@@ -68,7 +86,11 @@ def merge_actions(incoming: DataFrame, stored: DataFrame) -> DataFrame:
         .when(F.col("old_rate") == F.col("rate"), "unchanged")
         .otherwise("update")
     )
-    return beside_stored(last_writes(incoming), stored).select(
+    incoming = checkpoint(last_writes(incoming))
+    day = utc_day("timestamp").alias("day")
+    # The calendar bounds the batch's days, so they can be broadcast to cut the stored rows down.
+    days = F.broadcast(incoming.select(day).distinct())
+    return beside_stored(incoming, stored.select("*", day).join(days, "day", "semi")).select(
         *KEY,
         action.alias("action"),
         "old_rate",
