@@ -215,7 +215,9 @@ def run_cycle(
     file_format="parquet",
 ):
     """Ingest, forecast and verify in a row, with all tables under one root."""
-    landed = (landing.read(spark, path, file_format=file_format) for path in (responses, conversions))
+    landed = (
+        landing.read(spark, path, file_format=file_format) for path in (responses, conversions)
+    )
     cycle.run(*landed, cycle.Folders(root), base, symbols, zone, horizon, watchlist)
 
 
@@ -225,6 +227,12 @@ def run_compact(spark, store, target):
     maintenance.compact(spark, store, target)
 
 
+@command("refile")
+def run_refile(spark, store, target, *, zone=defaults.ZONE):
+    """Rewrite an appended store into a new folder that quotes can be merged into."""
+    maintenance.refile(spark, store, target, zone)
+
+
 @command("migrate")
 def run_migrate(spark, snapshots, target):
     """Copy a store with one folder per snapshot into a new table filed by date."""
@@ -301,7 +309,8 @@ def run_stream_bars(
 ):
     """Keep a table of hourly bars."""
     stream = landing.stream(spark, quotes, schemas.QUOTE_RECORD, file_format)
-    live_tables.keep_hourly_bars(stream, store, rejects, table, checkpoint, every).awaitTermination()
+    query = live_tables.keep_hourly_bars(stream, store, rejects, table, checkpoint, every)
+    query.awaitTermination()
 
 
 @command("stream-models")

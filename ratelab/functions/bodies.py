@@ -46,8 +46,8 @@ def decode_body(body: Column, member: str) -> Column:
         rates = _let(_last_value_wins(decoded["rates"]), _without_overflows)
         return _decoded(decoded["well_formed"], decoded["epoch"], rates)
 
-    readings = (read("double", lambda rates: rates), read("string", _numbers), _as_text(body, member))
-    return _let(F.coalesce(*readings), tidy)
+    as_doubles, as_strings = read("double", lambda rates: rates), read("string", _numbers)
+    return _let(F.coalesce(as_doubles, as_strings, _as_text(body, member)), tidy)
 
 
 def outline_body(body: Column, member: str) -> Column:

@@ -54,7 +54,7 @@ def run(
 
 
 def summary(conversions: DataFrame, folders: Folders, base: str = defaults.BASE) -> DataFrame:
-    """Per stored currency: its size, its latest rate beside the quote, and its farthest forecast."""
+    """Per stored currency: its size, its latest rate beside the quote, its farthest forecast."""
     spark = conversions.sparkSession
     stored = store.read(spark, folders.store)
     sizes = stored.groupBy("currency").agg(F.count("*").alias("n_obs"))

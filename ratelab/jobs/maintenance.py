@@ -1,6 +1,6 @@
 """Housekeeping of a store.
 
-Compaction and migration write to a folder that must not exist yet and only read their source.
+Compacting, refiling and migrating write to a folder that must not exist yet and only read a store.
 A stop at any point therefore loses nothing; readers are switched over once the job has returned.
 """
 
@@ -8,7 +8,8 @@ from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ratelab import schemas
+from ratelab import defaults, schemas
+from ratelab.functions.times import local_day
 from ratelab.operators import profile, versions
 from ratelab.sources import files, snapshots, store
 
@@ -23,6 +24,20 @@ def compact(spark: SparkSession, store_root: str, target_root: str) -> None:
     files.partitioned_writer(kept, "date", order=versions.KEY).parquet(target_root)
 
 
+def refile(
+    spark: SparkSession, store_root: str, target_root: str, zone: str = defaults.ZONE
+) -> None:
+    """Turn an appended store into one that can be merged into.
+
+    A merge looks for a stored row under the day of its timestamp. So each key's last write is
+    filed under its day in ``zone``, whatever date its host gave it. Keyless rows are left out.
+    """
+    store.finish_stopped_merges(spark, store_root)
+    last = versions.last_writes(store.read(spark, store_root).drop("date"))
+    dated = last.withColumn("date", local_day("timestamp", zone))
+    files.partitioned_writer(dated, "date").parquet(target_root)
+
+
 def migrate(spark: SparkSession, snapshots_root: str, target_root: str) -> int:
     """Copy a store in the old snapshot layout into one table by date; return its row count."""
     old = snapshots.read(spark, snapshots_root)

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratelab import defaults
+from ratelab.functions.numbers import finite_or_null
+from ratelab.functions.times import DAY, seconds_between
 from ratelab.operators import profile
 from ratelab.operators.joins import LookupTable, as_of
 from ratelab.workspace import checkpoint
@@ -22,12 +24,28 @@ def convert_amounts(requests: DataFrame, rates: DataFrame) -> DataFrame:
         requests.select("request_id", *moment, "usd_amount")
         .distinct()
         .join(answers, moment, "left")
-        .select(
-            "request_id",
-            "currency",
-            "rate_timestamp",
-            "rate",
-            (F.col("usd_amount") * F.col("rate")).alias("converted_amount"),
+        .withColumn("converted_amount", F.col("usd_amount") * F.col("rate"))
+    )
+
+
+def freshness(converted: DataFrame, stale_seconds: int = DAY) -> DataFrame:
+    """Per currency, the requests of ``convert_amounts`` that got no rate or an old one.
+
+    ``exposed_usd`` is the amount of those requests, refunds counting like payments. It shows for
+    which currencies more frequent polling would matter.
+    """
+    age = seconds_between("rate_timestamp", "requested_at")
+    unanswered, stale = F.col("rate").isNull(), age > stale_seconds
+    exposed = F.when(unanswered | stale, F.abs(finite_or_null(F.col("usd_amount"))))
+    return (
+        converted.where(F.col("currency").isNotNull() & F.col("requested_at").isNotNull())
+        .groupBy("currency")
+        .agg(
+            F.count("*").alias("n_requests"),
+            F.count_if(unanswered).alias("n_unanswered"),
+            F.count_if(stale).alias("n_stale"),
+            F.max(age).alias("max_age_seconds"),
+            F.coalesce(F.sum(exposed), F.lit(0.0)).alias("exposed_usd"),
         )
     )
 
@@ -46,7 +64,9 @@ def implied_rates(quotes: DataFrame, root: str = defaults.BASE) -> DataFrame:
     links = newest.select("base", "currency", F.col("rate").alias("link_rate"))
 
     level = quotes.sparkSession.range(1, numPartitions=1).select(
-        F.lit(root).alias("currency"), F.lit(None).cast("string").alias("via"), F.lit(1.0).alias("rate")
+        F.lit(root).alias("currency"),
+        F.lit(None).cast("string").alias("via"),
+        F.lit(1.0).alias("rate"),
     )
     levels = []
     while not (reached := LookupTable(checkpoint(level), ["currency"])).is_empty:

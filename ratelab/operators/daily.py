@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from ratelab import defaults
 from ratelab.functions.numbers import is_positive
-from ratelab.functions.times import utc_day
+from ratelab.functions.times import DAY, utc_day
 from ratelab.operators.joins import LookupTable, lookup
-from ratelab.operators.refits import by_day
+from ratelab.operators.ordering import by_day
 from ratelab.operators.versions import rates_in_force, recency
 from ratelab.workspace import checkpoint
 
@@ -45,6 +45,40 @@ def day_bars(observations: DataFrame) -> DataFrame:
     return bars(rates_in_force(observations), utc_day("timestamp").alias("date"))
 
 
+def time_weighted(rates: DataFrame) -> DataFrame:
+    """Each day's mean rate weighted by how long each rate stood, beside the plain mean.
+
+    A burst of quotes pulls the plain mean towards its hour; this mean does not depend on polling.
+    A rate stands until the next one, over midnight too. ``covered_seconds`` is less than a day
+    only on a currency's first day. ``rates`` has one row per currency and timestamp.
+    """
+    second = F.unix_micros("timestamp") / 1e6 - F.unix_date("date").cast("bigint") * DAY
+    in_day = Window.partitionBy("currency", "date").orderBy("second")
+    stood = F.lead("second", default=float(DAY)).over(in_day) - F.col("second")
+    carried_in = F.lag("close_rate").over(by_day())
+    covered = F.when(carried_in.isNull(), DAY - F.col("first_second")).otherwise(DAY)
+    area = F.col("area") + F.coalesce(carried_in * F.col("first_second"), F.lit(0.0))
+    return (
+        rates.withColumn("date", utc_day("timestamp"))
+        .withColumn("second", second)
+        .withColumn("stood", stood)
+        .groupBy("currency", "date")
+        .agg(
+            F.avg("rate").alias("mean_rate"),
+            F.sum(F.col("rate") * F.col("stood")).alias("area"),
+            F.min("second").alias("first_second"),
+            F.max_by("rate", "second").alias("close_rate"),
+        )
+        .select(
+            "currency",
+            "date",
+            (area / covered).alias("weighted_rate"),
+            "mean_rate",
+            covered.alias("covered_seconds"),
+        )
+    )
+
+
 def closes(observations: DataFrame) -> DataFrame:
     """One ``close_rate`` per currency and date that has a rate in force.
 

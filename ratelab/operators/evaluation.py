@@ -11,6 +11,7 @@ from ratelab.functions import lines
 from ratelab.functions.numbers import zero_below
 from ratelab.operators import refits, trend
 from ratelab.operators.joins import lookup
+from ratelab.operators.ordering import by_day
 
 # An error below this share of the mean absolute test rate is rounding noise.
 ERROR_NOISE = 1e-9
@@ -46,6 +47,31 @@ def backtest(
     )
 
 
+def band_coverage(
+    rows: DataFrame, cutoff: datetime.date, horizon: int = defaults.HORIZON_DAYS
+) -> DataFrame:
+    """Per currency, how many held-out rows fell outside the band drawn on ``cutoff``.
+
+    The band assumes independent residuals, which a wandering rate does not have, so ``coverage``
+    is usually well below 95%. This measures by how much.
+    """
+    bands = refits.with_bands(rows.where(F.col("date") <= cutoff)).select(
+        "currency", "n_obs", "mean_day", "mean_rate", "mean_abs_rate", "slope", "sxx", "sse"
+    )
+    residual = F.col("rate") - lines.rate_at("date")
+    reach = refits.half_width("date") + ERROR_NOISE * F.col("mean_abs_rate")
+    return (
+        lookup(_held_out(rows, cutoff, horizon), bands, trend.SERIES, "inner")
+        .groupBy("currency")
+        .agg(
+            F.count("*").alias("n_test"),
+            F.count_if(residual < -reach).alias("n_below"),
+            F.count_if(residual > reach).alias("n_above"),
+        )
+        .withColumn("coverage", 1 - (F.col("n_below") + F.col("n_above")) / F.col("n_test"))
+    )
+
+
 def best_history_length(
     rows: DataFrame,
     cutoff: datetime.date,
@@ -99,7 +125,7 @@ def error_by_horizon(rows: DataFrame, horizon: int = defaults.HORIZON_DAYS) -> D
     trend.check_horizon(horizon)
     days = refits.day_summaries(rows.where(F.col("rate") > 0))
     outcome = F.struct(F.col("date").alias("target"), F.col("day_mean").alias("actual"))
-    outcomes = F.collect_list(outcome).over(refits.by_day().rangeBetween(1, horizon))
+    outcomes = F.collect_list(outcome).over(by_day().rangeBetween(1, horizon))
 
     def relative_error(forecast: Column) -> Column:
         return F.avg(F.abs(forecast - F.col("actual")) / F.col("actual"))

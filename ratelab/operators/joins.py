@@ -10,7 +10,7 @@ from ratelab.functions.times import DAY, period_number
 from ratelab.workspace import checkpoint
 
 BROADCAST_SETTING = "spark.ratelab.broadcastBytes"
-BROADCAST_BYTES = 64 * 1024 * 1024
+BROADCAST_BYTES = 32 * 1024 * 1024
 
 # A key is hot if it holds more than this share of the rows; it is then spread over SALTS tasks.
 HOT_SHARE = 0.001
@@ -39,7 +39,9 @@ class LookupTable:
         limit = self.table.sparkSession.conf.get(BROADCAST_SETTING, str(BROADCAST_BYTES))
         return self.n_bytes <= int(limit)
 
-    def attach(self, rows: DataFrame, how: str = "left", like: DataFrame | None = None) -> DataFrame:
+    def attach(
+        self, rows: DataFrame, how: str = "left", like: DataFrame | None = None
+    ) -> DataFrame:
         """``rows`` joined with the table; ``how`` is ``left``, ``inner``, ``semi`` or ``anti``.
 
         Finding the hot keys takes a pass over ``rows``, or over ``like`` if that is given: a

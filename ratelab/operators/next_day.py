@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ratelab.functions.numbers import clip
 from ratelab.operators.daily import LARGEST_MOVE, with_ordinary_moves
-from ratelab.operators.refits import by_day
+from ratelab.operators.ordering import by_day
 from ratelab.workspace import checkpoint
 
 # Moves are measured in units of the currency's mean move over this many earlier days, so that

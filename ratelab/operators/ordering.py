@@ -1,18 +1,23 @@
-"""Ordered scans over groups that may be too large for one task.
+"""Ordered scans that never put a group of unbounded size into one task.
 
-The rows are cut into ranges of their sort order, which are even whatever the skew. A window then
-runs inside each range, and what it needs from other ranges comes from one row per range.
-The keys must not be null, and the order must be unique within a key.
+Where a group has no natural bound, its rows are cut into ranges of their sort order, which are
+even whatever the skew. A window then runs inside each range, and what it needs from other ranges
+comes from one row per range. The keys must not be null, and the order must be unique within a key.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ratelab.workspace import checkpoint
 
 
+def by_day() -> WindowSpec:
+    """A currency's days in order, for tables with one row a day. Range frames count days."""
+    return Window.partitionBy("currency").orderBy(F.unix_date("date"))
+
+
 def with_earlier_max(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: Column, name: str
 ) -> DataFrame:
@@ -34,7 +39,7 @@ def with_earlier_max(
 
 
 def with_neighbours(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Add ``position`` within the key, from 1, and the rows ``previous`` and ``next`` as structs."""
+    """Add ``position`` within the key, from 1, and the ``previous`` and ``next`` row."""
     sliced = _range_slices(rows, [*keys, *order])
     piece = [*keys, "slice"]
     row = F.struct(*order, *(name for name in rows.columns if name not in {*keys, *order}))
@@ -82,5 +87,5 @@ def _range_slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     return checkpoint(rows.repartitionByRange(*order).withColumn("slice", F.spark_partition_id()))
 
 
-def _before(window):
+def _before(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)

@@ -3,7 +3,8 @@
 The HTTP status is never consulted: providers send errors with 200 and good bodies without it.
 """
 
-from collections.abc import Sequence
+import functools
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -44,13 +45,13 @@ def with_base(payloads: DataFrame, base: str = defaults.BASE) -> DataFrame:
 
 def decode(payloads: DataFrame, feed: Feed) -> DataFrame:
     """Add ``well_formed``, the quote ``timestamp`` and the map ``rates``, null where unusable."""
-    decoded = _with_fields(payloads, decode_body(F.col("body"), feed.member))
+    decoded = _with_fields(payloads, _reading(decode_body, feed.member))
     return decoded.withColumn("timestamp", feed.quote_time()).drop("epoch")
 
 
 def outline(payloads: DataFrame, feed: Feed) -> DataFrame:
     """Add the quote ``timestamp`` and whether the response is ``good``, reading no rates."""
-    outlined = _with_fields(payloads, outline_body(F.col("body"), feed.member))
+    outlined = _with_fields(payloads, _reading(outline_body, feed.member))
     return (
         outlined.withColumn("timestamp", feed.quote_time())
         .withColumn("good", F.col("has_rates") & F.col("timestamp").isNotNull())
@@ -159,6 +160,12 @@ def rebase(payloads: DataFrame, feed: Feed, base: str = defaults.BASE) -> DataFr
     )
 
 
+@functools.cache
+def _reading(read: Callable[[Column, str], Column], member: str) -> Column:
+    """These expressions take thousands of calls into the JVM to build, so each is built once."""
+    return read(F.col("body"), member)
+
+
 def _with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     """Spread a costly struct into columns.
 

@@ -29,7 +29,9 @@ def side_by_side(quotes: DataFrame, observations: DataFrame) -> DataFrame:
         "currency", F.col("rate").alias("quoted_rate"), F.lit(True).alias("is_quoted")
     )
     stored = profile.latest(observations.drop("date").dropna(subset="currency")).select(
-        "currency", finite_or_null(F.col("rate")).alias("stored_rate"), F.lit(True).alias("is_stored")
+        "currency",
+        finite_or_null(F.col("rate")).alias("stored_rate"),
+        F.lit(True).alias("is_stored"),
     )
     return quoted.join(stored, "currency", "full").fillna(False, ["is_quoted", "is_stored"])
 
@@ -111,7 +113,7 @@ def coverage(quotes: DataFrame, stored: DataFrame) -> DataFrame:
 def gaps_over_history(
     conversions: DataFrame, rates: DataFrame, base: str = defaults.BASE
 ) -> DataFrame:
-    """Per currency, how far each of the second provider's quotes lay from the rate then in force."""
+    """Per currency, how far the second provider's quotes lay from the rate then in force."""
     # Copies are dropped after decoding, so that both passes of the join share the decoded shuffle.
     decoded = payloads.decode(payloads.with_base(conversions, base), CONVERSIONS)
     quotes = (

@@ -6,12 +6,13 @@ determine the line of any span of days, so each refit is a window over a currenc
 
 import datetime
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratelab import defaults
 from ratelab.functions import lines
 from ratelab.functions.numbers import zero_below
+from ratelab.operators.ordering import by_day
 from ratelab.operators.trend import with_horizon
 
 # The normal quantile of a two-sided 95% band.
@@ -22,11 +23,6 @@ RESIDUAL_NOISE = 1e-7
 R_SQUARED_NOISE = 1e-12
 
 
-def by_day() -> WindowSpec:
-    """A currency's days in order; range frames on it count calendar days."""
-    return Window.partitionBy("currency").orderBy(F.unix_date("date"))
-
-
 def day_summaries(rows: DataFrame) -> DataFrame:
     """Per currency and date the count, mean, spread and extremes of the usable rows."""
     return rows.groupBy("currency", "date").agg(
@@ -136,19 +132,28 @@ def diagnostics(rows: DataFrame) -> DataFrame:
     )
 
 
-def intervals(rows: DataFrame, horizon: int = defaults.HORIZON_DAYS, z: float = Z_95) -> DataFrame:
-    """The forecast with its prediction band, for series with three rows and two dates or more."""
+def with_bands(rows: DataFrame) -> DataFrame:
+    """The lines that can have a prediction band: those with three rows and two dates or more."""
+    has_spread = (F.col("n_obs") >= 3) & (F.col("first_date") < F.col("last_date"))
+    return with_residuals(rows).where(has_spread)
+
+
+def half_width(date: str, z: float = Z_95) -> Column:
+    """How far the band of a line from ``with_bands`` reaches to either side on ``date``."""
     n = F.col("n_obs")
-    fitted = with_residuals(rows).where((n >= 3) & (F.col("first_date") < F.col("last_date")))
-    leverage = 1 / n + (F.unix_date("date") - F.col("mean_day")) ** 2 / F.col("sxx")
-    half_width = z * F.sqrt(F.col("sse") / (n - 2) * (1 + leverage))
+    leverage = 1 / n + (F.unix_date(date) - F.col("mean_day")) ** 2 / F.col("sxx")
+    return z * F.sqrt(F.col("sse") / (n - 2) * (1 + leverage))
+
+
+def intervals(rows: DataFrame, horizon: int = defaults.HORIZON_DAYS, z: float = Z_95) -> DataFrame:
+    """The trend forecast with its prediction band."""
     forecast = lines.rate_at("date")
-    return with_horizon(fitted, "last_date", horizon).select(
+    return with_horizon(with_bands(rows), "last_date", horizon).select(
         "currency",
         "date",
         forecast.alias("forecasted_rate"),
-        (forecast - half_width).alias("lower_rate"),
-        (forecast + half_width).alias("upper_rate"),
+        (forecast - half_width("date", z)).alias("lower_rate"),
+        (forecast + half_width("date", z)).alias("upper_rate"),
     )
 
 

@@ -101,12 +101,13 @@ def _surprises(day_closes: DataFrame) -> DataFrame:
             F.col(pattern).alias("expected"),
         )
 
+    each_pattern = F.inline(F.array(*map(candidate, PATTERNS)))
     # A day has a move only if the day before has a close, so the row before is that very day.
     days = Window.partitionBy("currency", "pattern").orderBy("date")
     return (
         with_ordinary_moves(day_closes)
         .withColumns(expected)
-        .select("currency", "date", "steady_rate", move, F.inline(F.array(*map(candidate, PATTERNS))))
+        .select("currency", "date", "steady_rate", move, each_pattern)
         .withColumn("surprise", move - F.col("expected"))
         .withColumn("surprise_before", F.lag("surprise").over(days))
     )

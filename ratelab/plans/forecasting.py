@@ -10,6 +10,7 @@ from ratelab.functions import lines
 from ratelab.functions.times import utc_day
 from ratelab.jobs import forecast
 from ratelab.operators import payloads, records, refits, trend, versions
+from ratelab.plans import inputs
 from ratelab.sources import files, runs, store, tables
 from ratelab.workspace import new_folder
 
@@ -63,7 +64,7 @@ def union_forecasts(
     spark: SparkSession, data_dir: str, run_date: datetime.date = RUN_DATE
 ) -> DataFrame:
     """The daily forecast and the trend forecast in one table, told apart by ``method``."""
-    rows = _usable(spark, data_dir)
+    rows = inputs.usable_rows(spark, data_dir)
     levels = trend.day_levels(rows.where(F.col("date") == run_date))
     return trend.stack(
         {"day": trend.project_levels(levels), "trend": trend.project(trend.fit(rows))}
@@ -81,12 +82,12 @@ def forecast_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trend forecast with a 95% prediction band."""
-    return refits.intervals(_usable(spark, data_dir))
+    return refits.intervals(inputs.usable_rows(spark, data_dir))
 
 
 def training_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """The regression input: every usable row with its day index as feature and rate as label."""
-    return trend.training_set(_usable(spark, data_dir))
+    return trend.training_set(inputs.usable_rows(spark, data_dir))
 
 
 def fit_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,8 +124,4 @@ def score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The projected rate that each request asks for; null where there is no line to ask."""
     requests = tables.read(spark, data_dir, "rate_requests")
     asked = requests.select("request_id", "currency", "target_date").distinct()
-    return trend.score(trend.fit(_usable(spark, data_dir)), asked, "target_date")
-
-
-def _usable(spark: SparkSession, data_dir: str) -> DataFrame:
-    return trend.usable(tables.read(spark, data_dir, "observations"))
+    return trend.score(trend.fit(inputs.usable_rows(spark, data_dir)), asked, "target_date")

@@ -6,6 +6,8 @@ from ratelab.plans.shared_sql import (
     RECORDS,
     USABLE,
     WATCHED,
+    bands,
+    half_width,
     last_writes,
     line_at,
     lines,
@@ -50,18 +52,11 @@ SELECT base, currency, last_date + h AS date, {line_at("last_date + h")} AS fore
 FROM fits, ahead"""
 
 FORECAST_INTERVALS = f"""
-WITH {_FITS}, spreads AS (
-    SELECT currency, sum((rate - {line_at("date")}) ^ 2) AS sse,
-           sum((date - DATE '2024-01-01' - mean_x) ^ 2) AS sxx
-    FROM usable JOIN fits USING (currency) GROUP BY currency),
-bands AS (
-    SELECT currency, last_date + h AS date, {line_at("last_date + h")} AS forecasted_rate,
-           1.96 * sqrt(sse / (n_obs - 2))
-                * sqrt(1 + 1 / n_obs + (last_date + h - DATE '2024-01-01' - mean_x) ^ 2 / sxx) AS half
-    FROM fits JOIN spreads USING (currency), ahead WHERE n_obs >= 3 AND first_date < last_date)
-SELECT currency, date, forecasted_rate, forecasted_rate - half AS lower_rate,
-       forecasted_rate + half AS upper_rate
-FROM bands"""
+WITH {USABLE}, {AHEAD}, {bands("usable")}
+SELECT currency, last_date + h AS date, {line_at("last_date + h")} AS forecasted_rate,
+       forecasted_rate - {half_width("last_date + h")} AS lower_rate,
+       forecasted_rate + {half_width("last_date + h")} AS upper_rate
+FROM bands, ahead"""
 
 TRAINING_SET = f"""
 WITH {USABLE}

@@ -70,7 +70,7 @@ def _play(
     spark: SparkSession,
     data_dir: str,
     job: Callable[..., StreamingQuery],
-    inputs: Sequence[str],
+    table_names: Sequence[str],
     outputs: Sequence[str],
 ) -> str:
     """Run ``job`` on the named tables, its outputs in subfolders of the folder returned."""
@@ -80,6 +80,6 @@ def _play(
     def start(*streams: DataFrame) -> StreamingQuery:
         return job(*streams, *paths, checkpoint=f"{folder}/checkpoint")
 
-    played = (tables.read(spark, data_dir, name) for name in inputs)
+    played = (tables.read(spark, data_dir, name) for name in table_names)
     playback.play(start, f"{folder}/landing", *played)
     return folder

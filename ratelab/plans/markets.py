@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ratelab.operators import blocs, conversion, daily, payloads, versions
+from ratelab.operators import blocs, conversion, daily, payloads
+from ratelab.plans import inputs
 from ratelab.sources import tables
 
 
@@ -11,45 +12,56 @@ def daily_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily.day_bars(tables.read(spark, data_dir, "observations"))
 
 
+def time_weighted_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each currency's daily mean weighted by how long each rate stood, beside the plain mean."""
+    return daily.time_weighted(inputs.rates_in_force(spark, data_dir))
+
+
 def monthly_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each currency's month-average and month-end rate, with the change on the month before."""
-    return daily.monthly(_closes(spark, data_dir))
+    return daily.monthly(inputs.closes(spark, data_dir))
 
 
 def daily_filled_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """A table without gaps: each currency's last known rate on every calendar day."""
-    return daily.filled(_closes(spark, data_dir))
+    return daily.filled(inputs.closes(spark, data_dir))
 
 
 def rolling_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each currency's daily return, 30-day moving average and 30-day volatility."""
-    return daily.volatility(_closes(spark, data_dir))
+    return daily.volatility(inputs.closes(spark, data_dir))
 
 
 def top_movers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten currencies that moved most on each day."""
-    return daily.top_movers(_closes(spark, data_dir))
+    return daily.top_movers(inputs.closes(spark, data_dir))
 
 
 def cross_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each currency's daily rate against each watched currency, derived from the USD rates."""
-    return daily.cross_rates(_closes(spark, data_dir))
+    return daily.cross_rates(inputs.closes(spark, data_dir))
 
 
 def watchlist_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """How closely each currency's daily moves follow each watched currency's."""
-    return daily.correlations(_closes(spark, data_dir))
+    return daily.correlations(inputs.closes(spark, data_dir))
 
 
 def cluster_currencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Eight blocs of currencies that move together from day to day."""
-    return blocs.blocs(daily.returns(_closes(spark, data_dir)))
+    return blocs.blocs(daily.returns(inputs.closes(spark, data_dir)))
 
 
 def convert_amounts_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each requested USD amount at the rate in force when the request was made."""
-    rates = versions.rates_in_force(tables.read(spark, data_dir, "observations"))
-    return conversion.convert_amounts(tables.read(spark, data_dir, "rate_requests"), rates)
+    return _converted(spark, data_dir).select(
+        "request_id", "currency", "rate_timestamp", "rate", "converted_amount"
+    )
+
+
+def request_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per currency, the requests that found no rate or one over a day old, and their amount."""
+    return conversion.freshness(_converted(spark, data_dir))
 
 
 def implied_usd_rates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,5 +70,6 @@ def implied_usd_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return conversion.implied_rates(quotes).withColumnRenamed("rate", "usd_rate")
 
 
-def _closes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return daily.closes(tables.read(spark, data_dir, "observations"))
+def _converted(spark: SparkSession, data_dir: str) -> DataFrame:
+    requests = tables.read(spark, data_dir, "rate_requests")
+    return conversion.convert_amounts(requests, inputs.rates_in_force(spark, data_dir))

@@ -9,6 +9,21 @@ SELECT currency, timestamp::DATE AS date, arg_min(rate, timestamp) AS open_rate,
        avg(rate) AS mean_rate, count(*) AS n_obs
 FROM in_force GROUP BY ALL"""
 
+TIME_WEIGHTED_RATES = f"""
+WITH {IN_FORCE}, spells AS (
+    SELECT currency, rate, timestamp AS since,
+           lead(timestamp, 1, 'infinity') OVER (PARTITION BY currency ORDER BY timestamp) AS until
+    FROM in_force),
+days AS (
+    SELECT currency, timestamp::DATE AS date, avg(rate) AS mean_rate FROM in_force GROUP BY ALL),
+parts AS (
+    SELECT *, (epoch_us(least(until, date + INTERVAL 1 DAY))
+               - epoch_us(greatest(since, date::TIMESTAMP))) / 1e6 AS seconds
+    FROM days JOIN spells USING (currency) WHERE since < date + INTERVAL 1 DAY AND until > date)
+SELECT currency, date, sum(rate * seconds) / sum(seconds) AS weighted_rate, mean_rate,
+       sum(seconds) AS covered_seconds
+FROM parts GROUP BY currency, date, mean_rate"""
+
 MONTHLY_RATES = f"""
 WITH {CLOSES}, months AS (
     SELECT currency, date_trunc('month', date)::DATE AS month_start, count(*)::INT AS n_days,
@@ -40,7 +55,8 @@ WITH {RETURNS}, changes AS (
     SELECT *, close_rate / previous_rate - 1 AS day_change FROM moves
     WHERE close_rate <> previous_rate)
 SELECT date,
-       (row_number() OVER (PARTITION BY date ORDER BY abs(day_change) DESC, currency))::INT AS place,
+       (row_number() OVER (PARTITION BY date ORDER BY abs(day_change) DESC, currency))::INT
+           AS place,
        currency, previous_rate, close_rate, day_change
 FROM changes QUALIFY place <= 10"""
 
@@ -59,13 +75,27 @@ FROM moves m JOIN moves w ON w.date = m.date AND w.currency <> m.currency
 WHERE w.currency IN {WATCHED} AND m.log_return IS NOT NULL AND w.log_return IS NOT NULL
 GROUP BY w.currency, m.currency HAVING count(*) >= 20"""
 
-CONVERT_AMOUNTS_AS_OF = f"""
-WITH {IN_FORCE}, requests AS (
+_ANSWERED = f"""{IN_FORCE}, requests AS (
     SELECT DISTINCT * REPLACE (make_timestamp(epoch_us(requested_at)) AS requested_at)
-    FROM rate_requests)
-SELECT request_id, r.currency, s.timestamp AS rate_timestamp, s.rate,
-       usd_amount * s.rate AS converted_amount
-FROM requests r ASOF LEFT JOIN in_force s ON s.currency = r.currency AND requested_at >= s.timestamp"""
+    FROM rate_requests),
+answered AS (
+    SELECT r.*, s.timestamp AS rate_timestamp, s.rate,
+           (epoch_us(requested_at) - epoch_us(s.timestamp)) // 1000000 AS age
+    FROM requests r
+    ASOF LEFT JOIN in_force s ON s.currency = r.currency AND requested_at >= s.timestamp)"""
+
+CONVERT_AMOUNTS_AS_OF = f"""
+WITH {_ANSWERED}
+SELECT request_id, currency, rate_timestamp, rate, usd_amount * rate AS converted_amount
+FROM answered"""
+
+REQUEST_FRESHNESS = f"""
+WITH {_ANSWERED}
+SELECT currency, count(*) AS n_requests, count(*) - count(rate) AS n_unanswered,
+       count(*) FILTER (age > 86400) AS n_stale, max(age) AS max_age_seconds,
+       coalesce(sum(abs(usd_amount)) FILTER (isfinite(usd_amount) AND coalesce(age > 86400, true)),
+                0) AS exposed_usd
+FROM answered WHERE currency IS NOT NULL AND requested_at IS NOT NULL GROUP BY currency"""
 
 IMPLIED_USD_RATES = f"""
 WITH RECURSIVE {FEED_A},

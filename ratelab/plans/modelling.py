@@ -1,4 +1,4 @@
-"""Queries that judge the straight-line forecast, and models that go beyond it."""
+"""Queries that evaluate the straight-line forecast, and models that go beyond it."""
 
 import datetime
 
@@ -7,18 +7,8 @@ from pyspark.sql import functions as F
 
 from ratelab import defaults
 from ratelab.functions import lines
-from ratelab.operators import (
-    daily,
-    evaluation,
-    next_day,
-    refits,
-    regimes,
-    robust,
-    seasonal,
-    smoothing,
-    trend,
-)
-from ratelab.sources import tables
+from ratelab.operators import evaluation, next_day, refits, regimes, robust, seasonal, smoothing
+from ratelab.plans import inputs
 
 # The last day that a model may learn from when it is tested on the days after.
 CUTOFF = datetime.date(2024, 3, 1)
@@ -26,45 +16,52 @@ CUTOFF = datetime.date(2024, 3, 1)
 
 def rolling_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each currency's trend changes when it is refitted daily on the last 30 days."""
-    return refits.rolling(_usable(spark, data_dir))
+    return refits.rolling(inputs.usable_rows(spark, data_dir))
 
 
 def forecast_revisions(
     spark: SparkSession, data_dir: str, target: datetime.date = datetime.date(2024, 4, 15)
 ) -> DataFrame:
     """How the forecast for one target day moved as each day's data came in."""
-    return refits.revisions(_usable(spark, data_dir), target)
+    return refits.revisions(inputs.usable_rows(spark, data_dir), target)
 
 
 def trend_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well a straight line fits each currency's history."""
-    return refits.diagnostics(_usable(spark, data_dir))
+    return refits.diagnostics(inputs.usable_rows(spark, data_dir))
 
 
 def forecast_backtest(
     spark: SparkSession, data_dir: str, cutoff: datetime.date = CUTOFF
 ) -> DataFrame:
     """The errors of the trend forecast and the flat forecast over 30 held-out days."""
-    return evaluation.backtest(_usable(spark, data_dir), cutoff)
+    return evaluation.backtest(inputs.usable_rows(spark, data_dir), cutoff)
+
+
+def interval_coverage(
+    spark: SparkSession, data_dir: str, cutoff: datetime.date = CUTOFF
+) -> DataFrame:
+    """The share of 30 held-out days' quotes that each currency's 95% band really held."""
+    return evaluation.band_coverage(inputs.usable_rows(spark, data_dir), cutoff)
 
 
 def forecast_error_by_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the error of both forecasts grows with the days ahead."""
-    return evaluation.error_by_horizon(_usable(spark, data_dir))
+    return evaluation.error_by_horizon(inputs.usable_rows(spark, data_dir))
 
 
 def select_history_length(
     spark: SparkSession, data_dir: str, cutoff: datetime.date = CUTOFF
 ) -> DataFrame:
     """How many days of history each currency's trend is best fitted on."""
-    return evaluation.best_history_length(_usable(spark, data_dir), cutoff)
+    return evaluation.best_history_length(inputs.usable_rows(spark, data_dir), cutoff)
 
 
 def robust_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each currency's line once the quotes far from it have been dropped."""
     end_of_horizon = F.date_add("last_date", defaults.HORIZON_DAYS)
     return (
-        robust.trimmed_fit(_usable(spark, data_dir))
+        robust.trimmed_fit(inputs.usable_rows(spark, data_dir))
         .select("*", "line.*")
         .select(
             "currency",
@@ -80,29 +77,21 @@ def robust_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def smoothed_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """A 30-day forecast that leans on the recent closes."""
-    return smoothing.smoothed_forecast(_closes(spark, data_dir))
+    return smoothing.smoothed_forecast(inputs.closes(spark, data_dir))
 
 
 def seasonal_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """A 30-day forecast from the model that suits each currency: drift, weekdays, carry-over."""
-    return seasonal.seasonal_forecast(_closes(spark, data_dir))
+    return seasonal.seasonal_forecast(inputs.closes(spark, data_dir))
 
 
 def trend_regimes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each currency's history split where its trend breaks."""
-    return regimes.regimes(_closes(spark, data_dir))
+    return regimes.regimes(inputs.closes(spark, data_dir))
 
 
 def learned_next_day(
     spark: SparkSession, data_dir: str, cutoff: datetime.date = CUTOFF
 ) -> DataFrame:
     """Each close after the cutoff beside what one model for all currencies predicted for it."""
-    return next_day.held_out_predictions(_closes(spark, data_dir), cutoff)
-
-
-def _usable(spark: SparkSession, data_dir: str) -> DataFrame:
-    return trend.usable(tables.read(spark, data_dir, "observations"))
-
-
-def _closes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return daily.closes(tables.read(spark, data_dir, "observations"))
+    return next_day.held_out_predictions(inputs.closes(spark, data_dir), cutoff)

@@ -3,7 +3,16 @@
 These statements refit every line from the rows themselves, where Spark works from day summaries.
 """
 
-from ratelab.plans.shared_sql import AHEAD, CLOSES, USABLE, line_at, lines, zero_below
+from ratelab.plans.shared_sql import (
+    AHEAD,
+    CLOSES,
+    USABLE,
+    bands,
+    half_width,
+    line_at,
+    lines,
+    zero_below,
+)
 
 _CUTOFF = "DATE '2024-03-01'"
 
@@ -14,7 +23,8 @@ _NOISE = "1e-9 * avg(abs(rate))"
 
 def _refits(rows: str, oldest: str) -> str:
     """``refits``: for each currency and ``day``, the line through its rows since ``oldest``."""
-    return f"""days AS (SELECT currency, date AS day, avg(rate) AS day_mean FROM {rows} GROUP BY ALL),
+    return f"""days AS (
+    SELECT currency, date AS day, avg(rate) AS day_mean FROM {rows} GROUP BY ALL),
 spans AS (
     SELECT currency, day, date, rate FROM days JOIN {rows} USING (currency)
     WHERE date <= day AND date >= {oldest}),
@@ -68,6 +78,17 @@ SELECT currency, n_obs AS n_train, count(*) AS n_test,
        {zero_below("avg(abs(level - rate))", _NOISE)} AS flat_mae
 FROM errors GROUP BY currency, n_obs"""
 
+INTERVAL_COVERAGE = f"""
+WITH {USABLE}, {_HELD_OUT}, training AS (FROM usable WHERE date <= {_CUTOFF}), {bands("training")},
+cases AS (
+    SELECT currency, rate - {line_at("date")} AS residual,
+           {half_width("date")} + 1e-9 * scale AS reach
+    FROM held_out JOIN bands USING (currency))
+SELECT currency, count(*) AS n_test, count(*) FILTER (residual < -reach) AS n_below,
+       count(*) FILTER (residual > reach) AS n_above,
+       avg((abs(residual) <= reach)::INT) AS coverage
+FROM cases GROUP BY currency"""
+
 FORECAST_ERROR_BY_HORIZON = f"""
 WITH {USABLE}, positive AS (FROM usable WHERE rate > 0), {_refits("positive", "'-infinity'::DATE")}
 SELECT (later.day - refits.day)::INT AS horizon, count(*) AS n_cases,

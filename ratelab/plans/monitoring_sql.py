@@ -1,6 +1,6 @@
 """The results of the exact monitoring queries, stated in DuckDB SQL."""
 
-from ratelab.plans.shared_sql import FEED_A, FEED_B, IN_FORCE, OBS
+from ratelab.plans.shared_sql import CLOSES, FEED_A, FEED_B, IN_FORCE, OBS
 
 _POLLS = f"""{FEED_A}, {FEED_B}, polls AS (
     SELECT 'a' AS provider, seq, fetched_at, status_code, good FROM a
@@ -48,6 +48,22 @@ SELECT date, count(*) AS n_rows, count(*) - count(DISTINCT seq) AS repeated_rows
        count(*) FILTER (date <> timestamp::DATE) AS date_mismatch
 FROM obs GROUP BY date"""
 
+MISWRITTEN_CODES = rf"""
+WITH {CLOSES}, odd AS (
+    SELECT *, array_to_string(
+                  [chr(unicode(c) - CASE WHEN c BETWEEN 'Ａ' AND 'Ｚ' THEN 65248 ELSE 0 END)
+                   FOR c IN regexp_extract_all(upper(currency), '(?s).')], '') AS plain,
+           regexp_replace(plain, '^[A-Z]{{3}}/|[ \t\r\n\xA0]', '', 'g') AS bare,
+           CASE WHEN regexp_full_match(bare, '[A-Z]{{3,5}}') THEN bare END AS meant
+    FROM obs WHERE NOT regexp_full_match(currency, '[A-Z]{{3,5}}')),
+compared AS (
+    SELECT odd.currency, meant,
+           CASE WHEN isfinite(rate) AND rate > 0 THEN abs(rate / close_rate - 1) END AS gap
+    FROM odd LEFT JOIN closes c ON c.currency = meant AND c.date = odd.timestamp::DATE)
+SELECT currency, meant, count(*) AS n_rows, count(gap) AS n_compared,
+       count(*) FILTER (gap <= 0.05) AS n_agreeing
+FROM compared GROUP BY currency, meant"""
+
 SERIES_GAPS = f"""
 WITH {IN_FORCE}, pairs AS (
     SELECT currency, lag(timestamp) OVER series AS gap_start, timestamp AS gap_end

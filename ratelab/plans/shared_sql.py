@@ -52,6 +52,21 @@ def line_at(date: str) -> str:
     return f"(mean_y + raw_slope * (({date}) - DATE '2024-01-01' - mean_x))"
 
 
+def bands(rows: str) -> str:
+    """``bands``: the lines that have a prediction band; evaluate it with ``half_width``."""
+    return f"""band_lines AS ({lines(rows)}), spreads AS (
+    SELECT currency, sum((rate - {line_at("date")}) ^ 2) AS sse,
+           sum((date - DATE '2024-01-01' - mean_x) ^ 2) AS sxx
+    FROM {rows} JOIN band_lines USING (currency) GROUP BY currency),
+bands AS (
+    FROM band_lines JOIN spreads USING (currency) WHERE n_obs >= 3 AND first_date < last_date)"""
+
+
+def half_width(date: str) -> str:
+    leverage = f"1 / n_obs + (({date}) - DATE '2024-01-01' - mean_x) ^ 2 / sxx"
+    return f"(1.96 * sqrt(sse / (n_obs - 2)) * sqrt(1 + {leverage}))"
+
+
 def zero_below(value: str, noise: str) -> str:
     return f"CASE WHEN abs({value}) < {noise} THEN 0 ELSE {value} END"
 
@@ -113,7 +128,8 @@ SIDES = f"""{NEWEST_QUOTES}, {LATEST}, sides AS (
            q.rate AS quoted_rate, CASE WHEN isfinite(s.rate) THEN s.rate END AS stored_rate
     FROM quotes q FULL JOIN (FROM latest WHERE currency IS NOT NULL) s USING (currency)),
 watchlist AS (
-    FROM (VALUES (0, 'EUR'), (1, 'GBP'), (2, 'JPY'), (3, 'IDR'), (4, 'SGD')) w(position, currency))"""
+    FROM (VALUES (0, 'EUR'), (1, 'GBP'), (2, 'JPY'), (3, 'IDR'), (4, 'SGD'))
+         w(position, currency))"""
 
 COMPARED = """coalesce(quoted_rate, 0) AS quoted_rate, coalesce(stored_rate, 0) AS stored_rate,
     CASE WHEN quoted_rate <> 0 AND stored_rate <> 0 THEN abs(quoted_rate - stored_rate)

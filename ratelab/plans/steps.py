@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from ratelab import defaults, schemas
 from ratelab.functions import comparison, times
 from ratelab.operators import payloads, profile, reconcile, records, trend
+from ratelab.plans import inputs
 from ratelab.plans.forecasting import RUN_DATE
 from ratelab.sources import landing, store, tables
 
@@ -98,41 +99,41 @@ def project_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """The run dates that the store has input for, with the number of series in each."""
-    levels = trend.day_levels(_usable(spark, data_dir))
+    levels = trend.day_levels(inputs.usable_rows(spark, data_dir))
     return levels.groupBy("run_date").agg(F.count("*").alias("n_series"))
 
 
 def distinct_currencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The series that get a forecast."""
-    return _usable(spark, data_dir).select("currency").distinct()
+    return inputs.usable_rows(spark, data_dir).select("currency").distinct()
 
 
 def origin_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Day 0 of all series."""
-    return _usable(spark, data_dir).agg(F.min("date").alias("origin_date"))
+    return inputs.usable_rows(spark, data_dir).agg(F.min("date").alias("origin_date"))
 
 
 def attach_origin(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each usable row beside the origin."""
-    indexed = trend.with_day_index(_usable(spark, data_dir))
+    indexed = trend.with_day_index(inputs.usable_rows(spark, data_dir))
     return indexed.select("seq", "currency", "date", "origin_date")
 
 
 def day_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """The day index of each date that has usable rows."""
-    return trend.with_day_index(_usable(spark, data_dir).select("date").distinct())
+    return trend.with_day_index(inputs.usable_rows(spark, data_dir).select("date").distinct())
 
 
 def derive_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each usable row under the regression's names, tagged with the store's base."""
-    return _usable(spark, data_dir).select(
+    return inputs.usable_rows(spark, data_dir).select(
         "seq", F.lit(defaults.BASE).alias("base"), "currency", F.col("rate").alias("label")
     )
 
 
 def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The MLlib feature vectors of the usable rows, shown by their one element."""
-    return trend.feature_vectors(_usable(spark, data_dir)).select(
+    return trend.feature_vectors(inputs.usable_rows(spark, data_dir)).select(
         "seq", "currency", vector_to_array("features")[0].alias("feature"), "label"
     )
 
@@ -155,7 +156,7 @@ def index_to_date(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each usable row beside the value of its currency's line on its date."""
-    rows = _usable(spark, data_dir).select("seq", "currency", "date", "rate")
+    rows = inputs.usable_rows(spark, data_dir).select("seq", "currency", "date", "rate")
     return trend.score(trend.fit(rows), rows, "date").drop("days_ahead")
 
 
@@ -184,15 +185,13 @@ def rates_to_map(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def watchlist_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """What either side has for each watched code, with null where it has nothing."""
-    return reconcile.watched_rates(_quotes(spark, data_dir), _stored(spark, data_dir))
+    return reconcile.watched_rates(inputs.newest_quotes(spark, data_dir), _stored(spark, data_dir))
 
 
 def default_zero(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both rates of every code as the report would show them, with 0 for a missing one."""
-    return _sides(spark, data_dir).select(
-        "currency",
-        *(comparison.rate_or_zero(F.col(name)).alias(name) for name in ("quoted_rate", "stored_rate")),
-    )
+    shown = {name: comparison.rate_or_zero(F.col(name)) for name in ("quoted_rate", "stored_rate")}
+    return _sides(spark, data_dir).withColumns(shown).select("currency", *shown)
 
 
 def guarded_abs_diff(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -213,12 +212,8 @@ def _stored(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read(spark, tables.path(data_dir, "observations"))
 
 
-def _usable(spark: SparkSession, data_dir: str) -> DataFrame:
-    return trend.usable(_stored(spark, data_dir))
-
-
 def _models(spark: SparkSession, data_dir: str) -> DataFrame:
-    return trend.with_origin(trend.fit(_usable(spark, data_dir)))
+    return trend.with_origin(trend.fit(inputs.usable_rows(spark, data_dir)))
 
 
 def _horizon(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -226,9 +221,5 @@ def _horizon(spark: SparkSession, data_dir: str) -> DataFrame:
     return ahead.withColumn("days_since_start", F.col("last_day") + F.col("days_ahead"))
 
 
-def _quotes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reconcile.newest_quotes(tables.read(spark, data_dir, "conversion_payloads"))
-
-
 def _sides(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reconcile.side_by_side(_quotes(spark, data_dir), _stored(spark, data_dir))
+    return reconcile.side_by_side(inputs.newest_quotes(spark, data_dir), _stored(spark, data_dir))

@@ -56,7 +56,8 @@ SCAN_DAY = f"{SCAN_STORE} WHERE date = DATE '2024-03-28'"
 PROJECT_COLUMNS = f"WITH {OBS} SELECT currency, rate, timestamp, date FROM obs"
 
 RUN_DATE = f"""
-WITH {USABLE} SELECT date AS run_date, count(DISTINCT currency) AS n_series FROM usable GROUP BY date"""
+WITH {USABLE}
+SELECT date AS run_date, count(DISTINCT currency) AS n_series FROM usable GROUP BY date"""
 
 DISTINCT_CURRENCIES = f"WITH {USABLE} SELECT DISTINCT currency FROM usable"
 
@@ -69,7 +70,8 @@ DAY_INDEX = f"WITH {_INDEXED} SELECT DISTINCT date, origin_date, days_since_star
 DERIVE_COLUMNS = f"WITH {USABLE} SELECT seq, 'USD' AS base, currency, rate AS label FROM usable"
 
 ASSEMBLE_FEATURES = f"""
-WITH {_INDEXED} SELECT seq, currency, days_since_start::DOUBLE AS feature, rate AS label FROM indexed"""
+WITH {_INDEXED}
+SELECT seq, currency, days_since_start::DOUBLE AS feature, rate AS label FROM indexed"""
 
 LAST_DAY_INDEX = f"WITH {_HORIZON} SELECT currency, last_day FROM ends"
 
@@ -95,7 +97,8 @@ SELECT count(*) AS unique_currencies FROM (SELECT DISTINCT currency FROM observa
 
 WATCHLIST_LOOKUP = f"""
 WITH {SIDES}
-SELECT position, currency, quoted_rate, stored_rate FROM watchlist LEFT JOIN sides USING (currency)"""
+SELECT position, currency, quoted_rate, stored_rate
+FROM watchlist LEFT JOIN sides USING (currency)"""
 
 _REPORTED = f"WITH {SIDES}, reported AS (SELECT currency, {COMPARED} FROM sides)"
 

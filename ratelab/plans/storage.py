@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratelab.functions.times import utc_day
 from ratelab.jobs import ingest, maintenance
 from ratelab.operators import profile, records, versions
 from ratelab.sources import store, tables
@@ -13,8 +12,7 @@ from ratelab.workspace import new_folder
 def upsert_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The store, filed by UTC day, after the pending quote records are merged into it."""
     folder = new_folder(spark, "upsert")
-    stored = versions.last_writes(tables.read(spark, data_dir, "observations").drop("date"))
-    store.append(stored.withColumn("date", utc_day("timestamp")), f"{folder}/store")
+    maintenance.refile(spark, tables.path(data_dir, "observations"), f"{folder}/store")
     batch = tables.read(spark, data_dir, "quote_records")
     ingest.ingest_records(batch, f"{folder}/store", f"{folder}/rejects")
     return store.read(spark, f"{folder}/store")

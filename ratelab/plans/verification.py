@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from ratelab import schemas
 from ratelab.functions.times import utc_day
 from ratelab.jobs import maintenance, verify
-from ratelab.operators import payloads, profile, reconcile, trend, versions
+from ratelab.operators import cross_checks, payloads, profile, reconcile, trend
+from ratelab.plans import inputs
 from ratelab.sources import files, store, tables
 from ratelab.workspace import new_folder
 
@@ -21,26 +22,27 @@ def verify_store(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def report_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The watchlist comparison as fixed-width text."""
-    compared = reconcile.compare_watchlist(_quotes(spark, data_dir), _observations(spark, data_dir))
-    return reconcile.report_lines(compared)
+    quotes, stored = inputs.newest_quotes(spark, data_dir), _observations(spark, data_dir)
+    return reconcile.report_lines(reconcile.compare_watchlist(quotes, stored))
 
 
 def reconcile_all_currencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest quote beside the latest stored rate, for every code that either side knows."""
-    return reconcile.compare_all(_quotes(spark, data_dir), _observations(spark, data_dir))
+    quotes, stored = inputs.newest_quotes(spark, data_dir), _observations(spark, data_dir)
+    return reconcile.compare_all(quotes, stored)
 
 
 def reconcile_watchlists(spark: SparkSession, data_dir: str) -> DataFrame:
     """The watchlist comparison for each user's own list, in list order."""
     watchlists = tables.read(spark, data_dir, "watchlists")
     return reconcile.compare_watchlists(
-        _quotes(spark, data_dir), _observations(spark, data_dir), watchlists
+        inputs.newest_quotes(spark, data_dir), _observations(spark, data_dir), watchlists
     )
 
 
 def reconcile_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per currency, how far all past quotes lay from the stored rate of their moment."""
-    rates = versions.rates_in_force(_observations(spark, data_dir))
+    rates = inputs.rates_in_force(spark, data_dir)
     return reconcile.gaps_over_history(tables.read(spark, data_dir, "conversion_payloads"), rates)
 
 
@@ -55,6 +57,19 @@ def provider_gap_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return closes.dropna().withColumn("relative_gap", gap)
 
 
+def store_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, the first provider's USD quotes that the store lacks or holds at another rate."""
+    responses = payloads.with_base(tables.read(spark, data_dir, "rate_payloads"))
+    quotes = payloads.quotes(responses, payloads.RATES)
+    return cross_checks.completeness(quotes, _observations(spark, data_dir))
+
+
+def cross_base_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the first provider's quotes against other bases lay from the stored USD rates."""
+    quotes = payloads.quotes(tables.read(spark, data_dir, "rate_payloads"), payloads.RATES)
+    return cross_checks.cross_base_gaps(quotes, inputs.rates_in_force(spark, data_dir))
+
+
 def provider_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every poll of the second provider with its status and the number of codes it quoted."""
     responses = tables.read(spark, data_dir, "conversion_payloads")
@@ -63,7 +78,7 @@ def provider_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def coverage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many currencies are quoted, how many are stored, and how many are both."""
-    return reconcile.coverage(_quotes(spark, data_dir), _observations(spark, data_dir))
+    return reconcile.coverage(inputs.newest_quotes(spark, data_dir), _observations(spark, data_dir))
 
 
 def store_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,7 +99,7 @@ def latest_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def series_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each series' size and span, and how far it lags behind the store."""
-    return trend.catalog(trend.usable(_observations(spark, data_dir)))
+    return trend.catalog(inputs.usable_rows(spark, data_dir))
 
 
 def approx_store_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,7 +116,3 @@ def approx_rate_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _observations(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.read(spark, data_dir, "observations")
-
-
-def _quotes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reconcile.newest_quotes(tables.read(spark, data_dir, "conversion_payloads"))

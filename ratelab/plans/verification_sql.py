@@ -2,13 +2,16 @@
 
 from ratelab.plans.shared_sql import (
     COMPARED,
+    FEED_A,
     FEED_B,
     IN_FORCE,
+    INGESTED,
     LATEST,
     NEWEST_QUOTES,
     OBS,
     SIDES,
     USABLE,
+    last_writes,
     provider_closes,
 )
 
@@ -19,7 +22,8 @@ def _four_decimals(number: str, width: int) -> str:
 
 
 VERIFY_STORE = f"""
-WITH {SIDES} SELECT position, currency, {COMPARED} FROM watchlist LEFT JOIN sides USING (currency)"""
+WITH {SIDES}
+SELECT position, currency, {COMPARED} FROM watchlist LEFT JOIN sides USING (currency)"""
 
 REPORT_LINES = f"""
 SELECT position, concat_ws(' | ', rpad(currency, 8, ' '), {_four_decimals("quoted_rate", 8)},
@@ -58,6 +62,28 @@ WITH {provider_closes("timestamp::DATE")}
 SELECT currency, period AS date, rate_a, rate_b, (rate_b - rate_a) / rate_a AS relative_gap
 FROM closes_a JOIN closes_b USING (currency, period)"""
 
+STORE_COMPLETENESS = f"""
+WITH {INGESTED}, {OBS}, stored AS ({last_writes("obs")})
+SELECT i.date, count(*) AS n_quotes, count(*) - count(s.seq) AS n_missing,
+       count(s.seq) FILTER (s.rate IS DISTINCT FROM i.rate) AS n_different
+FROM ingested i LEFT JOIN stored s USING (currency, timestamp) GROUP BY i.date"""
+
+CROSS_BASE_CONSISTENCY = f"""
+WITH {FEED_A}, {IN_FORCE}, other_bases AS (FROM a_entries WHERE base <> 'USD' AND rate IS NOT NULL),
+direct AS ({last_writes("other_bases", "base, currency, timestamp")}),
+gaps AS (
+    SELECT d.base, d.currency, d.timestamp - INTERVAL 3601 SECOND AS too_old,
+           CASE WHEN d.currency = 'USD' THEN 1 WHEN c.timestamp > too_old THEN c.rate END
+               / CASE WHEN b.timestamp > too_old THEN b.rate END AS implied,
+           abs(d.rate / implied - 1) AS gap
+    FROM direct d
+    ASOF LEFT JOIN in_force c ON c.currency = d.currency AND d.timestamp >= c.timestamp
+    ASOF LEFT JOIN in_force b ON b.currency = d.base AND d.timestamp >= b.timestamp
+    WHERE d.rate > 0)
+SELECT base, currency, count(*) AS n_quotes, count(gap) AS n_checked, avg(gap) AS mean_gap,
+       max(gap) AS max_gap
+FROM gaps GROUP BY base, currency"""
+
 PROVIDER_CHECK = f"""
 WITH {FEED_B}, counts AS (
     SELECT seq, count(*) AS n_codes, count(rate) AS n_rates FROM b_entries GROUP BY seq)

@@ -41,9 +41,9 @@ class Location:
                 return True
         return False
 
-    def names(self, prefix: str) -> list[str]:
-        """The names in this folder that start with ``prefix``, sorted."""
-        found = self._files.globStatus(self._hadoop_path(self._path, f"{prefix}*"))
+    def names(self, pattern: str) -> list[str]:
+        """The names in this folder that match a glob pattern, sorted."""
+        found = self._files.globStatus(self._hadoop_path(self._path, pattern))
         return [status.getPath().getName() for status in found or ()]
 
     def touch(self) -> None:
@@ -76,9 +76,15 @@ def read_table(spark: SparkSession, root: str, schema: str) -> DataFrame:
     return parquet_reader(spark, schema).parquet(root).select(*empty.columns)
 
 
+def require_columns(found: DataFrame, columns: Sequence[str], root: str) -> None:
+    """A declared schema would fill a missing column with nulls, so readers check a footer first."""
+    if missing := [name for name in columns if name not in found.columns]:
+        raise ValueError(f"the table at {root} lacks the columns {', '.join(missing)}")
+
+
 def partition_values(spark: SparkSession, root: str, column: str) -> list[str | None]:
     """The values, as text, that a table has partition folders for. No data file is listed."""
-    names = Location(spark, root).names(f"{column}=")
+    names = Location(spark, root).names(f"{column}=*")
     values = [unquote(name.split("=", 1)[1]) for name in names]
     return [None if value == NULL_PARTITION else value for value in values]
 
@@ -89,22 +95,22 @@ def distinct_days(rows: DataFrame, column: str = "date") -> list[str | None]:
     return [day for (day,) in days.collect()]
 
 
-def partitioned_writer(rows: DataFrame, *columns: str, order: Sequence[str] = ()) -> DataFrameWriter:
+def partitioned_writer(rows: DataFrame, column: str, order: Sequence[str] = ()) -> DataFrameWriter:
     """Rebalancing gives a small partition one file and spreads a large one over many tasks."""
-    balanced = rows.hint("rebalance", *columns)
+    balanced = rows.hint("rebalance", column)
     if order:
-        balanced = balanced.sortWithinPartitions(*columns, *order)
-    return balanced.write.partitionBy(*columns).option("compression", "snappy")
+        balanced = balanced.sortWithinPartitions(column, *order)
+    return balanced.write.partitionBy(column).option("compression", "snappy")
 
 
-def append_partitions(rows: DataFrame, root: str, *columns: str) -> None:
+def append_partitions(rows: DataFrame, root: str, column: str) -> None:
     """Add files to the partitions that the rows fall in; existing files stay as they are."""
-    partitioned_writer(rows, *columns).mode("append").parquet(root)
+    partitioned_writer(rows, column).mode("append").parquet(root)
 
 
-def replace_partitions(rows: DataFrame, root: str, *columns: str) -> None:
+def replace_partitions(rows: DataFrame, root: str, column: str) -> None:
     """Replace the partitions that the rows fall in, and no others. No rows replace nothing."""
-    writer = partitioned_writer(rows, *columns).option("partitionOverwriteMode", "dynamic")
+    writer = partitioned_writer(rows, column).option("partitionOverwriteMode", "dynamic")
     writer.mode("overwrite").parquet(root)
 
 

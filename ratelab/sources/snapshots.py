@@ -1,24 +1,37 @@
 """The old store layout: one small Parquet folder per snapshot, ``<day>/<time>.parquet``."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratelab import schemas
 from ratelab.sources import files
 
+DAY_FOLDERS = "[0-9][0-9][0-9][0-9]-[0-9][0-9]-[0-9][0-9]"
+
 # Captures a data file's folder as ``<day>/<time>``.
 SNAPSHOT_IN_PATH = r"/(\d{4}-\d{2}-\d{2}/\d{2}-\d{2}-\d{2})\.parquet/[^/]+\z"
 
 
-def read(spark: SparkSession, root: str) -> DataFrame:
-    """All snapshots as observations, each naming the ``snapshot`` folder that it came from.
+def stored_days(spark: SparkSession, root: str) -> list[str]:
+    """The days that ``root`` has folders for in this layout."""
+    return files.Location(spark, root).names(DAY_FOLDERS)
+
+
+def read(spark: SparkSession, root: str, days: Collection[str] | None = None) -> DataFrame:
+    """The snapshots of all or some days as observations, each naming its ``snapshot`` folder.
 
     The layout has no ``seq``, so every row gets 0, and a row without a date gets its folder's
-    day. A missing root is empty; a damaged file fails.
+    day. A missing root is empty; a damaged file or a missing column fails.
     """
-    if not files.Location(spark, root).has_data():
+    folders = [f"{root}/{day}" for day in stored_days(spark, root) if days is None or day in days]
+    if not folders:
         return files.empty_table(spark, schemas.MIGRATED_OBSERVATION)
-    rows = files.parquet_reader(spark, schemas.SNAPSHOT).parquet(root, recursiveFileLookup=True)
+    first_day = spark.read.parquet(folders[0], recursiveFileLookup=True)
+    files.require_columns(first_day, schemas.SNAPSHOT_COLUMNS, root)
+
+    rows = files.parquet_reader(spark, schemas.SNAPSHOT).parquet(*folders, recursiveFileLookup=True)
     label = F.nullif(F.regexp_extract("_metadata.file_path", SNAPSHOT_IN_PATH, 1), F.lit(""))
     folder_day = F.substring_index("snapshot", "/", 1).cast("date")
     return rows.withColumn("snapshot", label).select(

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ratelab import schemas
 from ratelab.operators import versions
-from ratelab.sources import files
+from ratelab.sources import files, snapshots
 from ratelab.sources.files import Location, OwnFolder
 
 Day = datetime.date | str
@@ -28,42 +28,44 @@ ROWS, WRITTEN, APPLIED = "rows", "_WRITTEN", "_APPLIED"
 def read(spark: SparkSession, root: str, days: Collection[Day] | None = None) -> DataFrame:
     """The whole store, or only the given ``days``, whose folders alone are then listed.
 
-    A missing store is empty. One that is damaged or lacks a column fails. Rows from before
-    ``seq`` existed get 0. A table without date folders is read as well.
+    A missing store is empty. One that is damaged or lacks a column fails. A table without date
+    folders and a store in the old snapshot layout are read as well; rows without ``seq`` get 0.
     """
-    folders = _day_folders(spark, root, days)
+    wanted = None if days is None else {str(day) for day in days}
+    if stored := files.partition_values(spark, root, "date"):
+        chosen = [day for day in stored if wanted is None or day in wanted]
+        folders = [f"{root}/date={day or files.NULL_PARTITION}" for day in chosen]
+        options = {"basePath": root}
+    elif snapshots.stored_days(spark, root):
+        return snapshots.read(spark, root, wanted).drop("snapshot")
+    else:
+        folders, options = [root] if Location(spark, root).has_data() else [], {}
     if not folders:
         return files.empty_table(spark, schemas.OBSERVATION)
 
-    # A declared schema would fill a missing column with nulls, so one footer is checked first.
-    options = {} if folders == [root] else {"basePath": root}
-    found = spark.read.options(**options).parquet(folders[0]).columns
-    if missing := [name for name in schemas.SNAPSHOT_COLUMNS if name not in found]:
-        raise ValueError(f"the store at {root} lacks the columns {', '.join(missing)}")
-
-    paths = [root] if days is None else folders
-    rows = files.parquet_reader(spark, schemas.OBSERVATION).options(**options).parquet(*paths)
-    if days is not None:
-        rows = rows.where(on_days(days))
+    first_folder = spark.read.options(**options).parquet(folders[0])
+    files.require_columns(first_folder, schemas.SNAPSHOT_COLUMNS, root)
+    reader = files.parquet_reader(spark, schemas.OBSERVATION).options(**options)
+    rows = reader.parquet(root) if days is None else reader.parquet(*folders).where(on_days(days))
     return rows.select(*schemas.SNAPSHOT_COLUMNS, F.coalesce("seq", F.lit(0)).alias("seq"))
 
 
-def on_days(days: Collection[Day | None], column: str = "date") -> Column:
-    """True for rows dated on one of the days; None stands for rows without a date."""
-    named = sorted(str(day) for day in days if day is not None)
-    matches = F.expr(f"`{column}` IN ({_date_literals(named)})") if named else F.lit(False)
-    return matches | F.col(column).isNull() if None in days else matches
+def on_days(days: Collection[Day | None]) -> Column:
+    """True for rows whose ``date`` is one of the days; None stands for rows without a date."""
+    literals = ", ".join(sorted(f"DATE '{day}'" for day in days if day is not None))
+    matches = F.expr(f"date IN ({literals})") if literals else F.lit(False)
+    return matches | F.col("date").isNull() if None in days else matches
 
 
 def append(observations: DataFrame, root: str) -> None:
     """Add rows under their dates. Nothing is merged, and existing files stay untouched."""
-    finish_stopped_merges(observations.sparkSession, root)
+    _prepare_to_write(observations.sparkSession, root)
     files.append_partitions(observations.select(*schemas.OBSERVATION_COLUMNS), root, "date")
 
 
 def replace_days(observations: DataFrame, root: str) -> None:
     """Put the rows in the place of whatever the store holds for their dates."""
-    finish_stopped_merges(observations.sparkSession, root)
+    _prepare_to_write(observations.sparkSession, root)
     files.replace_partitions(observations.select(*schemas.OBSERVATION_COLUMNS), root, "date")
 
 
@@ -74,12 +76,11 @@ def upsert(observations: DataFrame, root: str) -> list[str]:
     rewritten. A day that merely gains rows is appended to, and a replayed batch writes nothing.
     """
     spark = observations.sparkSession
-    finish_stopped_merges(spark, root)
+    _prepare_to_write(spark, root)
     incoming = versions.last_writes(observations.select(*schemas.OBSERVATION_COLUMNS)).persist()
     try:
         days = files.distinct_days(incoming)
-        shared = set(days) & set(files.partition_values(spark, root, "date"))
-        if shared:
+        if shared := set(days) & set(files.partition_values(spark, root, "date")):
             _merge(incoming, read(spark, root, shared), root)
         elif days:
             files.append_partitions(incoming, root, "date")
@@ -91,27 +92,31 @@ def upsert(observations: DataFrame, root: str) -> list[str]:
 def finish_stopped_merges(spark: SparkSession, root: str) -> None:
     """Apply every journal that was written in full but whose merge did not get to its end."""
     store = Location(spark, root)
-    for journal in (store / name for name in store.names(JOURNAL_PREFIX)):
+    for journal in (store / name for name in store.names(f"{JOURNAL_PREFIX}*")):
         if (journal / WRITTEN).exists() and not (journal / APPLIED).exists():
             _apply(journal, root)
 
 
+def _prepare_to_write(spark: SparkSession, root: str) -> None:
+    """Date folders written beside another layout would hide that layout's rows from readers."""
+    finish_stopped_merges(spark, root)
+    if Location(spark, root).has_data() and not Location(spark, root).names("date=*"):
+        raise ValueError(f"{root} is not filed by date; migrate or refile it before writing to it")
+
+
 def _merge(incoming: DataFrame, stored: DataFrame, root: str) -> None:
-    spark = incoming.sparkSession
-    compared = versions.beside_stored(incoming, stored)
-    changes = compared.where(versions.changes_the_store()).persist()
+    """Write the journal, then append, and only then replace the files that both are read from."""
+    journal = OwnFolder(Location(incoming.sparkSession, root), JOURNAL_PREFIX)
+    changes = versions.beside_stored(incoming, stored).where(versions.changes_the_store()).persist()
     try:
-        replaces = F.max(F.col("old_seq").isNotNull())
-        per_day = changes.groupBy(F.col("date").cast("string")).agg(replaces).collect()
+        replaces = F.col("old_seq").isNotNull()
+        per_day = changes.groupBy(F.col("date").cast("string")).agg(F.max(replaces)).collect()
         rewritten = [day for day, has_replacement in per_day if has_replacement]
         extended = [day for day, has_replacement in per_day if not has_replacement]
         winners = changes.select(*schemas.OBSERVATION_COLUMNS)
-
-        journal = OwnFolder(Location(spark, root), JOURNAL_PREFIX)
         if rewritten:
-            replaced = changes.where(F.col("old_seq").isNotNull()).select(*versions.KEY)
-            kept = stored.where(on_days(rewritten)).join(replaced, list(versions.KEY), "anti")
-            whole_days = kept.unionByName(winners.where(on_days(rewritten)))
+            kept = stored.join(changes.where(replaces), list(versions.KEY), "anti")
+            whole_days = kept.unionByName(winners).where(on_days(rewritten))
             whole_days.write.parquet((journal.location / ROWS).path)
             (journal.location / WRITTEN).touch()
         if extended:
@@ -127,18 +132,3 @@ def _apply(journal: Location, root: str) -> None:
     rows = files.parquet_reader(journal.spark, schemas.OBSERVATION).parquet((journal / ROWS).path)
     files.replace_partitions(rows, root, "date")
     (journal / APPLIED).touch()
-
-
-def _day_folders(spark: SparkSession, root: str, days: Collection[Day] | None) -> list[str]:
-    """The date folders to read, or the root itself for a table that has none."""
-    stored = files.partition_values(spark, root, "date")
-    if not stored:
-        return [root] if Location(spark, root).has_data() else []
-    if days is not None:
-        wanted = {None if day is None else str(day) for day in days}
-        stored = [day for day in stored if day in wanted]
-    return [f"{root}/date={day or files.NULL_PARTITION}" for day in stored]
-
-
-def _date_literals(days: list[str]) -> str:
-    return ", ".join(f"DATE '{day}'" for day in days)

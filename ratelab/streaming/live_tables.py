@@ -71,7 +71,11 @@ def keep_hourly_bars(
 
 
 def keep_day_profiles(
-    observations: DataFrame, tallies_root: str, output: str, checkpoint: str, every: str | None = None
+    observations: DataFrame,
+    tallies_root: str,
+    output: str,
+    checkpoint: str,
+    every: str | None = None,
 ) -> StreamingQuery:
     """Each stored day's row count, exact number of currencies and newest timestamp.
 

@@ -57,7 +57,7 @@ def observations(spark: SparkSession, rows) -> DataFrame:
 def series(spark: SparkSession, points: dict) -> DataFrame:
     """From {currency: [(day number, rate), ...]}, every row at a time of its own."""
     flat = [(code, number, rate) for code, pairs in points.items() for number, rate in pairs]
-    rows = [(code, float(rate), at(n, seconds=seq), seq) for seq, (code, n, rate) in enumerate(flat)]
+    rows = [(code, float(rate), at(n, seconds=i), i) for i, (code, n, rate) in enumerate(flat)]
     return observations(spark, rows)
 
 

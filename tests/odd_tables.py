@@ -1,5 +1,6 @@
 """Six small tables that are dirty on purpose. All rows, the broken bodies too, are made up."""
 
+import datetime
 import json
 import math
 import random
@@ -16,6 +17,8 @@ BAD_RATES = [None, math.nan, math.inf, -math.inf, 0.0, -1.5]
 BAD_VALUES = ["null", '"n/a"', '"NaN"', '"12,5"', '" 1"', '"1d"', "{}", "[1]", "true", "0", "-2"]
 BAD_TIMES = ["null", "-1", "1706745600000", '"1706745600"', "1706745600.0"]
 BAD_BODIES = [None, "", "  ", "[]", "null", "<html>down</html>", '{"error":true}', '{"rates":{"I']
+NOTE = r'"note":"a \"quote\" {}"'
+FETCH_LAGS = [-2.5, 0, 30.125, 3600.9, 3601, 200_000]
 
 # The rows start on 2024-02-18 and span a month end, the cutoff and the run date of the queries.
 FIRST_DAY, N_DAYS = 48, 42
@@ -84,7 +87,8 @@ def _quote_records(chance, stored):
     for number, code in enumerate([*LEVELS, "SGD", *ODD_CODES] * 5):
         time = int(_moment(chance).timestamp()) + chance.choice([0, 60, 5 * 86_400])
         rate = chance.choice([_rate(chance, code)] * 6 + BAD_RATES)
-        rows.append((10**6 + number, code, rate, chance.choice([time] * 9 + [None, -1, time * 1000])))
+        time = chance.choice([time] * 9 + [None, -1, time * 1000])
+        rows.append((10**6 + number, code, rate, time))
     return rows
 
 
@@ -100,9 +104,9 @@ def _payloads(chance, provider, member):
             for rate in [_rate(chance, code)]
         ]
         stamp = chance.choice([str(int(time.timestamp()))] * 40 + BAD_TIMES)
-        body = f'{{"timestamp":{stamp},\n"note":"a \\"quote\\" {{}}","{member}":{{{",".join(entries)}}}}}'
+        body = f'{{"timestamp":{stamp},\n{NOTE},"{member}":{{{",".join(entries)}}}}}'
         body = chance.choice([body] * 40 + BAD_BODIES + [body + " x", f'{{"{member}":[]}}'])
-        fetched_at = time + (at(seconds=chance.choice([-2.5, 0, 30.125, 3600.9, 3601, 200_000])) - at())
+        fetched_at = time + datetime.timedelta(seconds=chance.choice(FETCH_LAGS))
         status = chance.choice([200] * 8 + [None, 503])
         rows.append(envelope(seq * 3, body, fetched_at, base, provider, status))
 
@@ -112,7 +116,8 @@ def _payloads(chance, provider, member):
         rates = {code: 2.0 + number for code in codes}
         body = json.dumps({"timestamp": int(at(FIRST_DAY).timestamp()), member: rates})
         rows.append(envelope(1000 + number, body, at(FIRST_DAY), base, provider))
-    return rows + [envelope(2000, "<html>down</html>", at(FIRST_DAY + N_DAYS + 9), provider=provider)]
+    never_recovered = envelope(2000, "<html>", at(FIRST_DAY + N_DAYS + 9), provider=provider)
+    return [*rows, never_recovered]
 
 
 def _requests(chance, stored):

@@ -85,8 +85,8 @@ def test_the_forecast_is_one_scan_and_one_shuffle_for_any_number_of_series(spark
 
 
 def test_a_peg_and_an_exact_line_have_no_band(spark):
-    rows = series(spark, {"PEG": [(n, 0.1) for n in range(7)], "LINE": [(n, n / 8) for n in range(7)]})
-    for _, _, rate, lower, upper in rows_of(refits.intervals(rows)):
+    points = {"PEG": [(n, 0.1) for n in range(7)], "LINE": [(n, n / 8) for n in range(7)]}
+    for _, _, rate, lower, upper in rows_of(refits.intervals(series(spark, points))):
         assert lower == rate == upper
 
 
@@ -122,7 +122,10 @@ def test_a_daily_run_replaces_only_itself(spark, store_root, tmp_path):
     forecast.forecast_days(spark, store_root, root, [day(0), day(4)], horizon=1)
     forecast.forecast_days(spark, store_root, root, [day(0)], horizon=1, currencies=["IDR"])
     forecast.forecast_days(spark, store_root, root, [day(4)], currencies=[])
-    assert rows_of(runs.read(spark, root)) == [(day(0), day(1), "IDR", 30), (day(4), day(5), "GBP", 4)]
+    assert rows_of(runs.read(spark, root)) == [
+        (day(0), day(1), "IDR", 30),
+        (day(4), day(5), "GBP", 4),
+    ]
 
 
 def test_backfill_saves_only_the_missing_runs(spark, store_root, tmp_path):

@@ -34,7 +34,8 @@ def by_currency(quotes):
 def test_spikes(spark, quotes, slice_seconds):
     expected = []
     for rows in by_currency(quotes):
-        for (*_, before, _), (code, time, rate, seq), (*_, after, _) in zip(rows, rows[1:], rows[2:]):
+        rates = [row[2] for row in rows]
+        for before, (code, time, rate, seq), after in zip(rates, rows[1:], rates[2:]):
             if rate > 1.1 * max(before, after):
                 expected.append((code, time, seq, rate, before, after, "up"))
             elif 1.1 * rate < min(before, after):
@@ -74,14 +75,16 @@ def test_as_of(spark, quotes, slice_seconds):
     for code, time in probes:
         earlier = [(t, rate) for c, t, rate, _ in quotes if c == code and t <= time]
         expected.append((code, time, *max(earlier, default=(None, None))))
-    asked = frame(spark, probes + [(None, at()), ("BUSY", None)], "currency string, asked timestamp")
+    incomplete = [(None, at()), ("BUSY", None)]
+    asked = frame(spark, probes + incomplete, "currency string, asked timestamp")
     found = joins.as_of(asked, frame(spark, quotes, RATES), "asked", slice_seconds)
     assert rows_of(found) == sorted(expected)
 
 
 def test_ranges_split_a_key_that_holds_most_rows(spark, many_partitions):
     chance = random.Random(2)
-    rows = [("HOT" if n % 10 else f"K{n % 70}", n, chance.choice([None, n % 97])) for n in range(800)]
+    keys = ["HOT" if n % 10 else f"K{n % 70}" for n in range(800)]
+    rows = [(key, n, chance.choice([None, n % 97])) for n, key in enumerate(keys)]
     table = frame(spark, rows, "key string, n int, value int")
     highest, neighbours = [], []
     for group in by_currency(sorted(rows, key=lambda row: row[:2])):

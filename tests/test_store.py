@@ -70,8 +70,18 @@ def test_a_missing_column_fails(spark, tmp_path):
             store.read(spark, f"{tmp_path}/{folder}", [day(0)])
 
 
-def test_the_old_layout_is_not_mistaken_for_an_empty_store(spark, tmp_path):
-    write_snapshot(tmp_path, "2024-01-01/00-00-00", [("EUR", 0.9, at(), day(0))])
+def test_the_old_layout_can_be_read_but_not_written_to(spark, tmp_path):
+    rows = [("EUR", 0.9, at(0), day(0)), ("EUR", 0.8, at(1), day(1))]
+    write_snapshot(tmp_path, "2024-01-01/00-00-00", rows[:1])
+    write_snapshot(tmp_path, "2024-01-02/00-00-00", rows[1:])
+    assert rows_of(store.read(spark, str(tmp_path)).drop("seq")) == sorted(rows)
+    assert rows_of(store.read(spark, str(tmp_path), [day(1)])) == [(*rows[1], 0)]
+    with pytest.raises(ValueError, match="not filed by date"):
+        store.upsert(observations(spark, STORED), str(tmp_path))
+
+
+def test_a_folder_of_something_else_is_not_mistaken_for_an_empty_store(spark, tmp_path):
+    (tmp_path / "reports").mkdir()
     with pytest.raises(SPARK_FAILURE):
         store.read(spark, str(tmp_path))
 
@@ -152,7 +162,11 @@ def test_pieces_in_any_order_give_the_same_store(spark, tmp_path_factory, keys,
 
 
 def test_compaction_keeps_survivors_and_leaves_its_source(spark, root, tmp_path):
-    extra = [("EUR", None, at(1), day(2), 6), (None, 7.0, at(0), day(0), 3), ("X", 1.0, None, None, 8)]
+    extra = [
+        ("EUR", None, at(1), day(2), 6),
+        (None, 7.0, at(0), day(0), 3),
+        ("X", 1.0, None, None, 8),
+    ]
     store.append(frame(spark, extra + extra, schemas.OBSERVATION), root)
     before = data_files(root)
     maintenance.compact(spark, root, f"{tmp_path}/once")

@@ -45,7 +45,7 @@ def fail_once(monkeypatch, module, name):
     monkeypatch.setattr(module, name, failing)
 
 
-def test_ingest_through_a_failure_a_late_older_write_and_an_empty_batch(spark, tmp_path, monkeypatch):
+def test_ingest_through_a_failure_an_outdated_write_and_empty_batches(spark, tmp_path, monkeypatch):
     landed = Landing(spark, tmp_path / "landing", schemas.ENVELOPE)
     paths = folders(tmp_path, "store", "rejects")
 
@@ -61,10 +61,11 @@ def test_ingest_through_a_failure_a_late_older_write_and_an_empty_batch(spark, t
 
     assert data_files(tmp_path) == settled
     assert rows_of(store.read(spark, paths[0])) == STORED_IDR
-    assert rows_of(quarantine.read_responses(spark, paths[1]), "seq") == [(n,) for n in range(5, 10)]
+    rejects = quarantine.read_responses(spark, paths[1])
+    assert rows_of(rejects, "seq") == [(seq,) for seq in range(5, 10)]
 
 
-def test_a_correction_revises_its_own_run_even_if_the_batch_is_replayed(spark, tmp_path, monkeypatch):
+def test_a_correction_revises_its_own_run_even_in_a_replayed_batch(spark, tmp_path, monkeypatch):
     landed = Landing(spark, tmp_path / "landing", schemas.QUOTE_RECORD)
     paths = folders(tmp_path, "store", "rejects", "runs")
 
@@ -78,16 +79,18 @@ def test_a_correction_revises_its_own_run_even_if_the_batch_is_replayed(spark, t
         drain([(4, "EUR", 4.0, epoch(0))])
     drain()
 
-    assert rows_of(runs.read(spark, paths[2])) == [(day(0), day(1), "EUR", 3), (day(9), day(10), "EUR", 5)]
+    saved = rows_of(runs.read(spark, paths[2]), "run_date", "forecasted_rate")
+    assert saved == [(day(0), 3), (day(9), 5)]
     assert data_files(f"{paths[2]}/run_date={day(9)}") == untouched
 
 
 def test_a_replaced_high_leaves_no_trace_in_its_bar(spark, tmp_path):
     landed = Landing(spark, tmp_path / "landing", schemas.QUOTE_RECORD)
     paths = folders(tmp_path, "store", "rejects", "bars")
+    start = epoch()
     for delivery in (
-        [(1, "EUR", 1.0, epoch(0, 0.25)), (2, "EUR", 90.0, epoch(0, 0.5)), (3, "EUR", 7.0, epoch(0, 1))],
-        [(4, "EUR", 2.0, epoch(0, 0.5)), (0, "EUR", 3.0, epoch(0)), (5, None, 1.0, epoch(0))],
+        [(1, "EUR", 1.0, start + 1), (2, "EUR", 90.0, start + 3599), (3, "EUR", 7.0, start + 3600)],
+        [(4, "EUR", 2.0, start + 3599), (0, "EUR", 3.0, start), (5, None, 1.0, start)],
     ):
         live_tables.keep_hourly_bars(landed.drop(delivery), *paths).awaitTermination()
     assert rows_of(files.read_table(spark, paths[2], schemas.HOURLY_BAR).drop("date")) == [
@@ -139,9 +142,10 @@ def test_a_late_side_completes_its_hour(spark, tmp_path):
     first, second = (Landing(spark, tmp_path / name, schemas.ENVELOPE) for name in "ab")
     paths = folders(tmp_path, "gaps")
     second.drop([envelope(1, {"conversion_rates": {"EUR": 1.0, "CHF": 1.0}}, at(hours=0.5))])
+    a_month_late = envelope(2, {"timestamp": epoch(), "rates": {"EUR": 1.25}}, at(30))
     for late, expected in (
         ([], ("EUR", at(), None, 1.0, None)),
-        ([envelope(2, {"timestamp": epoch(), "rates": {"EUR": 1.25}}, at(30))], ("EUR", at(), 1.25, 1.0, 0.25)),
+        ([a_month_late], ("EUR", at(), 1.25, 1.0, 0.25)),
     ):
         live_tables.keep_provider_gaps(first.drop(late), second.stream, *paths).awaitTermination()
         assert rows_of(files.read_table(spark, paths[0], schemas.HOURLY_GAP)) == [expected]
@@ -160,7 +164,7 @@ def test_a_job_with_an_interval_keeps_running(spark, tmp_path):
     assert rows_of(files.read_table(spark, paths[0], schemas.LATEST_RATE), "seq") == [(1,)]
 
 
-def test_playback_delivers_each_row_once_in_several_batches_with_a_restart(spark, odd_data, tmp_path):
+def test_playback_delivers_each_row_once_over_batches_and_a_restart(spark, odd_data, tmp_path):
     table = tables.read(spark, odd_data, "quote_records")
     delivered, starts = {}, []
 

@@ -6,7 +6,7 @@ from collections import defaultdict
 
 import pytest
 
-from ratelab import plans
+from ratelab import plans, schemas
 from ratelab.jobs import maintenance, verify
 from ratelab.operators import payloads, profile, reconcile
 from ratelab.plans.shared_sql import FEED_A
@@ -65,9 +65,10 @@ def test_the_report_has_all_its_sections(spark, conversions, tmp_path):
 
 
 def test_no_store_and_no_good_response_still_give_the_watchlist(conversions, tmp_path):
-    report = verify.verify(conversions.where("seq = 4"), f"{tmp_path}/nowhere", ["JPY", "EUR", "JPY"])
+    watchlist = ["JPY", "EUR", "JPY"]
+    report = verify.verify(conversions.where("seq = 4"), f"{tmp_path}/nowhere", watchlist)
     assert rows_of(report.comparison) == [
-        (position, code, 0, 0, 0, False) for position, code in enumerate(["JPY", "EUR", "JPY"])
+        (position, code, 0, 0, 0, False) for position, code in enumerate(watchlist)
     ]
     assert rows_of(report.coverage) == [(0, 0, 0)]
 
@@ -85,8 +86,7 @@ def test_the_newest_good_response_is_found_behind_a_long_outage(spark):
 
 
 def test_report_numbers_round_half_away_from_zero(spark):
-    schema = "position int, currency string, quoted_rate double, stored_rate double, difference double"
-    compared = frame(spark, [(0, "EUR", 0.03125, -1.00005, 1e7)], schema)
+    compared = frame(spark, [(0, "EUR", 0.03125, -1.00005, 1e7, True)], schemas.COMPARISON)
     assert rows_of(reconcile.report_lines(compared), "line") == [
         ("EUR      |   0.0313 |   -1.0001 | 10000000.0000",)
     ]
@@ -94,7 +94,8 @@ def test_report_numbers_round_half_away_from_zero(spark):
 
 def test_snapshot_maps_unfold_to_the_rows_in_force(spark, odd_data):
     folded = rows_of(plans.catalog()["rates_to_map"](spark, odd_data))
-    expected = run_sql(plans.statements()["snapshot_maps"], odd_data).sort_by("timestamp").to_pylist()
+    statement = plans.statements()["snapshot_maps"]
+    expected = run_sql(statement, odd_data).sort_by("timestamp").to_pylist()
     assert [rates for _, rates in folded] == [list(zip(r["codes"], r["rates"])) for r in expected]
 
 
