@@ -56,9 +56,12 @@ def run(
 def summary(conversions: DataFrame, folders: Folders, base: str = defaults.BASE) -> DataFrame:
     """Per stored currency: its size, its latest rate beside the quote, its farthest forecast."""
     spark = conversions.sparkSession
-    stored = store.read(spark, folders.store)
-    sizes = stored.groupBy("currency").agg(F.count("*").alias("n_obs"))
-    rates = reconcile.side_by_side(reconcile.newest_quotes(conversions, base), stored)
+    stored = (
+        store.read(spark, folders.store)
+        .groupBy("currency")
+        .agg(F.count("*").alias("n_obs"), F.max_by("rate", "timestamp").alias("stored_rate"))
+    )
+    quotes = reconcile.newest_quotes(conversions, base).withColumnRenamed("rate", "quoted_rate")
     farthest = (
         files.read_table(spark, folders.forecast, schemas.FORECAST)
         .groupBy("currency")
@@ -68,8 +71,8 @@ def summary(conversions: DataFrame, folders: Folders, base: str = defaults.BASE)
         )
     )
     return (
-        sizes.join(rates, "currency")
-        .join(farthest, "currency")
+        stored.join(farthest, "currency")
+        .join(quotes, "currency", "left")
         .select(
             "currency",
             "n_obs",

@@ -10,7 +10,7 @@ from ratelab import defaults, schemas
 from ratelab.functions.times import local_day
 from ratelab.operators import trend
 from ratelab.sources import files, runs, store
-from ratelab.workspace import checkpoint
+from ratelab.workspace import cached, checkpoint
 
 
 def today(spark: SparkSession, zone: str = defaults.ZONE) -> datetime.date:
@@ -92,11 +92,9 @@ def read_models(spark: SparkSession, models_root: str) -> DataFrame:
 
 def _save_runs(rows: DataFrame, runs_root: str, horizon: int) -> list[str]:
     trend.check_horizon(horizon)
-    levels = trend.day_levels(trend.usable(rows)).persist()
-    try:
+    levels = trend.day_levels(trend.usable(rows))
+    with cached(levels):
         run_dates = sorted(files.distinct_days(levels, "run_date"))
         if run_dates:
-            runs.save(trend.project_levels(levels, horizon), runs_root)
+            runs.save(levels, runs_root, horizon)
         return run_dates
-    finally:
-        levels.unpersist()

@@ -11,6 +11,7 @@ from ratelab.functions.times import local_day
 from ratelab.operators import payloads, records, versions
 from ratelab.operators.payloads import CONVERSIONS, RATES
 from ratelab.sources import files, quarantine, raw_zone, store
+from ratelab.workspace import cached
 
 
 def ingest_responses(
@@ -26,12 +27,10 @@ def ingest_responses(
     ``symbols=None`` stores every quoted currency. Running it again changes nothing. Returns the
     days that the accepted quotes fall on.
     """
-    screened = payloads.screen(payloads.with_base(responses, base), RATES, symbols).persist()
-    try:
+    screened = payloads.screen(payloads.with_base(responses, base), RATES, symbols)
+    with cached(screened):
         quarantine.add_responses(payloads.rejected(screened), rejects_root)
         return store.upsert(payloads.accepted(screened, zone), store_root)
-    finally:
-        screened.unpersist()
 
 
 def ingest_records(
@@ -64,15 +63,13 @@ def load_conversions(
     spark = responses.sparkSession
     raw_zone.archive(responses, raw_root)
     wanted = payloads.once_each(payloads.with_base(responses, base))
-    screened = payloads.screen(wanted, CONVERSIONS).persist()
-    try:
+    screened = payloads.screen(wanted, CONVERSIONS)
+    with cached(screened):
         quarantine.add_responses(payloads.rejected(screened), rejects_root)
         days = files.distinct_days(screened.select(local_day("timestamp").alias("date")))
         loaded = store.read(spark, processed_root, days)
         new = payloads.accepted(screened).join(loaded, ["seq", "currency"], "anti")
         store.append(new, processed_root)
-    finally:
-        screened.unpersist()
 
 
 def replay(

@@ -21,7 +21,7 @@ def compact(spark: SparkSession, store_root: str, target_root: str) -> None:
     """
     store.finish_stopped_merges(spark, store_root)
     kept = versions.survivors(store.read(spark, store_root))
-    files.partitioned_writer(kept, "date", order=versions.KEY).parquet(target_root)
+    files.create_partitions(kept, target_root, "date", order=versions.KEY)
 
 
 def refile(
@@ -35,13 +35,13 @@ def refile(
     store.finish_stopped_merges(spark, store_root)
     last = versions.last_writes(store.read(spark, store_root).drop("date"))
     dated = last.withColumn("date", local_day("timestamp", zone))
-    files.partitioned_writer(dated, "date").parquet(target_root)
+    files.create_partitions(dated, target_root, "date")
 
 
 def migrate(spark: SparkSession, snapshots_root: str, target_root: str) -> int:
     """Copy a store in the old snapshot layout into one table by date; return its row count."""
     old = snapshots.read(spark, snapshots_root)
-    files.partitioned_writer(old, "date", order=versions.KEY).parquet(target_root)
+    files.create_partitions(old, target_root, "date")
     expected, written = old.count(), read_migrated(spark, target_root).count()
     if written != expected:
         raise RuntimeError(f"{target_root} holds {written} rows, but the snapshots hold {expected}")

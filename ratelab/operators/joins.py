@@ -12,9 +12,11 @@ from ratelab.workspace import checkpoint
 BROADCAST_SETTING = "spark.ratelab.broadcastBytes"
 BROADCAST_BYTES = 32 * 1024 * 1024
 
-# A key is hot if it holds more than this share of the rows; it is then spread over SALTS tasks.
+# A key is hot if it holds more than this share of the rows, so at most a thousand are.
 HOT_SHARE = 0.001
-SALTS = 256
+
+# Salts are hashed to tasks like any key, so it takes several per task to load them evenly.
+SALTS_PER_TASK = 4
 
 
 class LookupTable:
@@ -53,12 +55,12 @@ class LookupTable:
         key = F.xxhash64(*self.keys)
         keys = (rows if like is None else like).select(key.alias("key"))
         is_hot = key.isin(keys.freqItems(["key"], HOT_SHARE).first()[0])
-        # The salt comes from the row's content, so a retried task sends each row the same way.
-        salt = F.when(is_hot, F.pmod(F.xxhash64(*rows.columns), F.lit(SALTS))).otherwise(0)
-        every_salt = F.sequence(F.lit(0), F.when(is_hot, SALTS - 1).otherwise(0))
+        n_salts = SALTS_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        # Salting by input partition spreads identical copies too, and a retried task repeats it.
+        salt = F.when(is_hot, F.pmod(F.spark_partition_id(), F.lit(n_salts))).otherwise(0)
+        every_salt = F.sequence(F.lit(0), F.when(is_hot, n_salts - 1).otherwise(0))
         copies = self.table.withColumn("salt", F.explode(every_salt))
-        salted = rows.withColumn("salt", salt.cast("int"))
-        return salted.join(copies, [*self.keys, "salt"], how).drop("salt")
+        return rows.withColumn("salt", salt).join(copies, [*self.keys, "salt"], how).drop("salt")
 
 
 def lookup(
@@ -75,8 +77,8 @@ def lookup(
 def as_of(probes: DataFrame, rates: DataFrame, at: str, slice_seconds: int = DAY) -> DataFrame:
     """Give each probe the ``rate`` and ``rate_timestamp`` of its currency's rate at time ``at``.
 
-    That is the latest rate at or before the probe, however old, or null. ``rates`` has one row
-    per currency and timestamp. Probes without a currency or a time are left out.
+    That is the latest rate at or before the probe, however old, or null. ``rates`` has one
+    non-null rate per currency and timestamp. Probes without a currency or a time are left out.
 
     Probes and rates are sorted together one currency and time slice at a time. What a slice
     inherits from the earlier ones is worked out from one row per slice.

@@ -3,6 +3,9 @@
 A day's log return is an expected move plus a surprise. The expected move is nothing, a constant
 drift, or one mean per weekday. Part of a surprise may carry over into the next day, as in a
 first-order autoregression. That makes six models; the Bayesian information criterion picks one.
+
+Drifts end more often than they last, so a model's drift is carried into the forecast only as far
+as the last two weeks bear it out.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -11,11 +14,13 @@ from pyspark.sql import functions as F
 from ratelab import defaults
 from ratelab.functions.numbers import clip
 from ratelab.operators.daily import with_ordinary_moves
+from ratelab.operators.ordering import by_day
 from ratelab.operators.trend import with_horizon
 
 # Each pattern of expected moves, with its number of parameters.
 PATTERNS = {"level": 0, "drift": 1, "weekly": 7}
-RETURNS_PER_PARAMETER = 4
+RETURNS_PER_PARAMETER = 8
+RECENT_DAYS = 14
 
 # Below 1, so that a surprise always dies away.
 LARGEST_CARRY_OVER = 0.9
@@ -27,8 +32,8 @@ LEAST_VARIANCE = 1e-16
 def seasonal_forecast(day_closes: DataFrame, horizon: int = defaults.HORIZON_DAYS) -> DataFrame:
     """Each currency's forecast after its last close, with the ``model`` that made it."""
     ahead, carry = F.col("days_ahead"), F.col("carry_over")
-    expected = F.col("expected_moves")[F.weekday("date")]
-    move = F.coalesce(expected, F.lit(0.0)) + F.col("last_surprise") * F.pow(carry, ahead)
+    expected = F.col("weekday_moves")[F.weekday("date")] + F.col("drift")
+    move = expected + F.col("last_surprise") * F.pow(carry, ahead)
     so_far = Window.partitionBy("currency").orderBy("days_ahead")
     return with_horizon(choose_models(day_closes), "last_date", horizon).select(
         "currency",
@@ -42,7 +47,8 @@ def choose_models(day_closes: DataFrame) -> DataFrame:
     """Per currency the best model: its name, its parameters and the state to forecast from."""
     surprise, before = F.col("surprise"), F.col("surprise_before")
     by_weekday = [
-        F.max(F.when(F.weekday("date") == weekday, F.col("expected"))) for weekday in range(7)
+        F.coalesce(F.max(F.when(F.weekday("date") == weekday, F.col("expected"))), F.lit(0.0))
+        for weekday in range(7)
     ]
     fits = (
         _surprises(day_closes)
@@ -53,11 +59,12 @@ def choose_models(day_closes: DataFrame) -> DataFrame:
             F.sum(surprise * before).alias("sxy"),
             F.sum(F.when(surprise.isNotNull(), before * before)).alias("sxx"),
             F.array(*by_weekday).alias("expected_moves"),
+            F.max_by("recent_drift", "date").alias("recent_drift"),
             F.max("date").alias("last_date"),
             F.max_by("steady_rate", "date").alias("last_rate"),
             F.coalesce(F.max_by(surprise, "date"), F.lit(0.0)).alias("last_surprise"),
         )
-        .fillna(0.0, ["syy", "sxy", "sxx"])
+        .fillna(0.0, ["syy", "sxy", "sxx", "recent_drift"])
     )
 
     n, carries, carry = F.col("n"), F.col("carries"), F.col("carry_over")
@@ -67,6 +74,8 @@ def choose_models(day_closes: DataFrame) -> DataFrame:
     variance = F.greatest(F.try_divide(sse, n), F.lit(LEAST_VARIANCE))
     criterion = n * F.ln(variance) + n_parameters * F.ln(F.greatest(n, F.lit(1)))
     best_first = Window.partitionBy("currency").orderBy(criterion, n_parameters, "pattern")
+    drift = sum(F.col("expected_moves")[weekday] for weekday in range(7)) / 7
+    borne_out = F.sort_array(F.array(F.lit(0.0), drift, "recent_drift"))[1]
     return (
         fits.withColumn("carries", F.explode(F.lit([False, True])))
         .where(n >= RETURNS_PER_PARAMETER * n_parameters)
@@ -76,7 +85,8 @@ def choose_models(day_closes: DataFrame) -> DataFrame:
         .select(
             "currency",
             F.concat_ws("+", "pattern", F.when(carries, "carry_over")).alias("model"),
-            "expected_moves",
+            F.transform("expected_moves", lambda move: move - drift).alias("weekday_moves"),
+            borne_out.alias("drift"),
             "carry_over",
             "last_date",
             "last_rate",
@@ -106,8 +116,9 @@ def _surprises(day_closes: DataFrame) -> DataFrame:
     days = Window.partitionBy("currency", "pattern").orderBy("date")
     return (
         with_ordinary_moves(day_closes)
+        .withColumn("recent_drift", F.avg(move).over(by_day().rangeBetween(1 - RECENT_DAYS, 0)))
         .withColumns(expected)
-        .select("currency", "date", "steady_rate", move, each_pattern)
+        .select("currency", "date", "steady_rate", "recent_drift", move, each_pattern)
         .withColumn("surprise", move - F.col("expected"))
         .withColumn("surprise_before", F.lag("surprise").over(days))
     )

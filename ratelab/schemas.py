@@ -57,7 +57,7 @@ HOURLY_BAR = (
 HOURLY_GAP = (
     "currency string, hour_start timestamp, rate_a double, rate_b double, difference double"
 )
-DAY_TALLY = "date date, currency string, n_rows bigint, newest_timestamp timestamp"
+DAY_TALLY = "date date, currency string, n_rows bigint, newest_timestamp timestamp, batch bigint"
 DAY_PROFILE = (
     "date date, total_records bigint, unique_currencies bigint, newest_timestamp timestamp"
 )

@@ -2,7 +2,7 @@
 
 import copy
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
@@ -89,31 +89,53 @@ def partition_values(spark: SparkSession, root: str, column: str) -> list[str |
     return [None if value == NULL_PARTITION else value for value in values]
 
 
+def partition_folders(root: str, column: str, values: Iterable[str | None]) -> list[str]:
+    return [f"{root}/{column}={NULL_PARTITION if value is None else value}" for value in values]
+
+
+def read_partitions(
+    spark: SparkSession, root: str, schema: str, column: str, values: Iterable[str | None]
+) -> DataFrame:
+    """Some partitions of a table, all of which must exist. No other folder is listed."""
+    reader = parquet_reader(spark, schema).option("basePath", root)
+    return reader.parquet(*partition_folders(root, column, values))
+
+
 def distinct_days(rows: DataFrame, column: str = "date") -> list[str | None]:
     """The days that occur in a column, as text. The calendar bounds how many there are."""
     days = rows.select(column).distinct().select(F.col(column).cast("string"))
     return [day for (day,) in days.collect()]
 
 
-def partitioned_writer(rows: DataFrame, column: str, order: Sequence[str] = ()) -> DataFrameWriter:
-    """Rebalancing gives a small partition one file and spreads a large one over many tasks."""
-    balanced = rows.hint("rebalance", column)
-    if order:
-        balanced = balanced.sortWithinPartitions(column, *order)
-    return balanced.write.partitionBy(column).option("compression", "snappy")
+def balanced(rows: DataFrame, column: str) -> DataFrame:
+    """Give a small partition one task, and so one file, and spread a large one over many."""
+    return rows.hint("rebalance", column)
+
+
+def create_partitions(rows: DataFrame, root: str, column: str, order: Sequence[str] = ()) -> None:
+    """Write a new table whose files are sorted by ``order``. An existing ``root`` fails."""
+    in_order = balanced(rows, column).sortWithinPartitions(column, *order)
+    _writer(in_order, "errorifexists").partitionBy(column).parquet(root)
 
 
 def append_partitions(rows: DataFrame, root: str, column: str) -> None:
     """Add files to the partitions that the rows fall in; existing files stay as they are."""
-    partitioned_writer(rows, column).mode("append").parquet(root)
+    _writer(balanced(rows, column), "append").partitionBy(column).parquet(root)
 
 
-def replace_partitions(rows: DataFrame, root: str, column: str) -> None:
+def replace_partitions(rows: DataFrame, root: str, column: str, is_balanced: bool = False) -> None:
     """Replace the partitions that the rows fall in, and no others. No rows replace nothing."""
-    writer = partitioned_writer(rows, column).option("partitionOverwriteMode", "dynamic")
-    writer.mode("overwrite").parquet(root)
+    writer = _writer(rows if is_balanced else balanced(rows, column), "overwrite")
+    writer.option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(root)
 
 
 def replace_table(rows: DataFrame, root: str) -> None:
-    """Save an unpartitioned output in the place of the earlier one."""
-    rows.write.mode("overwrite").option("compression", "snappy").parquet(root)
+    """Save an unpartitioned output in the place of the earlier one.
+
+    Spark removes the earlier one before it starts, so costly rows should be computed already.
+    """
+    _writer(rows, "overwrite").parquet(root)
+
+
+def _writer(rows: DataFrame, mode: str) -> DataFrameWriter:
+    return rows.write.mode(mode).option("compression", "snappy")

@@ -4,12 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratelab import schemas
+from ratelab.operators import trend
 from ratelab.sources import files
 
 
-def save(forecast: DataFrame, root: str) -> None:
-    """Each run date in ``forecast`` entirely replaces what was saved under it before."""
-    files.replace_partitions(forecast, root, "run_date")
+def save(levels: DataFrame, root: str, horizon: int) -> None:
+    """Save the forecast of ``trend.day_levels``; each run entirely replaces its earlier self.
+
+    The levels are shuffled before they are repeated for each day of the horizon.
+    """
+    forecast = trend.project_levels(files.balanced(levels, "run_date"), horizon)
+    files.replace_partitions(forecast, root, "run_date", is_balanced=True)
 
 
 def read(spark: SparkSession, root: str) -> DataFrame:

@@ -25,12 +25,16 @@ def read(spark: SparkSession, root: str, days: Collection[str] | None = None) ->
     The layout has no ``seq``, so every row gets 0, and a row without a date gets its folder's
     day. A missing root is empty; a damaged file or a missing column fails.
     """
-    folders = [f"{root}/{day}" for day in stored_days(spark, root) if days is None or day in days]
-    if not folders:
+    chosen = [day for day in stored_days(spark, root) if days is None or day in days]
+    day_folders = [f"{root}/{day}" for day in chosen]
+    if not day_folders:
+        if days is None and files.Location(spark, root).has_data():
+            raise ValueError(f"{root} has no folders named by day")
         return files.empty_table(spark, schemas.MIGRATED_OBSERVATION)
-    first_day = spark.read.parquet(folders[0], recursiveFileLookup=True)
+    first_day = spark.read.parquet(day_folders[0], recursiveFileLookup=True)
     files.require_columns(first_day, schemas.SNAPSHOT_COLUMNS, root)
 
+    folders = [root] if days is None else day_folders
     rows = files.parquet_reader(spark, schemas.SNAPSHOT).parquet(*folders, recursiveFileLookup=True)
     label = F.nullif(F.regexp_extract("_metadata.file_path", SNAPSHOT_IN_PATH, 1), F.lit(""))
     folder_day = F.substring_index("snapshot", "/", 1).cast("date")

@@ -17,6 +17,7 @@ from ratelab import schemas
 from ratelab.operators import versions
 from ratelab.sources import files, snapshots
 from ratelab.sources.files import Location, OwnFolder
+from ratelab.workspace import cached
 
 Day = datetime.date | str
 
@@ -34,8 +35,7 @@ def read(spark: SparkSession, root: str, days: Collection[Day] | None = None) ->
     wanted = None if days is None else {str(day) for day in days}
     if stored := files.partition_values(spark, root, "date"):
         chosen = [day for day in stored if wanted is None or day in wanted]
-        folders = [f"{root}/date={day or files.NULL_PARTITION}" for day in chosen]
-        options = {"basePath": root}
+        folders, options = files.partition_folders(root, "date", chosen), {"basePath": root}
     elif snapshots.stored_days(spark, root):
         return snapshots.read(spark, root, wanted).drop("snapshot")
     else:
@@ -50,11 +50,10 @@ def read(spark: SparkSession, root: str, days: Collection[Day] | None = None) ->
     return rows.select(*schemas.SNAPSHOT_COLUMNS, F.coalesce("seq", F.lit(0)).alias("seq"))
 
 
-def on_days(days: Collection[Day | None]) -> Column:
-    """True for rows whose ``date`` is one of the days; None stands for rows without a date."""
-    literals = ", ".join(sorted(f"DATE '{day}'" for day in days if day is not None))
-    matches = F.expr(f"date IN ({literals})") if literals else F.lit(False)
-    return matches | F.col("date").isNull() if None in days else matches
+def on_days(days: Collection[Day]) -> Column:
+    """True for rows whose ``date`` is one of the days."""
+    literals = ", ".join(sorted(f"DATE '{day}'" for day in days))
+    return F.expr(f"date IN ({literals})") if literals else F.lit(False)
 
 
 def append(observations: DataFrame, root: str) -> None:
@@ -77,16 +76,14 @@ def upsert(observations: DataFrame, root: str) -> list[str]:
     """
     spark = observations.sparkSession
     _prepare_to_write(spark, root)
-    incoming = versions.last_writes(observations.select(*schemas.OBSERVATION_COLUMNS)).persist()
-    try:
+    incoming = versions.last_writes(observations.select(*schemas.OBSERVATION_COLUMNS))
+    with cached(incoming):
         days = files.distinct_days(incoming)
         if shared := set(days) & set(files.partition_values(spark, root, "date")):
             _merge(incoming, read(spark, root, shared), root)
         elif days:
             files.append_partitions(incoming, root, "date")
         return days
-    finally:
-        incoming.unpersist()
 
 
 def finish_stopped_merges(spark: SparkSession, root: str) -> None:
@@ -107,8 +104,8 @@ def _prepare_to_write(spark: SparkSession, root: str) -> None:
 def _merge(incoming: DataFrame, stored: DataFrame, root: str) -> None:
     """Write the journal, then append, and only then replace the files that both are read from."""
     journal = OwnFolder(Location(incoming.sparkSession, root), JOURNAL_PREFIX)
-    changes = versions.beside_stored(incoming, stored).where(versions.changes_the_store()).persist()
-    try:
+    changes = versions.beside_stored(incoming, stored).where(versions.changes_the_store())
+    with cached(changes):
         replaces = F.col("old_seq").isNotNull()
         per_day = changes.groupBy(F.col("date").cast("string")).agg(F.max(replaces)).collect()
         rewritten = [day for day, has_replacement in per_day if has_replacement]
@@ -121,8 +118,6 @@ def _merge(incoming: DataFrame, stored: DataFrame, root: str) -> None:
             (journal.location / WRITTEN).touch()
         if extended:
             files.append_partitions(winners.where(on_days(extended)), root, "date")
-    finally:
-        changes.unpersist()
     if rewritten:
         _apply(journal.location, root)
         journal.remove()

@@ -17,6 +17,7 @@ from ratelab.jobs import ingest
 from ratelab.operators import daily, profile, reconcile, records, trend
 from ratelab.sources import files, store
 from ratelab.streaming import batches
+from ratelab.workspace import cached
 
 
 def keep_latest_rates(
@@ -79,19 +80,17 @@ def keep_day_profiles(
 ) -> StreamingQuery:
     """Each stored day's row count, exact number of currencies and newest timestamp.
 
-    A batch is reduced to tallies per date and currency, saved under its own number so that a
-    replay replaces them. The days that it touches are then summed up from their tallies.
+    A batch is reduced to tallies per date and currency, and the days that it touches are summed up
+    from their saved tallies. A tally carries its batch's number, so a replayed one counts once.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        own_root = f"{tallies_root}/batch={batch_id}"
-        tallies = profile.tallies(batch).repartitionByRange("date", "currency")
-        files.replace_table(tallies, own_root)
-        if days := files.distinct_days(files.read_table(spark, own_root, schemas.DAY_TALLY)):
-            touched = files.read_table(spark, tallies_root, schemas.DAY_TALLY)
-            totals = profile.day_totals(touched.where(store.on_days(days)))
-            files.replace_partitions(totals, output, "date")
+        if days := files.distinct_days(batch):
+            tallies = profile.tallies(batch).withColumn("batch", F.lit(batch_id).cast("bigint"))
+            files.append_partitions(tallies, tallies_root, "date")
+            spark = batch.sparkSession
+            saved = files.read_partitions(spark, tallies_root, schemas.DAY_TALLY, "date", days)
+            files.replace_partitions(profile.day_totals(saved.distinct()), output, "date")
 
     return batches.start(observations, handle, checkpoint, every)
 
@@ -100,6 +99,10 @@ def _keep_aggregate(
     aggregate: DataFrame, output: str, checkpoint: str, every: str | None
 ) -> StreamingQuery:
     def save(table: DataFrame, _: int) -> None:
-        files.replace_table(table, output)
+        # Computed first, so that the saved table is away only while it is being written. The
+        # shuffle is needed as Spark 4.1 cannot cache a batch that a sort aggregate has ordered.
+        with cached(table.repartition("currency")) as computed:
+            computed.count()
+            files.replace_table(computed, output)
 
     return batches.start(aggregate, save, checkpoint, every, output_mode="complete")

@@ -1,7 +1,9 @@
-"""Intermediate results, kept in shared storage so that they outlive any executor."""
+"""Intermediate results, kept so that they survive the loss of any executor."""
 
+import contextlib
 import tempfile
 import uuid
+from collections.abc import Iterator
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,3 +38,12 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(shared_folder(rows.sparkSession))
     return rows.checkpoint()
+
+
+@contextlib.contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Cache ``rows`` for a block. Their lineage stays, so a lost part is computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()

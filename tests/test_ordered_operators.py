@@ -107,8 +107,9 @@ def test_a_lookup_is_broadcast_while_it_is_small(spark):
 
 @pytest.mark.parametrize("how", ["left", "inner", "semi", "anti"])
 def test_a_large_lookup_spreads_the_hot_key(spark, nothing_broadcast, many_partitions, how):
-    keys = ["HOT"] * 3000 + [None, "UNKNOWN", *(f"K{n}" for n in range(2000))]
-    rows = frame(spark, [(key, n) for n, key in enumerate(keys)], "key string, n int")
+    keys = [None, "UNKNOWN", *(f"K{n}" for n in range(2000))]
+    copies = spark.range(0, 3000, numPartitions=40).select(F.lit("HOT"), F.lit(0))
+    rows = frame(spark, [(key, n) for n, key in enumerate(keys)], "key string, n int").union(copies)
     table = frame(spark, [("HOT", 1), ("K7", 2), ("UNUSED", 3)], "key string, value int")
     joined = joins.lookup(rows, table, ["key"], how)
 

@@ -200,6 +200,8 @@ def test_migration_keeps_every_row(spark, tmp_path):
 def test_migration_of_missing_and_damaged_roots(spark, tmp_path):
     assert snapshots.read(spark, f"{tmp_path}/nowhere").isEmpty()
     assert maintenance.migrate(spark, f"{tmp_path}/nowhere", f"{tmp_path}/empty") == 0
+    with pytest.raises(ValueError, match="no folders named by day"):
+        maintenance.migrate(spark, str(tmp_path), f"{tmp_path}/new")
     # Deliberately not Parquet.
     (tmp_path / "old/2024-01-01/00-00-00.parquet").mkdir(parents=True)
     (tmp_path / "old/2024-01-01/00-00-00.parquet/part-0.parquet").write_bytes(b"no footer here")

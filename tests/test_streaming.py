@@ -10,7 +10,7 @@ from ratelab import schemas
 from ratelab.jobs import forecast
 from ratelab.sources import files, landing, quarantine, runs, store, tables
 from ratelab.streaming import batches, live_tables, loops, playback
-from tests.building import arrow_table, at, data_files, day, envelope, epoch, rows_of
+from tests.building import arrow_table, at, data_files, day, envelope, epoch, rows_of, series
 from tests.test_ingest import LANDED, STORED_IDR
 
 
@@ -138,6 +138,15 @@ def test_a_replayed_batch_counts_once_in_the_profile(spark, tmp_path, monkeypatc
     ]
 
 
+def test_a_store_filed_by_date_can_be_followed_as_it_is_appended_to(spark, tmp_path):
+    root, *paths = folders(tmp_path, "store", "models")
+    for number in range(2):
+        store.append(series(spark, {"EUR": [(number, 1 + 3 * number)]}), root)
+        stream = landing.stream(spark, root, schemas.OBSERVATION)
+        live_tables.keep_trend_models(stream, *paths).awaitTermination()
+    assert rows_of(forecast.read_models(spark, paths[0]), "n_obs", "slope") == [(2, 3.0)]
+
+
 def test_a_late_side_completes_its_hour(spark, tmp_path):
     first, second = (Landing(spark, tmp_path / name, schemas.ENVELOPE) for name in "ab")
     paths = folders(tmp_path, "gaps")
