@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from ratelab import defaults, schemas
 from ratelab.jobs import forecast, ingest, verify
 from ratelab.operators import reconcile, trend
+from ratelab.session import run_together
 from ratelab.sources import files, store
 
 
@@ -45,12 +46,15 @@ def run(
     horizon: int = defaults.HORIZON_DAYS,
     watchlist: Sequence[str] = defaults.WATCHLIST,
 ) -> None:
-    """Each stage reads what the one before wrote and can be repeated, so a rerun heals a stop."""
+    """Forecast and verify read what ingest wrote. Each can be repeated, so a rerun heals a stop."""
     spark = responses.sparkSession
     trend.check_horizon(horizon)
     ingest.ingest_responses(responses, folders.store, folders.rejects, base, symbols, zone)
-    forecast.forecast_history(spark, folders.store, folders.forecast, horizon)
-    verify.verify(conversions, folders.store, watchlist, base).save(folders.report)
+    run_together(
+        spark,
+        lambda: forecast.forecast_history(spark, folders.store, folders.forecast, horizon),
+        lambda: verify.verify(conversions, folders.store, watchlist, base).save(folders.report),
+    )
 
 
 def summary(conversions: DataFrame, folders: Folders, base: str = defaults.BASE) -> DataFrame:

@@ -10,6 +10,7 @@ from ratelab import defaults
 from ratelab.functions.times import local_day
 from ratelab.operators import payloads, records, versions
 from ratelab.operators.payloads import CONVERSIONS, RATES
+from ratelab.session import run_together
 from ratelab.sources import files, quarantine, raw_zone, store
 from ratelab.workspace import cached
 
@@ -28,23 +29,41 @@ def ingest_responses(
     days that the accepted quotes fall on.
     """
     screened = payloads.screen(payloads.with_base(responses, base), RATES, symbols)
+    return ingest_screened(screened, store_root, rejects_root, zone)
+
+
+def ingest_screened(
+    screened: DataFrame, store_root: str, rejects_root: str, zone: str = defaults.ZONE
+) -> list[str]:
+    """``ingest_responses`` for responses that have been through ``payloads.screen``."""
     with cached(screened):
-        quarantine.add_responses(payloads.rejected(screened), rejects_root)
-        return store.upsert(payloads.accepted(screened, zone), store_root)
+        # The bodies are decoded once, before the two writers ask for them.
+        screened.count()
+        days, _ = run_together(
+            screened.sparkSession,
+            lambda: store.upsert(payloads.accepted(screened, zone), store_root),
+            lambda: quarantine.add_responses(payloads.rejected(screened), rejects_root),
+        )
+    return days
 
 
 def ingest_records(
     quote_records: DataFrame, store_root: str, rejects_root: str, zone: str = defaults.ZONE
 ) -> list[str]:
     """Merge extracted quotes into the store, set the invalid ones aside, and return the days."""
-    quarantine.add_records(records.invalid(quote_records), rejects_root)
-    return store.upsert(records.valid(quote_records, zone), store_root)
+    days, _ = run_together(
+        quote_records.sparkSession,
+        lambda: store.upsert(records.valid(quote_records, zone), store_root),
+        lambda: quarantine.add_records(records.invalid(quote_records), rejects_root),
+    )
+    return days
 
 
 def append_records(
     quote_records: DataFrame, store_root: str, rejects_root: str, zone: str = defaults.ZONE
 ) -> None:
     """Append extracted quotes as they are: cheaper than a merge, and repeats stay."""
+    # One after the other, as a run that fails on its rejects must not have appended anything.
     quarantine.add_records(records.invalid(quote_records), rejects_root)
     store.append(records.valid(quote_records, zone), store_root)
 
@@ -60,16 +79,18 @@ def load_conversions(
 
     Nothing is replaced. A response that an earlier load has processed is not processed again.
     """
-    spark = responses.sparkSession
-    raw_zone.archive(responses, raw_root)
     wanted = payloads.once_each(payloads.with_base(responses, base))
     screened = payloads.screen(wanted, CONVERSIONS)
+    raw_zone.archive(responses, raw_root)
     with cached(screened):
-        quarantine.add_responses(payloads.rejected(screened), rejects_root)
-        days = files.distinct_days(screened.select(local_day("timestamp").alias("date")))
-        loaded = store.read(spark, processed_root, days)
-        new = payloads.accepted(screened).join(loaded, ["seq", "currency"], "anti")
-        store.append(new, processed_root)
+        new = _not_yet_loaded(screened.withColumn("date", local_day("timestamp")), processed_root)
+        # Whole responses are shuffled, not their entries, so each lands in one file or in none.
+        quotes = payloads.accepted(files.balanced(new, "date"))
+        run_together(
+            responses.sparkSession,
+            lambda: store.append(quotes, processed_root, is_balanced=True),
+            lambda: quarantine.add_responses(payloads.rejected(screened), rejects_root),
+        )
 
 
 def replay(
@@ -95,3 +116,12 @@ def replay(
     )
     rebuilt = payloads.accepted(payloads.screen(in_range, RATES, symbols), zone)
     store.replace_days(versions.last_writes(rebuilt), store_root)
+
+
+def _not_yet_loaded(responses: DataFrame, processed_root: str) -> DataFrame:
+    """Only the responses' own days and range of ``seq`` are searched in the processed zone."""
+    spans = F.min("seq"), F.max("seq"), F.collect_set(F.col("date").cast("string"))
+    low, high, days = responses.agg(*spans).first()
+    loaded = store.read(responses.sparkSession, processed_root, days)
+    seen = loaded.where(F.col("seq").between(low, high)).select("seq").distinct()
+    return responses.join(seen, "seq", "anti")

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ratelab import defaults, schemas
 from ratelab.functions.times import local_day
 from ratelab.operators import profile, versions
+from ratelab.session import run_together
 from ratelab.sources import files, snapshots, store
 
 
@@ -42,7 +43,7 @@ def migrate(spark: SparkSession, snapshots_root: str, target_root: str) -> int:
     """Copy a store in the old snapshot layout into one table by date; return its row count."""
     old = snapshots.read(spark, snapshots_root)
     files.create_partitions(old, target_root, "date")
-    expected, written = old.count(), read_migrated(spark, target_root).count()
+    expected, written = run_together(spark, old.count, read_migrated(spark, target_root).count)
     if written != expected:
         raise RuntimeError(f"{target_root} holds {written} rows, but the snapshots hold {expected}")
     return written

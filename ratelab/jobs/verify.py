@@ -1,6 +1,7 @@
 """Profiling a store and checking it against the second provider."""
 
 from collections.abc import Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -8,6 +9,7 @@ from pyspark.sql import DataFrame
 from ratelab import defaults
 from ratelab.operators import payloads, profile, reconcile
 from ratelab.operators.payloads import CONVERSIONS
+from ratelab.session import run_together
 from ratelab.sources import files, store
 from ratelab.workspace import checkpoint
 
@@ -23,8 +25,9 @@ class Verification(NamedTuple):
 
     def save(self, root: str) -> None:
         """Write each section as a table of its own name under ``root``."""
-        for name, section in self._asdict().items():
-            files.replace_table(section, f"{root}/{name}")
+        sections = self._asdict().items()
+        writes = (partial(files.replace_table, rows, f"{root}/{name}") for name, rows in sections)
+        run_together(self.profile.sparkSession, *writes)
 
 
 def verify(
@@ -35,18 +38,23 @@ def verify(
 ) -> Verification:
     """Hold the store against the newest good response among ``conversions``.
 
-    A missing store counts as empty, so every watched code then shows as not comparable.
+    A missing store counts as empty, so every watched code then shows as not comparable. The store
+    is scanned once, for its tallies. They tell which few days hold the newest rows.
     """
-    stored = store.read(conversions.sparkSession, store_root)
-    tallies = checkpoint(profile.tallies(stored))
-    response = checkpoint(
-        payloads.newest_response(payloads.with_base(conversions, base), CONVERSIONS)
+    spark = conversions.sparkSession
+    stored = store.read(spark, store_root)
+    responses = payloads.with_base(conversions, base)
+    tallies, response = run_together(
+        spark,
+        lambda: checkpoint(profile.tallies(stored)),
+        lambda: checkpoint(payloads.newest_response(responses, CONVERSIONS)),
     )
+    recent = stored.where(store.on_days(profile.newest_days(tallies, watchlist)))
     quotes = payloads.entries(response, CONVERSIONS)
     return Verification(
         provider=payloads.count_quotes(response, CONVERSIONS),
         profile=profile.totals(tallies),
-        newest=profile.newest(stored),
+        newest=profile.newest(recent),
         coverage=reconcile.coverage(quotes, tallies),
-        comparison=reconcile.compare_watchlist(quotes, stored, watchlist),
+        comparison=reconcile.compare_watchlist(quotes, recent, watchlist),
     )

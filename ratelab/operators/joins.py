@@ -41,6 +41,11 @@ class LookupTable:
         limit = self.table.sparkSession.conf.get(BROADCAST_SETTING, str(BROADCAST_BYTES))
         return self.n_bytes <= int(limit)
 
+    @property
+    def hinted(self) -> DataFrame:
+        """The table, marked for broadcast if it is small: all that a join onto even keys needs."""
+        return F.broadcast(self.table) if self.is_small else self.table
+
     def attach(
         self, rows: DataFrame, how: str = "left", like: DataFrame | None = None
     ) -> DataFrame:
@@ -50,7 +55,7 @@ class LookupTable:
         frame with much the same keys that is cheaper to compute.
         """
         if self.is_small:
-            return rows.join(F.broadcast(self.table), self.keys, how)
+            return rows.join(self.hinted, self.keys, how)
 
         key = F.xxhash64(*self.keys)
         keys = (rows if like is None else like).select(key.alias("key"))

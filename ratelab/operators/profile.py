@@ -1,6 +1,8 @@
 """What the store holds: counts, newest rows, defects and distributions."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratelab import defaults
@@ -49,6 +51,27 @@ def newest(observations: DataFrame, n: int = defaults.NEWEST_ROWS) -> DataFrame:
     return first_rows(listed, [F.desc_nulls_last("timestamp"), F.desc("seq"), F.asc("currency")], n)
 
 
+def newest_days(
+    day_tallies: DataFrame, currencies: Sequence[str], n: int = defaults.NEWEST_ROWS
+) -> list[str | None]:
+    """The dates that hold the ``n`` newest rows and the latest row of each of ``currencies``.
+
+    A row's date need not be the day of its timestamp, so dates are ranked by what they hold.
+    """
+    # Each tally competes under null, for the whole store, and under its currency if that is named.
+    contest = F.when(F.col("currency").isin(list(currencies)), F.col("currency"))
+    contests = F.array_distinct(F.array(F.lit(None), contest))
+    newest_first = Window.partitionBy("contest").orderBy(F.desc_nulls_last("newest_timestamp"))
+    winners = (
+        day_tallies.withColumn("contest", F.explode(contests))
+        .groupBy("contest", "date")
+        .agg(F.max("newest_timestamp").alias("newest_timestamp"))
+        .withColumn("rank", F.rank().over(newest_first))
+        .where(F.col("rank") <= F.when(F.col("contest").isNull(), n).otherwise(1))
+    )
+    return list({day for (day,) in winners.select(F.col("date").cast("string")).collect()})
+
+
 def latest(rows: DataFrame, keys: tuple[str, ...] = ("currency",)) -> DataFrame:
     """Per key the row with the latest timestamp, then the highest ``seq``. Also works on a stream.
 

@@ -1,5 +1,7 @@
 """A trend that bad quotes cannot bend: fit, drop the rows far from the line, and fit again."""
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,9 +16,11 @@ SPREADS = 3.0
 LEAST_RESIDUAL = 1e-6
 MAX_REFITS = 10
 
+LINE = ("mean_abs_rate", "mean_day", "mean_rate", "slope")
+
 
 def trimmed_fit(rows: DataFrame, max_refits: int = MAX_REFITS) -> DataFrame:
-    """Per currency the ``line`` through the rows that survive repeated trimming.
+    """Per currency the line through the rows that survive repeated trimming.
 
     Also gives ``n_obs`` and ``last_date`` before any trimming, ``n_kept``, ``mean_abs_rate`` of
     the kept rows, and ``n_refits``, how many times rows were dropped.
@@ -31,47 +35,36 @@ def trimmed_fit(rows: DataFrame, max_refits: int = MAX_REFITS) -> DataFrame:
             "n_obs",
             "last_date",
             F.lit(0).alias("n_refits"),
-            *_outcome(),
+            F.lit(True).alias("unsettled"),
+            F.col("n_obs").alias("n_kept"),
+            *LINE,
             F.array(_band()).alias("bands"),
         )
     )
-    finished = []
-    for refit in range(1, max_refits + 1):
-        unsettled = fits.where(F.col("n_refits") == refit - 1)
-        bands = LookupTable(unsettled.select("currency", "bands"), trend.SERIES)
-        if bands.is_empty:
-            break
-        kept = bands.attach(rows, "inner")
-        for index in range(refit):
-            band = F.col("bands")[index]
-            residual = F.col("rate") - lines.rate_at("date", band)
-            kept = kept.where(~(F.abs(residual) > band["width"]))
-        again = trend.fit(kept).select("currency", *_outcome(), _band().alias("band"))
-        finished.append(fits.where(F.col("n_refits") < refit - 1))
-        fits = checkpoint(
-            unsettled.select("currency", "n_obs", "last_date", "n_refits", "bands", "n_kept")
-            .withColumnRenamed("n_kept", "n_before")
-            .join(again, "currency")
-            .select(
-                "currency",
-                "n_obs",
-                "last_date",
-                F.when(F.col("n_kept") < F.col("n_before"), refit)
-                .otherwise(refit - 1)
-                .alias("n_refits"),
-                "n_kept",
-                "mean_abs_rate",
-                "line",
-                F.array_append("bands", F.col("band")).alias("bands"),
-            )
-        )
-    for part in finished:
-        fits = fits.unionByName(part)
-    return fits.drop("bands")
 
+    # Every refit uses the same expressions, so Spark compiles them once.
+    is_out = F.lit(False)
+    for index in range(max_refits):
+        is_out |= _is_outside(F.get("bands", index))
+    new_fit = F.col("n_obs").alias("n_kept"), *LINE, _band().alias("band")
+    dropped_rows = F.col("n_kept") < F.col("n_before")
+    progress = {
+        "n_refits": F.col("n_refits") + dropped_rows.cast("int"),
+        "unsettled": dropped_rows,
+        "bands": F.array_append("bands", F.col("band")),
+    }
 
-def _outcome() -> list[Column]:
-    return [F.col("n_obs").alias("n_kept"), F.col("mean_abs_rate"), lines.as_struct().alias("line")]
+    settled = []
+    for _ in range(max_refits):
+        before = fits.where("unsettled").drop(*LINE).withColumnRenamed("n_kept", "n_before")
+        earlier = LookupTable(before, trend.SERIES)
+        if earlier.is_empty:
+            break
+        again = trend.fit(earlier.attach(rows, "inner").where(~is_out)).select("currency", *new_fit)
+        settled.append(fits.where(~F.col("unsettled")))
+        refitted = again.join(earlier.hinted, "currency").withColumns(progress)
+        fits = checkpoint(refitted.select(*fits.columns))
+    return reduce(DataFrame.unionByName, settled, fits).drop("unsettled", "bands")
 
 
 def _band() -> Column:
@@ -80,3 +73,9 @@ def _band() -> Column:
     spread = F.sqrt(sse / F.col("n_obs"))
     width = F.greatest(SPREADS * spread, LEAST_RESIDUAL * F.col("mean_abs_rate"))
     return lines.as_struct().withField("width", width)
+
+
+def _is_outside(band: Column) -> Column:
+    """False if there is no such band yet."""
+    residual = F.col("rate") - lines.rate_at("date", band)
+    return band.isNotNull() & (F.abs(residual) > band["width"])

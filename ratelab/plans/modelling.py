@@ -60,18 +60,14 @@ def select_history_length(
 def robust_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each currency's line once the quotes far from it have been dropped."""
     end_of_horizon = F.date_add("last_date", defaults.HORIZON_DAYS)
-    return (
-        robust.trimmed_fit(inputs.usable_rows(spark, data_dir))
-        .select("*", "line.*")
-        .select(
-            "currency",
-            "n_obs",
-            "n_kept",
-            F.col("n_refits").alias("n_rounds"),
-            "last_date",
-            lines.reported_slope().alias("slope"),
-            lines.rate_at(end_of_horizon).alias("day_30_rate"),
-        )
+    return robust.trimmed_fit(inputs.usable_rows(spark, data_dir)).select(
+        "currency",
+        "n_obs",
+        "n_kept",
+        F.col("n_refits").alias("n_rounds"),
+        "last_date",
+        lines.reported_slope().alias("slope"),
+        lines.rate_at(end_of_horizon).alias("day_30_rate"),
     )
 
 

@@ -5,12 +5,21 @@ import uuid
 from collections.abc import Iterable, Sequence
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
+from ratelab import session
+
 # Spark's name for the folder of rows whose partition column is null.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+WRITE_SETTINGS = {
+    # Spark's default timestamp encoding carries no statistics, so no time filter could skip data.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A task writes its files one after another, so even a few rows over many days need many tasks.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1b",
+}
+
 
 class Location:
     """A path on the file system that the session's Hadoop settings resolve it to."""
@@ -26,6 +35,10 @@ class Location:
         child.path, child._path = f"{self.path}/{name}", self._hadoop_path(self._path, name)
         return child
 
+    def uri(self) -> str:
+        """The full address, with the scheme and host that a bare path leaves to the settings."""
+        return self._files.makeQualified(self._path).toUri().toString()
+
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
@@ -108,25 +121,28 @@ def distinct_days(rows: DataFrame, column: str = "date") -> list[str | None]:
 
 
 def balanced(rows: DataFrame, column: str) -> DataFrame:
-    """Give a small partition one task, and so one file, and spread a large one over many."""
+    """Give a small partition one task, and so one file, and spread a large one over many.
+
+    The writers below do this themselves. Rows that are about to multiply are cheaper to balance
+    beforehand, and are then passed with ``is_balanced``.
+    """
     return rows.hint("rebalance", column)
 
 
 def create_partitions(rows: DataFrame, root: str, column: str, order: Sequence[str] = ()) -> None:
     """Write a new table whose files are sorted by ``order``. An existing ``root`` fails."""
     in_order = balanced(rows, column).sortWithinPartitions(column, *order)
-    _writer(in_order, "errorifexists").partitionBy(column).parquet(root)
+    write(in_order, root, "errorifexists", column)
 
 
-def append_partitions(rows: DataFrame, root: str, column: str) -> None:
+def append_partitions(rows: DataFrame, root: str, column: str, is_balanced: bool = False) -> None:
     """Add files to the partitions that the rows fall in; existing files stay as they are."""
-    _writer(balanced(rows, column), "append").partitionBy(column).parquet(root)
+    write(rows if is_balanced else balanced(rows, column), root, "append", column)
 
 
 def replace_partitions(rows: DataFrame, root: str, column: str, is_balanced: bool = False) -> None:
     """Replace the partitions that the rows fall in, and no others. No rows replace nothing."""
-    writer = _writer(rows if is_balanced else balanced(rows, column), "overwrite")
-    writer.option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(root)
+    write(rows if is_balanced else balanced(rows, column), root, "overwrite", column)
 
 
 def replace_table(rows: DataFrame, root: str) -> None:
@@ -134,8 +150,13 @@ def replace_table(rows: DataFrame, root: str) -> None:
 
     Spark removes the earlier one before it starts, so costly rows should be computed already.
     """
-    _writer(rows, "overwrite").parquet(root)
+    write(rows, root, "overwrite")
 
 
-def _writer(rows: DataFrame, mode: str) -> DataFrameWriter:
-    return rows.write.mode(mode).option("compression", "snappy")
+def write(rows: DataFrame, root: str, mode: str = "errorifexists", by: str | None = None) -> None:
+    """Write Snappy Parquet, in a folder per value of the column ``by`` if one is named."""
+    writer = rows.write.mode(mode).option("compression", "snappy")
+    if by is not None:
+        writer = writer.partitionBy(by).option("partitionOverwriteMode", "dynamic")
+    with session.defaults(rows.sparkSession, WRITE_SETTINGS):
+        writer.parquet(root)

@@ -39,4 +39,5 @@ def _add_once(rejects: DataFrame, root: str, schema: str, key: Sequence[str]) ->
             return
         held = files.read_table(spark, root, schema).where(F.col("seq").between(low, high))
         new = new.join(held, [new[name].eqNullSafe(held[name]) for name in key], "anti")
-    files.append_partitions(new, root, "reason")
+    # There are only a few reasons, so the rows need no second shuffle to end up in few files.
+    new.write.mode("append").partitionBy("reason").parquet(root)

@@ -50,16 +50,18 @@ def read(spark: SparkSession, root: str, days: Collection[Day] | None = None) ->
     return rows.select(*schemas.SNAPSHOT_COLUMNS, F.coalesce("seq", F.lit(0)).alias("seq"))
 
 
-def on_days(days: Collection[Day]) -> Column:
-    """True for rows whose ``date`` is one of the days."""
-    literals = ", ".join(sorted(f"DATE '{day}'" for day in days))
-    return F.expr(f"date IN ({literals})") if literals else F.lit(False)
+def on_days(days: Collection[Day | None]) -> Column:
+    """True for rows whose ``date`` is one of the days; ``None`` stands for rows without one."""
+    literals = ", ".join(sorted(f"DATE '{day}'" for day in days if day is not None))
+    listed = F.expr(f"date IN ({literals})") if literals else F.lit(False)
+    return listed | F.col("date").isNull() if None in days else listed
 
 
-def append(observations: DataFrame, root: str) -> None:
+def append(observations: DataFrame, root: str, is_balanced: bool = False) -> None:
     """Add rows under their dates. Nothing is merged, and existing files stay untouched."""
     _prepare_to_write(observations.sparkSession, root)
-    files.append_partitions(observations.select(*schemas.OBSERVATION_COLUMNS), root, "date")
+    rows = observations.select(*schemas.OBSERVATION_COLUMNS)
+    files.append_partitions(rows, root, "date", is_balanced)
 
 
 def replace_days(observations: DataFrame, root: str) -> None:
@@ -77,9 +79,13 @@ def upsert(observations: DataFrame, root: str) -> list[str]:
     spark = observations.sparkSession
     _prepare_to_write(spark, root)
     incoming = versions.last_writes(observations.select(*schemas.OBSERVATION_COLUMNS))
+    stored_days = files.partition_values(spark, root, "date")
+    if not stored_days:
+        files.append_partitions(incoming, root, "date")
+        return files.partition_values(spark, root, "date")
     with cached(incoming):
         days = files.distinct_days(incoming)
-        if shared := set(days) & set(files.partition_values(spark, root, "date")):
+        if shared := set(days) & set(stored_days):
             _merge(incoming, read(spark, root, shared), root)
         elif days:
             files.append_partitions(incoming, root, "date")

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ratelab import defaults
 from ratelab.jobs import forecast, ingest
-from ratelab.operators import trend
+from ratelab.operators import payloads, trend
 from ratelab.streaming import batches
 
 
@@ -28,9 +28,10 @@ def keep_ingesting(
     """
 
     def handle(batch: DataFrame, _: int) -> None:
-        ingest.ingest_responses(batch, store_root, rejects_root, base, symbols, zone)
+        ingest.ingest_screened(batch, store_root, rejects_root, zone)
 
-    return batches.start(responses, handle, checkpoint, every)
+    screened = payloads.screen(payloads.with_base(responses, base), payloads.RATES, symbols)
+    return batches.start(screened, handle, checkpoint, every)
 
 
 def keep_forecasting(
