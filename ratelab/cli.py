@@ -7,6 +7,7 @@ parameters are options from ``OPTIONS``, and its docstring is its help.
 import argparse
 import datetime
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,8 +20,6 @@ from ratelab.streaming import live_tables, loops
 
 SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
-    # Spark's default timestamp encoding carries no statistics, so no time filter could skip data.
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
@@ -50,6 +49,7 @@ OPTIONS = {
     "first_day": {"type": _day, "required": True, "help": "the first day to rebuild"},
     "last_day": {"type": _day, "required": True, "help": "the last day to rebuild"},
     "days": {"type": _day, "nargs": "+", "help": "the days to redo; all if not given"},
+    "dates": {"type": _day, "nargs": "+", "required": True, "help": "the dates to compact"},
     "append": {"action": "store_true", "help": "append without merging"},
     "every": {"help": "the interval between batches"},
     "drain": {"action": "store_true", "help": "process what has landed, then stop"},
@@ -227,6 +227,12 @@ def run_compact(spark, store, target):
     maintenance.compact(spark, store, target)
 
 
+@command("compact-days")
+def run_compact_days(spark, store, *, dates=()):
+    """Rewrite some days of a store where they are, without repeated and overwritten rows."""
+    maintenance.compact_days(spark, store, dates)
+
+
 @command("refile")
 def run_refile(spark, store, target, *, zone=defaults.ZONE):
     """Rewrite an appended store into a new folder that quotes can be merged into."""
@@ -364,7 +370,12 @@ def _deliver(result: DataFrame, output: str | None) -> None:
 
 
 def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="ratelab", description="Currency-rate jobs on Spark.")
+    parser = argparse.ArgumentParser(
+        prog="ratelab",
+        description="Currency-rate jobs on Spark. @FILE reads arguments from FILE, one a line.",
+        fromfile_prefix_chars="@",
+    )
+    parser.add_argument("--ui", action="store_true", help="serve Spark's web UI during the run")
     subparsers = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     subparsers.add_parser("queries", help="List the named queries.")
     for name, function in COMMANDS.items():
@@ -384,7 +395,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run one command. A failure raises, so the process ends with a non-zero status."""
     parser = build_parser()
     arguments = vars(parser.parse_args(argv))
-    name = arguments.pop("command")
+    name, with_ui = arguments.pop("command"), arguments.pop("ui")
     if name == "queries":
         for query_name, query in sorted(plans.catalog().items()):
             print(f"{query_name:28}{inspect.getdoc(query).splitlines()[0]}")
@@ -393,10 +404,13 @@ def main(argv: Sequence[str] | None = None) -> None:
         parser.error(f"there is no query named {arguments['name']}")
     if arguments.pop("drain", False):
         arguments["every"] = None
-    COMMANDS[name](_session(name), **arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("ratelab").setLevel(logging.INFO)
+    COMMANDS[name](_session(name, with_ui), **arguments)
 
 
-def _session(name: str) -> SparkSession:
+def _session(name: str, with_ui: bool) -> SparkSession:
     """The running session, or a new one; master and resources come from ``spark-submit``."""
-    builder = SparkSession.builder.appName(f"ratelab {name}").config(map=SESSION_SETTINGS)
+    settings = SESSION_SETTINGS | {"spark.ui.enabled": with_ui}
+    builder = SparkSession.builder.appName(f"ratelab {name}").config(map=settings)
     return SparkSession.getActiveSession() or builder.getOrCreate()

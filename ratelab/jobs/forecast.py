@@ -1,6 +1,7 @@
 """Forecasting from a store, and keeping the fitted lines."""
 
 import datetime
+import logging
 from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,8 @@ from ratelab.operators import trend
 from ratelab.sources import files, runs, store
 from ratelab.workspace import cached, checkpoint
 
+log = logging.getLogger(__name__)
+
 
 def today(spark: SparkSession, zone: str = defaults.ZONE) -> datetime.date:
     """The default run date: the present day in the store's zone."""
@@ -97,4 +100,5 @@ def _save_runs(rows: DataFrame, runs_root: str, horizon: int) -> list[str]:
         run_dates = sorted(files.distinct_days(levels, "run_date"))
         if run_dates:
             runs.save(levels, runs_root, horizon)
+            log.info("%s: saved %d runs up to %s", runs_root, len(run_dates), run_dates[-1])
         return run_dates

@@ -1,6 +1,7 @@
 """Getting quotes into a store."""
 
 import datetime
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,8 @@ from ratelab.session import run_together
 from ratelab.sources import files, quarantine, raw_zone, store
 from ratelab.workspace import cached
 
+log = logging.getLogger(__name__)
+
 
 def ingest_responses(
     responses: DataFrame,
@@ -37,8 +40,9 @@ def ingest_screened(
 ) -> list[str]:
     """``ingest_responses`` for responses that have been through ``payloads.screen``."""
     with cached(screened):
-        # The bodies are decoded once, before the two writers ask for them.
-        screened.count()
+        # Counting also decodes the bodies once, before the two writers ask for them.
+        outcomes = payloads.outcomes(screened)
+        log.info("responses for %s: %s", store_root, outcomes)
         days, _ = run_together(
             screened.sparkSession,
             lambda: store.upsert(payloads.accepted(screened, zone), store_root),

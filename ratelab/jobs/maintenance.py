@@ -1,7 +1,7 @@
 """Housekeeping of a store.
 
-Compacting, refiling and migrating write to a folder that must not exist yet and only read a store.
-A stop at any point therefore loses nothing; readers are switched over once the job has returned.
+A job on the whole store writes to a folder that must not exist yet and only reads the store. A stop
+at any point therefore loses nothing; readers are switched over once the job has returned.
 """
 
 from collections.abc import Collection
@@ -20,11 +20,19 @@ def compact(spark: SparkSession, store_root: str, target_root: str) -> None:
 
     Files are sorted by currency and time, so that reading one currency skips most row groups.
     """
-    store.finish_stopped_merges(spark, store_root)
     kept = versions.survivors(store.read(spark, store_root))
     files.create_partitions(kept, target_root, "date", order=versions.KEY)
 
 
+def compact_days(spark: SparkSession, store_root: str, days: Collection[store.Day]) -> None:
+    """Compact some days where they are, such as yesterday with its file per hourly run.
+
+    No other day is read, so a row stays if the write that replaced it lies under another date.
+    """
+    kept = versions.survivors(store.read(spark, store_root, days), within_dates=True)
+    store.rewrite_days(kept, store_root)
+
+
 def refile(
     spark: SparkSession, store_root: str, target_root: str, zone: str = defaults.ZONE
 ) -> None:
@@ -33,7 +41,6 @@ def refile(
     A merge looks for a stored row under the day of its timestamp. So each key's last write is
     filed under its day in ``zone``, whatever date its host gave it. Keyless rows are left out.
     """
-    store.finish_stopped_merges(spark, store_root)
     last = versions.last_writes(store.read(spark, store_root).drop("date"))
     dated = last.withColumn("date", local_day("timestamp", zone))
     files.create_partitions(dated, target_root, "date")

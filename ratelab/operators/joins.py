@@ -6,7 +6,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
-from ratelab.functions.times import DAY, period_number
+from ratelab import session
+from ratelab.functions.times import period_number
+from ratelab.operators.ordering import slice_length
 from ratelab.workspace import checkpoint
 
 BROADCAST_SETTING = "spark.ratelab.broadcastBytes"
@@ -60,7 +62,7 @@ class LookupTable:
         key = F.xxhash64(*self.keys)
         keys = (rows if like is None else like).select(key.alias("key"))
         is_hot = key.isin(keys.freqItems(["key"], HOT_SHARE).first()[0])
-        n_salts = SALTS_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        n_salts = SALTS_PER_TASK * session.n_tasks(rows.sparkSession)
         # Salting by input partition spreads identical copies too, and a retried task repeats it.
         salt = F.when(is_hot, F.pmod(F.spark_partition_id(), F.lit(n_salts))).otherwise(0)
         every_salt = F.sequence(F.lit(0), F.when(is_hot, n_salts - 1).otherwise(0))
@@ -79,7 +81,9 @@ def lookup(
     return LookupTable(checkpoint(table), keys).attach(rows, how, like)
 
 
-def as_of(probes: DataFrame, rates: DataFrame, at: str, slice_seconds: int = DAY) -> DataFrame:
+def as_of(
+    probes: DataFrame, rates: DataFrame, at: str, slice_seconds: int | None = None
+) -> DataFrame:
     """Give each probe the ``rate`` and ``rate_timestamp`` of its currency's rate at time ``at``.
 
     That is the latest rate at or before the probe, however old, or null. ``rates`` has one
@@ -88,6 +92,7 @@ def as_of(probes: DataFrame, rates: DataFrame, at: str, slice_seconds: int = DAY
     Probes and rates are sorted together one currency and time slice at a time. What a slice
     inherits from the earlier ones is worked out from one row per slice.
     """
+    slice_seconds = slice_seconds or slice_length(rates.sparkSession)
     marks = rates.select(
         "currency", F.col("timestamp").alias(at), F.col("timestamp").alias("rate_timestamp"), "rate"
     )

@@ -5,13 +5,24 @@ even whatever the skew. A window then runs inside each range, and what it needs
 comes from one row per range. The keys must not be null, and the order must be unique within a key.
 """
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from ratelab import session
+from ratelab.functions.times import DAY
 from ratelab.workspace import checkpoint
 
+# With up to this many tasks, one day of even the busiest currency is no more than a task's share.
+TASKS_FOR_WHOLE_DAYS = 256
+
+
+def slice_length(spark: SparkSession) -> int:
+    """Seconds of one currency that a task sorts: a day, or less the more tasks there are."""
+    return max(1, DAY // math.ceil(session.n_tasks(spark) / TASKS_FOR_WHOLE_DAYS))
+
 
 def by_day() -> WindowSpec:
     """A currency's days in order, for tables with one row a day. Range frames count days."""

@@ -96,6 +96,11 @@ def screen(payloads: DataFrame, feed: Feed, symbols: Sequence[str] | None = None
     )
 
 
+def outcomes(screened: DataFrame) -> dict[str, int]:
+    """How many responses were ``accepted``, and how many rejected for each reason."""
+    return dict(screened.groupBy(F.coalesce("reason", F.lit("accepted"))).count().collect())
+
+
 def accepted(screened: DataFrame, zone: str = defaults.ZONE) -> DataFrame:
     """The observations of the screened responses, dated by the calendar of ``zone``."""
     return (

@@ -12,6 +12,7 @@ from ratelab.functions.times import seconds_between
 from ratelab.operators import payloads, profile
 from ratelab.operators.joins import as_of, lookup
 from ratelab.operators.payloads import CONVERSIONS, RATES
+from ratelab.operators.versions import recency
 
 
 def newest_quotes(conversions: DataFrame, base: str = defaults.BASE) -> DataFrame:
@@ -149,20 +150,22 @@ def provider_closes(
     """
     feeds = {RATES: rate_payloads, CONVERSIONS: conversions}
     first, second = (
-        payloads.quotes(payloads.with_base(responses, base), feed).withColumn(
-            "provider", F.lit(feed.provider)
+        payloads.decode(payloads.with_base(responses, base), feed).select(
+            "timestamp", "rates", recency().alias(f"recency_{feed.provider}")
         )
         for feed, responses in feeds.items()
     )
-    quotes = first.unionByName(second).where(F.col("rate") > 0)
+    quotes = (
+        first.unionByName(second, allowMissingColumns=True)
+        .where(F.col("timestamp").isNotNull())
+        .select("*", F.explode("rates").alias("currency", "rate"))
+        .where(F.col("rate") > 0)
+    )
     if watchlist is not None:
         quotes = quotes.where(F.col("currency").isin(list(watchlist)))
-
-    def last_rate(provider: str) -> Column:
-        own = F.when(F.col("provider") == provider, F.struct("timestamp", "seq", "rate"))
-        return F.max(own)["rate"].alias(f"rate_{provider}")
-
-    return quotes.groupBy("currency", period).agg(*(last_rate(feed.provider) for feed in feeds))
+    return quotes.groupBy("currency", period).agg(
+        *(F.max_by("rate", f"recency_{f.provider}").alias(f"rate_{f.provider}") for f in feeds)
+    )
 
 
 def _each_position(codes: Column) -> Column:

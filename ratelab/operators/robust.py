@@ -16,11 +16,9 @@ SPREADS = 3.0
 LEAST_RESIDUAL = 1e-6
 MAX_REFITS = 10
 
-LINE = ("mean_abs_rate", "mean_day", "mean_rate", "slope")
-
 
 def trimmed_fit(rows: DataFrame, max_refits: int = MAX_REFITS) -> DataFrame:
-    """Per currency the line through the rows that survive repeated trimming.
+    """Per currency the ``line`` through the rows that survive repeated trimming.
 
     Also gives ``n_obs`` and ``last_date`` before any trimming, ``n_kept``, ``mean_abs_rate`` of
     the kept rows, and ``n_refits``, how many times rows were dropped.
@@ -36,8 +34,7 @@ def trimmed_fit(rows: DataFrame, max_refits: int = MAX_REFITS) -> DataFrame:
             "last_date",
             F.lit(0).alias("n_refits"),
             F.lit(True).alias("unsettled"),
-            F.col("n_obs").alias("n_kept"),
-            *LINE,
+            *_outcome(),
             F.array(_band()).alias("bands"),
         )
     )
@@ -46,7 +43,7 @@ def trimmed_fit(rows: DataFrame, max_refits: int = MAX_REFITS) -> DataFrame:
     is_out = F.lit(False)
     for index in range(max_refits):
         is_out |= _is_outside(F.get("bands", index))
-    new_fit = F.col("n_obs").alias("n_kept"), *LINE, _band().alias("band")
+    new_fit = *_outcome(), _band().alias("band")
     dropped_rows = F.col("n_kept") < F.col("n_before")
     progress = {
         "n_refits": F.col("n_refits") + dropped_rows.cast("int"),
@@ -56,8 +53,8 @@ def trimmed_fit(rows: DataFrame, max_refits: int = MAX_REFITS) -> DataFrame:
 
     settled = []
     for _ in range(max_refits):
-        before = fits.where("unsettled").drop(*LINE).withColumnRenamed("n_kept", "n_before")
-        earlier = LookupTable(before, trend.SERIES)
+        before = fits.where("unsettled").drop("mean_abs_rate", "line")
+        earlier = LookupTable(before.withColumnRenamed("n_kept", "n_before"), trend.SERIES)
         if earlier.is_empty:
             break
         again = trend.fit(earlier.attach(rows, "inner").where(~is_out)).select("currency", *new_fit)
@@ -67,6 +64,10 @@ def trimmed_fit(rows: DataFrame, max_refits: int = MAX_REFITS) -> DataFrame:
     return reduce(DataFrame.unionByName, settled, fits).drop("unsettled", "bands")
 
 
+def _outcome() -> list[Column]:
+    return [F.col("n_obs").alias("n_kept"), F.col("mean_abs_rate"), lines.as_struct().alias("line")]
+
+
 def _band() -> Column:
     """The fit's line, with the ``width`` on either side of it within which rows stay."""
     sse = F.greatest(F.col("syy") - F.col("slope") * F.col("sxy"), F.lit(0.0))

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratelab.functions.times import DAY, HOUR, period_number, seconds_between
+from ratelab.operators.ordering import slice_length
 
 SPIKE_FACTOR = 1.1
 
@@ -69,8 +70,11 @@ def stale_runs(rates: DataFrame, least_seconds: int = DAY) -> DataFrame:
     )
 
 
-def spikes(rates: DataFrame, factor: float = SPIKE_FACTOR, slice_seconds: int = DAY) -> DataFrame:
+def spikes(
+    rates: DataFrame, factor: float = SPIKE_FACTOR, slice_seconds: int | None = None
+) -> DataFrame:
     """Rates more than ``factor`` above, or below, both of their neighbours."""
+    slice_seconds = slice_seconds or slice_length(rates.sparkSession)
     rate, before, after = F.col("rate"), F.col("previous_rate"), F.col("next_rate")
     direction = F.when((rate > factor * before) & (rate > factor * after), "up").when(
         (factor * rate < before) & (factor * rate < after), "down"

@@ -46,12 +46,16 @@ def rates_in_force(observations: DataFrame) -> DataFrame:
     return last_writes(observations.drop("date")).where(is_positive(F.col("rate")))
 
 
-def survivors(observations: DataFrame) -> DataFrame:
-    """What compaction keeps: the last write of each key, and one copy of each keyless row."""
+def survivors(observations: DataFrame, within_dates: bool = False) -> DataFrame:
+    """What compaction keeps: the last write of each key, and one copy of each keyless row.
+
+    With ``within_dates``, a row gives way only to a later write that has the same ``date``.
+    """
     values = ("seq", "rate", "date")
     identity = [F.when(~_has_key(KEY), F.col(name)).alias(f"own_{name}") for name in values]
+    scope = [F.col("date").alias("scope")] if within_dates else []
     return (
-        observations.groupBy(*KEY, *identity)
+        observations.groupBy(*KEY, *identity, *scope)
         .agg(*(F.max_by(name, "seq").alias(name) for name in values))
         .select(*schemas.OBSERVATION_COLUMNS)
     )

@@ -60,7 +60,8 @@ def select_history_length(
 def robust_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each currency's line once the quotes far from it have been dropped."""
     end_of_horizon = F.date_add("last_date", defaults.HORIZON_DAYS)
-    return robust.trimmed_fit(inputs.usable_rows(spark, data_dir)).select(
+    fitted = robust.trimmed_fit(inputs.usable_rows(spark, data_dir))
+    return fitted.select("*", "line.*").select(
         "currency",
         "n_obs",
         "n_kept",

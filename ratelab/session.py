@@ -9,8 +9,13 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 
+def n_tasks(spark: SparkSession) -> int:
+    """How many tasks the session's owner wants a shuffle to have."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 @contextlib.contextmanager
-def defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+def defaults(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterator[None]:
     """Apply the settings for a block, except those that the session has been given already."""
     added = [key for key in settings if spark.conf.get(key, None) is None]
     for key in added:

@@ -5,7 +5,7 @@ import uuid
 from collections.abc import Iterable, Sequence
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratelab import session
@@ -77,8 +77,13 @@ def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     return spark.range(0).select(F.inline(F.array().cast(f"array<struct<{schema}>>")))
 
 
-def parquet_reader(spark: SparkSession, schema: str) -> DataFrameReader:
-    return spark.read.schema(schema).option("ignoreCorruptFiles", False)
+def read(spark: SparkSession, schema: str, *paths: str, **options: object) -> DataFrame:
+    """Parquet files under a declared schema. A damaged file fails, whatever the session says."""
+    # Spark would otherwise start a task for each folder that it lists.
+    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": session.n_tasks(spark)}
+    reader = spark.read.schema(schema).options(ignoreCorruptFiles=False, **options)
+    with session.defaults(spark, listing):
+        return reader.parquet(*paths)
 
 
 def read_table(spark: SparkSession, root: str, schema: str) -> DataFrame:
@@ -86,7 +91,7 @@ def read_table(spark: SparkSession, root: str, schema: str) -> DataFrame:
     empty = empty_table(spark, schema)
     if not Location(spark, root).has_data():
         return empty
-    return parquet_reader(spark, schema).parquet(root).select(*empty.columns)
+    return read(spark, schema, root).select(*empty.columns)
 
 
 def require_columns(found: DataFrame, columns: Sequence[str], root: str) -> None:
@@ -110,8 +115,7 @@ def read_partitions(
     spark: SparkSession, root: str, schema: str, column: str, values: Iterable[str | None]
 ) -> DataFrame:
     """Some partitions of a table, all of which must exist. No other folder is listed."""
-    reader = parquet_reader(spark, schema).option("basePath", root)
-    return reader.parquet(*partition_folders(root, column, values))
+    return read(spark, schema, *partition_folders(root, column, values), basePath=root)
 
 
 def distinct_days(rows: DataFrame, column: str = "date") -> list[str | None]:

@@ -35,7 +35,7 @@ def read(spark: SparkSession, root: str, days: Collection[str] | None = None) ->
     files.require_columns(first_day, schemas.SNAPSHOT_COLUMNS, root)
 
     folders = [root] if days is None else day_folders
-    rows = files.parquet_reader(spark, schemas.SNAPSHOT).parquet(*folders, recursiveFileLookup=True)
+    rows = files.read(spark, schemas.SNAPSHOT, *folders, recursiveFileLookup=True)
     label = F.nullif(F.regexp_extract("_metadata.file_path", SNAPSHOT_IN_PATH, 1), F.lit(""))
     folder_day = F.substring_index("snapshot", "/", 1).cast("date")
     return rows.withColumn("snapshot", label).select(

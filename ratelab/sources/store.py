@@ -4,10 +4,12 @@ A store has one base currency, one zone for its dates and one writer at a time.
 
 Spark replaces a day by removing its folder and then moving the new one in, so a stop in between
 would lose the day. A merge therefore first saves the days that it is about to replace in a
-journal under the store, and the next write finishes any journal that it finds there.
+journal under the store. Until the next write has finished a stopped merge, readers take those days
+from its journal.
 """
 
 import datetime
+import logging
 from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,6 +21,8 @@ from ratelab.sources import files, snapshots
 from ratelab.sources.files import Location, OwnFolder
 from ratelab.workspace import cached
 
+log = logging.getLogger(__name__)
+
 Day = datetime.date | str
 
 # A journal is a hidden folder with the rows of whole days and a marker for each step done.
@@ -32,22 +36,12 @@ def read(spark: SparkSession, root: str, days: Collection[Day] | None = None) ->
     A missing store is empty. One that is damaged or lacks a column fails. A table without date
     folders and a store in the old snapshot layout are read as well; rows without ``seq`` get 0.
     """
-    wanted = None if days is None else {str(day) for day in days}
-    if stored := files.partition_values(spark, root, "date"):
-        chosen = [day for day in stored if wanted is None or day in wanted]
-        folders, options = files.partition_folders(root, "date", chosen), {"basePath": root}
-    elif snapshots.stored_days(spark, root):
-        return snapshots.read(spark, root, wanted).drop("snapshot")
-    else:
-        folders, options = [root] if Location(spark, root).has_data() else [], {}
-    if not folders:
-        return files.empty_table(spark, schemas.OBSERVATION)
-
-    first_folder = spark.read.options(**options).parquet(folders[0])
-    files.require_columns(first_folder, schemas.SNAPSHOT_COLUMNS, root)
-    reader = files.parquet_reader(spark, schemas.OBSERVATION).options(**options)
-    rows = reader.parquet(root) if days is None else reader.parquet(*folders).where(on_days(days))
-    return rows.select(*schemas.SNAPSHOT_COLUMNS, F.coalesce("seq", F.lit(0)).alias("seq"))
+    rows = _read_folders(spark, root, days)
+    for journal in _unfinished_journals(spark, root):
+        saved = _journal_rows(journal)
+        is_replaced = on_days(files.distinct_days(saved)).eqNullSafe(True)
+        rows = rows.where(~is_replaced).unionByName(saved)
+    return rows if days is None else rows.where(on_days(days))
 
 
 def on_days(days: Collection[Day | None]) -> Column:
@@ -70,6 +64,14 @@ def replace_days(observations: DataFrame, root: str) -> None:
     files.replace_partitions(observations.select(*schemas.OBSERVATION_COLUMNS), root, "date")
 
 
+def rewrite_days(observations: DataFrame, root: str) -> None:
+    """``replace_days`` by way of a journal, for rows that are made from the days they replace."""
+    _prepare_to_write(observations.sparkSession, root)
+    journal = _write_journal(observations.select(*schemas.OBSERVATION_COLUMNS), root)
+    _apply(journal.location, root)
+    journal.remove()
+
+
 def upsert(observations: DataFrame, root: str) -> list[str]:
     """Merge rows in, the highest ``seq`` per currency and timestamp winning; return their days.
 
@@ -92,36 +94,50 @@ def upsert(observations: DataFrame, root: str) -> list[str]:
         return days
 
 
-def finish_stopped_merges(spark: SparkSession, root: str) -> None:
-    """Apply every journal that was written in full but whose merge did not get to its end."""
-    store = Location(spark, root)
-    for journal in (store / name for name in store.names(f"{JOURNAL_PREFIX}*")):
-        if (journal / WRITTEN).exists() and not (journal / APPLIED).exists():
-            _apply(journal, root)
+def _read_folders(spark: SparkSession, root: str, days: Collection[Day] | None) -> DataFrame:
+    wanted = None if days is None else {str(day) for day in days}
+    if stored := files.partition_values(spark, root, "date"):
+        chosen = [day for day in stored if wanted is None or day in wanted]
+        folders, options = files.partition_folders(root, "date", chosen), {"basePath": root}
+    elif snapshots.stored_days(spark, root):
+        return snapshots.read(spark, root, wanted).drop("snapshot")
+    else:
+        folders, options = [root] if Location(spark, root).has_data() else [], {}
+    if not folders:
+        return files.empty_table(spark, schemas.OBSERVATION)
+
+    first_folder = spark.read.options(**options).parquet(folders[0])
+    files.require_columns(first_folder, schemas.SNAPSHOT_COLUMNS, root)
+    rows = files.read(spark, schemas.OBSERVATION, *([root] if days is None else folders), **options)
+    return rows.select(*schemas.SNAPSHOT_COLUMNS, F.coalesce("seq", F.lit(0)).alias("seq"))
 
 
 def _prepare_to_write(spark: SparkSession, root: str) -> None:
-    """Date folders written beside another layout would hide that layout's rows from readers."""
-    finish_stopped_merges(spark, root)
-    if Location(spark, root).has_data() and not Location(spark, root).names("date=*"):
+    """Finish any stopped merge, and refuse a store in another layout.
+
+    Date folders written beside another layout would hide that layout's rows from readers.
+    """
+    for journal in _unfinished_journals(spark, root):
+        log.warning("finishing the stopped merge in %s", journal.path)
+        _apply(journal, root)
+    store = Location(spark, root)
+    if store.has_data() and not store.names("date=*"):
         raise ValueError(f"{root} is not filed by date; migrate or refile it before writing to it")
 
 
 def _merge(incoming: DataFrame, stored: DataFrame, root: str) -> None:
     """Write the journal, then append, and only then replace the files that both are read from."""
-    journal = OwnFolder(Location(incoming.sparkSession, root), JOURNAL_PREFIX)
     changes = versions.beside_stored(incoming, stored).where(versions.changes_the_store())
     with cached(changes):
         replaces = F.col("old_seq").isNotNull()
         per_day = changes.groupBy(F.col("date").cast("string")).agg(F.max(replaces)).collect()
         rewritten = [day for day, has_replacement in per_day if has_replacement]
         extended = [day for day, has_replacement in per_day if not has_replacement]
+        log.info("%s: rewriting %d days, appending to %d", root, len(rewritten), len(extended))
         winners = changes.select(*schemas.OBSERVATION_COLUMNS)
         if rewritten:
             kept = stored.join(changes.where(replaces), list(versions.KEY), "anti")
-            whole_days = kept.unionByName(winners).where(on_days(rewritten))
-            whole_days.write.parquet((journal.location / ROWS).path)
-            (journal.location / WRITTEN).touch()
+            journal = _write_journal(kept.unionByName(winners).where(on_days(rewritten)), root)
         if extended:
             files.append_partitions(winners.where(on_days(extended)), root, "date")
     if rewritten:
@@ -129,7 +145,24 @@ def _merge(incoming: DataFrame, stored: DataFrame, root: str) -> None:
         journal.remove()
 
 
+def _write_journal(whole_days: DataFrame, root: str) -> OwnFolder:
+    journal = OwnFolder(Location(whole_days.sparkSession, root), JOURNAL_PREFIX)
+    files.write(whole_days, (journal.location / ROWS).path)
+    (journal.location / WRITTEN).touch()
+    return journal
+
+
+def _unfinished_journals(spark: SparkSession, root: str) -> list[Location]:
+    """The journals that were written in full but whose merge did not get to its end."""
+    store = Location(spark, root)
+    journals = (store / name for name in store.names(f"{JOURNAL_PREFIX}*"))
+    return [one for one in journals if (one / WRITTEN).exists() and not (one / APPLIED).exists()]
+
+
+def _journal_rows(journal: Location) -> DataFrame:
+    return files.read(journal.spark, schemas.OBSERVATION, (journal / ROWS).path)
+
+
 def _apply(journal: Location, root: str) -> None:
-    rows = files.parquet_reader(journal.spark, schemas.OBSERVATION).parquet((journal / ROWS).path)
-    files.replace_partitions(rows, root, "date")
+    files.replace_partitions(_journal_rows(journal), root, "date")
     (journal / APPLIED).touch()

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ratelab import schemas
-from ratelab.sources.files import parquet_reader
+from ratelab.sources import files
 
 SCHEMAS = {
     "observations": schemas.OBSERVATION,
@@ -20,4 +20,4 @@ def path(data_dir: str, name: str) -> str:
 
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return parquet_reader(spark, SCHEMAS[name]).parquet(path(data_dir, name))
+    return files.read(spark, SCHEMAS[name], path(data_dir, name))

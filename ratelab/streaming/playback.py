@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ratelab.sources import landing
+from ratelab.sources import files, landing
 
 
 def in_arrival_order(rows: DataFrame, n: int) -> list[DataFrame]:
@@ -34,7 +34,7 @@ def play(start: Callable[..., StreamingQuery], landing_root: str, *tables: DataF
         streams = []
         for table, folder, parts in zip(tables, folders, deliveries):
             for delivery in parts[turns]:
-                delivery.write.mode("append").parquet(folder)
+                files.write(delivery, folder, "append")
             landed = len(landing.read(spark, folder, table.schema).inputFiles())
             per_batch = math.ceil(landed / 2) if turns.start == 0 else None
             streams.append(landing.stream(spark, folder, table.schema, files_per_batch=per_batch))

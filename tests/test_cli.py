@@ -50,6 +50,12 @@ def test_a_stream_drains_what_has_landed(spark, run, tmp_path):
     assert rows_of(store.read(spark, f"{tmp_path}/store")) == STORED_IDR
 
 
+def test_standing_options_can_come_from_a_file(tmp_path):
+    (tmp_path / "service.args").write_text("--symbols=IDR,EUR\n--zone=Asia/Jakarta\n")
+    parsed = cli.build_parser().parse_args(["ingest", "a", "b", "c", f"@{tmp_path}/service.args"])
+    assert (parsed.symbols, parsed.zone, parsed.ui) == (["IDR", "EUR"], "Asia/Jakarta", False)
+
+
 def test_a_named_query_can_be_listed_and_saved(spark, run, odd_data, tmp_path):
     assert len(run("queries").splitlines()) == len(plans.catalog())
     run(f"query newest_rates {odd_data} --output @newest")

@@ -61,6 +61,14 @@ def test_last_write_wins_and_rejects_get_their_first_reason(spark, tmp_path):
     assert data_files(tmp_path) == before
 
 
+def test_a_run_reports_how_many_responses_it_skipped(spark, tmp_path, caplog):
+    with caplog.at_level("INFO", logger="ratelab"):
+        landed = responses(spark, LANDED[:5])
+        ingest.ingest_responses(landed, f"{tmp_path}/store", f"{tmp_path}/rejects")
+    assert "'accepted': 4" in caplog.text
+    assert "'malformed_json': 1" in caplog.text
+
+
 def test_without_symbols_a_bad_entry_is_rejected_alone(spark):
     screened = payloads.screen(payloads.with_base(responses(spark, LANDED)), payloads.RATES)
     assert rows_of(payloads.accepted(screened).where("seq = 2"), "currency") == [("EUR",), ("IDR",)]

@@ -81,6 +81,13 @@ def test_as_of(spark, quotes, slice_seconds):
     assert rows_of(found) == sorted(expected)
 
 
+def test_slices_shrink_as_the_cluster_grows(spark):
+    assert ordering.slice_length(spark) == DAY
+    large = spark.newSession()
+    large.conf.set("spark.sql.shuffle.partitions", 24 * ordering.TASKS_FOR_WHOLE_DAYS)
+    assert ordering.slice_length(large) == HOUR
+
+
 def test_ranges_split_a_key_that_holds_most_rows(spark, many_partitions):
     chance = random.Random(2)
     keys = ["HOT" if n % 10 else f"K{n % 70}" for n in range(800)]

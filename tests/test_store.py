@@ -137,6 +137,10 @@ def test_a_merge_stopped_while_swapping_a_day_loses_nothing(spark, root, tmp_pat
         patch.setattr(files, "replace_partitions", lose_the_day)
         store.upsert(batch, root)
 
+    assert [row[0] for row in content(spark, root)] == [2, 3, 4, 5, 9]
+    assert rows_of(store.read(spark, root, [day(0)]), "seq") == [(2,), (3,), (9,)]
+    assert rows_of(store.read(spark, root, [day(1)]), "seq") == [(4,)]
+
     store.upsert(batch, root)
     assert rows_of(store.read(spark, root, [day(0)]), "seq") == [(2,), (3,), (9,)]
 
@@ -181,6 +185,38 @@ def test_compaction_keeps_survivors_and_leaves_its_source(spark, root, tmp_path)
     assert data_files(root) == before
 
 
+def test_days_are_compacted_in_place_even_through_a_stop(spark, root, monkeypatch):
+    extra = [
+        ("EUR", 0.89, at(0), day(0), 6),
+        ("EUR", 0.80, at(1), day(0), 7),
+        ("EUR", 0.93, at(2), day(2), 8),
+        ("X", 1.0, None, None, 9),
+    ]
+    store.append(frame(spark, extra + extra, schemas.OBSERVATION), root)
+    untouched = files_of(root, 2)
+    compacted = [2, 3, 4, 5, 6, 7, 8, 8, 9, 9]
+
+    def stop(*_):
+        raise OSError("stopped")
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
+        patch.setattr(files, "replace_partitions", stop)
+        maintenance.compact_days(spark, root, [day(0), day(1)])
+    assert [row[0] for row in content(spark, root)] == compacted
+
+    maintenance.compact_days(spark, root, [day(0), day(1), day(30)])
+    assert [row[0] for row in content(spark, root)] == compacted
+    assert len(files_of(root, 0)) == 1
+    assert files_of(root, 2) == untouched
+
+
+def test_stored_timestamps_carry_statistics(root):
+    for name in data_files(root):
+        footer = pq.read_metadata(f"{root}/{name}")
+        column = footer.schema.names.index("timestamp")
+        assert footer.row_group(0).column(column).statistics.has_min_max
+
+
 def test_migration_keeps_every_row(spark, tmp_path):
     old = tmp_path / "old"
     write_snapshot(old, "2024-01-01/00-00-00", [("EUR", 0.9, at(), day(0))] * 2)

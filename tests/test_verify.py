@@ -64,6 +64,33 @@ def test_the_report_has_all_its_sections(spark, conversions, tmp_path):
     assert lines[3] == (3, "IDR      |   0.0000 | 15500.0000 |    0.0000")
 
 
+@pytest.mark.parametrize(
+    "watchlist", [["EUR", "GBP", "JPY", "IDR", "SGD"], ["UNTIMED", "ONEDAY", "DEAD", ""], []]
+)
+def test_the_days_that_the_report_reads_hold_the_newest_rows(
+    spark, conversions, odd_data, watchlist
+):
+    stored = tables.read(spark, odd_data, "observations")
+    report = verify.verify(conversions, tables.path(odd_data, "observations"), watchlist)
+    compared = reconcile.compare_watchlist(reconcile.newest_quotes(conversions), stored, watchlist)
+    assert rows_of(report.comparison) == rows_of(compared)
+    assert rows_of(report.newest.drop("rate")) == rows_of(profile.newest(stored).drop("rate"))
+
+
+def test_days_are_ranked_by_what_they_hold(spark):
+    rows = [("IDR", 1.0, at(number), day(number), number) for number in range(9)] + [
+        ("IDR", 1.0, at(20), None, 10),
+        ("IDR", 1.0, at(8), day(-5), 11),
+        ("EUR", 1.0, at(2), day(2), 12),
+        ("EUR", 1.0, at(2), day(3), 13),
+        ("EUR", 1.0, at(1), day(4), 14),
+        ("GBP", 1.0, None, day(0), 15),
+    ]
+    tallies = profile.tallies(frame(spark, rows, schemas.OBSERVATION))
+    found = profile.newest_days(tallies, ["EUR", "GBP", "SGD"], n=2)
+    assert set(found) == {None, *(str(day(number)) for number in (-5, 0, 2, 3, 8))}
+
+
 def test_no_store_and_no_good_response_still_give_the_watchlist(conversions, tmp_path):
     watchlist = ["JPY", "EUR", "JPY"]
     report = verify.verify(conversions.where("seq = 4"), f"{tmp_path}/nowhere", watchlist)
