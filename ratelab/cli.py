@@ -80,7 +80,7 @@ def run_ingest(
     file_format="parquet",
 ):
     """Merge the first provider's landed responses into the store."""
-    landed = landing.read(spark, responses, file_format=file_format)
+    landed = landing.read_responses(spark, responses, file_format)
     days = ingest.ingest_responses(landed, store, rejects, base, symbols, zone)
     print(f"Merged quotes of {len(days)} days into {store}")
 
@@ -215,10 +215,9 @@ def run_cycle(
     file_format="parquet",
 ):
     """Ingest, forecast and verify in a row, with all tables under one root."""
-    landed = (
-        landing.read(spark, path, file_format=file_format) for path in (responses, conversions)
-    )
-    cycle.run(*landed, cycle.Folders(root), base, symbols, zone, horizon, watchlist)
+    first = landing.read_responses(spark, responses, file_format)
+    second = landing.read(spark, conversions, file_format=file_format)
+    cycle.run(first, second, cycle.Folders(root), base, symbols, zone, horizon, watchlist)
 
 
 @command("compact")

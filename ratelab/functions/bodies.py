@@ -47,7 +47,8 @@ def decode_body(body: Column, member: str) -> Column:
         return _decoded(decoded["well_formed"], decoded["epoch"], rates)
 
     as_doubles, as_strings = read("double", lambda rates: rates), read("string", _numbers)
-    return _let(F.coalesce(as_doubles, as_strings, _as_text(body, member)), tidy)
+    decoded = _let(F.coalesce(as_doubles, as_strings, _as_text(body, member)), tidy)
+    return F.when(_is_braced(body), decoded).otherwise(_decoded(F.lit(False), F.lit(None), F.lit(None)))
 
 
 def outline_body(body: Column, member: str) -> Column:
@@ -58,10 +59,18 @@ def outline_body(body: Column, member: str) -> Column:
         return F.when(found.isNotNull(), F.struct(found[epoch].alias("epoch"), has_rates))
 
     quick = _object(body, f"timestamp bigint, {member} struct<unread:string>")
-    return F.coalesce(
+    outlined = F.coalesce(
         _let(quick, lambda found: outline(found, "timestamp", member)),
         _let(_as_text(body, member), lambda found: outline(found, "epoch", "rates")),
     )
+    nothing = F.struct(F.lit(None).alias("epoch"), F.lit(False).alias("has_rates"))
+    return F.when(_is_braced(body), outlined).otherwise(nothing)
+
+
+def _is_braced(body: Column) -> Column:
+    """A failed parse costs an exception, so error pages and cut-off bodies are not even tried."""
+    bare = F.btrim(body, F.lit(" \t\r\n"))
+    return bare.startswith("{") & bare.endswith("}")
 
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:

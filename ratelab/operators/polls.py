@@ -10,7 +10,7 @@ from ratelab.operators.profile import percentiles
 
 
 def polls(responses: DataFrame, feed: payloads.Feed) -> DataFrame:
-    """One narrow row per poll, telling whether it was ``good``. Bodies are never shuffled."""
+    """One narrow row per poll, telling whether it was ``good``. No body enters its shuffle."""
     return (
         payloads.outline(responses, feed)
         .select("seq", "fetched_at", "status_code", "timestamp", "good")

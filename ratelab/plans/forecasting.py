@@ -74,7 +74,7 @@ def union_forecasts(
 def forecast_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trend forecast of each base and currency, straight from the first provider's feed."""
     pair = ("base", "currency")
-    quotes = payloads.quotes(tables.read(spark, data_dir, "rate_payloads"), payloads.RATES)
+    quotes = payloads.quotes(inputs.responses(spark, data_dir), payloads.RATES)
     rates = versions.last_writes(quotes.drop("fetched_at"), (*pair, "timestamp"))
     fitted = trend.fit(rates.withColumn("date", utc_day("timestamp")), pair)
     return trend.project(fitted, keys=pair).select(*pair, "date", "forecasted_rate")

@@ -10,7 +10,8 @@ from ratelab.functions.times import snapshot_label
 from ratelab.jobs import cycle, ingest
 from ratelab.operators import payloads, records
 from ratelab.operators.payloads import CONVERSIONS, RATES
-from ratelab.sources import landing, quarantine, raw_zone, store, tables
+from ratelab.plans import inputs
+from ratelab.sources import quarantine, raw_zone, store, tables
 from ratelab.streaming.playback import in_arrival_order
 from ratelab.workspace import new_folder
 
@@ -18,7 +19,7 @@ from ratelab.workspace import new_folder
 def ingest_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly ingest with its standing settings: the store of USD to IDR rates."""
     folder = new_folder(spark, "ingest")
-    responses = landing.read(spark, tables.path(data_dir, "rate_payloads"))
+    responses = inputs.responses(spark, data_dir)
     ingest.ingest_responses(responses, f"{folder}/store", f"{folder}/rejects")
     return store.read(spark, f"{folder}/store")
 
@@ -26,7 +27,7 @@ def ingest_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_all_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
     """The store of every currency quoted against USD, built by two runs that merge."""
     folder = new_folder(spark, "ingest")
-    responses = landing.read(spark, tables.path(data_dir, "rate_payloads"))
+    responses = inputs.responses(spark, data_dir)
     for delivery in in_arrival_order(responses, 2):
         ingest.ingest_responses(delivery, f"{folder}/store", f"{folder}/rejects", symbols=None)
     return store.read(spark, f"{folder}/store")
@@ -36,14 +37,14 @@ def ingest_forecast_verify(spark: SparkSession, data_dir: str) -> DataFrame:
     """One full cycle from raw responses, summed up in one row per stored currency."""
     folders = cycle.Folders(new_folder(spark, "cycle"))
     conversions = tables.read(spark, data_dir, "conversion_payloads")
-    cycle.run(tables.read(spark, data_dir, "rate_payloads"), conversions, folders)
+    cycle.run(inputs.responses(spark, data_dir), conversions, folders)
     return cycle.summary(conversions, folders)
 
 
 def quarantine_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The responses that the hourly ingest must skip, each with the first reason why."""
     folder = new_folder(spark, "rejects")
-    responses = payloads.with_base(tables.read(spark, data_dir, "rate_payloads"))
+    responses = payloads.with_base(inputs.responses(spark, data_dir))
     screened = payloads.screen(responses, RATES, defaults.SYMBOLS)
     quarantine.add_responses(payloads.rejected(screened), folder)
     return quarantine.read_responses(spark, folder).select(

@@ -3,7 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ratelab.operators import daily, reconcile, trend, versions
-from ratelab.sources import tables
+from ratelab.sources import landing, tables
+
+
+def responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first provider's responses, for a query that parses them all."""
+    return landing.read_responses(spark, tables.path(data_dir, "rate_payloads"))
+
+
+def conversions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The second provider's responses, for a query that parses them all."""
+    return landing.read_responses(spark, tables.path(data_dir, "conversion_payloads"))
 
 
 def usable_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -66,7 +66,7 @@ def request_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def implied_usd_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """A USD rate for every currency that a chain of the first provider's quotes reaches."""
-    quotes = payloads.quotes(tables.read(spark, data_dir, "rate_payloads"), payloads.RATES)
+    quotes = payloads.quotes(inputs.responses(spark, data_dir), payloads.RATES)
     return conversion.implied_rates(quotes).withColumnRenamed("rate", "usd_rate")
 
 

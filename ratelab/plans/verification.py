@@ -43,14 +43,14 @@ def reconcile_watchlists(spark: SparkSession, data_dir: str) -> DataFrame:
 def reconcile_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per currency, how far all past quotes lay from the stored rate of their moment."""
     rates = inputs.rates_in_force(spark, data_dir)
-    return reconcile.gaps_over_history(tables.read(spark, data_dir, "conversion_payloads"), rates)
+    return reconcile.gaps_over_history(inputs.conversions(spark, data_dir), rates)
 
 
 def provider_gap_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """The two providers' closing quotes and the signed gap between them, day by day."""
     closes = reconcile.provider_closes(
-        tables.read(spark, data_dir, "rate_payloads"),
-        tables.read(spark, data_dir, "conversion_payloads"),
+        inputs.responses(spark, data_dir),
+        inputs.conversions(spark, data_dir),
         utc_day("timestamp").alias("date"),
     )
     gap = (F.col("rate_b") - F.col("rate_a")) / F.col("rate_a")
@@ -59,14 +59,14 @@ def provider_gap_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def store_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, the first provider's USD quotes that the store lacks or holds at another rate."""
-    responses = payloads.with_base(tables.read(spark, data_dir, "rate_payloads"))
+    responses = payloads.with_base(inputs.responses(spark, data_dir))
     quotes = payloads.quotes(responses, payloads.RATES)
     return cross_checks.completeness(quotes, _observations(spark, data_dir))
 
 
 def cross_base_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the first provider's quotes against other bases lay from the stored USD rates."""
-    quotes = payloads.quotes(tables.read(spark, data_dir, "rate_payloads"), payloads.RATES)
+    quotes = payloads.quotes(inputs.responses(spark, data_dir), payloads.RATES)
     return cross_checks.cross_base_gaps(quotes, inputs.rates_in_force(spark, data_dir))
 
 

@@ -18,6 +18,16 @@ def read(
     return spark.read.format(file_format).schema(schema).options(**STRICT).load(folder)
 
 
+def read_responses(spark: SparkSession, folder: str, file_format: str = "parquet") -> DataFrame:
+    """``read`` for responses that will all be parsed.
+
+    A body is small on disk and slow to parse, so a few files are dealt out over all the cores.
+    """
+    landed = read(spark, folder, file_format=file_format)
+    cores = spark.sparkContext.defaultParallelism
+    return landed.repartition(cores) if landed.rdd.getNumPartitions() < cores else landed
+
+
 def stream(
     spark: SparkSession,
     folder: str,
