@@ -24,6 +24,8 @@ STANDARD_JSON = {
     "columnNameOfCorruptRecord": "failure",
 }
 
+PADDED_BRACES = r"(?s)\A\s*\{.*\}\s*\z"
+
 # The opening quote of a string that starts like a number or an object, escaped or not.
 LOOKALIKE_STRING = r'"(?=[-0-9{]|\\u00(?:2[dD]|3[0-9]|7[bB]))'
 
@@ -48,7 +50,8 @@ def decode_body(body: Column, member: str) -> Column:
 
     as_doubles, as_strings = read("double", lambda rates: rates), read("string", _numbers)
     decoded = _let(F.coalesce(as_doubles, as_strings, _as_text(body, member)), tidy)
-    return F.when(_is_braced(body), decoded).otherwise(_decoded(F.lit(False), F.lit(None), F.lit(None)))
+    nothing = _decoded(F.lit(False), F.lit(None), F.lit(None))
+    return F.when(_is_braced(body), decoded).otherwise(nothing)
 
 
 def outline_body(body: Column, member: str) -> Column:
@@ -69,8 +72,7 @@ def outline_body(body: Column, member: str) -> Column:
 
 def _is_braced(body: Column) -> Column:
     """A failed parse costs an exception, so error pages and cut-off bodies are not even tried."""
-    bare = F.btrim(body, F.lit(" \t\r\n"))
-    return bare.startswith("{") & bare.endswith("}")
+    return (body.startswith("{") & body.endswith("}")) | body.rlike(PADDED_BRACES)
 
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:

@@ -14,16 +14,12 @@ from ratelab.workspace import checkpoint
 
 
 def convert_amounts(requests: DataFrame, rates: DataFrame) -> DataFrame:
-    """Each request's amount at the rate in force when it was made; null if there was none.
-
-    Only the distinct moments are looked up, so a burst of requests at one moment costs one row.
-    """
-    moment = ["currency", "requested_at"]
-    answers = as_of(requests.select(*moment).distinct(), rates, "requested_at")
+    """Each request's amount at the rate in force when it was made; null if there was none."""
+    asked = requests.select("request_id", "currency", "requested_at", "usd_amount").distinct()
+    incomplete = asked.where(F.col("currency").isNull() | F.col("requested_at").isNull())
     return (
-        requests.select("request_id", *moment, "usd_amount")
-        .distinct()
-        .join(answers, moment, "left")
+        as_of(asked, rates, "requested_at")
+        .unionByName(incomplete, allowMissingColumns=True)
         .withColumn("converted_amount", F.col("usd_amount") * F.col("rate"))
     )
 

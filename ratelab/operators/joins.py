@@ -20,6 +20,12 @@ HOT_SHARE = 0.001
 # Salts are hashed to tasks like any key, so it takes several per task to load them evenly.
 SALTS_PER_TASK = 4
 
+# The most probes of one currency and time slice that an as-of join sorts together.
+PROBES_PER_SALT = 50_000
+
+SLICE = ["currency", "slice"]
+FOUND = ("rate_timestamp", "rate")
+
 
 class LookupTable:
     """A table with one row per key, measured so that it can be joined onto skewed rows.
@@ -82,7 +88,11 @@ def lookup(
 
 
 def as_of(
-    probes: DataFrame, rates: DataFrame, at: str, slice_seconds: int | None = None
+    probes: DataFrame,
+    rates: DataFrame,
+    at: str,
+    slice_seconds: int | None = None,
+    probes_per_salt: int = PROBES_PER_SALT,
 ) -> DataFrame:
     """Give each probe the ``rate`` and ``rate_timestamp`` of its currency's rate at time ``at``.
 
@@ -90,51 +100,76 @@ def as_of(
     non-null rate per currency and timestamp. Probes without a currency or a time are left out.
 
     Probes and rates are sorted together one currency and time slice at a time. What a slice
-    inherits from the earlier ones is worked out from one row per slice.
+    inherits from the earlier ones is worked out from one row per slice. A slice that is crowded
+    with probes is salted, each salt getting a share of the probes and all of the slice's rates.
     """
     slice_seconds = slice_seconds or slice_length(rates.sparkSession)
+
+    def sliced(rows: DataFrame) -> DataFrame:
+        # A slice that cannot be null spares the readers of these rows different null filters,
+        # which would keep Spark from sharing the shuffles beneath them.
+        rows = rows.where(F.col("currency").isNotNull() & F.col(at).isNotNull())
+        return rows.withColumn("slice", F.coalesce(period_number(at, slice_seconds), F.lit(0)))
+
     marks = rates.select(
         "currency", F.col("timestamp").alias(at), F.col("timestamp").alias("rate_timestamp"), "rate"
     )
-    # A slice that cannot be null spares the two readers of the timeline different null filters,
-    # which would keep Spark from sharing the shuffles beneath it.
-    timeline = (
-        probes.unionByName(marks, allowMissingColumns=True)
-        .where(F.col("currency").isNotNull() & F.col(at).isNotNull())
-        .withColumn("slice", F.coalesce(period_number(at, slice_seconds), F.lit(0)))
-    )
-    found = ("rate_timestamp", "rate")
+    timeline = sliced(probes.unionByName(marks, allowMissingColumns=True))
+    crowded = _crowded_slices(sliced(probes), probes_per_salt)
 
-    earlier_slices = (
-        Window.partitionBy("currency").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
-    )
-    inherited = (
-        timeline.groupBy("currency", "slice")
-        .agg(*(F.max_by(name, "rate_timestamp").alias(name) for name in found))
-        .select(
-            "currency",
-            "slice",
-            *(F.last(name, True).over(earlier_slices).alias(f"inherited_{name}") for name in found),
-        )
-    )
+    is_probe, n_salts = F.col("rate_timestamp").isNull(), F.coalesce("n_salts", F.lit(1))
+    every_salt = F.sequence(F.lit(0), n_salts - 1)
+    # Hashing the input partition too spreads identical probes, and a retried task repeats it.
+    own_salt = F.array(F.pmod(F.hash(at, F.spark_partition_id()), n_salts))
+
+    def salted(rows: DataFrame, salts: Column) -> DataFrame:
+        counted = rows.join(crowded, SLICE, "left")
+        return counted.withColumn("salt", F.explode(salts)).drop("n_salts")
 
-    is_probe = F.col("rate_timestamp").isNull()
     so_far = (
-        Window.partitionBy("currency", "slice")
+        Window.partitionBy(*SLICE, "salt")
         .orderBy(at, is_probe)
         .rowsBetween(Window.unboundedPreceding, 0)
     )
     return (
-        timeline.withColumns({f"seen_{name}": F.last(name, True).over(so_far) for name in found})
+        salted(timeline, F.when(is_probe, own_salt).otherwise(every_salt))
+        .withColumns({f"seen_{name}": F.last(name, True).over(so_far) for name in FOUND})
         .where(is_probe)
-        .join(inherited, ["currency", "slice"])
+        .join(salted(_inherited(timeline), every_salt), [*SLICE, "salt"])
         .select(
             *probes.columns,
-            *(F.coalesce(f"seen_{name}", f"inherited_{name}").alias(name) for name in found),
+            *(F.coalesce(f"seen_{name}", f"inherited_{name}").alias(name) for name in FOUND),
         )
     )
 
 
+def _inherited(timeline: DataFrame) -> DataFrame:
+    """Per slice, the last rate of its currency's earlier slices."""
+    earlier = (
+        Window.partitionBy("currency").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    )
+    return (
+        timeline.groupBy(*SLICE)
+        .agg(*(F.max_by(name, "rate_timestamp").alias(name) for name in FOUND))
+        .select(
+            *SLICE,
+            *(F.last(name, True).over(earlier).alias(f"inherited_{name}") for name in FOUND),
+        )
+    )
+
+
+def _crowded_slices(probes: DataFrame, probes_per_salt: int) -> DataFrame:
+    """The ``n_salts`` of the slices that need more than one, marked for broadcast.
+
+    Only a few per task are listed, which bounds the broadcast. Any slice beyond those holds a
+    fraction of one task's share, and is joined just as exactly without salt.
+    """
+    most = SALTS_PER_TASK * session.n_tasks(probes.sparkSession)
+    n_salts = F.ceil(F.count("*") / probes_per_salt).cast("int").alias("n_salts")
+    crowded = probes.groupBy(*SLICE).agg(n_salts).where(F.col("n_salts") > 1)
+    return F.broadcast(crowded.orderBy(F.desc("n_salts"), *SLICE).limit(most))
+
+
 def _bytes(value: Column, kind: DataType) -> Column:
     """Roughly the bytes that a value takes in a row."""
     if isinstance(kind, StructType):

@@ -115,7 +115,7 @@ def gaps_over_history(
     conversions: DataFrame, rates: DataFrame, base: str = defaults.BASE
 ) -> DataFrame:
     """Per currency, how far the second provider's quotes lay from the rate then in force."""
-    # Copies are dropped after decoding, so that both passes of the join share the decoded shuffle.
+    # Copies are dropped after decoding, so that the passes of the join share the decoded shuffle.
     decoded = payloads.decode(payloads.with_base(conversions, base), CONVERSIONS)
     quotes = (
         payloads.once_each(decoded.select("seq", "fetched_at", "rates"))

@@ -1,11 +1,12 @@
 """Folder listings, and the ways in which Parquet tables are read and written."""
 
 import copy
+import secrets
 import uuid
 from collections.abc import Iterable, Sequence
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from ratelab import session
@@ -146,6 +147,7 @@ def append_partitions(rows: DataFrame, root: str, column: str, is_balanced: bool
 
 def replace_partitions(rows: DataFrame, root: str, column: str, is_balanced: bool = False) -> None:
     """Replace the partitions that the rows fall in, and no others. No rows replace nothing."""
+    _require_same_kind(rows, root, column)
     write(rows if is_balanced else balanced(rows, column), root, "overwrite", column)
 
 
@@ -154,13 +156,40 @@ def replace_table(rows: DataFrame, root: str) -> None:
 
     Spark removes the earlier one before it starts, so costly rows should be computed already.
     """
+    _require_same_kind(rows, root)
     write(rows, root, "overwrite")
 
 
 def write(rows: DataFrame, root: str, mode: str = "errorifexists", by: str | None = None) -> None:
-    """Write Snappy Parquet, in a folder per value of the column ``by`` if one is named."""
-    writer = rows.write.mode(mode).option("compression", "snappy")
-    if by is not None:
-        writer = writer.partitionBy(by).option("partitionOverwriteMode", "dynamic")
+    """Save the rows with ``writer``, under the ``WRITE_SETTINGS``."""
     with session.defaults(rows.sparkSession, WRITE_SETTINGS):
-        writer.parquet(root)
+        writer(rows, mode, by).parquet(root)
+
+
+def writer(rows: DataFrame, mode: str, by: str | None = None) -> DataFrameWriter:
+    """A writer of Snappy Parquet, with a folder per value of the column ``by`` if one is named."""
+    options = {
+        "compression": "snappy",
+        "partitionOverwriteMode": "dynamic",
+        # Hadoop commits every finished task that it finds under this number. With the default of
+        # 0, a rerun would also publish what a killed run left behind, and so double its rows.
+        "mapreduce.job.application.attempt.id": 1 + secrets.randbelow(2**30),
+    }
+    plain = rows.write.mode(mode).options(**options)
+    return plain if by is None else plain.partitionBy(by)
+
+
+def _require_same_kind(rows: DataFrame, root: str, column: str | None = None) -> None:
+    """An overwrite removes what it finds, so a mistyped ``root`` must not get that far."""
+    spark = rows.sparkSession
+    location = Location(spark, root)
+    if not location.has_data():
+        return
+    names = location.names("[^_.]*")
+    prefix = "part-" if column is None else f"{column}="
+    if names and all(name.startswith(prefix) for name in names):
+        held = set(spark.read.parquet(f"{root}/{names[0]}").dtypes)
+        new = {(name, kind) for name, kind in rows.dtypes if name != column}
+        if held <= new or new <= held:
+            return
+    raise ValueError(f"{root} holds something other than an earlier version of this table")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ratelab.functions.times import DAY, HOUR
 from ratelab.operators import daily, joins, ordering, series_checks
-from tests.building import at, closes, day, frame, observations, plan_of, rows_of
+from tests.building import at, closes, day, epoch, frame, observations, plan_of, rows_of
 
 RATES = "currency string, timestamp timestamp, rate double, seq bigint"
 
@@ -81,6 +81,19 @@ def test_as_of(spark, quotes, slice_seconds):
     assert rows_of(found) == sorted(expected)
 
 
+def test_a_burst_of_probes_is_shared_among_tasks(spark, quotes, nothing_broadcast, many_partitions):
+    burst = spark.range(0, 6000, numPartitions=12).select(
+        F.lit("BUSY").alias("currency"),
+        F.timestamp_seconds(epoch(2) + F.col("id") % 2 * F.col("id") * 13).alias("asked"),
+    )
+    rates = frame(spark, quotes, RATES)
+    salted = joins.as_of(burst, rates, "asked", probes_per_salt=100)
+    assert rows_of(salted) == rows_of(joins.as_of(burst, rates, "asked"))
+    assert salted.count() == 6000
+    tasks = salted.groupBy(F.spark_partition_id()).count()
+    assert all(count < 2000 for _, count in rows_of(tasks))
+
+
 def test_slices_shrink_as_the_cluster_grows(spark):
     assert ordering.slice_length(spark) == DAY
     large = spark.newSession()

@@ -1,6 +1,7 @@
 """Reading, merging, compacting and migrating a store."""
 
 import os
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -10,7 +11,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
 from ratelab import schemas
-from ratelab.jobs import maintenance
+from ratelab.jobs import forecast, maintenance
 from ratelab.operators import profile
 from ratelab.sources import files, snapshots, store
 from tests.building import arrow_table, at, data_files, day, frame, observations, rows_of
@@ -150,6 +151,18 @@ def test_a_merge_stopped_while_swapping_a_day_loses_nothing(spark, root, tmp_pat
     assert rows_of(store.read(spark, root, [day(0)]), "seq") == [(2,), (3,), (10,)]
 
 
+def test_what_a_killed_write_left_behind_is_not_published_by_the_next(spark, root):
+    # Made up for the test: the output of a finished task whose job never got to commit it.
+    leftover = Path(root, "_temporary/0/task_202401010000000000_0001_m_000000", f"date={day(3)}")
+    leftover.mkdir(parents=True)
+    row = ("GBP", 0.78, at(3), 7)
+    schema = "currency string, rate double, timestamp timestamp, seq bigint"
+    pq.write_table(arrow_table([row], schema), leftover / "part-0.parquet")
+
+    store.upsert(observations(spark, [row]), root)
+    assert rows_of(store.read(spark, root, [day(3)]), "seq") == [(7,)]
+
+
 @settings(max_examples=3, deadline=None, database=None, suppress_health_check=list(HealthCheck))
 @given(
     keys=st.lists(st.tuples(st.sampled_from(["EUR", "eur"]), st.integers(0, 3)), min_size=6),
@@ -210,6 +223,18 @@ def test_days_are_compacted_in_place_even_through_a_stop(spark, root, monkeypatc
     assert files_of(root, 2) == untouched
 
 
+def test_an_output_never_replaces_a_table_of_another_kind(spark, root, tmp_path):
+    observations(spark, STORED).write.parquet(f"{tmp_path}/flat")
+    (tmp_path / "notes").write_text("not a table")
+    before = data_files(tmp_path)
+    for target in (root, f"{tmp_path}/flat", f"{tmp_path}/notes", str(tmp_path)):
+        with pytest.raises(ValueError, match="something other than"):
+            forecast.forecast_history(spark, root, target)
+    with pytest.raises(ValueError, match="something other than"):
+        maintenance.sketch_days(spark, root, root)
+    assert data_files(tmp_path) == before
+
+
 def test_stored_timestamps_carry_statistics(root):
     for name in data_files(root):
         footer = pq.read_metadata(f"{root}/{name}")
