@@ -115,46 +115,38 @@ def as_of(
         "currency", F.col("timestamp").alias(at), F.col("timestamp").alias("rate_timestamp"), "rate"
     )
     timeline = sliced(probes.unionByName(marks, allowMissingColumns=True))
-    crowded = _crowded_slices(sliced(probes), probes_per_salt)
 
     is_probe, n_salts = F.col("rate_timestamp").isNull(), F.coalesce("n_salts", F.lit(1))
-    every_salt = F.sequence(F.lit(0), n_salts - 1)
     # Hashing the input partition too spreads identical probes, and a retried task repeats it.
     own_salt = F.array(F.pmod(F.hash(at, F.spark_partition_id()), n_salts))
-
-    def salted(rows: DataFrame, salts: Column) -> DataFrame:
-        counted = rows.join(crowded, SLICE, "left")
-        return counted.withColumn("salt", F.explode(salts)).drop("n_salts")
-
+    salts = F.when(is_probe, own_salt).otherwise(F.sequence(F.lit(0), n_salts - 1))
     so_far = (
         Window.partitionBy(*SLICE, "salt")
-        .orderBy(at, is_probe)
+        .orderBy(F.asc_nulls_first(at), is_probe)
         .rowsBetween(Window.unboundedPreceding, 0)
     )
     return (
-        salted(timeline, F.when(is_probe, own_salt).otherwise(every_salt))
+        timeline.unionByName(_inherited(timeline), allowMissingColumns=True)
+        .join(_crowded_slices(sliced(probes), probes_per_salt), SLICE, "left")
+        .withColumn("salt", F.explode(salts))
         .withColumns({f"seen_{name}": F.last(name, True).over(so_far) for name in FOUND})
         .where(is_probe)
-        .join(salted(_inherited(timeline), every_salt), [*SLICE, "salt"])
-        .select(
-            *probes.columns,
-            *(F.coalesce(f"seen_{name}", f"inherited_{name}").alias(name) for name in FOUND),
-        )
+        .select(*probes.columns, *(F.col(f"seen_{name}").alias(name) for name in FOUND))
     )
 
 
 def _inherited(timeline: DataFrame) -> DataFrame:
-    """Per slice, the last rate of its currency's earlier slices."""
+    """The rate that each slice with probes opens at. Having no time, it sorts before the others."""
     earlier = (
         Window.partitionBy("currency").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
     )
+    has_probes = F.bool_or(F.col("rate_timestamp").isNull()).alias("has_probes")
     return (
         timeline.groupBy(*SLICE)
-        .agg(*(F.max_by(name, "rate_timestamp").alias(name) for name in FOUND))
-        .select(
-            *SLICE,
-            *(F.last(name, True).over(earlier).alias(f"inherited_{name}") for name in FOUND),
-        )
+        .agg(has_probes, *(F.max_by(name, "rate_timestamp").alias(name) for name in FOUND))
+        .withColumns({name: F.last(name, True).over(earlier) for name in FOUND})
+        .where(F.col("has_probes") & F.col("rate_timestamp").isNotNull())
+        .drop("has_probes")
     )
 
 
