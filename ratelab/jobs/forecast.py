@@ -49,9 +49,12 @@ def backfill(
 ) -> list[str]:
     """Save, in one pass, the run of every stored day that has none; return those days.
 
-    ``before`` leaves out later days, such as one that is still filling up.
+    ``before`` leaves out later days, such as one that is still filling up. In a store filed by
+    date, the files of the other days are not even listed.
     """
-    rows = store.read(spark, store_root).where(~store.on_days(runs.finished(spark, runs_root)))
+    finished, filed = runs.finished(spark, runs_root), store.filed_days(spark, store_root)
+    missing = set(filed) - {None, *finished} if filed else None
+    rows = store.read(spark, store_root, missing).where(~store.on_days(finished))
     if before is not None:
         rows = rows.where(F.col("date") < before)
     return _save_runs(rows, runs_root, horizon)

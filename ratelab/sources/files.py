@@ -70,8 +70,10 @@ class OwnFolder:
     def __init__(self, parent: Location, prefix: str):
         self.location = parent / f"{prefix}{uuid.uuid4().hex}"
 
-    def remove(self) -> None:
-        self.location._files.delete(self.location._path, True)
+    def remove(self, marker: str) -> None:
+        """A folder need not vanish at once, so the file that vouches for its content goes first."""
+        for doomed in (self.location / marker, self.location):
+            doomed._files.delete(doomed._path, True)
 
 
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:

@@ -44,11 +44,16 @@ def read(spark: SparkSession, root: str, days: Collection[Day] | None = None) ->
     return rows if days is None else rows.where(on_days(days))
 
 
+def filed_days(spark: SparkSession, root: str) -> list[str | None]:
+    """The dates that the store has folders for; none if it is not filed by date."""
+    return files.partition_values(spark, root, "date")
+
+
 def on_days(days: Collection[Day | None]) -> Column:
     """True for rows whose ``date`` is one of the days; ``None`` stands for rows without one."""
     literals = ", ".join(sorted(f"DATE '{day}'" for day in days if day is not None))
     listed = F.expr(f"date IN ({literals})") if literals else F.lit(False)
-    return listed | F.col("date").isNull() if None in days else listed
+    return (listed | F.col("date").isNull()) if None in days else listed
 
 
 def append(observations: DataFrame, root: str, is_balanced: bool = False) -> None:
@@ -69,7 +74,7 @@ def rewrite_days(observations: DataFrame, root: str) -> None:
     _prepare_to_write(observations.sparkSession, root)
     journal = _write_journal(observations.select(*schemas.OBSERVATION_COLUMNS), root)
     _apply(journal.location, root)
-    journal.remove()
+    journal.remove(WRITTEN)
 
 
 def upsert(observations: DataFrame, root: str) -> list[str]:
@@ -81,10 +86,10 @@ def upsert(observations: DataFrame, root: str) -> list[str]:
     spark = observations.sparkSession
     _prepare_to_write(spark, root)
     incoming = versions.last_writes(observations.select(*schemas.OBSERVATION_COLUMNS))
-    stored_days = files.partition_values(spark, root, "date")
+    stored_days = filed_days(spark, root)
     if not stored_days:
         files.append_partitions(incoming, root, "date")
-        return files.partition_values(spark, root, "date")
+        return filed_days(spark, root)
     with cached(incoming):
         days = files.distinct_days(incoming)
         if shared := set(days) & set(stored_days):
@@ -96,7 +101,7 @@ def upsert(observations: DataFrame, root: str) -> list[str]:
 
 def _read_folders(spark: SparkSession, root: str, days: Collection[Day] | None) -> DataFrame:
     wanted = None if days is None else {str(day) for day in days}
-    if stored := files.partition_values(spark, root, "date"):
+    if stored := filed_days(spark, root):
         chosen = [day for day in stored if wanted is None or day in wanted]
         folders, options = files.partition_folders(root, "date", chosen), {"basePath": root}
     elif snapshots.stored_days(spark, root):
@@ -142,7 +147,7 @@ def _merge(incoming: DataFrame, stored: DataFrame, root: str) -> None:
             files.append_partitions(winners.where(on_days(extended)), root, "date")
     if rewritten:
         _apply(journal.location, root)
-        journal.remove()
+        journal.remove(WRITTEN)
 
 
 def _write_journal(whole_days: DataFrame, root: str) -> OwnFolder:

@@ -139,6 +139,16 @@ def test_backfill_saves_only_the_missing_runs(spark, store_root, tmp_path):
     assert data_files(root) == caught_up
 
 
+def test_backfill_does_not_open_a_day_that_has_its_run(spark, tmp_path):
+    root, saved = f"{tmp_path}/store", f"{tmp_path}/runs"
+    store.append(series(spark, {"EUR": [(0, 1)]}), root)
+    assert forecast.backfill(spark, root, saved) == ["2024-01-01"]
+    store.append(series(spark, {"EUR": [(1, 2)]}), root)
+    # Deliberately not Parquet.
+    (tmp_path / f"store/date={day(0)}/part-0.parquet").write_bytes(b"no footer here")
+    assert forecast.backfill(spark, root, saved) == ["2024-01-02"]
+
+
 def test_models_are_updated_from_their_saved_state_alone(spark, store_root, tmp_path):
     saved, updated = f"{tmp_path}/saved", f"{tmp_path}/updated"
     forecast.fit_models(spark, store_root, saved)
