@@ -8,8 +8,13 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ratelab import session
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Without this, an hourly batch would be cached in as many pieces as a shuffle of the whole store.
+CACHE_SETTINGS = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names for checkpoints.
@@ -43,7 +48,9 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 @contextlib.contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` for a block. Their lineage stays, so a lost part is computed again."""
+    with session.defaults(rows.sparkSession, CACHE_SETTINGS):
+        rows.persist()
     try:
-        yield rows.persist()
+        yield rows
     finally:
         rows.unpersist()
