@@ -10,13 +10,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratelab import workspace
-from ratelab.llm import packing, pieces, quality, sharding, token_files, tokens
+from ratelab.llm import (
+    jaccard,
+    language,
+    neighbours,
+    packing,
+    pieces,
+    pii,
+    quality,
+    sharding,
+    token_files,
+    tokens,
+    toxicity,
+)
 from ratelab.sources import tables
 
 N_SHARDS = 40
 WORD_VOCABULARY = "word_bpe_49k.json"
 PIECE_MODEL = "piece_bpe_32k.model"
 
+# Whoever knows the key can test guesses against the surrogates, so set your own for real data.
+SURROGATE_KEY_SETTING = "spark.ratelab.surrogates.secret"
+PUBLIC_SURROGATE_KEY = "not a secret"
+
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(tables.path(data_dir, table))
@@ -36,6 +52,34 @@ def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def jaccard_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's component under links of 90% Jaccard similarity on 3-word shingles."""
+    return jaccard.JaccardJoin(read(spark, data_dir, "documents"), n_words=3, percent=90).classes()
+
+
+def surrogate_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text with surrogates for its personal data and secrets."""
+    documents = read(spark, data_dir, "documents").select("doc_id", "text")
+    return pii.replace(documents, surrogate_key(spark))
+
+
+def surrogate_key(spark: SparkSession) -> str:
+    return spark.conf.get(SURROGATE_KEY_SETTING, PUBLIC_SURROGATE_KEY)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, by a model that has seen no label of the held-out fifth."""
+    documents = read(spark, data_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    model = toxicity.fit(documents, read(spark, data_dir, "labels").where(~held_out))
+    return toxicity.score(documents, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"),
+    )
+
+
 def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SentencePiece ids, and the text that they decode to, as digests."""
     model = tokens.vocabulary_path(PIECE_MODEL)
@@ -59,6 +103,20 @@ def packed_pieces(documents: DataFrame) -> DataFrame:
     return packing.pack(cut.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
+def fused_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every page and every document, each under its own id.
+
+    A page has markup and an address. A document declares nothing, and its source is its host.
+    """
+    documents = read(spark, data_dir, "documents")
+    pages = language.read_pages(read(spark, data_dir, "pages"))
+    rows = documents.select("doc_id", "text", F.col("source").alias("host")).unionByName(
+        pages.select("page_id", "text", "host", "declared"), allowMissingColumns=True
+    )
+    keep = ["doc_id", "page_id", "host", "declared"]
+    return language.identify(rows, language.fit(documents), keep)
+
+
 def range_coded_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's token ids as read back from range-coded files."""
     root = workspace.new_folder(spark, "tokens")
@@ -74,3 +132,9 @@ def quality_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.ledger(read(spark, data_dir, "documents")).withColumns(
         {"base_failed": ~quality.BASE.keeps(), "kept": quality.STANDARD.keeps()}
     )
+
+
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 largest inner products of every twentieth embedding with all the others."""
+    embeddings = read(spark, data_dir, "embeddings")
+    return neighbours.Index(embeddings).search(embeddings.where("vec_id % 20 = 0"), k=20)

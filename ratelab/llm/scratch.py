@@ -1,6 +1,8 @@
 """Intermediate tables in the shared checkpoint folder, where no lost executor takes them along."""
 
-from pyspark.sql import DataFrame, Observation
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratelab import session, workspace
@@ -22,13 +24,26 @@ def saved(rows: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
-def saved_and_counted(rows: DataFrame, purpose: str) -> tuple[DataFrame, int]:
-    """``saved``, with the number of rows as counted on the way out."""
-    written = Observation()
-    table = saved(rows.observe(written, F.count("*").alias("n_rows")), purpose)
-    return table, written.get["n_rows"]
+def saved_and_counted(
+    rows: DataFrame, purpose: str, amount: Column | None = None
+) -> tuple[DataFrame, int]:
+    """``saved``, with the number of rows, or the sum of ``amount`` over them."""
+    table = saved(rows, purpose)
+    total = F.count("*") if amount is None else F.sum(amount.cast("long"))
+    return table, table.agg(total).first()[0] or 0
 
 
 def if_small(narrow: DataFrame, n_rows: int) -> DataFrame:
     """Broadcast a join side of at most ``n_rows`` narrow rows if they are few; else shuffle it."""
     return F.broadcast(narrow) if n_rows <= BROADCAST_ROWS else narrow
+
+
+def look_up(rows: DataFrame, totals: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join rows with an aggregate of one row per key, so that Spark can split a hot key.
+
+    Spark splits a skewed join only if both sides come straight from a shuffle. The added key keeps
+    it from reusing the aggregate's partitioning.
+    """
+    spread = {"spread": F.hash(*keys)}
+    joined = rows.withColumns(spread).join(totals.withColumns(spread), [*keys, "spread"], how)
+    return joined.drop("spread")
