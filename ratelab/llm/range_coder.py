@@ -21,9 +21,9 @@ HEADER = struct.Struct("<4sIII")  # magic, vocabulary size, number of ids, their
 CHECKSUM = struct.Struct("<I")
 
 LANE_IDS = 512
-ORDER_2_BITS = 18
-ORDER_0_TOTAL = 1 << 20
-REFRESH_STEPS = 32
+ORDER_2_BITS = 16
+ORDER_0_TOTAL = 1 << 19
+REFRESH_STEPS = 64
 MAX_CONFIDENCE = 3
 
 WORD = np.uint64(32)
@@ -44,16 +44,16 @@ def encode(ids: np.ndarray, n_ids: int) -> bytes:
     model = _Mixture(n_ids, n_lanes)
     low, carry = np.zeros((2, n_lanes), np.uint64)
     width = np.full(n_lanes, FULL_RANGE)
-    words, n_words = np.zeros((n_lanes, n_steps + 2), np.uint64), np.zeros(n_lanes, np.int64)
+    emitted = []
 
     def emit(lanes: np.ndarray) -> None:
-        words[lanes, n_words[lanes]] = (low[lanes] >> WORD) | (carry[lanes] << WORD)
-        n_words[lanes] += 1
-        low[lanes] <<= WORD
+        settled = low[lanes]
+        emitted.append((lanes, (settled >> WORD) | (carry[lanes] << WORD)))
+        low[lanes] = settled << WORD
         width[lanes] <<= WORD
         carry[lanes] = 0
 
-    for step in np.ascontiguousarray(steps, np.int64):
+    for step in np.ascontiguousarray(steps, np.int32):
         unit = width // model.predict()
         start, frequency = model.interval_and_learn(step)
         raised = unit * start
@@ -64,7 +64,9 @@ def encode(ids: np.ndarray, n_ids: int) -> bytes:
     for _ in range(2):
         emit(np.arange(n_lanes))
 
-    stream = words[np.arange(n_steps + 2) < n_words[:, None]]
+    lanes, words = map(np.concatenate, zip(*emitted, strict=True))
+    n_words = np.bincount(lanes, minlength=n_lanes)
+    stream = words[np.argsort(lanes.astype(np.min_scalar_type(n_lanes)), kind="stable")]
     while len(overflown := np.flatnonzero(stream > WORD_MASK)):
         stream[overflown] &= WORD_MASK
         stream[overflown - 1] += np.uint64(1)
@@ -87,10 +89,10 @@ def decode(block: bytes) -> np.ndarray:
     cursor = np.cumsum(n_words) - n_words + 2
     code = (stream[cursor - 2] << WORD) | stream[cursor - 1]
     width = np.full(n_lanes, FULL_RANGE)
-    steps = np.empty((n_steps, n_lanes), np.int64)
+    steps = np.empty((n_steps, n_lanes), np.int32)
     for step in steps:
         unit = width // model.predict()
-        step[:] = model.find((code // unit).view(np.int64))
+        step[:] = model.find((code // unit).astype(np.int32))
         start, frequency = model.interval_and_learn(step)
         code -= unit * start
         width = unit * frequency
@@ -122,13 +124,13 @@ class _Predictor:
 
     def predict(self, contexts: np.ndarray) -> None:
         self._contexts = contexts
-        entries = self._entries.take(contexts).astype(np.int64)
+        entries = self._entries[contexts]
         self.ids, self.confidence = entries >> 2, entries & MAX_CONFIDENCE
 
-    def learn(self, ids: np.ndarray, hit: np.ndarray) -> None:
+    def learn(self, marked_ids: np.ndarray, hit: np.ndarray) -> None:
         """Where lanes share a context, the last lane's id stays."""
-        confidence = np.minimum(self.confidence * hit + 1, MAX_CONFIDENCE)
-        self._entries.put(self._contexts, (ids << 2) | confidence)
+        run = np.minimum(self.confidence * hit, MAX_CONFIDENCE - 1)
+        self._entries[self._contexts] = marked_ids + run
 
 
 class _Mixture:
@@ -136,7 +138,7 @@ class _Mixture:
 
     def __init__(self, n_ids: int, n_lanes: int):
         self._order_1, self._order_2 = _Predictor(n_ids), _Predictor(1 << ORDER_2_BITS)
-        self._last, self._before_last = np.zeros((2, n_lanes), np.int64)
+        self._last, self._before_last = np.zeros((2, n_lanes), np.intp)
         self._counts = np.zeros(n_ids, np.int64)
         # By state, how often neither, order 1 alone, order 2 alone, or both were right.
         self._outcomes = np.tile([4, 1, 1, 0], (2 * (MAX_CONFIDENCE + 1) ** 2, 1))
@@ -147,40 +149,42 @@ class _Mixture:
         """Look at each lane's contexts, and return the total frequency of its next id."""
         one, two = self._order_1, self._order_2
         one.predict(self._last)
-        two.predict((self._before_last * 40503 + self._last * 2654435761) & (1 << ORDER_2_BITS) - 1)
+        two.predict((self._before_last * 40503 + self._last) & (1 << ORDER_2_BITS) - 1)
         self._state = (one.confidence << 3) | (two.confidence << 1) | (one.ids == two.ids)
-        self._weight_1 = self._weights_1.take(self._state)
-        self._weight_2 = self._weights_2.take(self._state)
-        return (self._weight_1 + self._weight_2 + self._starts[-1]).view(np.uint64)
+        self._weight_1, self._weight_2 = _halves(self._weights.take(self._state, mode="clip"))
+        return (self._weight_1 + self._weight_2 + self._total).astype(np.uint64)
 
     def find(self, targets: np.ndarray) -> np.ndarray:
         """The ids whose intervals hold the targets. A prediction's weight leads its interval."""
         one, two = self._order_1.ids, self._order_2.ids
-        at_1 = self._starts.take(one) + self._weight_2 * (two < one)
-        at_2 = self._starts.take(two) + self._weight_1 * (one <= two)
-        passed_1 = np.minimum(np.maximum(targets - at_1, 0), self._weight_1)
-        passed_2 = np.minimum(np.maximum(targets - at_2, 0), self._weight_2)
+        two_first = two < one
+        past_1 = targets - self._starts.take(one, mode="clip") - self._weight_2 * two_first
+        past_2 = targets - self._starts.take(two, mode="clip") - self._weight_1 * ~two_first
+        targets -= np.minimum(np.maximum(past_1, 0), self._weight_1)
+        targets -= np.minimum(np.maximum(past_2, 0), self._weight_2)
         if self._id_at is None:
-            self._id_at = np.repeat(np.arange(len(self._counts), dtype=np.int32), self._frequencies)
-        return self._id_at.take(targets - passed_1 - passed_2)
+            every_id = np.arange(len(self._counts), dtype=np.min_scalar_type(len(self._counts)))
+            self._id_at = np.repeat(every_id, _halves(self._intervals)[1])
+        return self._id_at.take(targets, mode="clip")
 
     def interval_and_learn(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The start and the frequency of each lane's id. Then the model moves on past it."""
         one, two = self._order_1, self._order_2
+        self._before_last, self._last = self._last, ids.astype(np.intp)
         hit_1, hit_2 = one.ids == ids, two.ids == ids
-        start = self._starts.take(ids) + self._weight_1 * (one.ids < ids)
-        start += self._weight_2 * (two.ids < ids)
-        frequency = self._frequencies.take(ids) + self._weight_1 * hit_1 + self._weight_2 * hit_2
-
-        one.learn(ids, hit_1)
-        two.learn(ids, hit_2)
-        self._before_last, self._last = self._last, ids
-        self._seen_ids.append(ids)
-        self._seen_outcomes.append((self._state << 2) + hit_1 + 2 * hit_2)
+        start, frequency = _halves(self._intervals[self._last])
+        start = start + self._weight_1 * (one.ids < ids) + self._weight_2 * (two.ids < ids)
+        frequency = frequency + self._weight_1 * hit_1 + self._weight_2 * hit_2
+
+        marked_ids = (ids << 2) + 1
+        one.learn(marked_ids, hit_1)
+        two.learn(marked_ids, hit_2)
+        self._seen_ids.append(self._last)
+        self._seen_outcomes.append(self._state << 2 | hit_1.view(np.int8) + 2 * hit_2.view(np.int8))
         self._n_steps += 1
         if self._n_steps % REFRESH_STEPS == 0 or self._n_steps.bit_count() == 1:
             self._refresh()
-        return start.view(np.uint64), frequency.view(np.uint64)
+        return start.astype(np.uint64), frequency.astype(np.uint64)
 
     def _refresh(self) -> None:
         """Fold in what was seen since the last time: often at first, then at a fixed pace."""
@@ -190,12 +194,22 @@ class _Mixture:
             self._outcomes += seen.reshape(self._outcomes.shape)
             self._seen_ids, self._seen_outcomes = [], []
         spare = ORDER_0_TOTAL - len(self._counts)
-        self._frequencies = 1 + self._counts * spare // max(1, self._counts.sum())
-        self._starts = np.concatenate([[0], np.cumsum(self._frequencies)])
-        self._id_at = None
+        frequencies = 1 + self._counts * spare // max(1, self._counts.sum())
+        self._starts = (np.cumsum(frequencies) - frequencies).astype(np.int32)
+        self._intervals, self._id_at = _paired(self._starts, frequencies), None
+        self._total = int(frequencies.sum())
 
         # Each prediction weighs against order 0 as its hits do against the misses of both.
         neither, only_1, only_2, both = self._outcomes.T
-        total = self._starts[-1]
-        self._weights_1 = np.minimum(total * only_1 // neither, total << 7)
-        self._weights_2 = np.minimum(total * (only_2 + both) // neither, total << 7)
+        weights = (self._total * hits // neither for hits in (only_1, only_2 + both))
+        self._weights = _paired(*(np.minimum(weight, self._total << 7) for weight in weights))
+
+
+def _paired(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """Two 32-bit numbers an entry, so that one lookup fetches both."""
+    return np.column_stack([first, second]).astype(np.int32).view(np.int64).ravel()
+
+
+def _halves(pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    both = pairs.view(np.int32)
+    return both[::2].copy(), both[1::2].copy()
