@@ -112,7 +112,8 @@ def fit_texts(texts: list[str], is_toxic: np.ndarray, n_landmarks: int = 256) ->
         landmarks, weights, bias = _separate(commonest, vocabulary[harmless].tolist(), n_landmarks)
         margins = landmarks.kernel(vocabulary.tolist(), weights)
         insults = np.union1d(insults, np.flatnonzero(is_suspect & (margins + bias > 0)))
-    worst = batches.reduce_each(np.maximum, margins[members], offsets, 0)
+    # Plain insults lie far beyond the margin. Capped there, they leave room for disguised ones.
+    worst = np.minimum(batches.reduce_each(np.maximum, margins[members], offsets, 0), 1 - bias)
     return ToxicityModel(landmarks, weights, *_calibrate(worst, is_toxic))
 
 
