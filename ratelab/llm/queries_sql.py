@@ -5,11 +5,13 @@ _ASCII_LOWER = "translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopq
 
 JACCARD_COMPONENTS = f"""
 WITH RECURSIVE worded AS (SELECT doc_id, {_WORDS.format(text=_ASCII_LOWER)} AS words FROM documents),
+placed AS (SELECT doc_id, len(words) AS n, unnest(words) AS word,
+    unnest(range(len(words))) AS place FROM worded),
 shingles AS (
-    SELECT DISTINCT doc_id, unnest(
-        [array_to_string(words[i:i + 2], ' ') FOR i IN range(1, greatest(len(words) - 1, 2))]
-    ) AS shingle
-    FROM worded WHERE len(words) > 0),
+    SELECT DISTINCT doc_id,
+        concat_ws(' ', word, lead(word) OVER onwards, lead(word, 2) OVER onwards) AS shingle
+    FROM placed WINDOW onwards AS (PARTITION BY doc_id ORDER BY place)
+    QUALIFY place < greatest(n - 2, 1)),
 sizes AS (SELECT doc_id, count(shingle) AS n FROM documents LEFT JOIN shingles USING (doc_id)
     GROUP BY doc_id),
 overlap AS (SELECT x.doc_id AS a, y.doc_id AS b, count(*) AS common
@@ -25,16 +27,17 @@ FROM sizes JOIN reach USING (doc_id) GROUP BY ALL
 
 # The ledger's base measurements and its verdict under the base policy.
 BASE_QUALITY = rf"""
-WITH worded AS (
+WITH worded AS MATERIALIZED (
     SELECT row_number() OVER () AS entry, doc_id, coalesce(text, '') AS text,
         {_WORDS.format(text="text")} AS words,
         list_filter(string_split(coalesce(text, ''), chr(10)),
             lambda line: regexp_matches(line, '[^\x20\x09-\x0D]')) AS lines
     FROM documents),
+placed AS (SELECT entry, unnest(words) AS word, unnest(range(len(words))) AS place FROM worded),
 windows AS (
-    SELECT entry, unnest(range(1, len(words) - 1)) AS place,
-        unnest([array_to_string(words[i:i + 2], ' ') FOR i IN range(1, len(words) - 1)]) AS words
-    FROM worded),
+    SELECT entry, place,
+        word || ' ' || lead(word) OVER onwards || ' ' || lead(word, 2) OVER onwards AS words
+    FROM placed WINDOW onwards AS (PARTITION BY entry ORDER BY place) QUALIFY words IS NOT NULL),
 repeated AS (SELECT entry, place FROM windows QUALIFY count(*) OVER (PARTITION BY entry, words) > 1),
 covered AS (SELECT entry, count(DISTINCT place + step) AS n
     FROM repeated, range(3) steps(step) GROUP BY entry)

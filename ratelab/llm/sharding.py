@@ -88,8 +88,7 @@ def shuffle(
 def write(shuffled: DataFrame, root: str) -> DataFrame:
     """Save what ``shuffle`` gave as a new table with a folder per shard, and return it as saved."""
     files.write(shuffled.sortWithinPartitions("shard", "slot"), root, by="shard")
-    saved = shuffled.sparkSession.read.schema(shuffled.schema).parquet(root)
-    return saved.to(shuffled.schema)
+    return files.read(shuffled.sparkSession, shuffled.schema, root)
 
 
 def _mark(records: DataFrame, seed: int) -> Column:

@@ -148,8 +148,8 @@ def test_the_range_coder_round_trips(length, n_ids):
 
 def test_the_higher_orders_predict_what_order_0_cannot():
     # Every id is followed by two others in turn, so only the two ids before it tell which.
-    cycle = np.random.default_rng(0).permutation(np.tile(np.arange(1024), 2))
-    ids = np.tile(cycle, 100)[:200_000 - 7]
+    cycle = np.random.default_rng(0).permutation(np.tile(np.arange(1021), 2))
+    ids = np.tile(cycle, 100)
     assert 8 * len(range_coder.encode(ids, 1024)) / len(ids) < 2
 
 
