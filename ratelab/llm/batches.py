@@ -14,6 +14,14 @@ from pyspark.sql import functions as F
 # Text that a task works on at once. Its arrays take about ten times as much.
 CHUNK_BYTES = 8 << 20
 
+# The word cache: 64 MB of entries, looked up few enough at a time to stay in the processor's cache.
+SLOT_BITS = 21
+KEY_BYTES = 23
+LOOKUP_WORDS = 8192
+
+LOW_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
+MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+
 
 def make_importable(spark: SparkSession) -> None:
     """Let a local session's workers import this library. A cluster gets it by ``--py-files``."""
@@ -115,20 +123,73 @@ def reduce_each(
     return result
 
 
+def eight_bytes_at(data: np.ndarray) -> np.ndarray:
+    """For each position, the eight bytes from there on as one number, with zeros past the end."""
+    padded = np.concatenate([data, np.zeros(8, np.uint8)])
+    return np.ndarray(len(data) + 1, "<u8", padded, strides=1)
+
+
 class WordCache:
-    """Remembers what ``compute`` makes of each distinct word, and starts afresh when it is full."""
+    """Remembers what ``compute`` makes of each distinct word, and starts afresh when it is full.
+
+    A word's own bytes are its key in a table with one entry per hash value, so a hit is exact. A
+    word that is too long for a key, or whose entry another has taken, is computed again.
+    """
 
-    def __init__(self, compute: Callable[[pa.Array], pa.Array], max_bytes: int = 64 << 20):
+    def __init__(self, compute: Callable[[pa.Array], pa.Array], max_bytes: int = 48 << 20):
         self._compute, self._max_bytes = compute, max_bytes
-        self._words = self._results = None
+        self._table = self._results = None
 
     def __call__(self, words: pa.Array) -> pa.Array:
-        if self._words is None or self._words.nbytes + self._results.nbytes > self._max_bytes:
-            self._words = pa.array([], words.type)
-            self._results = self._compute(self._words)
-        n_known = len(self._words)
-        # Words are numbered as first seen, so the known ones keep their numbers.
-        numbered = pc.dictionary_encode(pa.concat_arrays([self._words, words]))
-        fresh = self._compute(numbered.dictionary[n_known:])
-        self._words, self._results = numbered.dictionary, pa.concat_arrays([self._results, fresh])
-        return self._results.take(numbered.indices[n_known:])
+        data, offsets = as_bytes(words)
+        return self.of_spans(data, offsets[:-1], np.diff(offsets))
+
+    def of_spans(self, data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> pa.Array:
+        """The same for words that lie in UTF-8 ``data``. None of them may be empty."""
+        if self._table is None or self._results.nbytes > self._max_bytes:
+            self._table = np.zeros((1 << SLOT_BITS, 4), np.uint64)
+            self._results = self._compute(pa.array([], pa.string()))
+        eight_bytes = eight_bytes_at(data)
+        numbers = np.empty(len(starts), np.int64)
+        for first in range(0, len(starts), LOOKUP_WORDS):
+            part = slice(first, first + LOOKUP_WORDS)
+            keys, slots = _keys(eight_bytes, starts[part], lengths[part])
+            held = self._table.take(slots, axis=0).T
+            differs = (held[0] ^ keys[0]) | (held[1] ^ keys[1]) | (held[2] ^ keys[2])
+            numbers[part] = np.where(differs, -1, held[3].view(np.int64))
+
+        missed = np.flatnonzero(numbers < 0)
+        starts, lengths = starts[missed], lengths[missed]
+        words = as_binary(data[spans(starts, lengths)], offsets_of(lengths)).view(pa.string())
+        fresh = pc.dictionary_encode(words)
+        numbers[missed] = len(self._results) + fresh.indices.to_numpy()
+        self._results = pa.concat_arrays([self._results, self._compute(fresh.dictionary)])
+
+        # Where two words of this batch want one entry, one writes it, and writes all of it.
+        short = np.flatnonzero(lengths <= KEY_BYTES)
+        keys, slots = _keys(eight_bytes, starts[short], lengths[short])
+        entries = np.column_stack([*keys, numbers[missed[short]].view(np.uint64)])
+        self._table.view("V32").ravel()[slots] = entries.view("V32").ravel()
+        return self._results.take(numbers)
+
+
+def _keys(
+    eight_bytes: np.ndarray, starts: np.ndarray, lengths: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each word's first bytes and its length as three numbers, and its slot in the table."""
+    keys = np.zeros((3, len(starts)), np.uint64)
+    keys[0] = eight_bytes[starts] & LOW_BYTES.take(lengths, mode="clip")
+    keys[2] = np.minimum(lengths, KEY_BYTES + 1) << 56
+    longer = np.flatnonzero(lengths > 8)
+    for row, done in ((1, 8), (2, 16)):
+        left = np.minimum(lengths[longer], KEY_BYTES) - done
+        keys[row, longer] |= eight_bytes[starts[longer] + done] & LOW_BYTES.take(left, mode="clip")
+        longer = longer[left > 8]
+    mixed = (keys[0] * MULTIPLIER ^ keys[1]) * MULTIPLIER ^ keys[2]
+    mixed = (mixed ^ mixed >> np.uint64(32)) * MULTIPLIER
+    return keys, (mixed >> np.uint64(64 - SLOT_BITS)).view(np.int64)
+
+
+def is_white_space(data: np.ndarray) -> np.ndarray:
+    """Which bytes are ASCII white space."""
+    return (data == ord(" ")) | (data - np.uint8(ord("\t")) <= ord("\r") - ord("\t"))

@@ -100,7 +100,7 @@ class PieceModel:
         is_cut[text_starts] = True
         cuts = np.flatnonzero(is_cut)
 
-        ids, first_ids = batches.unnest(self._of_words(batches.as_binary(data, cuts)))
+        ids, first_ids = batches.unnest(self._of_words.of_spans(data, cuts[:-1], np.diff(cuts)))
         offsets = first_ids[np.searchsorted(cuts, text_starts)]
         if add_end:
             ids = np.insert(ids.to_numpy(), offsets[1:], self._end_id)
@@ -127,7 +127,7 @@ class PieceModel:
         return pa.array(texts, pa.string())
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
-        encoded = (self._encode_word(word.decode()) for word in words.to_pylist())
+        encoded = (self._encode_word(word) for word in words.to_pylist())
         return pa.array(encoded, pa.list_(pa.int32()), size=len(words))
 
     def _encode_word(self, word: str) -> list[int]:

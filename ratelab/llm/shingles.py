@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from ratelab import session
 from ratelab.llm import batches
+from ratelab.llm.batches import LOW_BYTES, MULTIPLIER
 
 MESSAGE = "bucket long, sender long, codes binary, counts binary"
 ANSWER = "sender long, bucket long, levels binary"
@@ -27,8 +28,6 @@ LEVELS_PER_DOUBLING = 7
 
 # Words of up to so many bytes are hashed eight bytes at a time, all at once.
 SHORT_WORD = 32
-LOW_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
-MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
 def text_key() -> Column:
@@ -89,13 +88,12 @@ def hashed_sets(texts: pa.Array, n_words: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    data, text_starts = batches.as_bytes(pc.binary_join_element_wise(pc.ascii_lower(texts), "", " "))
-    is_space = (data == ord(" ")) | (data - np.uint8(ord("\t")) <= ord("\r") - ord("\t"))
-    edges = np.flatnonzero(np.diff(is_space, prepend=True))
+    ended = pc.binary_join_element_wise(pc.ascii_lower(texts), "", " ")
+    data, text_starts = batches.as_bytes(ended)
+    edges = np.flatnonzero(np.diff(batches.is_white_space(data), prepend=True))
     starts, lengths = edges[::2], edges[1::2] - edges[::2]
 
-    data = np.concatenate([data, np.zeros(8, np.uint8)])
-    eight_bytes = np.ndarray(len(data) - 7, "<u8", data, strides=1)
+    eight_bytes = batches.eight_bytes_at(data)
     hashes = _mix(eight_bytes[starts] & LOW_BYTES[np.minimum(lengths, 8)])
     hashes += lengths.view(np.uint64)
     longer = np.flatnonzero(lengths > 8)

@@ -1,24 +1,32 @@
 """Token ids from a vocabulary file of the ``tokenizers`` library."""
 
 import functools
-import itertools
+import operator
 import os
+import string
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from ratelab.llm import batches
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 
-# A tokenizer that gives this the ids of its words, one word at a time, ignores white space.
-PROBE = " It's  two\twords,\r\nor 12 . more\x0b\x0c"
+# Latin letters, and marks that end a run of them.
+LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+MARKS = '.,;:!?"()#$%&*'
+
+# A tokenizer is taken to treat words apart if it gives this the same ids word by word as whole.
+PROBE = f" It's  two\twords,\r\nor 12 . {LETTERS} {' x'.join(MARKS)}x more...\x0b\x0c"
 
 # Strings that the library encodes in one call, as its results are far larger than their ids.
 ENCODE_BYTES = 16 << 10
 
+IDS = pa.list_(pa.int32())
+
 
 def vocabulary_path(name: str) -> str:
     """A file in the folder that the environment names for vocabularies."""
@@ -29,24 +37,22 @@ class Encoder:
     """The library's ids of whole texts, without special tokens, each followed by ``end_id``.
 
     The file is read where the encoder is made, so executors need no copy of it. If the tokenizer
-    drops white space, each distinct word is encoded once.
+    treats words apart, each distinct word is encoded once, and one of plain letters goes straight
+    to the tokenizer's model. Any other tokenizer sees the whole texts.
     """
 
     def __init__(self, path: str, end_id: int):
         self._definition, self._end_id = Path(path).read_text(encoding="utf-8"), end_id
         tokenizer = Tokenizer.from_str(self._definition)
         self.n_ids = max(tokenizer.get_vocab_size(), end_id + 1)
-        whole, *words = (
-            tokenizer.encode(text, add_special_tokens=False).ids for text in [PROBE, *PROBE.split()]
-        )
-        self._by_word = whole == list(itertools.chain.from_iterable(words))
-        self._of_words = batches.WordCache(self._encode)
+        self._spelling = _spelling(tokenizer)
+        self._of_words = batches.WordCache(self._encode_words)
 
     def ids(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and the offsets at which each text's ids start."""
-        if self._by_word:
-            words, first_words = batches.split_words(texts)
-            ids, first_ids = batches.unnest(self._of_words(words))
+        if self._spelling:
+            data, starts, lengths, first_words = _words(texts)
+            ids, first_ids = batches.unnest(self._of_words.of_spans(data, starts, lengths))
             offsets = first_ids[first_words]
         else:
             ids, offsets = batches.unnest(self._encode(texts))
@@ -66,10 +72,60 @@ class Encoder:
 
     def _encode(self, strings: pa.Array) -> pa.Array:
         encode = functools.partial(self._tokenizer.encode_batch_fast, add_special_tokens=False)
-        sizes = np.diff(batches.as_bytes(strings)[1])
-        return pa.concat_arrays(
-            [
-                pa.array([x.ids for x in encode(strings[part].to_pylist())], pa.list_(pa.int32()))
-                for part in batches.runs(sizes, ENCODE_BYTES)
-            ]
-        )
+        parts = batches.runs(pc.binary_length(strings).to_numpy(), ENCODE_BYTES)
+        encoded = (encode(strings[part].to_pylist()) for part in parts)
+        return pa.concat_arrays([pa.array([one.ids for one in part], IDS) for part in encoded])
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        is_plain = pc.match_substring_regex(words, f"^[{LETTERS}]+$")
+        spelled = " ".join(words.filter(is_plain).to_pylist()).translate(self._spelling).split()
+        ids, offsets, id_of = [], [0], operator.attrgetter("id")
+        for found in map(self._tokenizer.model.tokenize, spelled):
+            ids += map(id_of, found)
+            offsets.append(len(ids))
+        plain = batches.nest(np.array(ids, np.int32), np.array(offsets))
+        is_other = pc.invert(is_plain)
+        both = pa.concat_arrays([plain, self._encode(words.filter(is_other))])
+        return both.take(pc.sort_indices(pc.sort_indices(is_other)))
+
+
+def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The texts' bytes, their words' starts and lengths, and the number of each text's first word.
+
+    Marks that follow an ASCII letter start a word of their own, which leaves far fewer distinct.
+    """
+    data, text_starts = batches.as_bytes(pc.binary_join_element_wise(texts, "", " "))
+    is_space = batches.is_white_space(data)
+    low = np.flatnonzero((data < ord("A")) & ~is_space)
+    marks = low[np.isin(data[low], list(MARKS.encode()))]
+    cuts = marks[(data[marks - 1] | 32) - np.uint8(ord("a")) < 26]
+
+    is_edge = np.diff(is_space, prepend=True)
+    is_edge[cuts] = True
+    edges = np.flatnonzero(is_edge)
+    opening = np.flatnonzero(~is_space[edges])
+    starts = edges[opening]
+    return data, starts, edges[opening + 1] - starts, np.searchsorted(starts, text_starts)
+
+
+def _spelling(tokenizer: Tokenizer) -> dict[int, str] | None:
+    """How the model spells each letter, or nothing if the tokenizer does not treat words apart."""
+    added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+    if any(token.isalpha() or set(token) & set(MARKS + string.whitespace) for token in added):
+        return None
+    if tokenizer.normalizer is None or tokenizer.pre_tokenizer is None:
+        return None
+
+    def spell(letter: str) -> str:
+        parts = tokenizer.pre_tokenizer.pre_tokenize_str(tokenizer.normalizer.normalize_str(letter))
+        return "".join(part for part, _ in parts)
+
+    def ids(text: str) -> list[int]:
+        return tokenizer.encode(text, add_special_tokens=False).ids
+
+    spelling = {ord(letter): spell(letter) for letter in LETTERS}
+    data, starts, lengths, _ = _words(pa.array([PROBE]))
+    words = (data[start:][:n].tobytes().decode() for start, n in zip(starts, lengths, strict=True))
+    directly = [token.id for token in tokenizer.model.tokenize(LETTERS.translate(spelling))]
+    is_apart = ids(PROBE) == [one for word in words for one in ids(word)]
+    return spelling if is_apart and ids(LETTERS) == directly else None

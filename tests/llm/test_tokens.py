@@ -20,7 +20,7 @@ from tests.llm import corpus
 WORDS = tokens.vocabulary_path(queries.WORD_VOCABULARY)
 PIECES = tokens.vocabulary_path(queries.PIECE_MODEL)
 
-TEXTS = st.lists(st.text(" \n\r▁abte.;0é́İ世🙂'<>/s") | st.text(), max_size=4)
+TEXTS = st.lists(st.text(" \n\r▁abteJ.;!#0é́ßÈ×İ世🙂'<>/s") | st.text(), max_size=4)
 
 
 @pytest.fixture(scope="module")
@@ -91,9 +91,17 @@ def test_a_tokenizer_that_keeps_white_space_sees_whole_texts():
     assert ids.tolist() == [*Tokenizer.from_file(path).encode(text).ids, 7]
 
 
+def test_words_that_share_an_entry_of_the_cache_keep_their_own_results(monkeypatch):
+    monkeypatch.setattr(batches, "SLOT_BITS", 4)
+    cache = batches.WordCache(lambda words: words)
+    words = pa.array([stem * n + end for stem in "xy" for n in range(30) for end in "ab"])
+    assert cache(words) == cache(words) == words
+
+
 def test_a_full_word_cache_starts_afresh():
     cache = batches.WordCache(lambda words: pa.array([len(x) for x in words.to_pylist()], "int8"), 8)
-    for words in (["a", "bb", "a"], ["ccc", "a"], []):
+    alike = ["x" * n for n in range(1, 30)] + ["a\x00"]
+    for words in (["a", "bb", "a"], ["ccc", "a"], [], alike):
         assert cache(pa.array(words, pa.string())).to_pylist() == list(map(len, words))
 
 
