@@ -18,7 +18,10 @@ from pyspark.sql import functions as F
 
 from ratelab.functions.numbers import JSON_NUMBER, finite_or_null, is_finite, text_to_number
 
-STANDARD_JSON = {
+# The parser's own limits would refuse a valid body for the size of a member that means nothing.
+ANY_SIZE = dict.fromkeys(("maxNestingDepth", "maxNumLen", "maxStringLen"), str(2**31 - 1))
+
+STANDARD_JSON = ANY_SIZE | {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "failure",
@@ -83,24 +86,31 @@ def _let(value: Column, use: Callable[[Column], Column]) -> Column:
 def _object(body: Column, members: str) -> Column:
     """The body's members; null unless it is one object whose members have the asked types.
 
-    The body is parsed inside a frame, because ``from_json`` ignores text after the first value.
+    ``from_json`` ignores text after the first value, so the body is parsed as the middle item of
+    a list. The items around it have its own hash for a time, so a body that closes the list early
+    would have to hold that hash itself.
     """
 
-    def only_item(read: Column) -> Column:
-        whole = read["failure"].isNull() & read["closed"] & (F.size(read["items"]) == 1)
-        return F.when(whole, read["items"][0])
+    def read(seal: Column) -> Column:
+        def middle_item(frame: Column) -> Column:
+            items = frame["items"]
+            first, last = (F.get(items, at)["timestamp"].cast("string") == seal for at in (0, 2))
+            return F.when(frame["failure"].isNull() & (F.size(items) == 3) & first & last, items[1])
+
+        opening = F.concat(F.lit('{"items":[{"timestamp":'), seal, F.lit("},"))
+        closing = F.concat(F.lit(',{"timestamp":'), seal, F.lit("}]}"))
+        schema = f"items array<struct<{members}>>, failure string"
+        return _let(F.from_json(F.concat(opening, body, closing), schema, STANDARD_JSON), middle_item)
 
-    framed = F.concat(F.lit('{"items":['), body, F.lit('],"closed":true}'))
-    schema = f"items array<struct<{members}>>, closed boolean, failure string"
-    return _let(F.from_json(framed, schema, STANDARD_JSON), only_item)
+    return _let(F.conv(F.substring(F.md5(body), 1, 15), 16, 10), read)
 
 
 def _as_text(body: Column, member: str) -> Column:
     """Decode any body. Strings lose their quotes as text, so lookalikes get a mark first."""
 
     def decoded(found: Column) -> Column:
-        unmarked = F.from_json(body, f"{member} string")[member]
-        rates = _numbers(F.from_json(unmarked, "map<string,string>"))
+        unmarked = F.from_json(body, f"{member} string", ANY_SIZE)[member]
+        rates = _numbers(F.from_json(unmarked, "map<string,string>", ANY_SIZE))
         time = found["timestamp"]
         epoch = F.when(time.rlike(JSON_NUMBER), time.try_cast("bigint"))
         return _decoded(found.isNotNull(), epoch, F.when(found[member].startswith("{"), rates))

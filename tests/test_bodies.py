@@ -29,6 +29,8 @@ BROKEN = [
     *(f"{GOOD} x", f"{GOOD}{GOOD}", f"{GOOD},{GOOD}", f"{GOOD}}}", f"{GOOD}]}}", f"{GOOD},"),
     *(GOOD.replace('"', "'"), GOOD[:-1] + ",}", GOOD.replace(":1}", ":NaN}")),
     *(GOOD.replace(":1}", ":01}"), GOOD[:-1] + ',"note":"a\tb"}', "// note\n" + GOOD),
+    *(GOOD + '],"x":[{}', GOOD + '],"closed":true} {}', GOOD + ',{}],"x":[{}'),
+    *(GOOD + '],"items":[{"timestamp":5,"rates":{"A":9}}', GOOD + '],"items":[{},' + GOOD),
     *(GOOD[:end] for end in range(1, len(GOOD))),
 ]
 
@@ -49,6 +51,7 @@ def bodies():
         )
 
     composed = [" {" + ",\n".join(member() for _ in range(n % 5)) + "} " for n in range(1500)]
+    composed += [GOOD[:-1] + f',"note":{large}}}' for large in ("9" * 1200, "[" * 1100 + "]" * 1100)]
     return BROKEN + composed + [f'{{"rates":{{"A":{value},"B":2}}}}' for value in VALUES]
 
 
