@@ -51,13 +51,19 @@ def implied_rates(quotes: DataFrame, root: str = defaults.BASE) -> DataFrame:
 
     The newest positive quote of each base and currency is a one-way link. The search is breadth
     first, so ``hops`` is the fewest links; of several ways in, the first ``via`` in code order is
-    taken. Links into currencies already reached are discarded, which also ends any cycle.
+    taken. Steps into currencies already reached are discarded, which also ends any cycle.
     """
     usable = quotes.where(F.col("base").isNotNull() & (F.col("rate") > 0))
     newest = profile.latest(
         usable.select("base", "currency", "timestamp", "seq", "rate"), ("base", "currency")
     )
-    links = newest.select("base", "currency", F.col("rate").alias("link_rate"))
+    links = checkpoint(
+        newest.select(
+            F.col("base").alias("currency"),
+            F.col("currency").alias("target"),
+            F.col("rate").alias("link_rate"),
+        )
+    )
 
     level = quotes.sparkSession.range(1, numPartitions=1).select(
         F.lit(root).alias("currency"),
@@ -67,17 +73,14 @@ def implied_rates(quotes: DataFrame, root: str = defaults.BASE) -> DataFrame:
     levels = []
     while not (reached := LookupTable(checkpoint(level), ["currency"])).is_empty:
         levels.append(reached.table.withColumn("hops", F.lit(len(levels))))
-        links = checkpoint(reached.attach(links, "anti"))
-        leaving = links.select(
-            F.col("base").alias("currency"), F.col("currency").alias("target"), "link_rate"
-        )
         step = F.struct(
             F.col("currency").alias("via"), (F.col("rate") * F.col("link_rate")).alias("rate")
         )
         level = (
-            reached.attach(leaving, "inner")
+            reached.attach(links, "inner")
             .groupBy("target")
             .agg(F.min(step).alias("step"))
             .select(F.col("target").alias("currency"), "step.*")
+            .join(reduce(DataFrame.unionByName, levels).select("currency"), "currency", "anti")
         )
     return reduce(DataFrame.unionByName, levels).select("currency", "hops", "via", "rate")

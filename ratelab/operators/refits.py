@@ -22,6 +22,8 @@ Z_95 = 1.96
 RESIDUAL_NOISE = 1e-7
 R_SQUARED_NOISE = 1e-12
 
+SUMS = ("x", "y", "xx", "xy")
+
 
 def day_summaries(rows: DataFrame) -> DataFrame:
     """Per currency and date the count, mean, spread and extremes of the usable rows."""
@@ -38,17 +40,29 @@ def day_summaries(rows: DataFrame) -> DataFrame:
 def fit_over(days: DataFrame, start: int, end: int = Window.currentRow) -> DataFrame:
     """Add to each day the line through its currency's rows from ``start`` to ``end`` days away.
 
-    Days and rates are measured from the currency's first day, which keeps the sums small.
+    Days and rates are measured from the first day of the span, which keeps the sums small and
+    keeps the rates outside the span from touching them.
     """
     span = by_day().rangeBetween(start, end)
-    n, x, y = F.col("day_n").cast("double"), F.col("x"), F.col("y")
-    count, sum_x, sum_y = F.col("n_obs"), F.col("sum_x"), F.col("sum_y")
+    count, sums = F.col("n_obs"), F.col("sums")
+    day = F.struct(
+        F.col("day_n").cast("double").alias("n"),
+        F.unix_date("date").alias("x"),
+        F.col("day_mean").alias("y"),
+    )
+    if start == Window.unboundedPreceding:
+        # All of a currency's spans have the same first day, so running sums will do.
+        summed = days.withColumn("origin", F.first(day).over(by_day())).withColumn(
+            "sums", _as_sums([F.sum(term).over(span) for term in _terms(day)])
+        )
+    else:
+        summed = (
+            days.withColumn("span", F.collect_list(day).over(span))
+            .withColumn("origin", F.get("span", 0))
+            .withColumn("sums", F.aggregate("span", _as_sums([F.lit(0.0)] * len(SUMS)), _add_day))
+        )
     return (
-        days.withColumn("x0", F.first(F.unix_date("date")).over(by_day()))
-        .withColumn("y0", F.first("day_mean").over(by_day()))
-        .withColumn("x", F.unix_date("date") - F.col("x0"))
-        .withColumn("y", F.col("day_mean") - F.col("y0"))
-        .withColumns(
+        summed.withColumns(
             {
                 "n_obs": F.sum("day_n").over(span),
                 "first_date": F.min("date").over(span),
@@ -56,23 +70,19 @@ def fit_over(days: DataFrame, start: int, end: int = Window.currentRow) -> DataF
                 "min_rate": F.min("day_min").over(span),
                 "max_rate": F.max("day_max").over(span),
                 "abs_sum": F.sum("day_abs_sum").over(span),
-                "sum_x": F.sum(n * x).over(span),
-                "sum_y": F.sum(n * y).over(span),
-                "sum_xx": F.sum(n * x * x).over(span),
-                "sum_xy": F.sum(n * x * y).over(span),
             }
         )
         .withColumns(
             {
-                "mean_day": F.col("x0") + sum_x / count,
-                "mean_rate": F.col("y0") + sum_y / count,
+                "mean_day": F.col("origin.x") + sums.x / count,
+                "mean_rate": F.col("origin.y") + sums.y / count,
                 "mean_abs_rate": F.col("abs_sum") / count,
-                "sxx": F.col("sum_xx") - sum_x * sum_x / count,
-                "sxy": F.col("sum_xy") - sum_x * sum_y / count,
+                "sxx": sums.xx - sums.x * sums.x / count,
+                "sxy": sums.xy - sums.x * sums.y / count,
             }
         )
         .withColumns(lines.solution())
-        .drop("x0", "y0", "x", "y", "abs_sum", "sum_x", "sum_y", "sum_xx", "sum_xy")
+        .drop("span", "origin", "sums", "abs_sum")
     )
 
 
@@ -163,3 +173,17 @@ def _squares_about(level: Column) -> Column:
         F.col("day_mean")
     )
     return F.col("day_syy") + F.col("day_n") * (mean - level) ** 2
+
+
+def _terms(day: Column) -> list[Column]:
+    """What a day adds to each of the ``SUMS``, measured from ``origin``."""
+    x, y = day.x - F.col("origin.x"), day.y - F.col("origin.y")
+    return [day.n * x, day.n * y, day.n * x * x, day.n * x * y]
+
+
+def _add_day(sums: Column, day: Column) -> Column:
+    return _as_sums([sums[name] + term for name, term in zip(SUMS, _terms(day), strict=True)])
+
+
+def _as_sums(values: list[Column]) -> Column:
+    return F.struct(*(value.alias(name) for name, value in zip(SUMS, values, strict=True)))

@@ -16,6 +16,9 @@ SPREADS = 3.0
 LEAST_RESIDUAL = 1e-6
 MAX_REFITS = 10
 
+# Rows are set aside when no more than this share of those being scanned still matter.
+SET_ASIDE_SHARE = 0.5
+
 
 def trimmed_fit(rows: DataFrame, max_refits: int = MAX_REFITS) -> DataFrame:
     """Per currency the ``line`` through the rows that survive repeated trimming.
@@ -23,8 +26,9 @@ def trimmed_fit(rows: DataFrame, max_refits: int = MAX_REFITS) -> DataFrame:
     Also gives ``n_obs`` and ``last_date`` before any trimming, ``n_kept``, ``mean_abs_rate`` of
     the kept rows, and ``n_refits``, how many times rows were dropped.
 
-    The rows are never rewritten. A row is still in if it lies within the band of every earlier
-    fit, so each refit is one scan and one aggregate, and only those bands are carried along.
+    A row is still in if it lies within the band of every earlier fit, so each refit is one scan
+    and one aggregate. Once most rows belong to settled currencies, the rest are set aside, and the
+    later refits scan only those.
     """
     rows = rows.select("currency", "date", "rate")
     fits = checkpoint(
@@ -51,13 +55,19 @@ def trimmed_fit(rows: DataFrame, max_refits: int = MAX_REFITS) -> DataFrame:
         "bands": F.array_append("bands", F.col("band")),
     }
 
-    settled = []
+    settled, n_scanned = [], 0
     for _ in range(max_refits):
+        n_open = fits.where("unsettled").agg(F.sum("n_kept")).first()[0]
+        if not n_open:
+            break
         before = fits.where("unsettled").drop("mean_abs_rate", "line")
         earlier = LookupTable(before.withColumnRenamed("n_kept", "n_before"), trend.SERIES)
-        if earlier.is_empty:
-            break
-        again = trend.fit(earlier.attach(rows, "inner").where(~is_out)).select("currency", *new_fit)
+        still_in = earlier.attach(rows, "inner").where(~is_out).select(*rows.columns)
+        n_scanned = n_scanned or n_open
+        if n_open <= SET_ASIDE_SHARE * n_scanned:
+            rows = still_in = checkpoint(still_in)
+            n_scanned = n_open
+        again = trend.fit(still_in).select("currency", *new_fit)
         settled.append(fits.where(~F.col("unsettled")))
         refitted = again.join(earlier.hinted, "currency").withColumns(progress)
         fits = checkpoint(refitted.select(*fits.columns))

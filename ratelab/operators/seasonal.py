@@ -6,6 +6,9 @@ first-order autoregression. That makes six models; the Bayesian information crit
 
 Drifts end more often than they last, so a model's drift is carried into the forecast only as far
 as the last two weeks bear it out.
+
+Rates are hard to forecast, so a drift or weekly pattern is used only where the same procedure, run
+on the history without its last weeks, did clearly better on them than "no change".
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -16,11 +19,19 @@ from ratelab.functions.numbers import clip
 from ratelab.operators.daily import with_ordinary_moves
 from ratelab.operators.ordering import by_day
 from ratelab.operators.trend import with_horizon
+from ratelab.workspace import checkpoint
 
 # Each pattern of expected moves, with its number of parameters.
 PATTERNS = {"level": 0, "drift": 1, "weekly": 7}
 RETURNS_PER_PARAMETER = 8
 RECENT_DAYS = 14
+HELD_OUT_DAYS = 14
+
+# Half of all models win a short trial by luck, so a model must halve the error to count.
+WINNING_SHARE = 0.5
+
+# One wrong close must not decide the trial.
+LARGEST_MISS = 0.1
 
 # Below 1, so that a surprise always dies away.
 LARGEST_CARRY_OVER = 0.9
@@ -31,15 +42,19 @@ LEAST_VARIANCE = 1e-16
 
 def seasonal_forecast(day_closes: DataFrame, horizon: int = defaults.HORIZON_DAYS) -> DataFrame:
     """Each currency's forecast after its last close, with the ``model`` that made it."""
-    ahead, carry = F.col("days_ahead"), F.col("carry_over")
-    expected = F.col("weekday_moves")[F.weekday("date")] + F.col("drift")
-    move = expected + F.col("last_surprise") * F.pow(carry, ahead)
-    so_far = Window.partitionBy("currency").orderBy("days_ahead")
-    return with_horizon(choose_models(day_closes), "last_date", horizon).select(
-        "currency",
-        "date",
-        "model",
-        (F.col("last_rate") * F.exp(F.sum(move).over(so_far))).alias("forecasted_rate"),
+    day_closes = checkpoint(day_closes)
+    lost = F.col("lost_trial")
+    unproven = {
+        "model": F.regexp_replace("model", "^[a-z]+", "level"),
+        "weekday_moves": F.lit([0.0] * 7),
+        "drift": F.lit(0.0),
+    }
+    models = choose_models(day_closes).join(_trials(day_closes), "currency", "left")
+    models = models.withColumns(
+        {name: F.when(lost, plain).otherwise(F.col(name)) for name, plain in unproven.items()}
+    )
+    return _project(models, horizon).select(
+        "currency", "date", "model", F.col("rate").alias("forecasted_rate")
     )
 
 
@@ -95,6 +110,34 @@ def choose_models(day_closes: DataFrame) -> DataFrame:
     )
 
 
+def _project(models: DataFrame, horizon: int) -> DataFrame:
+    ahead, carry = F.col("days_ahead"), F.col("carry_over")
+    expected = F.col("weekday_moves")[F.weekday("date")] + F.col("drift")
+    move = expected + F.col("last_surprise") * F.pow(carry, ahead)
+    so_far = Window.partitionBy("currency").orderBy("days_ahead")
+    rate = F.col("last_rate") * F.exp(F.sum(move).over(so_far))
+    return with_horizon(models, "last_date", horizon).select(
+        "currency", "date", "model", "last_rate", rate.alias("rate")
+    )
+
+
+def _trials(day_closes: DataFrame) -> DataFrame:
+    """Per currency with closes to hold out, whether its model ``lost_trial`` to no change."""
+    last_date = F.max("date").over(Window.partitionBy("currency"))
+    aged = day_closes.withColumn("age", F.datediff(last_date, "date"))
+    earlier = aged.where(F.col("age") >= HELD_OUT_DAYS).drop("age")
+
+    def error(name: str) -> Column:
+        return F.sum(F.least(F.abs(F.ln(name) - F.ln("close_rate")), F.lit(LARGEST_MISS)))
+
+    return (
+        _project(choose_models(earlier), HELD_OUT_DAYS)
+        .join(day_closes.select("currency", "date", "close_rate"), ["currency", "date"])
+        .groupBy("currency")
+        .agg((error("rate") > WINNING_SHARE * error("last_rate")).alias("lost_trial"))
+    )
+
+
 def _surprises(day_closes: DataFrame) -> DataFrame:
     """Each day once per pattern, with its ``expected`` move, ``surprise`` and the one before."""
     move = F.col("move")
