@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ratelab import defaults, plans, schemas
 from ratelab.jobs import cycle, forecast, ingest, maintenance, verify
-from ratelab.operators import reconcile, records
+from ratelab.operators import payloads, reconcile, records
 from ratelab.sources import landing, raw_zone
 from ratelab.streaming import live_tables, loops
 
@@ -101,6 +101,22 @@ def run_preview(spark, quotes, *, zone=defaults.ZONE, file_format="parquet"):
     records.preview(records.valid(landed, zone)).show(truncate=False)
 
 
+@command("preview-responses")
+def run_preview_responses(
+    spark,
+    responses,
+    *,
+    base=defaults.BASE,
+    symbols=defaults.SYMBOLS,
+    zone=defaults.ZONE,
+    file_format="parquet",
+):
+    """Print the first quotes of landed responses as they would be stored."""
+    landed = payloads.with_base(landing.read(spark, responses, file_format=file_format), base)
+    quotes = payloads.accepted(payloads.screen(landed, payloads.RATES, symbols), zone)
+    records.preview(quotes).show(truncate=False)
+
+
 @command("archive")
 def run_archive(spark, responses, raw, *, file_format="parquet"):
     """Append landed responses, unparsed, to the raw zone."""

@@ -32,9 +32,10 @@ def forecast_days(
     """The daily forecast: for each run date, read that day alone and save a run under it.
 
     A line through one day is flat, so the forecast is the day's mean. A run replaces the earlier
-    one of its date, unless it has no series. Returns the run dates that were saved.
+    one of its date, unless it has no series. Returns the run dates that were saved. Any file of
+    those days that lacks a column fails the run.
     """
-    rows = store.read(spark, store_root, run_dates)
+    rows = store.read(spark, store_root, run_dates, check_each_file=True)
     if currencies is not None:
         rows = rows.where(F.col("currency").isin(list(currencies)))
     return _save_runs(rows, runs_root, horizon)
@@ -86,10 +87,12 @@ def update_models(observations: DataFrame, models_root: str, updated_root: str)
 
     The result goes to a new folder, so a stop loses nothing and a rerun cannot add a batch twice.
     """
+    if files.find_table(observations.sparkSession, models_root) is None:
+        raise FileNotFoundError(f"there are no models at {models_root}; fit them first")
     saved = read_models(observations.sparkSession, models_root)
     batch = trend.fit(trend.usable(observations))
     updated = trend.combine(batch.unionByName(saved.select(*batch.columns)))
-    trend.with_origin(updated).write.parquet(updated_root)
+    files.create_table(trend.with_origin(updated), updated_root)
 
 
 def read_models(spark: SparkSession, models_root: str) -> DataFrame:

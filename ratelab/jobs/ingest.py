@@ -31,6 +31,7 @@ def ingest_responses(
     ``symbols=None`` stores every quoted currency. Running it again changes nothing. Returns the
     days that the accepted quotes fall on.
     """
+    store.declare(responses.sparkSession, store_root, base=base, zone=zone)
     screened = payloads.screen(payloads.with_base(responses, base), RATES, symbols)
     return ingest_screened(screened, store_root, rejects_root, zone)
 
@@ -39,6 +40,7 @@ def ingest_screened(
     screened: DataFrame, store_root: str, rejects_root: str, zone: str = defaults.ZONE
 ) -> list[str]:
     """``ingest_responses`` for responses that have been through ``payloads.screen``."""
+    store.declare(screened.sparkSession, store_root, zone=zone)
     with cached(screened):
         # Counting also decodes the bodies once, before the two writers ask for them.
         outcomes = payloads.outcomes(screened)
@@ -55,6 +57,7 @@ def ingest_records(
     quote_records: DataFrame, store_root: str, rejects_root: str, zone: str = defaults.ZONE
 ) -> list[str]:
     """Merge extracted quotes into the store, set the invalid ones aside, and return the days."""
+    store.declare(quote_records.sparkSession, store_root, zone=zone)
     days, _ = run_together(
         quote_records.sparkSession,
         lambda: store.upsert(records.valid(quote_records, zone), store_root),
@@ -67,6 +70,7 @@ def append_records(
     quote_records: DataFrame, store_root: str, rejects_root: str, zone: str = defaults.ZONE
 ) -> None:
     """Append extracted quotes as they are: cheaper than a merge, and repeats stay."""
+    store.declare(quote_records.sparkSession, store_root, zone=zone)
     # One after the other, as a run that fails on its rejects must not have appended anything.
     quarantine.add_records(records.invalid(quote_records), rejects_root)
     store.append(records.valid(quote_records, zone), store_root)
@@ -114,6 +118,7 @@ def replay(
     """
     if last_day < first_day:
         raise ValueError(f"the range of days ends on {last_day}, before it starts on {first_day}")
+    store.declare(spark, store_root, base=base, zone=zone)
     archived = raw_zone.read(spark, raw_root).where(F.col("provider") == RATES.provider)
     in_range = payloads.outline(payloads.with_base(archived, base), RATES).where(
         F.col("good") & local_day("timestamp", zone).between(first_day, last_day)

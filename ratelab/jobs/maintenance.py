@@ -1,7 +1,7 @@
 """Housekeeping of a store.
 
-A job on the whole store writes to a folder that must not exist yet and only reads the store. A stop
-at any point therefore loses nothing; readers are switched over once the job has returned.
+A job on the whole store writes to a new folder and only reads the store. A stop at any point
+therefore loses nothing, and the job can be run again; readers are switched over once the job has returned.
 """
 
 from collections.abc import Collection
@@ -22,6 +22,7 @@ def compact(spark: SparkSession, store_root: str, target_root: str) -> None:
     """
     kept = versions.survivors(store.read(spark, store_root))
     files.create_partitions(kept, target_root, "date", order=versions.KEY)
+    store.declare(spark, target_root, **store.declared(spark, store_root))
 
 
 def compact_days(spark: SparkSession, store_root: str, days: Collection[store.Day]) -> None:
@@ -44,6 +45,7 @@ def refile(
     last = versions.last_writes(store.read(spark, store_root).drop("date"))
     dated = last.withColumn("date", local_day("timestamp", zone))
     files.create_partitions(dated, target_root, "date")
+    store.declare(spark, target_root, zone=zone)
 
 
 def migrate(spark: SparkSession, snapshots_root: str, target_root: str) -> int:

@@ -5,6 +5,7 @@ from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ratelab import defaults
 from ratelab.operators import payloads, profile, reconcile
@@ -38,23 +39,31 @@ def verify(
 ) -> Verification:
     """Hold the store against the newest good response among ``conversions``.
 
+    The ``provider`` section has that response, and also the newest poll if that one failed.
     A missing store counts as empty, so every watched code then shows as not comparable. The store
     is scanned once, for its tallies. They tell which few days hold the newest rows.
     """
     spark = conversions.sparkSession
     stored = store.read(spark, store_root)
     responses = payloads.with_base(conversions, base)
-    tallies, response = run_together(
+    tallies, response, poll = run_together(
         spark,
         lambda: checkpoint(profile.tallies(stored)),
         lambda: checkpoint(payloads.newest_response(responses, CONVERSIONS)),
+        lambda: payloads.newest_poll(responses),
     )
     recent = stored.where(store.on_days(profile.newest_days(tallies, watchlist)))
     quotes = payloads.entries(response, CONVERSIONS)
     return Verification(
-        provider=payloads.count_quotes(response, CONVERSIONS),
+        provider=_statuses(poll, response),
         profile=profile.totals(tallies),
         newest=profile.newest(recent),
         coverage=reconcile.coverage(quotes, tallies),
         comparison=reconcile.compare_watchlist(quotes, recent, watchlist),
     )
+
+
+def _statuses(newest_poll: DataFrame, used_response: DataFrame) -> DataFrame:
+    newest, used = (payloads.count_quotes(one, CONVERSIONS) for one in (newest_poll, used_response))
+    both = newest.withColumn("is_used", F.lit(False)).unionAll(used.withColumn("is_used", F.lit(True)))
+    return both.groupBy(newest.columns).agg(F.max("is_used").alias("is_used"))

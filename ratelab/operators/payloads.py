@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from ratelab import defaults, schemas
 from ratelab.functions.bodies import decode_body, outline_body
 from ratelab.functions.times import from_epoch, local_day
+from ratelab.operators.joins import LookupTable
+from ratelab.workspace import checkpoint
 
 
 @dataclass(frozen=True)
@@ -35,7 +37,17 @@ RECENT_RESPONSES = 256
 
 
 def once_each(payloads: DataFrame) -> DataFrame:
-    """One row per response, without the copies that repeated delivery makes."""
+    """One row per response, without the copies that repeated delivery makes.
+
+    Copies are found from ``seq`` alone. Unless there are too many to broadcast, only their own
+    bodies are shuffled.
+    """
+    if not payloads.isStreaming:
+        copied = payloads.groupBy("seq").count().where("count > 1").select("seq")
+        repeats = LookupTable(checkpoint(copied), ["seq"])
+        if repeats.is_small:
+            first_copies = repeats.attach(payloads, "semi").dropDuplicates(["seq"])
+            return repeats.attach(payloads, "anti").unionByName(first_copies).select(payloads.columns)
     return payloads.dropDuplicates(["seq"])
 
 
@@ -126,13 +138,20 @@ def rejected(screened: DataFrame) -> DataFrame:
 def count_quotes(payloads: DataFrame, feed: Feed) -> DataFrame:
     """Per response its status, how many codes it lists and how many of them hold a rate."""
     values = F.map_values("rates")
-    return decode(once_each(payloads), feed).select(
+    counted = decode(payloads, feed).select(
         "seq",
         "fetched_at",
         "status_code",
         F.array_size(values).alias("quote_count"),
         F.array_size(F.array_compact(values)).alias("usable_count"),
     )
+    return counted.distinct()
+
+
+def newest_poll(payloads: DataFrame) -> DataFrame:
+    """The response that arrived last, usable or not: one envelope, or none."""
+    newest = payloads.agg(F.max("seq")).first()[0]
+    return payloads.where(F.col("seq") == F.lit(newest)).limit(1)
 
 
 def newest_response(payloads: DataFrame, feed: Feed) -> DataFrame:

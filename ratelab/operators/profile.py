@@ -10,6 +10,7 @@ from ratelab.functions.numbers import is_finite
 from ratelab.functions.times import utc_day
 from ratelab.operators.ordering import first_rows
 from ratelab.operators.versions import last_writes
+from ratelab.operators.versions import recency
 
 WELL_FORMED_CODE = r"\A[A-Z]{3,5}\z"
 
@@ -77,10 +78,9 @@ def latest(rows: DataFrame, keys: tuple[str, ...] = ("currency",)) -> DataFrame:
 
     A null timestamp is older than any other.
     """
-    order = ("timestamp", "seq")
-    row = F.struct(*order, *(name for name in rows.columns if name not in {*keys, *order}))
-    newest_row = rows.groupBy(*keys).agg(F.max(row).alias("newest"))
-    return newest_row.select(*keys, "newest.*").select(*rows.columns)
+    order = recency(untimed_first=True)
+    values = (F.max_by(name, order).alias(name) for name in rows.columns if name not in keys)
+    return rows.groupBy(*keys).agg(*values).select(*rows.columns)
 
 
 def history(observations: DataFrame, currency: str) -> DataFrame:

@@ -118,7 +118,8 @@ def gaps_over_history(
     # Copies are dropped after decoding, so that the passes of the join share the decoded shuffle.
     decoded = payloads.decode(payloads.with_base(conversions, base), CONVERSIONS)
     quotes = (
-        payloads.once_each(decoded.select("seq", "fetched_at", "rates"))
+        decoded.select("seq", "fetched_at", "rates")
+        .dropDuplicates(["seq"])
         .select("fetched_at", F.explode("rates").alias("currency", "quoted_rate"))
         .where(F.col("quoted_rate") > 0)
     )

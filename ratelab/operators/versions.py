@@ -16,12 +16,16 @@ from ratelab.workspace import checkpoint
 KEY = ("currency", "timestamp")
 
 
-def recency() -> Column:
+def recency(untimed_first: bool = False) -> Column:
     """One number that orders rows by ``timestamp``, then ``seq``.
 
-    A struct would order them too, but makes Spark sort the rows instead of hashing them.
+    A struct would order them too, but makes Spark sort the rows instead of hashing them. A row
+    without a timestamp gets null, or with ``untimed_first`` a number below that of any timed row.
     """
-    return F.unix_micros("timestamp").cast("decimal(19,0)") * F.lit(Decimal(2**64)) + F.col("seq")
+    micros = F.unix_micros("timestamp")
+    if untimed_first:
+        micros = F.coalesce(micros, F.lit(-(2**62)))
+    return micros.cast("decimal(19,0)") * F.lit(Decimal(2**64)) + F.col("seq")
 
 
 def last_writes(rows: DataFrame, keys: Sequence[str] = KEY) -> DataFrame:

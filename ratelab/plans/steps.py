@@ -41,12 +41,9 @@ def select_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def numeric_casts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per code, how many of the first provider's values could be read as a rate."""
-    return (
-        payloads.entries(_responses(spark, data_dir), payloads.RATES)
-        .groupBy("currency")
-        .agg(F.count("*").alias("n_values"), F.count("rate").alias("n_rates"))
-    )
+    """Each value that the first provider quoted, as a double; null if it is no finite number."""
+    entries = payloads.entries(_responses(spark, data_dir), payloads.RATES)
+    return entries.select("seq", "currency", "rate")
 
 
 def epoch_to_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,10 +94,10 @@ def project_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stored(spark, data_dir).select(*schemas.SNAPSHOT_COLUMNS)
 
 
-def run_date(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The run dates that the store has input for, with the number of series in each."""
-    levels = trend.day_levels(inputs.usable_rows(spark, data_dir))
-    return levels.groupBy("run_date").agg(F.count("*").alias("n_series"))
+def run_date(spark: SparkSession, data_dir: str, day: datetime.date = RUN_DATE) -> DataFrame:
+    """The usable rows that the run of a date reads, labelled with that date."""
+    rows = trend.usable(scan_day(spark, data_dir, day))
+    return rows.select(F.lit(day).alias("run_date"), "seq", "currency", "rate")
 
 
 def distinct_currencies(spark: SparkSession, data_dir: str) -> DataFrame:

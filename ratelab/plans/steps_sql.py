@@ -32,7 +32,7 @@ SELECT_SYMBOLS = f"WITH {INGESTED} SELECT * FROM usd_quotes WHERE currency = 'ID
 
 NUMERIC_CASTS = f"""
 WITH {FEED_A}
-SELECT currency, count(*) AS n_values, count(rate) AS n_rates FROM a_entries GROUP BY currency"""
+SELECT seq, currency, rate FROM a_entries"""
 
 EPOCH_TO_TIMESTAMP = """
 SELECT seq, q.timestamp AS epoch,
@@ -57,7 +57,7 @@ PROJECT_COLUMNS = f"WITH {OBS} SELECT currency, rate, timestamp, date FROM obs"
 
 RUN_DATE = f"""
 WITH {USABLE}
-SELECT date AS run_date, count(DISTINCT currency) AS n_series FROM usable GROUP BY date"""
+SELECT date AS run_date, seq, currency, rate FROM usable WHERE date = DATE '2024-03-28'"""
 
 DISTINCT_CURRENCIES = f"WITH {USABLE} SELECT DISTINCT currency FROM usable"
 

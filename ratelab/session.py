@@ -1,6 +1,9 @@
 """Using a Spark session that the caller owns, and leaving it as it was found."""
 
+import collections
 import contextlib
+import threading
+import weakref
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
@@ -8,6 +11,10 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+# Per session, how many open blocks hold each setting that ``defaults`` has added.
+_holders = weakref.WeakKeyDictionary()
+_lock = threading.Lock()
+
 
 def n_tasks(spark: SparkSession) -> int:
     """How many tasks the session's owner wants a shuffle to have."""
@@ -16,15 +23,25 @@ def n_tasks(spark: SparkSession) -> int:
 
 @contextlib.contextmanager
 def defaults(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterator[None]:
-    """Apply the settings for a block, except those that the session has been given already."""
-    added = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in added:
-        spark.conf.set(key, settings[key])
+    """Apply the settings for a block, except those that the session has been given already.
+
+    Blocks may overlap in several threads. A setting stays until the last of them has ended.
+    """
+    with _lock:
+        holders = _holders.setdefault(spark, collections.Counter())
+        held = [key for key in settings if holders[key] or spark.conf.get(key, None) is None]
+        for key in held:
+            if not holders[key]:
+                spark.conf.set(key, settings[key])
+            holders[key] += 1
     try:
         yield
     finally:
-        for key in added:
-            spark.conf.unset(key)
+        with _lock:
+            for key in held:
+                holders[key] -= 1
+                if not holders[key]:
+                    spark.conf.unset(key)
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

@@ -2,18 +2,26 @@
 
 import copy
 import secrets
+import time
 import uuid
 from collections.abc import Iterable, Sequence
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ratelab import session
 
 # Spark's name for the folder of rows whose partition column is null.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# Markers in a table that must be new. One that is begun but not complete may be written again.
+BEGUN, COMPLETE = "_BEGUN", "_COMPLETE"
+
+# Spark's marker of a finished write.
+SUCCESS = "_SUCCESS"
+
 WRITE_SETTINGS = {
     # Spark's default timestamp encoding carries no statistics, so no time filter could skip data.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
@@ -36,6 +44,11 @@ class Location:
         child.path, child._path = f"{self.path}/{name}", self._hadoop_path(self._path, name)
         return child
 
+    def beside(self) -> tuple["Location", str]:
+        """The folder that this lies in, and its name there."""
+        qualified = self._files.makeQualified(self._path)
+        return Location(self.spark, qualified.getParent().toString()), qualified.getName()
+
     def uri(self) -> str:
         """The full address, with the scheme and host that a bare path leaves to the settings."""
         return self._files.makeQualified(self._path).toUri().toString()
@@ -80,7 +93,7 @@ def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     return spark.range(0).select(F.inline(F.array().cast(f"array<struct<{schema}>>")))
 
 
-def read(spark: SparkSession, schema: str, *paths: str, **options: object) -> DataFrame:
+def read(spark: SparkSession, schema: str | StructType, *paths: str, **options: object) -> DataFrame:
     """Parquet files under a declared schema. A damaged file fails, whatever the session says."""
     # Spark would otherwise start a task for each folder that it lists.
     listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": session.n_tasks(spark)}
@@ -92,9 +105,19 @@ def read(spark: SparkSession, schema: str, *paths: str, **options: object) -> Da
 def read_table(spark: SparkSession, root: str, schema: str) -> DataFrame:
     """A Parquet table in the declared column order. A missing one is empty; a damaged one fails."""
     empty = empty_table(spark, schema)
-    if not Location(spark, root).has_data():
-        return empty
-    return read(spark, schema, root).select(*empty.columns)
+    found = find_table(spark, root)
+    return empty if found is None else read(spark, schema, found).select(*empty.columns)
+
+
+def find_table(spark: SparkSession, root: str) -> str | None:
+    """Where a table's rows are: at ``root``, or beside it if ``replace_table`` stopped half way."""
+    table = Location(spark, root)
+    if not ((table / SUCCESS).exists() and table.has_data()):
+        parent, name = table.beside()
+        staged = (parent / one for one in parent.names("_staged-*") if one.startswith(_staged(name)))
+        if complete := [one.path for one in staged if (one / SUCCESS).exists()]:
+            return f"{max(complete)}/rows"
+    return root if table.has_data() else None
 
 
 def require_columns(found: DataFrame, columns: Sequence[str], root: str) -> None:
@@ -103,6 +126,15 @@ def require_columns(found: DataFrame, columns: Sequence[str], root: str) -> None
         raise ValueError(f"the table at {root} lacks the columns {', '.join(missing)}")
 
 
+def require_columns_in_each_file(rows: DataFrame, columns: Sequence[str]) -> None:
+    """The same for every file of a scan. Only those with a column of nulls alone are opened."""
+    has_empty_column = F.least(F.lit(1), *map(F.count, columns)) == 0
+    by_file = rows.withColumn("file", F.input_file_name()).groupBy("file")
+    suspects = by_file.agg(has_empty_column.alias("suspect")).where("suspect")
+    for file, _ in suspects.toLocalIterator():
+        require_columns(rows.sparkSession.read.parquet(unquote(file)), columns, file)
+
+
 def partition_values(spark: SparkSession, root: str, column: str) -> list[str | None]:
     """The values, as text, that a table has partition folders for. No data file is listed."""
     names = Location(spark, root).names(f"{column}=*")
@@ -136,10 +168,20 @@ def balanced(rows: DataFrame, column: str) -> DataFrame:
     return rows.hint("rebalance", column)
 
 
+def create_table(rows: DataFrame, root: str, by: str | None = None) -> None:
+    """Write a new table. A ``root`` with data fails, unless a stopped call of this left it."""
+    table = Location(rows.sparkSession, root)
+    has_data = table.has_data()
+    if has_data and ((table / COMPLETE).exists() or not (table / BEGUN).exists()):
+        raise FileExistsError(f"{root} already holds data")
+    (table / BEGUN).touch()
+    write(rows, root, "overwrite" if has_data else "append", by)
+    (table / COMPLETE).touch()
+
+
 def create_partitions(rows: DataFrame, root: str, column: str, order: Sequence[str] = ()) -> None:
-    """Write a new table whose files are sorted by ``order``. An existing ``root`` fails."""
-    in_order = balanced(rows, column).sortWithinPartitions(column, *order)
-    write(in_order, root, "errorifexists", column)
+    """``create_table`` with a folder per value of ``column``, and files sorted by ``order``."""
+    create_table(balanced(rows, column).sortWithinPartitions(column, *order), root, column)
 
 
 def append_partitions(rows: DataFrame, root: str, column: str, is_balanced: bool = False) -> None:
@@ -156,10 +198,20 @@ def replace_partitions(rows: DataFrame, root: str, column: str, is_balanced: boo
 def replace_table(rows: DataFrame, root: str) -> None:
     """Save an unpartitioned output in the place of the earlier one.
 
-    Spark removes the earlier one before it starts, so costly rows should be computed already.
+    Spark removes the earlier one before it starts, so the rows are first saved beside it. If that
+    fails, the earlier table is untouched. If the copy then stops, ``read_table`` reads from there.
     """
     _require_same_kind(rows, root)
-    write(rows, root, "overwrite")
+    parent, name = Location(rows.sparkSession, root).beside()
+    staged = OwnFolder(parent, f"{_staged(name)}{time.time_ns()}-")
+    try:
+        write(rows, (staged.location / "rows").path)
+    except BaseException:
+        staged.remove(SUCCESS)
+        raise
+    (staged.location / SUCCESS).touch()
+    write(read(rows.sparkSession, rows.schema, (staged.location / "rows").path), root, "overwrite")
+    staged.remove(SUCCESS)
 
 
 def write(rows: DataFrame, root: str, mode: str = "errorifexists", by: str | None = None) -> None:
@@ -181,6 +233,10 @@ def writer(rows: DataFrame, mode: str, by: str | None = None) -> DataFrameWriter
     return plain if by is None else plain.partitionBy(by)
 
 
+def _staged(name: str) -> str:
+    return f"_staged-{len(name)}-{name}-"
+
+
 def _require_same_kind(rows: DataFrame, root: str, column: str | None = None) -> None:
     """An overwrite removes what it finds, so a mistyped ``root`` must not get that far."""
     spark = rows.sparkSession

@@ -40,4 +40,4 @@ def _add_once(rejects: DataFrame, root: str, schema: str, key: Sequence[str]) ->
         held = files.read_table(spark, root, schema).where(F.col("seq").between(low, high))
         new = new.join(held, [new[name].eqNullSafe(held[name]) for name in key], "anti")
     # There are only a few reasons, so the rows need no second shuffle to end up in few files.
-    files.writer(new, "append", "reason").parquet(root)
+    files.write(new, root, "append", "reason")

@@ -1,6 +1,7 @@
 """The observation store: one Parquet table with a folder per ``date``.
 
-A store has one base currency, one zone for its dates and one writer at a time.
+A store has one base currency and one zone for its dates, which ``declare`` records, and one writer
+at a time.
 
 Spark replaces a day by removing its folder and then moving the new one in, so a stop in between
 would lose the day. A merge therefore first saves the days that it is about to replace in a
@@ -11,6 +12,7 @@ from its journal.
 import datetime
 import logging
 from collections.abc import Collection
+from urllib.parse import quote, unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,13 +32,22 @@ JOURNAL_PREFIX = "_journal-"
 ROWS, WRITTEN, APPLIED = "rows", "_WRITTEN", "_APPLIED"
 
 
-def read(spark: SparkSession, root: str, days: Collection[Day] | None = None) -> DataFrame:
+def read(
+    spark: SparkSession,
+    root: str,
+    days: Collection[Day] | None = None,
+    check_each_file: bool = False,
+) -> DataFrame:
     """The whole store, or only the given ``days``, whose folders alone are then listed.
 
     A missing store is empty. One that is damaged or lacks a column fails. A table without date
     folders and a store in the old snapshot layout are read as well; rows without ``seq`` get 0.
+
+    The columns are checked in one file, or with ``check_each_file`` in all, at the cost of a scan.
     """
     rows = _read_folders(spark, root, days)
+    if check_each_file:
+        files.require_columns_in_each_file(rows, ("currency", "rate", "timestamp"))
     for journal in _unfinished_journals(spark, root):
         saved = _journal_rows(journal)
         is_replaced = on_days(files.distinct_days(saved)).eqNullSafe(True)
@@ -44,6 +55,24 @@ def read(spark: SparkSession, root: str, days: Collection[Day] | None = None) ->
     return rows if days is None else rows.where(on_days(days))
 
 
+def declare(spark: SparkSession, root: str, **facts: str) -> None:
+    """Record the store's ``zone`` or ``base`` if it has none yet, and refuse a different one."""
+    held = declared(spark, root)
+    for fact, value in facts.items():
+        if held.get(fact, value) != value:
+            raise ValueError(f"the store at {root} has the {fact} {held[fact]}, not {value}")
+    if unrecorded := facts.keys() - held.keys():
+        _prepare_to_write(spark, root)
+        for fact in unrecorded:
+            (Location(spark, root) / f"_{fact}-{quote(facts[fact], safe='')}").touch()
+
+
+def declared(spark: SparkSession, root: str) -> dict[str, str]:
+    """What ``declare`` has recorded. Each fact is the name of an empty, hidden file."""
+    facts = (name[1:].split("-", 1) for name in Location(spark, root).names("_{base,zone}-*"))
+    return {fact: unquote(value) for fact, value in facts}
+
+
 def filed_days(spark: SparkSession, root: str) -> list[str | None]:
     """The dates that the store has folders for; none if it is not filed by date."""
     return files.partition_values(spark, root, "date")

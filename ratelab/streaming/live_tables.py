@@ -17,7 +17,6 @@ from ratelab.jobs import ingest
 from ratelab.operators import daily, profile, reconcile, records, trend
 from ratelab.sources import files, store
 from ratelab.streaming import batches
-from ratelab.workspace import cached
 
 
 def keep_latest_rates(
@@ -99,10 +98,6 @@ def _keep_aggregate(
     aggregate: DataFrame, output: str, checkpoint: str, every: str | None
 ) -> StreamingQuery:
     def save(table: DataFrame, _: int) -> None:
-        # Computed first, so that the saved table is away only while it is being written. The
-        # shuffle is needed as Spark 4.1 cannot cache a batch that a sort aggregate has ordered.
-        with cached(table.repartition("currency")) as computed:
-            computed.count()
-            files.replace_table(computed, output)
+        files.replace_table(table.hint("rebalance"), output)
 
     return batches.start(aggregate, save, checkpoint, every, output_mode="complete")

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ratelab import defaults
 from ratelab.jobs import forecast, ingest
 from ratelab.operators import payloads, trend
+from ratelab.sources import store
 from ratelab.streaming import batches
 
 
@@ -30,6 +31,7 @@ def keep_ingesting(
     def handle(batch: DataFrame, _: int) -> None:
         ingest.ingest_screened(batch, store_root, rejects_root, zone)
 
+    store.declare(responses.sparkSession, store_root, base=base, zone=zone)
     screened = payloads.screen(payloads.with_base(responses, base), payloads.RATES, symbols)
     return batches.start(screened, handle, checkpoint, every)
 

@@ -181,3 +181,11 @@ def test_replay_finds_late_fetches_and_replaces_only_its_days(spark, tmp_path):
         assert rows_of(store.read(spark, root), "date", "rate") == [(day(0), 0.9), (day(1), 0.91)]
     with pytest.raises(ValueError, match="before it starts"):
         ingest.replay(spark, raw, root, day(2), day(1))
+
+
+def test_only_the_bodies_of_repeated_responses_are_shuffled(spark):
+    landed = responses(spark, [envelope(seq, "{}") for seq in (1, 2, 2, 3)])
+    once = payloads.once_each(landed)
+    assert rows_of(once, "seq") == [(1,), (2,), (3,)]
+    unrepeated, repeated = plan_of(once).split("LeftAnti")
+    assert "Exchange" not in unrepeated and "LeftSemi" in repeated

@@ -55,3 +55,12 @@ def test_a_failure_is_raised_only_after_the_other_actions_have_ended(spark):
     with pytest.raises(OSError, match="stopped"):
         session.run_together(spark, fail, finish)
     assert ended == [4]
+
+
+def test_a_setting_stays_until_the_last_overlapping_block_ends(spark):
+    first, second = (session.defaults(spark, files.WRITE_SETTINGS) for _ in range(2))
+    first.__enter__()
+    with second:
+        first.__exit__(None, None, None)
+        assert spark.conf.get(TIMESTAMP_TYPE) == "TIMESTAMP_MICROS"
+    assert spark.conf.get(TIMESTAMP_TYPE, None) is None

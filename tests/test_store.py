@@ -11,10 +11,10 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
 from ratelab import schemas
-from ratelab.jobs import forecast, maintenance
+from ratelab.jobs import forecast, ingest, maintenance
 from ratelab.operators import profile
 from ratelab.sources import files, snapshots, store
-from tests.building import arrow_table, at, data_files, day, frame, observations, rows_of
+from tests.building import arrow_table, at, data_files, day, frame, observations, responses, rows_of
 
 SPARK_FAILURE = (Py4JJavaError, PySparkException)
 
@@ -193,8 +193,9 @@ def test_compaction_keeps_survivors_and_leaves_its_source(spark, root, tmp_path)
     assert [row[0] for row in content(spark, f"{tmp_path}/once")] == [1, 2, 3, 5, 6, 8]
     assert content(spark, f"{tmp_path}/twice") == content(spark, f"{tmp_path}/once")
     assert len(files_of(f"{tmp_path}/once", 0)) == 1
-    with pytest.raises(SPARK_FAILURE):
-        maintenance.compact(spark, root, root)
+    for taken in (root, f"{tmp_path}/once"):
+        with pytest.raises(FileExistsError):
+            maintenance.compact(spark, root, taken)
     assert data_files(root) == before
 
 
@@ -268,3 +269,64 @@ def test_migration_of_missing_and_damaged_roots(spark, tmp_path):
     (tmp_path / "old/2024-01-01/00-00-00.parquet/part-0.parquet").write_bytes(b"no footer here")
     with pytest.raises(SPARK_FAILURE):
         maintenance.migrate(spark, f"{tmp_path}/old", f"{tmp_path}/new")
+
+
+def test_one_file_without_a_column_fails_the_daily_forecast(spark, root, tmp_path):
+    partial = arrow_table([("GBP", at(1), 8)], "currency string, timestamp timestamp, seq bigint")
+    pq.write_table(partial, f"{root}/date={day(1)}/part-zzz.parquet")
+    with pytest.raises(ValueError, match="part-zzz.parquet lacks the columns rate"):
+        forecast.forecast_days(spark, root, f"{tmp_path}/runs", [day(1)])
+
+
+def test_a_store_refuses_another_zone_or_base(spark, root, tmp_path):
+    store.declare(spark, root, zone="Asia/Jakarta", base="USD")
+    maintenance.compact(spark, root, f"{tmp_path}/compacted")
+    assert store.declared(spark, f"{tmp_path}/compacted") == {"zone": "Asia/Jakarta", "base": "USD"}
+    quotes, rejects = frame(spark, [], schemas.QUOTE_RECORD), f"{tmp_path}/rejects"
+    with pytest.raises(ValueError, match="has the zone Asia/Jakarta, not UTC"):
+        ingest.ingest_records(quotes, root, rejects)
+    with pytest.raises(ValueError, match="has the base USD, not EUR"):
+        ingest.ingest_responses(responses(spark, []), root, rejects, "EUR", zone="Asia/Jakarta")
+
+
+@pytest.mark.parametrize("leftover", ["_temporary/0", f"date={day(0)}"])
+def test_a_stopped_compaction_can_be_run_again(spark, root, tmp_path, monkeypatch, leftover):
+    def stop(_, target, *__):
+        Path(target, leftover).mkdir(parents=True)
+        raise OSError("stopped")
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
+        patch.setattr(files, "write", stop)
+        maintenance.compact(spark, root, f"{tmp_path}/compacted")
+    maintenance.compact(spark, root, f"{tmp_path}/compacted")
+    assert content(spark, f"{tmp_path}/compacted") == content(spark, root)
+
+
+def test_a_failed_replacement_leaves_a_whole_table(spark, tmp_path, monkeypatch):
+    table, write = f"{tmp_path}/table", files.write
+
+    def ids():
+        return rows_of(files.read_table(spark, table, "id bigint"))
+
+    def stop_while_copying(rows, target, *mode):
+        if target != table:
+            return write(rows, target, *mode)
+        os.rename(table, tmp_path / "lost")
+        raise OSError("stopped")
+
+    files.replace_table(spark.range(1), table)
+    with pytest.raises(SPARK_FAILURE):
+        files.replace_table(spark.range(2).where("assert_true(id < 1) IS NULL"), table)
+    assert ids() == [(0,)] and os.listdir(tmp_path) == ["table"]
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
+        patch.setattr(files, "write", stop_while_copying)
+        files.replace_table(spark.range(1, 2), table)
+    assert ids() == [(1,)]
+    files.replace_table(spark.range(2, 3), table)
+    assert ids() == [(2,)]
+
+
+def test_missing_models_are_not_taken_for_an_empty_history(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="no models"):
+        forecast.update_models(observations(spark, STORED), f"{tmp_path}/typo", f"{tmp_path}/new")

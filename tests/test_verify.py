@@ -11,7 +11,17 @@ from ratelab.jobs import maintenance, verify
 from ratelab.operators import payloads, profile, reconcile
 from ratelab.plans.shared_sql import FEED_A
 from ratelab.sources import store, tables
-from tests.building import at, data_files, day, envelope, frame, observations, responses, rows_of
+from tests.building import (
+    at,
+    data_files,
+    day,
+    envelope,
+    frame,
+    observations,
+    plan_of,
+    responses,
+    rows_of,
+)
 from tests.comparing import run_sql
 
 QUOTED = {"EUR": 0.92, "GBP": 0.79, "JPY": 150, "SGD": 0, "CHF": 0.85, "USD": 1}
@@ -48,7 +58,8 @@ def test_the_report_has_all_its_sections(spark, conversions, tmp_path):
     store.append(observations(spark, STORED), f"{tmp_path}/store")
     report = verify.verify(conversions, f"{tmp_path}/store")
 
-    assert rows_of(report.provider, "seq", "status_code", "quote_count") == [(2, 503, 6)]
+    polls = rows_of(report.provider, "seq", "status_code", "quote_count", "is_used")
+    assert polls == [(2, 503, 6, True), (4, 200, None, False)]
     assert rows_of(report.profile) == [(8, 3, 5)]
     assert rows_of(report.newest, "place", "seq") == [(1, 7), (2, 6), (3, 5), (4, 4), (5, 3)]
     assert rows_of(report.coverage) == [(6, 5, 4)]
@@ -191,3 +202,15 @@ def test_one_days_sketch_can_be_redone_alone(spark, tmp_path):
         ("2024-01-02", 2, 0, 2),
         ("all", 3, 1, 3),
     ]
+
+
+def test_a_failed_poll_is_reported_even_without_any_usable_one(spark, tmp_path):
+    outage = responses(spark, [conversion(1, None, status=500), conversion(2, "<html>", status=503)])
+    report = verify.verify(outage, f"{tmp_path}/nowhere")
+    assert rows_of(report.provider, "seq", "status_code", "is_used") == [(2, 503, False)]
+
+
+def test_the_latest_rows_are_found_without_a_sort(spark):
+    newest = profile.latest(observations(spark, STORED))
+    assert "Sort" not in plan_of(newest)
+    assert rows_of(newest.where("currency IN ('EUR', 'GBP')"), "seq") == [(2,), (4,)]
