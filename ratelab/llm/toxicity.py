@@ -2,12 +2,15 @@
 
 It learns from labelled sentences or longer texts. A text is toxic for a few of its words, so it is
 treated as a bag: no word of a clean text is an insult, and at least one of a toxic text is. The
-machine separates those words, and a text scores as its worst word does, however long it is.
+machine separates those words, and a text scores as its worst word does, however long it is. Where
+the labels show that such words also turn up in clean texts, their number and density count too.
 
 The kernel tolerates inserted letters. Before it, digits that stand for letters are read as such,
 and letters that are spaced out or broken up by punctuation are put together again.
 """
 
+from dataclasses import dataclass
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -25,34 +28,51 @@ MAX_NEGATIVES = 20_000
 PENALTY = 10.0
 RELABEL_ROUNDS = 2
 
+# The penalty on each of a text's summaries. It favours the worst word wherever that is enough.
+RIDGE = np.array([1e-6, 1e-3, 1e-3, 1e-6])
+
+
+@dataclass(frozen=True)
+class Machine:
+    """A word's margin: positive for an insult."""
+
+    landmarks: string_kernel.Landmarks
+    weights: np.ndarray
+    bias: float
+
+    def margins(self, words: pa.Array) -> pa.Array:
+        return pa.array(self.landmarks.kernel(words.to_pylist(), self.weights) + np.float32(self.bias))
+
 
 class ToxicityModel:
-    """Scores texts from 0 to 1. Without landmarks every text gets the score of ``offset``."""
-
-    def __init__(
-        self,
-        landmarks: string_kernel.Landmarks | None = None,
-        weights: np.ndarray | None = None,
-        slope: float = 0.0,
-        offset: float = 0.0,
-    ):
-        self.landmarks, self.weights, self.slope, self.offset = landmarks, weights, slope, offset
+    """Scores texts from 0 to 1. Without a machine, every text gets the score ``prior``."""
+
+    def __init__(self, machine: Machine | None, line: np.ndarray | None = None, prior: float = 0.5):
+        self.machine, self.line, self.prior = machine, line, prior
         self._of_tokens = batches.WordCache(self._token_margins)
-        self._of_words = batches.WordCache(self._word_margins)
+        self._of_words = machine and batches.WordCache(machine.margins)
 
     def score(self, texts: pa.Array) -> pa.Array:
-        worst = np.zeros(len(texts))
-        if self.landmarks is not None:
-            tokens, offsets = _tokens(texts)
-            worst = batches.reduce_each(np.maximum, self._of_tokens(tokens).to_numpy(), offsets, 0)
-        return pa.array(_sigmoid(self.slope * worst.astype(float) + self.offset))
+        if self.machine is None:
+            return pa.array(np.full(len(texts), self.prior))
+        return pa.array(_sigmoid(self.summaries(texts) @ self.line))
+
+    def summaries(self, texts: pa.Array) -> np.ndarray:
+        """Per text its worst margin, its number of suspect words, its length if it has any, and 1.
+
+        Plain insults lie far beyond the margin. Capped there, they leave room for disguised ones.
+        """
+        tokens, offsets = _tokens(texts)
+        margins = self._of_tokens(tokens).to_numpy()
+        worst = np.clip(batches.reduce_each(np.maximum, margins, offsets, -1), -1, 1)
+        n_suspect = batches.reduce_each(np.add, np.clip(margins + 0.5, 0, 1), offsets, 0)
+        length = np.minimum(n_suspect, 1) * np.log1p(np.diff(offsets))
+        return np.column_stack([worst, np.log1p(n_suspect), length, np.ones(len(texts))])
 
     def _token_margins(self, tokens: pa.Array) -> pa.Array:
         words, offsets = _readings(tokens)
-        return pa.array(batches.reduce_each(np.maximum, self._of_words(words).to_numpy(), offsets, 0))
-
-    def _word_margins(self, words: pa.Array) -> pa.Array:
-        return pa.array(self.landmarks.kernel(words.to_pylist(), self.weights))
+        margins = self._of_words(words).to_numpy()
+        return pa.array(batches.reduce_each(np.maximum, margins, offsets, -1))
 
 
 def fit(
@@ -89,8 +109,7 @@ def accepted(documents: DataFrame, model: ToxicityModel, threshold: float = 0.5)
 
 def fit_texts(texts: list[str], is_toxic: np.ndarray, n_landmarks: int = 256) -> ToxicityModel:
     """The multiple-instance machine of Andrews et al. on a sample that fits in memory."""
-    prior = (is_toxic.sum() + 0.5) / (len(texts) + 2)
-    constant = ToxicityModel(offset=float(np.log(prior / (1 - prior))))
+    constant = ToxicityModel(None, prior=(is_toxic.sum() + 0.5) / (len(texts) + 2))
     if is_toxic.all() or not is_toxic.any():
         return constant
     vocabulary, bags, members = _bags(texts)
@@ -106,15 +125,14 @@ def fit_texts(texts: list[str], is_toxic: np.ndarray, n_landmarks: int = 256) ->
     if not len(insults):
         return constant
 
-    harmless = np.flatnonzero((in_clean > 0) & ~is_suspect)
+    suspects, harmless = np.flatnonzero(is_suspect), np.flatnonzero(~is_suspect)
     for _ in range(RELABEL_ROUNDS):
         commonest = vocabulary[insults[np.argsort(-in_toxic[insults], kind="stable")]].tolist()
-        landmarks, weights, bias = _separate(commonest, vocabulary[harmless].tolist(), n_landmarks)
-        margins = landmarks.kernel(vocabulary.tolist(), weights)
-        insults = np.union1d(insults, np.flatnonzero(is_suspect & (margins + bias > 0)))
-    # Plain insults lie far beyond the margin. Capped there, they leave room for disguised ones.
-    worst = np.minimum(batches.reduce_each(np.maximum, margins[members], offsets, 0), 1 - bias)
-    return ToxicityModel(landmarks, weights, *_calibrate(worst, is_toxic))
+        machine = _separate(commonest, vocabulary[harmless].tolist(), n_landmarks)
+        margins = machine.margins(pa.array(vocabulary[suspects], pa.string())).to_numpy()
+        insults = np.union1d(insults, suspects[margins > 0])
+    summaries = ToxicityModel(machine).summaries(pa.array(texts, pa.string()))
+    return ToxicityModel(machine, _calibrate(summaries, is_toxic))
 
 
 def _score(documents: DataFrame, model: ToxicityModel) -> Column:
@@ -176,10 +194,8 @@ def _evidence(vocabulary: np.ndarray, in_toxic: np.ndarray, in_clean: np.ndarray
     return evidence
 
 
-def _separate(
-    insults: list[str], harmless: list[str], n_landmarks: int
-) -> tuple[string_kernel.Landmarks, np.ndarray, float]:
-    """Landmarks, and the weights on their kernel values and the bias that separate the words."""
+def _separate(insults: list[str], harmless: list[str], n_landmarks: int) -> Machine:
+    """The landmarks are the commonest insults, and the harmless words most like them."""
     leading = string_kernel.Landmarks(insults[: max(1, n_landmarks * 3 // 4)])
     closeness = leading.kernel(harmless, np.ones(len(leading.words)))
     by_closeness = [harmless[at] for at in np.argsort(-closeness, kind="stable")]
@@ -195,7 +211,7 @@ def _separate(
     points = landmarks.kernel(positives + negatives, whitening)
     sides = np.repeat([1.0, -1.0], [len(positives), len(negatives)])
     plane = _squared_hinge(np.hstack([points, np.ones((len(points), 1), np.float32)]), sides)
-    return landmarks, whitening @ plane[:-1], plane[-1]
+    return Machine(landmarks, whitening @ plane[:-1], plane[-1])
 
 
 def _squared_hinge(points: np.ndarray, sides: np.ndarray) -> np.ndarray:
@@ -215,17 +231,17 @@ def _squared_hinge(points: np.ndarray, sides: np.ndarray) -> np.ndarray:
     return plane
 
 
-def _calibrate(margins: np.ndarray, is_toxic: np.ndarray) -> tuple[float, float]:
-    """Platt's sigmoid, with both kinds weighing the same."""
+def _calibrate(points: np.ndarray, is_toxic: np.ndarray) -> np.ndarray:
+    """Platt's sigmoid on the texts' summaries, with both kinds weighing the same."""
     n_toxic, n_clean = is_toxic.sum(), (~is_toxic).sum()
     targets = np.where(is_toxic, (n_toxic + 1) / (n_toxic + 2), 1 / (n_clean + 2))
     weights = np.where(is_toxic, 1 / n_toxic, 1 / n_clean)
-    points, line = np.column_stack([margins, np.ones(len(margins))]), np.zeros(2)
+    line = np.zeros(points.shape[1])
     for _ in range(30):
         fitted = _sigmoid(points @ line)
-        curvature = points.T * (weights * fitted * (1 - fitted)) @ points + 1e-6 * np.eye(2)
-        line += np.linalg.solve(curvature, points.T @ (weights * (targets - fitted)))
-    return float(line[0]), float(line[1])
+        curvature = points.T * (weights * fitted * (1 - fitted)) @ points + np.diag(RIDGE)
+        line += np.linalg.solve(curvature, points.T @ (weights * (targets - fitted)) - RIDGE * line)
+    return line
 
 
 def _sigmoid(values: np.ndarray) -> np.ndarray:
