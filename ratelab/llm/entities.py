@@ -14,7 +14,8 @@ IDENTIFIERS = {
     rf"|(?=\S{{0,4}}\d)(?:{_HEX_GROUP}:){{1,6}}(?::{_HEX_GROUP}){{1,6}})",
     "card": r"(?=\d{4})(?<!\d[.,])(?:\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5}|\d{15,19})",
     "national_id": r"\d{3}-\d\d-\d{4}",
-    "phone": r"(?=[\d+(])(?:\+(?=(?:[ .()-]{0,2}\d){8})\d{1,3}(?:[ .-]?\(\d{1,4}\))?(?:[ .-]?\d){4,12}"
+    "phone": r"(?=[\d+(])(?:\+(?=(?:[ .()-]{0,2}\d){8})\d{1,3}"
+    r"(?:[ .-]?\(\d{1,4}\))?(?:[ .-]?\d){4,12}"
     r"|\(\d{2,5}\) ?\d{3,4}[ .-]?\d{3,4}|(?:1-)?\d{3}[.-]\d{3}[.-]\d{4}|[2-9]\d\d-\d{4}"
     r"|0\d(?:[ .]\d\d){4}|0\d{2,4}[ /-]\d{6,8})",
     "iban": r"[A-Z]{2}\d\d(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?",
@@ -24,7 +25,8 @@ IDENTIFIERS = {
 SECRET = (
     r"(?=[\w+/-]{12})(?:(?=[A-Fa-f]*+\d)[0-9A-Fa-f]{32,128}|AKIA[0-9A-Z]{16}"
     r"|(?:gh[pousr]_|sk-|xox[abp]-)[\w-]{20,255}"
-    r"""|(?=[A-Za-z_+/-]*+\d)(?<=(?i:token|secret|password|key)["']? ?[=:] ?["']?)[\w+/-]{12,512})"""
+    r"""|(?=[A-Za-z_+/-]*+\d)(?<=(?i:token|secret|password|key)["']? ?[=:] ?["']?)"""
+    r"[\w+/-]{12,512})"
 )
 IDENTIFIER = f"{START}(?:{'|'.join([*IDENTIFIERS.values(), SECRET])}){END}"
 

@@ -51,7 +51,9 @@ class JaccardJoin:
         )
         self._members, n_bytes = scratch.saved_and_counted(members, "members", F.col("bytes"))
         sets = shingles.ordered_sets(documents, n_words, percent, n_bytes)
-        self._texts = scratch.saved(sets.withColumn("node", F.monotonically_increasing_id()), "sets")
+        self._texts = scratch.saved(
+            sets.withColumn("node", F.monotonically_increasing_id()), "sets"
+        )
         self._sets = self._texts.where(F.col("commonness") > 0)
 
     def pairs(self) -> DataFrame:
@@ -72,13 +74,14 @@ class JaccardJoin:
         """Per row ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id it reaches."""
         component_id = F.when(F.col("size") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
         return scratch.look_up(self._members, self._classes, ["key"]).select(
-            "doc_id", F.col("size").cast("long").alias("n_shingles"), component_id.alias("component_id")
+            "doc_id",
+            F.col("size").cast("long").alias("n_shingles"),
+            component_id.alias("component_id"),
         )
 
     def deduplicated(self) -> DataFrame:
         """One row of each component, that with the smallest id, and every row without words."""
-        classes = self._classes
-        keepers = classes.where("size > 0 AND key = keeper").select("key", "component_id")
+        keepers = self._classes.where("key = keeper").select("key")
         rows = self._documents.select(
             F.struct("*").alias("row"), shingles.text_key().alias("key"), "doc_id", "text"
         )
@@ -138,10 +141,11 @@ class JaccardJoin:
         def explode(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             return _postings(rows, percent)
 
-        columns = ["node", "root", "size", "n_unique", "shared"]
-        postings = _contested(scratch.saved(sets.select(columns).mapInArrow(explode, POSTING), "postings"))
+        needed = sets.select("node", "root", "size", "n_unique", "shared")
+        postings = _contested(scratch.saved(needed.mapInArrow(explode, POSTING), "postings"))
         # The smaller of two linked sets has their first common shingle in an even shorter prefix.
-        indexed = postings.where(F.col("place") * (100 + percent) <= F.col("size") * (100 - percent))
+        place, size = F.col("place").cast("long"), F.col("size").cast("long")
+        indexed = postings.where(place * (100 + percent) <= size * (100 - percent))
 
         # The root with most postings of a shingle has a lane of its own, which it never probes.
         lanes = F.when(F.col("is_main"), F.array(F.lit(False))).otherwise(F.lit([False, True]))
@@ -228,7 +232,9 @@ def _contested(postings: DataFrame) -> DataFrame:
         .where("n_roots > 1")
     )
     contested = scratch.look_up(postings, shingle_totals, ["shingle"])
-    return scratch.saved(contested.withColumn("is_main", F.col("root") == F.col("main")), "contested")
+    return scratch.saved(
+        contested.withColumn("is_main", F.col("root") == F.col("main")), "contested"
+    )
 
 
 def _postings(sets: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:

@@ -149,9 +149,11 @@ def _grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def _evidence(rows: DataFrame, model: TextModel, kept: Column) -> DataFrame:
     """Per row, the text's log likelihoods, and its ``votes``: its posterior from those alone."""
-    text = batches.per_text(rows.sparkSession, model.log_likelihoods, "array<double>", F.col("text"))
+    text = batches.per_text(
+        rows.sparkSession, model.log_likelihoods, "array<double>", F.col("text")
+    )
     host = F.coalesce(F.regexp_replace("host", r"^www\.|\.$", ""), F.lit(""))
-    is_telling = F.array_min("text") < 0
+    is_telling, abstention = F.array_min("text") < 0, F.lit([0.0] * len(model.languages))
     return rows.select(
         kept,
         text.alias("text"),
@@ -159,17 +161,15 @@ def _evidence(rows: DataFrame, model: TextModel, kept: Column) -> DataFrame:
         host.alias("host"),
         F.regexp_extract(host, DOMAIN, 1).alias("domain"),
         F.regexp_extract(host, r"\.([^.]+)$", 1).alias("suffix"),
-    ).withColumn(
-        "votes",
-        F.when(is_telling, _normalised(F.col("text"))).otherwise(F.lit([0.0] * len(model.languages))),
-    )
+    ).withColumn("votes", F.when(is_telling, _normalised(F.col("text"))).otherwise(abstention))
 
 
 def _declared(evidence: DataFrame, model: TextModel) -> Column:
     """Per language, how likely a row's declaration is. The table has a row per language."""
     n = len(model.languages)
     counts = SMOOTHING * np.where(np.eye(n), DECLARED_RIGHT, (1 - DECLARED_RIGHT) / max(1, n - 1))
-    for declared, votes in _votes_by(evidence.dropna(subset="declared"), model, "declared").collect():
+    declaring = evidence.dropna(subset="declared")
+    for declared, votes in _votes_by(declaring, model, "declared").collect():
         counts[model.languages.index(declared)] += votes
     likelihoods = (counts / counts.sum(axis=0)).tolist()
     cases = (
@@ -221,7 +221,9 @@ def _each(model: TextModel, of_language: Callable[[int], Column]) -> Column:
 def _shares(weights: Column) -> Column:
     def divide(bound: Column) -> Column:
         total = F.aggregate(bound, F.lit(0.0), lambda so_far, weight: so_far + weight)
-        return F.zip_with(bound, F.array_repeat(total, F.size(bound)), lambda part, whole: part / whole)
+        return F.zip_with(
+            bound, F.array_repeat(total, F.size(bound)), lambda part, whole: part / whole
+        )
 
     return F.transform(F.array(weights), divide)[0]
 

@@ -16,10 +16,11 @@ from pyspark.sql import functions as F
 
 from ratelab.llm import batches, dimension_scan, scratch
 
+ROUTED = "vec_id long, embedding array<double>, shard long, probes binary"
 FOUND = "query_id long, vec_id long, score double"
 
 MAX_LISTS = 4096
-KMEANS_ROUNDS = 8
+KMEANS_STEPS = 8
 SHARD_VALUES = 1 << 20
 BLOCK_QUERIES = 1024
 SCAN_ROWS = 256
@@ -52,7 +53,8 @@ class Index:
         self._spark = vectors.sparkSession
         rows = scratch.saved(usable(vectors), "vectors")
         squared = F.aggregate("embedding", F.lit(0.0), lambda so_far, x: so_far + x * x)
-        n_rows, width, top = rows.agg(F.count("*"), F.max(F.size("embedding")), F.max(squared)).first()
+        extent = rows.agg(F.count("*"), F.max(F.size("embedding")), F.max(squared))
+        n_rows, width, top = extent.first()
         space = dimension_scan.Space.random(width or 1, math.sqrt(top or 1), seed)
         sample = _first_by_hash(rows, sample_size, seed)["embedding"].combine_chunks()
         n_lists = max(1, min(MAX_LISTS, math.isqrt(n_rows), len(sample)))
@@ -94,8 +96,7 @@ class Index:
         def scan(of_queries: pa.Table, of_rows: pa.Table) -> pa.Table:
             return _scan(of_queries, of_rows, model.value[0], len(sizes), k)
 
-        routed = queries.mapInArrow(route, "vec_id long, embedding array<double>, shard long, probes binary")
-        routed = scratch.saved(routed, "routed")
+        routed = scratch.saved(queries.mapInArrow(route, ROUTED), "routed")
         loads = routed.groupBy("shard").agg(F.ceil(F.count("*") / BLOCK_QUERIES).alias("n_blocks"))
         loads = scratch.if_small(loads, int(starts[-1]) // shard_rows + 1)
         start, size = (F.lit(values.astype(np.int64))[F.col("list")] for values in (starts, sizes))
@@ -180,10 +181,10 @@ def _distances(points: np.ndarray, centroids: np.ndarray) -> np.ndarray:
 
 
 def _kmeans(points: np.ndarray, n_lists: int) -> np.ndarray:
-    """Lloyd's rounds from the first points, which are in random order. Any centroids are right."""
+    """Lloyd's steps from the first points, which are in random order. Any centroids are right."""
     centroids = np.zeros((n_lists, points.shape[1]), np.float32)
     centroids[: len(points)] = points[:n_lists]
-    for _ in range(KMEANS_ROUNDS):
+    for _ in range(KMEANS_STEPS):
         nearest = _nearest(points, centroids)
         counts = np.bincount(nearest, minlength=n_lists)
         in_order = points[np.argsort(nearest, kind="stable")]
@@ -192,9 +193,13 @@ def _kmeans(points: np.ndarray, n_lists: int) -> np.ndarray:
     return centroids
 
 
-def _probe_order(queries: pa.Array, space: dimension_scan.Space, centroids: np.ndarray) -> np.ndarray:
+def _probe_order(
+    queries: pa.Array, space: dimension_scan.Space, centroids: np.ndarray
+) -> np.ndarray:
     """The lists by their mean inner product with each query, largest first."""
-    return np.argsort(-space.of_queries(_matrix(queries, space)) @ centroids.T, axis=1, kind="stable")
+    return np.argsort(
+        -space.of_queries(_matrix(queries, space)) @ centroids.T, axis=1, kind="stable"
+    )
 
 
 def _route(
@@ -220,7 +225,8 @@ def _route(
     pairs = np.unique(np.repeat(query, n_shards) << 40 | batches.spans(first, n_shards))
     query, bitmaps = pairs >> 40, np.packbits(is_probed, axis=1)
     probes = batches.as_binary(bitmaps[query].ravel(), np.arange(len(query) + 1) * bitmaps.shape[1])
-    return queries.take(query).append_column("shard", pa.array(pairs % (1 << 40))).append_column("probes", probes)
+    routed = queries.take(query).append_column("shard", pa.array(pairs % (1 << 40)))
+    return routed.append_column("probes", probes)
 
 
 def _scan(

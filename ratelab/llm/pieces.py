@@ -11,6 +11,7 @@ The ``sentencepiece`` library only reads the model file. The results equal its o
 import codecs
 import functools
 import re
+from collections.abc import Callable
 
 import ahocorasick
 import numpy as np
@@ -84,7 +85,7 @@ class PieceModel:
             or source.normalize(PROBE) != f" {PROBE}".replace(" ", SPACE)
             or any(re.search("[^ ] ", piece) for piece in self._ids)
             or any(character not in self._ids for character in set("".join(self._ids)))
-            or [self._ids.get(piece) for piece in self._merge(" between")] != source.encode("between")
+            or list(map(self._ids.get, self._merge(" between"))) != source.encode("between")
         ):
             raise ValueError(f"{path} is not a BPE model with byte fallback and no normalization")
         self._of_words = batches.WordCache(self._encode_words)
@@ -162,10 +163,11 @@ class PieceModel:
             symbols[at : at + 2] = [symbols[at] + symbols[at + 1]]
 
     @functools.cached_property
-    def _compatible(self):
+    def _compatible(self) -> Callable[[str, str], bool]:
         @functools.lru_cache(PAIRS_REMEMBERED)
         def compatible(left: str, right: str) -> bool:
-            return left + right not in self._reachable and self._merge(left + right) == [left, right]
+            both = left + right
+            return both not in self._reachable and self._merge(both) == [left, right]
 
         return compatible
 

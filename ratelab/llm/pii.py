@@ -136,7 +136,7 @@ def _people(found: DataFrame) -> DataFrame:
 
 
 def _vault(mentions: DataFrame, people: DataFrame, key: str) -> DataFrame:
-    """A ``surrogate`` per entity. Each round draws for those that have none, and checks them all."""
+    """A ``surrogate`` per entity. Each pass draws for those without one, and checks them all."""
     originals = (
         mentions.groupBy(ENTITY)
         .agg(F.min("kind").alias("kind"))
@@ -208,7 +208,8 @@ def _script(text: Column) -> Column:
 def _scrambled(value: Column, kind: Column, draw: Draw) -> Column:
     """Each digit and letter redrawn from its own alphabet. Places count from the right."""
     front = F.coalesce(*(F.when(kind == name, n) for name, n in KEPT_IN_FRONT.items()), F.lit(0))
-    in_front = F.when(kind == "secret", F.length(F.regexp_extract(value, "^(AKIA|[a-z]{2,4}[_-])", 0)))
+    vendor = F.regexp_extract(value, "^(?:AKIA|[a-z]{2,4}[_-])", 0)
+    in_front = F.when(kind == "secret", F.length(vendor))
     in_front = in_front.otherwise(F.when(F.length(value) > LOCAL_DIGITS, front).otherwise(0))
     at_end = F.when(kind == "email", F.length(F.substring_index(value, ".", -1))).otherwise(0)
     is_hex = value.rlike("^[0-9A-Fa-f:]+$")
@@ -234,7 +235,9 @@ def _ipv4(value: Column, draw: Draw) -> Column:
     """A valid address whose parts have as many digits as before."""
 
     def redraw(octet: Column, at: Column) -> Column:
-        lowest, n = (F.lit(by_digits)[F.length(octet) - 1] for by_digits in ([1, 10, 100], [9, 90, 124]))
+        lowest, n = (
+            F.lit(by_digits)[F.length(octet) - 1] for by_digits in ([1, 10, 100], [9, 90, 124])
+        )
         return (lowest + draw(at, n)).cast("string")
 
     return F.array_join(F.transform(F.split(value, r"\."), redraw), ".")
@@ -271,7 +274,8 @@ def _in_layout() -> Column:
     def step(done: Column, character: Column) -> Column:
         is_layout = kind.isin(*GROUPED) & ~character.rlike("[0-9A-Z]")
         new = surrogate.substr(done.n_used + 1, F.lit(1))
-        new = F.when(is_layout, character).when(character.rlike(r"\p{Lu}"), F.upper(new)).otherwise(new)
+        cased = F.when(character.rlike(r"\p{Lu}"), F.upper(new)).otherwise(new)
+        new = F.when(is_layout, character).otherwise(cased)
         n_used = done.n_used + (~is_layout).cast("int")
         return F.struct(F.concat(done.text, new).alias("text"), n_used.alias("n_used"))
 

@@ -37,7 +37,8 @@ REPEAT_STARTS = f"""sort_array(transform(
         {SAME_WINDOW.format(other="i - 1")} OR {SAME_WINDOW.format(other="i + 1")}),
     key -> key & place_mask))"""
 WORDS_COVERED = """aggregate(
-    transform(starts, (start, i) -> least(3, get(starts, i + 1) - start)), 0L, (n, more) -> n + more)"""
+    transform(starts, (start, i) -> least(3, get(starts, i + 1) - start)),
+    0L, (n, more) -> n + more)"""
 
 
 @dataclass(frozen=True)

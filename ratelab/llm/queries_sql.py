@@ -4,7 +4,8 @@ _WORDS = r"regexp_extract_all(coalesce({text}, ''), '[^\x20\x09-\x0D]+')"
 _ASCII_LOWER = "translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
 
 JACCARD_COMPONENTS = f"""
-WITH RECURSIVE worded AS (SELECT doc_id, {_WORDS.format(text=_ASCII_LOWER)} AS words FROM documents),
+WITH RECURSIVE worded AS (
+    SELECT doc_id, {_WORDS.format(text=_ASCII_LOWER)} AS words FROM documents),
 placed AS (SELECT doc_id, len(words) AS n, unnest(words) AS word,
     unnest(range(len(words))) AS place FROM worded),
 shingles AS (
@@ -38,7 +39,8 @@ windows AS (
     SELECT entry, place,
         word || ' ' || lead(word) OVER onwards || ' ' || lead(word, 2) OVER onwards AS words
     FROM placed WINDOW onwards AS (PARTITION BY entry ORDER BY place) QUALIFY words IS NOT NULL),
-repeated AS (SELECT entry, place FROM windows QUALIFY count(*) OVER (PARTITION BY entry, words) > 1),
+repeated AS (SELECT entry, place FROM windows
+    QUALIFY count(*) OVER (PARTITION BY entry, words) > 1),
 covered AS (SELECT entry, count(DISTINCT place + step) AS n
     FROM repeated, range(3) steps(step) GROUP BY entry)
 SELECT doc_id, len(words) AS n_words,

@@ -38,7 +38,9 @@ def if_small(narrow: DataFrame, n_rows: int) -> DataFrame:
     return F.broadcast(narrow) if n_rows <= BROADCAST_ROWS else narrow
 
 
-def look_up(rows: DataFrame, totals: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def look_up(
+    rows: DataFrame, totals: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
     """Join rows with an aggregate of one row per key, so that Spark can split a hot key.
 
     Spark splits a skewed join only if both sides come straight from a shuffle. The added key keeps

@@ -114,4 +114,6 @@ def _bucket_starts(scattered: DataFrame) -> DataFrame:
     """How many records lie before each bucket. There is one row per task of the second pass."""
     so_far = F.sum("count").over(Window.orderBy("bucket"))
     counts = scattered.groupBy("bucket").count()
-    return scratch.saved(counts.select("bucket", (so_far - F.col("count")).alias("start")), "starts")
+    return scratch.saved(
+        counts.select("bucket", (so_far - F.col("count")).alias("start")), "starts"
+    )

@@ -47,8 +47,9 @@ def write(
         return _code_part(rows, encoder.value, block_ids)
 
     order = ["doc_id", "tie"]
+    text = batches.readable(F.col("text"))
     blocks = (
-        documents.select(F.col("doc_id").cast("long"), batches.readable(F.col("text")).alias("text"))
+        documents.select(F.col("doc_id").cast("long"), text.alias("text"))
         .withColumn("tie", F.xxhash64("text"))
         .repartitionByRange(*order)
         .sortWithinPartitions(*order)

@@ -26,7 +26,7 @@ LOOKALIKES = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "@": "a"}
 PRIOR_TEXTS = 4
 MAX_NEGATIVES = 20_000
 PENALTY = 10.0
-RELABEL_ROUNDS = 2
+RELABEL_PASSES = 2
 
 # The penalty on each of a text's summaries. It favours the worst word wherever that is enough.
 RIDGE = np.array([1e-6, 1e-3, 1e-3, 1e-6])
@@ -41,7 +41,9 @@ class Machine:
     bias: float
 
     def margins(self, words: pa.Array) -> pa.Array:
-        return pa.array(self.landmarks.kernel(words.to_pylist(), self.weights) + np.float32(self.bias))
+        return pa.array(
+            self.landmarks.kernel(words.to_pylist(), self.weights) + np.float32(self.bias)
+        )
 
 
 class ToxicityModel:
@@ -88,7 +90,8 @@ def fit(
     example is missing, the model gives all texts one score, on the side of the kind that it saw,
     and 0.25 if it saw neither.
     """
-    known = labels.select("doc_id", F.col("toxic").cast("int").alias("label")).where("label IN (0, 1)")
+    label = F.col("toxic").cast("int")
+    known = labels.where(label.isin(0, 1)).select("doc_id", label.alias("label"))
     texts, is_toxic = examples.sample(documents, known, per_label, max_chars)
     return fit_texts(texts, np.array(is_toxic, bool), n_landmarks)
 
@@ -126,7 +129,7 @@ def fit_texts(texts: list[str], is_toxic: np.ndarray, n_landmarks: int = 256) ->
         return constant
 
     suspects, harmless = np.flatnonzero(is_suspect), np.flatnonzero(~is_suspect)
-    for _ in range(RELABEL_ROUNDS):
+    for _ in range(RELABEL_PASSES):
         commonest = vocabulary[insults[np.argsort(-in_toxic[insults], kind="stable")]].tolist()
         machine = _separate(commonest, vocabulary[harmless].tolist(), n_landmarks)
         margins = machine.margins(pa.array(vocabulary[suspects], pa.string())).to_numpy()
@@ -169,7 +172,9 @@ def _bags(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     tokens = pc.dictionary_encode(tokens)
     words, word_offsets = _readings(tokens.dictionary)
     words = pc.dictionary_encode(words)
-    members, offsets = batches.unnest(batches.nest(words.indices, word_offsets).take(tokens.indices))
+    members, offsets = batches.unnest(
+        batches.nest(words.indices, word_offsets).take(tokens.indices)
+    )
     bags = np.repeat(np.arange(len(texts)), np.diff(offsets[token_offsets]))
     pairs = np.sort(bags << 32 | members.to_numpy())
     pairs = pairs[np.diff(pairs, prepend=-1) != 0]
@@ -202,7 +207,9 @@ def _separate(insults: list[str], harmless: list[str], n_landmarks: int) -> Mach
     negatives = by_closeness[:MAX_NEGATIVES]
     landmarks = string_kernel.Landmarks((leading.words + negatives)[:n_landmarks])
 
-    values, vectors = np.linalg.eigh(landmarks.kernel(landmarks.words, np.eye(len(landmarks.words))))
+    values, vectors = np.linalg.eigh(
+        landmarks.kernel(landmarks.words, np.eye(len(landmarks.words)))
+    )
     whitening = vectors[:, values > 1e-5] / np.sqrt(values[values > 1e-5])
     # Each insult is also shown with a letter put in, so that the margin leaves room for that.
     known = set(negatives)

@@ -14,8 +14,9 @@ from tests.llm import corpus
 
 # Made up for the test: harmless sentences, every third with an insult put in.
 INSULTS = ["idiot", "moron", "stupid", "worthless"]
+LOOKALIKES = ["idiom", "morning", "study"]
 SENTENCES = [
-    " ".join(corpus.prose(n, 6) + [INSULTS[n % 4]] * (n % 3 == 0) + ["idiom", "morning", "study"][n % 5 :])
+    " ".join(corpus.prose(n, 6) + [INSULTS[n % 4]] * (n % 3 == 0) + LOOKALIKES[n % 5 :])
     for n in range(300)
 ]
 
@@ -42,13 +43,17 @@ def subsequences(word):
 def test_the_kernel_equals_its_definition():
     words = ["a", "idiot", "idxiot", "ididid", "aaaaaaa", "größe", "grosse"]
     vectors = list(map(subsequences, words))
-    expected = [[sum(x[f] * y[f] for f in x) ** string_kernel.DEGREE for y in vectors] for x in vectors]
+    expected = [
+        [sum(x[f] * y[f] for f in x) ** string_kernel.DEGREE for y in vectors] for x in vectors
+    ]
     found = string_kernel.Landmarks(words).kernel(words, np.eye(len(words)))
     np.testing.assert_allclose(found, expected, atol=1e-6)
 
 
 def test_disguised_insults_are_caught_and_lookalikes_are_not(toxicity_model):
-    toxic = ["IDIOT!", "i.d.i.o.t", "i d i o t", "1d10t", "idiiot", "mo-ron", "stuzpid", "you,moron"]
+    toxic = [
+        "IDIOT!", "i.d.i.o.t", "i d i o t", "1d10t", "idiiot", "mo-ron", "stuzpid", "you,moron"
+    ]
     clean = ["idiom", "good morning", "a study", "", " ".join(corpus.prose(0, 5000))]
     texts = [f"kalo {text} mine" for text in toxic] + [f"{clean[-1]} moron", *clean]
     flagged = toxicity_model.score(pa.array(texts)).to_numpy() >= 0.5

@@ -29,7 +29,9 @@ def families():
             edited = list(chain if step % 2 else base)
             for _ in range(chance.randint(0, 1 + n_words // 40)):
                 at = chance.randrange(len(edited))
-                edited[at : at + chance.randint(0, 2)] = chance.choices(["p", "q"], k=chance.randint(0, 2))
+                edited[at : at + chance.randint(0, 2)] = chance.choices(
+                    ["p", "q"], k=chance.randint(0, 2)
+                )
             chain = edited if step % 2 else chain
             texts.append(" ".join(edited))
     chance.shuffle(texts)
@@ -57,14 +59,15 @@ def links():
 @pytest.fixture(scope="module")
 def component_ids(links):
     names = [doc_id for doc_id, _ in ROWS]
-    for (a, b) in itertools.chain.from_iterable([links] * len(ROWS)):
+    for a, b in itertools.chain.from_iterable([links] * len(ROWS)):
         names[a] = names[b] = min(names[a], names[b])
     return names
 
 
 @pytest.mark.parametrize("n", [1, 3, 5])
 def test_shingle_hashes_are_equal_exactly_where_shingles_are(n):
-    texts = [text or "" for _, text in ROWS] + ["x" * 31 + "a", "x" * 31 + "b", "x" * 40 + "a", "a\x00", "a"]
+    texts = [text or "" for _, text in ROWS]
+    texts += ["x" * 31 + "a", "x" * 31 + "b", "x" * 40 + "a", "a\x00", "a"]
     hashes, offsets = shingles.hashed_sets(pa.array(texts), n)
     sets = [shingle_set(text, n) for text in texts]
     assert [end - start for start, end in itertools.pairwise(offsets)] == list(map(len, sets))
@@ -102,12 +105,15 @@ def test_the_sample_documents_form_the_components_of_sql(spark, small_data):
     with duckdb.connect() as database:
         database.register("documents", queries.read(spark, small_data, "documents").toArrow())
         expected = database.sql(queries_sql.JACCARD_COMPONENTS).fetchall()
-    assert corpus.in_order(queries.jaccard_components(spark, small_data).collect()) == sorted(expected)
+    found = queries.jaccard_components(spark, small_data).collect()
+    assert corpus.in_order(found) == sorted(expected)
 
 
 def test_a_chain_in_random_order_is_one_component(spark):
     nodes = random.Random(0).sample(range(24), 24)
-    chain = spark.createDataFrame([*itertools.pairwise(nodes), (50, 50), (61, 60)], "a long, b long")
+    chain = spark.createDataFrame(
+        [*itertools.pairwise(nodes), (50, 50), (61, 60)], "a long, b long"
+    )
     expected = [*((node, 0) for node in range(1, 24)), (61, 60)]
     assert corpus.in_order(components.connect(chain).collect()) == expected
 

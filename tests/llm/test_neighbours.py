@@ -16,9 +16,13 @@ def assert_recall(found, vectors, query_ids, k):
     assert set(found.query_id) == set(query_ids)
     hits = 0
     for query, own in found.groupby("query_id"):
-        scores = {other: vectors[query] @ vector for other, vector in vectors.items() if other != query}
+        scores = {
+            other: vectors[query] @ vector for other, vector in vectors.items() if other != query
+        }
         assert own["rank"].tolist() == list(range(1, k + 1))
-        assert own.score.tolist() == pytest.approx([scores[other] for other in own.vec_id], abs=1e-12)
+        assert own.score.tolist() == pytest.approx(
+            [scores[other] for other in own.vec_id], abs=1e-12
+        )
         hits += len(set(sorted(scores, key=lambda other: -scores[other])[:k]) & set(own.vec_id))
     assert hits / (k * len(query_ids)) >= 0.9
 
@@ -34,10 +38,13 @@ def test_recall_over_several_shards_with_uneven_lengths_and_a_hot_vector(spark,
     monkeypatch.setattr(neighbours, "SHARD_VALUES", 1)
     monkeypatch.setattr(neighbours, "BLOCK_QUERIES", 16)
     chance = np.random.default_rng(0)
-    points = chance.normal(size=(12, 48))[chance.integers(12, size=1200)] + chance.normal(size=(1200, 48))
+    points = chance.normal(size=(12, 48))[chance.integers(12, size=1200)]
+    points += chance.normal(size=(1200, 48))
     points *= chance.uniform(0.2, 3, (1200, 1))
     points[::3] = points[0]
-    rows = spark.createDataFrame([(n, point.tolist(), "") for n, point in enumerate(points)], SCHEMA)
+    rows = spark.createDataFrame(
+        [(n, point.tolist(), "") for n, point in enumerate(points)], SCHEMA
+    )
     found = neighbours.Index(rows, sample_size=400).search(rows.where("vec_id % 20 = 0"), 5)
     assert_recall(found, dict(enumerate(points)), range(0, 1200, 20), 5)
 
@@ -63,5 +70,7 @@ def test_far_rows_are_dropped_before_their_last_block_is_read():
     blocks = dimension_scan.column_blocks(rows)
     # Reading any row beyond 7 from the last block would be an error.
     blocks[-1] = blocks[-1][:8]
-    _, alive = dimension_scan.survivors(dimension_scan.column_blocks(query), blocks, np.array([1.0]))
+    _, alive = dimension_scan.survivors(
+        dimension_scan.column_blocks(query), blocks, np.array([1.0])
+    )
     assert alive.tolist() == [7]

@@ -32,7 +32,9 @@ PEOPLE = {
 }
 CROWDED = (50, " ".join(f"1.1.{a}.{b}" for a in range(1, 10) for b in range(1, 10)))
 ASSIGNED = (51, 'password = "hunter2hunter2xyz"')
-HARMLESS = (52, "Apache License, Version 2.0, of 2024-01-31 at 12:30:45; pi is 3.141592653589793238.")
+HARMLESS = (
+    52, "Apache License, Version 2.0, of 2024-01-31 at 12:30:45; pi is 3.141592653589793238."
+)
 ROWS = [
     *corpus.ODD_ROWS,
     *((doc_id, f"Ask {value}, please.") for doc_id, value in IDENTIFIERS.items()),
@@ -64,7 +66,9 @@ def surrogates(texts):
 
 
 def shape(text):
-    return re.sub(r"\d", "9", "".join("A" if c.isupper() else "a" if c.islower() else c for c in text))
+    return re.sub(
+        r"\d", "9", "".join("A" if c.isupper() else "a" if c.islower() else c for c in text)
+    )
 
 
 def test_clean_and_odd_rows_are_left_alone(replaced):
@@ -77,7 +81,9 @@ def test_identifiers_change_but_keep_their_format(surrogates, texts):
     for doc_id, original in IDENTIFIERS.items():
         assert surrogates[doc_id] != original and shape(surrogates[doc_id]) == shape(original)
     assert surrogates[20].endswith(".com") and surrogates[22].startswith("+1 ")
-    assert re.fullmatch("[0-9a-f]{40}", surrogates[32]) and re.fullmatch(r"[а-я@.]+", surrogates[33])
+    assert re.fullmatch(
+        "[0-9a-f]{40}", surrogates[32]
+    ) and re.fullmatch(r"[а-я@.]+", surrogates[33])
     assert ipaddress.ip_address(surrogates[28]) and ipaddress.ip_address(surrogates[29])
     assert "hunter" not in texts[51] and shape(texts[51]) == shape(ASSIGNED[1])
 
@@ -94,7 +100,8 @@ def test_spellings_of_one_entity_share_a_surrogate(surrogates, replaced):
     assert re.sub(r"\D", "", surrogates[22]) == re.sub(r"\D", "", surrogates[23])
     assert surrogates[22].endswith(surrogates[24])
     assert surrogates[25].replace(" ", "") == surrogates[26]
-    assert [row.text for row in replaced if row.doc_id is None and row.n_entities] == [surrogates[20]] * 2
+    repeated = [row.text for row in replaced if row.doc_id is None and row.n_entities]
+    assert repeated == [surrogates[20]] * 2
 
 
 def test_names_keep_gender_script_and_coreference(texts):

@@ -51,5 +51,7 @@ def test_odd_rows_pass_the_rewriting_stage_unchanged(spark, odd_documents, mediu
 
 def test_empty_tables_give_no_sequences(spark, medium_data, tmp_path):
     for table in ("documents", "labels"):
-        queries.read(spark, medium_data, table).limit(0).write.parquet(f"{tmp_path}/{table}.parquet")
+        queries.read(spark, medium_data, table).limit(0).write.parquet(
+            f"{tmp_path}/{table}.parquet"
+        )
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []

@@ -28,7 +28,9 @@ def test_odd_rows_are_all_written_with_their_columns(odd_documents, tmp_path):
     assert corpus.runs_no_python(shuffled)
     saved = sharding.write(shuffled, f"{tmp_path}/shards")
     assert set(saved.columns) == {*records.columns, "slot"}
-    assert corpus.in_order(saved.select("doc_id", "text").collect()) == corpus.in_order(corpus.ODD_ROWS)
+    assert corpus.in_order(
+        saved.select("doc_id", "text").collect()
+    ) == corpus.in_order(corpus.ODD_ROWS)
     assert_even_and_gapless(places(saved), 16)
 
 

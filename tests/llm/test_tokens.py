@@ -99,7 +99,9 @@ def test_words_that_share_an_entry_of_the_cache_keep_their_own_results(monkeypat
 
 
 def test_a_full_word_cache_starts_afresh():
-    cache = batches.WordCache(lambda words: pa.array([len(x) for x in words.to_pylist()], "int8"), 8)
+    cache = batches.WordCache(
+        lambda words: pa.array([len(x) for x in words.to_pylist()], "int8"), 8
+    )
     alike = ["x" * n for n in range(1, 30)] + ["a\x00"]
     for words in (["a", "bb", "a"], ["ccc", "a"], [], alike):
         assert cache(pa.array(words, pa.string())).to_pylist() == list(map(len, words))
@@ -126,7 +128,9 @@ def test_odd_rows_are_cut_packed_and_joined(odd_documents, word_ids):
 def test_several_levels_pack_nearly_as_tightly_as_possible(spark):
     chance = random.Random(1)
     lengths = [min(100, 1 + int(chance.expovariate(1 / 25))) for _ in range(3000)]
-    rows = spark.createDataFrame([(length, "x", "y") for length in lengths], "length int, row string, offset string")
+    rows = spark.createDataFrame(
+        [(length, "x", "y") for length in lengths], "length int, row string, offset string"
+    )
     placed = packing.pack(rows, capacity=100, group_pieces=200, fan_in=4).collect()
     assert sorted(row.length for row in placed) == sorted(lengths)
     fill = collections.Counter()
@@ -169,13 +173,17 @@ def test_a_damaged_block_is_refused():
             range_coder.decode(damaged)
 
 
-def test_token_files_hold_the_documents_in_order(spark, odd_documents, word_ids, tmp_path, many_partitions):
+def test_token_files_hold_the_documents_in_order(
+    spark, odd_documents, word_ids, tmp_path, many_partitions
+):
     token_files.write(odd_documents, str(tmp_path), WORDS, end_id=2, block_ids=20)
     found = sorted(token_files.read(spark, str(tmp_path)).collect(), key=lambda row: row.start)
     start = 0
     for row, (doc_id, text) in zip(found, corpus.in_order(corpus.ODD_ROWS), strict=True):
         ids = word_ids(text, 2)
-        assert (row.doc_id, row.start, row.n_tokens, unpacked(row.ids)) == (doc_id, start, len(ids), ids)
+        assert (
+            row.doc_id, row.start, row.n_tokens, unpacked(row.ids)
+        ) == (doc_id, start, len(ids), ids)
         start += len(ids)
 
 
