@@ -33,7 +33,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, with surrogates in their texts, and ``n_chars`` corrected where they differ."""
+    """All documents, with surrogates in their texts and ``n_chars`` to match. Null texts stay."""
     others = F.struct("*").withField("text", F.lit(""))
     replaced = pii.replace(docs.select(others.alias("row"), "text"), queries.surrogate_key(spark))
     row = F.col("row").withField("text", F.col("text"))
