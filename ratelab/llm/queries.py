@@ -129,8 +129,13 @@ def range_coded_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's measurements, failed rules and verdict under the standard policy."""
-    return quality.ledger(read(spark, data_dir, "documents")).withColumns(
-        {"base_failed": ~quality.BASE.keeps(), "kept": quality.STANDARD.keeps()}
+    entries = quality.ledger(read(spark, data_dir, "documents"))
+    base = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    return entries.select(
+        *base,
+        (~quality.BASE.keeps()).alias("base_failed"),
+        quality.STANDARD.keeps().alias("kept"),
+        *entries.drop(*base).columns,
     )
 
 
