@@ -6,6 +6,7 @@
 ``jobs``       batch jobs from folders to folders
 ``streaming``  the continuous versions of the jobs, and live tables
 ``plans``      named queries over one folder of tables
+``llm``        optional operators that prepare a text corpus for training; nothing here imports it
 
 ``workspace`` keeps intermediate results, and ``session`` holds what the jobs ask of the session.
 """

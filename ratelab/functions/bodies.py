@@ -100,7 +100,9 @@ def _object(body: Column, members: str) -> Column:
         opening = F.concat(F.lit('{"items":[{"timestamp":'), seal, F.lit("},"))
         closing = F.concat(F.lit(',{"timestamp":'), seal, F.lit("}]}"))
         schema = f"items array<struct<{members}>>, failure string"
-        return _let(F.from_json(F.concat(opening, body, closing), schema, STANDARD_JSON), middle_item)
+        return _let(
+            F.from_json(F.concat(opening, body, closing), schema, STANDARD_JSON), middle_item
+        )
 
     return _let(F.conv(F.substring(F.md5(body), 1, 15), 16, 10), read)
 

@@ -1,7 +1,8 @@
 """Housekeeping of a store.
 
 A job on the whole store writes to a new folder and only reads the store. A stop at any point
-therefore loses nothing, and the job can be run again; readers are switched over once the job has returned.
+therefore loses nothing, and the job can be run again; readers are switched over once the job has
+returned.
 """
 
 from collections.abc import Collection

@@ -65,5 +65,5 @@ def verify(
 
 def _statuses(newest_poll: DataFrame, used_response: DataFrame) -> DataFrame:
     newest, used = (payloads.count_quotes(one, CONVERSIONS) for one in (newest_poll, used_response))
-    both = newest.withColumn("is_used", F.lit(False)).unionAll(used.withColumn("is_used", F.lit(True)))
+    both = newest.withColumn("is_used", F.lit(False)).unionAll(used.select("*", F.lit(True)))
     return both.groupBy(newest.columns).agg(F.max("is_used").alias("is_used"))

@@ -47,7 +47,8 @@ def once_each(payloads: DataFrame) -> DataFrame:
         repeats = LookupTable(checkpoint(copied), ["seq"])
         if repeats.is_small:
             first_copies = repeats.attach(payloads, "semi").dropDuplicates(["seq"])
-            return repeats.attach(payloads, "anti").unionByName(first_copies).select(payloads.columns)
+            unrepeated = repeats.attach(payloads, "anti")
+            return unrepeated.unionByName(first_copies).select(payloads.columns)
     return payloads.dropDuplicates(["seq"])
 
 

@@ -9,8 +9,7 @@ from ratelab import defaults
 from ratelab.functions.numbers import is_finite
 from ratelab.functions.times import utc_day
 from ratelab.operators.ordering import first_rows
-from ratelab.operators.versions import last_writes
-from ratelab.operators.versions import recency
+from ratelab.operators.versions import last_writes, recency
 
 WELL_FORMED_CODE = r"\A[A-Z]{3,5}\z"
 

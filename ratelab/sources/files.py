@@ -93,7 +93,9 @@ def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     return spark.range(0).select(F.inline(F.array().cast(f"array<struct<{schema}>>")))
 
 
-def read(spark: SparkSession, schema: str | StructType, *paths: str, **options: object) -> DataFrame:
+def read(
+    spark: SparkSession, schema: str | StructType, *paths: str, **options: object
+) -> DataFrame:
     """Parquet files under a declared schema. A damaged file fails, whatever the session says."""
     # Spark would otherwise start a task for each folder that it lists.
     listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": session.n_tasks(spark)}
@@ -114,7 +116,8 @@ def find_table(spark: SparkSession, root: str) -> str | None:
     table = Location(spark, root)
     if not ((table / SUCCESS).exists() and table.has_data()):
         parent, name = table.beside()
-        staged = (parent / one for one in parent.names("_staged-*") if one.startswith(_staged(name)))
+        names = parent.names("_staged-*")
+        staged = (parent / one for one in names if one.startswith(_staged(name)))
         if complete := [one.path for one in staged if (one / SUCCESS).exists()]:
             return f"{max(complete)}/rows"
     return root if table.has_data() else None

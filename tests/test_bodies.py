@@ -51,7 +51,9 @@ def bodies():
         )
 
     composed = [" {" + ",\n".join(member() for _ in range(n % 5)) + "} " for n in range(1500)]
-    composed += [GOOD[:-1] + f',"note":{large}}}' for large in ("9" * 1200, "[" * 1100 + "]" * 1100)]
+    composed += [
+        GOOD[:-1] + f',"note":{large}}}' for large in ("9" * 1200, "[" * 1100 + "]" * 1100)
+    ]
     return BROKEN + composed + [f'{{"rates":{{"A":{value},"B":2}}}}' for value in VALUES]
 
 

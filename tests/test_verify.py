@@ -205,7 +205,9 @@ def test_one_days_sketch_can_be_redone_alone(spark, tmp_path):
 
 
 def test_a_failed_poll_is_reported_even_without_any_usable_one(spark, tmp_path):
-    outage = responses(spark, [conversion(1, None, status=500), conversion(2, "<html>", status=503)])
+    outage = responses(
+        spark, [conversion(1, None, status=500), conversion(2, "<html>", status=503)]
+    )
     report = verify.verify(outage, f"{tmp_path}/nowhere")
     assert rows_of(report.provider, "seq", "status_code", "is_used") == [(2, 503, False)]
 
