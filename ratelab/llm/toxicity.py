@@ -9,6 +9,8 @@ The kernel tolerates inserted letters. Before it, digits that stand for letters
 and letters that are spaced out or broken up by punctuation are put together again.
 """
 
+import functools
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -26,6 +28,7 @@ LOOKALIKES = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "@": "a"}
 PRIOR_TEXTS = 4
 MAX_NEGATIVES = 20_000
 PENALTY = 10.0
+FIT_ROWS = 2048
 RELABEL_PASSES = 2
 
 # The penalty on each of a text's summaries. It favours the worst word wherever that is enough.
@@ -51,30 +54,16 @@ class ToxicityModel:
 
     def __init__(self, machine: Machine | None, line: np.ndarray | None = None, prior: float = 0.5):
         self.machine, self.line, self.prior = machine, line, prior
-        self._of_tokens = batches.WordCache(self._token_margins)
-        self._of_words = machine and batches.WordCache(machine.margins)
+        if machine is not None:
+            of_words = batches.WordCache(machine.margins)
+            self._of_tokens = batches.WordCache(functools.partial(_token_margins, of_words))
 
     def score(self, texts: pa.Array) -> pa.Array:
         if self.machine is None:
             return pa.array(np.full(len(texts), self.prior))
-        return pa.array(_sigmoid(self.summaries(texts) @ self.line))
-
-    def summaries(self, texts: pa.Array) -> np.ndarray:
-        """Per text its worst margin, its number of suspect words, its length if it has any, and 1.
-
-        Plain insults lie far beyond the margin. Capped there, they leave room for disguised ones.
-        """
         tokens, offsets = _tokens(texts)
-        margins = self._of_tokens(tokens).to_numpy()
-        worst = np.clip(batches.reduce_each(np.maximum, margins, offsets, -1), -1, 1)
-        n_suspect = batches.reduce_each(np.add, np.clip(margins + 0.5, 0, 1), offsets, 0)
-        length = np.minimum(n_suspect, 1) * np.log1p(np.diff(offsets))
-        return np.column_stack([worst, np.log1p(n_suspect), length, np.ones(len(texts))])
-
-    def _token_margins(self, tokens: pa.Array) -> pa.Array:
-        words, offsets = _readings(tokens)
-        margins = self._of_words(words).to_numpy()
-        return pa.array(batches.reduce_each(np.maximum, margins, offsets, -1))
+        summaries = _summaries(self._of_tokens(tokens).to_numpy(), offsets)
+        return pa.array(_sigmoid(summaries @ self.line))
 
 
 def fit(
@@ -115,7 +104,8 @@ def fit_texts(texts: list[str], is_toxic: np.ndarray, n_landmarks: int = 256) ->
     constant = ToxicityModel(None, prior=(is_toxic.sum() + 0.5) / (len(texts) + 2))
     if is_toxic.all() or not is_toxic.any():
         return constant
-    vocabulary, bags, members = _bags(texts)
+    tokens, first_tokens = _numbered_tokens(texts)
+    vocabulary, bags, members = _bags(tokens, first_tokens)
     in_toxic, in_clean = (
         np.bincount(members[is_toxic[bags] == side], minlength=len(vocabulary)) for side in (1, 0)
     )
@@ -134,7 +124,8 @@ def fit_texts(texts: list[str], is_toxic: np.ndarray, n_landmarks: int = 256) ->
         machine = _separate(commonest, vocabulary[harmless].tolist(), n_landmarks)
         margins = machine.margins(pa.array(vocabulary[suspects], pa.string())).to_numpy()
         insults = np.union1d(insults, suspects[margins > 0])
-    summaries = ToxicityModel(machine).summaries(pa.array(texts, pa.string()))
+    of_tokens = _token_margins(machine.margins, tokens.dictionary).to_numpy()
+    summaries = _summaries(of_tokens[tokens.indices.to_numpy()], first_tokens)
     return ToxicityModel(machine, _calibrate(summaries, is_toxic))
 
 
@@ -166,16 +157,37 @@ def _readings(tokens: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return batches.split_words(pc.if_else(is_broken, both, joined))
 
 
-def _bags(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _token_margins(of_words: Callable[[pa.Array], pa.Array], tokens: pa.Array) -> pa.Array:
+    words, offsets = _readings(tokens)
+    return pa.array(batches.reduce_each(np.maximum, of_words(words).to_numpy(), offsets, -1))
+
+
+def _summaries(margins: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Per text its worst margin, its number of suspect words, its length if it has any, and 1.
+
+    Plain insults lie far beyond the margin. Capped there, they leave room for disguised ones.
+    """
+    worst = np.clip(batches.reduce_each(np.maximum, margins, offsets, -1), -1, 1)
+    n_suspect = batches.reduce_each(np.add, np.clip(margins + 0.5, 0, 1), offsets, 0)
+    length = np.minimum(n_suspect, 1) * np.log1p(np.diff(offsets))
+    return np.column_stack([worst, np.log1p(n_suspect), length, np.ones(len(worst))])
+
+
+def _numbered_tokens(texts: list[str]) -> tuple[pa.DictionaryArray, np.ndarray]:
+    tokens, offsets = _tokens(pa.array(texts, pa.string()))
+    return pc.dictionary_encode(tokens), offsets
+
+
+def _bags(
+    tokens: pa.DictionaryArray, token_offsets: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The distinct words, and the distinct pairs of a text's number and a word's, in order."""
-    tokens, token_offsets = _tokens(pa.array(texts, pa.string()))
-    tokens = pc.dictionary_encode(tokens)
     words, word_offsets = _readings(tokens.dictionary)
     words = pc.dictionary_encode(words)
     members, offsets = batches.unnest(
         batches.nest(words.indices, word_offsets).take(tokens.indices)
     )
-    bags = np.repeat(np.arange(len(texts)), np.diff(offsets[token_offsets]))
+    bags = np.repeat(np.arange(len(token_offsets) - 1), np.diff(offsets[token_offsets]))
     pairs = np.sort(bags << 32 | members.to_numpy())
     pairs = pairs[np.diff(pairs, prepend=-1) != 0]
     return np.array(words.dictionary.to_pylist(), object), pairs >> 32, pairs & 0xFFFFFFFF
@@ -225,15 +237,21 @@ def _squared_hinge(points: np.ndarray, sides: np.ndarray) -> np.ndarray:
     """The primal machine by Newton's method: least squares on the points inside the margin."""
     plane, loss = np.zeros(points.shape[1]), np.inf
 
+    def shortfalls(plane: np.ndarray) -> np.ndarray:
+        return np.maximum(0, 1 - sides * (points @ plane.astype(points.dtype)))
+
     def objective(plane: np.ndarray) -> float:
-        return plane @ plane + PENALTY * (np.maximum(0, 1 - sides * (points @ plane)) ** 2).sum()
+        return plane @ plane + PENALTY * (shortfalls(plane) ** 2).sum()
 
     while objective(plane) < loss * (1 - 1e-6):
         loss = objective(plane)
-        inside = sides * (points @ plane) < 1
-        close = points[inside].astype(float)
-        ridge = close.T @ close + np.eye(len(plane)) / PENALTY
-        step = np.linalg.solve(ridge, close.T @ sides[inside]) - plane
+        inside = np.flatnonzero(shortfalls(plane))
+        ridge, pull = np.eye(len(plane)) / PENALTY, np.zeros(len(plane))
+        for some in np.array_split(inside, len(inside) // FIT_ROWS + 1):
+            close = points[some].astype(float)
+            ridge += close.T @ close
+            pull += close.T @ sides[some]
+        step = np.linalg.solve(ridge, pull) - plane
         plane = min((plane + step / 2**halved for halved in range(5)), key=objective)
     return plane
 
