@@ -23,10 +23,10 @@ IDENTIFIERS = {
 
 # Long hexadecimal strings, keys with a vendor's prefix, and values assigned to a telling name.
 SECRET = (
-    r"(?=[\w+/-]{12})(?:(?=[A-Fa-f]*+\d)[0-9A-Fa-f]{32,128}|AKIA[0-9A-Z]{16}"
+    r"(?=[\w+/-]{12})(?:(?=[A-Fa-f]{0,127}+\d)[0-9A-Fa-f]{32,128}|AKIA[0-9A-Z]{16}"
     r"|(?:gh[pousr]_|sk-|xox[abp]-)[\w-]{20,255}"
-    r"""|(?=[A-Za-z_+/-]*+\d)(?<=(?i:token|secret|password|key)["']? ?[=:] ?["']?)"""
-    r"[\w+/-]{12,512})"
+    r"""|(?<=(?i:token|secret|password|key)["']? ?[=:] ?["']?)"""
+    r"(?=[A-Za-z_+/-]{0,511}+\d)[\w+/-]{12,512})"
 )
 IDENTIFIER = f"{START}(?:{'|'.join([*IDENTIFIERS.values(), SECRET])}){END}"
 

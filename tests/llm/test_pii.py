@@ -35,6 +35,7 @@ ASSIGNED = (51, 'password = "hunter2hunter2xyz"')
 HARMLESS = (
     52, "Apache License, Version 2.0, of 2024-01-31 at 12:30:45; pi is 3.141592653589793238."
 )
+LONG_RULE = (53, "a-" * 200_000)
 ROWS = [
     *corpus.ODD_ROWS,
     *((doc_id, f"Ask {value}, please.") for doc_id, value in IDENTIFIERS.items()),
@@ -42,6 +43,7 @@ ROWS = [
     CROWDED,
     ASSIGNED,
     HARMLESS,
+    LONG_RULE,
     (None, IDENTIFIERS[20]),
     (None, IDENTIFIERS[20]),
 ]
@@ -74,7 +76,7 @@ def shape(text):
 def test_clean_and_odd_rows_are_left_alone(replaced):
     untouched = [(row.doc_id, row.text) for row in replaced if not row.n_entities]
     assert len(replaced) == len(ROWS)
-    assert corpus.in_order(untouched) == corpus.in_order([*corpus.ODD_ROWS, HARMLESS])
+    assert corpus.in_order(untouched) == corpus.in_order([*corpus.ODD_ROWS, HARMLESS, LONG_RULE])
 
 
 def test_identifiers_change_but_keep_their_format(surrogates, texts):
