@@ -44,6 +44,12 @@ def test_ingest_forecast_and_verify(spark, run, tmp_path):
     ]
 
 
+def test_responses_can_be_previewed_without_writing(run, tmp_path):
+    land(tmp_path / "a", LANDED)
+    assert "|15420.25|" in run("preview-responses @a")
+    assert [path.name for path in tmp_path.iterdir()] == ["a"]
+
+
 def test_a_stream_drains_what_has_landed(spark, run, tmp_path):
     land(tmp_path / "a", LANDED)
     run("stream-ingest @a @store @rejects @checkpoint --symbols IDR --drain")
