@@ -13,16 +13,17 @@ def sample(
     hash before any text is read, so no text is shuffled but the sample's. Rows with a null id,
     label or text teach nothing, and neither do texts with conflicting labels.
     """
-    # Spark cuts a ranking short before its shuffle only if it keeps at most a thousand rows.
-    n_parts = -(-per_label // 1000)
-    in_part = Window.partitionBy("label", F.pmod(F.hash("doc_id"), n_parts))
+    labels = labels.select("doc_id", "label").dropna()
+    by_hash = Window.partitionBy("label").orderBy(F.xxhash64("doc_id"), "doc_id")
+    # Each label is thinned to a few times the ids wanted, so that no task ranks more than those.
     chosen = (
-        labels.select("doc_id", "label")
-        .dropna()
-        .withColumn("place", F.row_number().over(in_part.orderBy(F.xxhash64("doc_id"), "doc_id")))
-        .where(F.col("place") <= per_label // n_parts)
+        labels.join(F.broadcast(labels.groupBy("label").count()), "label")
+        .where(F.pmod(F.xxhash64("doc_id"), F.col("count")) < 2 * per_label + 50)
         .select("doc_id", "label")
         .distinct()
+        .withColumn("place", F.row_number().over(by_hash))
+        .where(F.col("place") <= per_label)
+        .drop("place")
     )
     texts = documents.select("doc_id", "text").where(F.length("text") <= max_chars)
     one_per_id = (
