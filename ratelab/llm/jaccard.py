@@ -58,7 +58,7 @@ class JaccardJoin:
 
     def pairs(self) -> DataFrame:
         """Every link between two different texts: their smallest ids and their ``similarity``."""
-        links = self._verified(self._candidates(self._sets.withColumn("root", F.col("node"))))
+        links = self._links
         for end in "ab":
             names = self._named_texts().select(
                 F.col("node").alias(end), F.col("first_id").alias(f"id_{end}")
@@ -70,6 +70,37 @@ class JaccardJoin:
             "similarity",
         )
 
+    def copies(self) -> DataFrame:
+        """Per row ``doc_id`` and ``text_id``, the id under which ``pairs`` lists its text.
+
+        Rows with one ``text_id`` are all linked. A row without words is named after itself.
+        """
+        text_id = F.when(F.col("size") > 0, F.col("first_id")).otherwise(F.col("doc_id"))
+        rows = scratch.look_up(self._members, self._named_texts(), ["key"])
+        return rows.select("doc_id", text_id.alias("text_id"))
+
+    def link_counts(self) -> DataFrame:
+        """Per row ``doc_id`` and ``n_links``, the other rows that it is linked with.
+
+        Copies are counted, not paired. Like ``pairs``, and unlike ``classes``, this verifies every
+        link between different texts. A row without words has no links.
+        """
+        texts = self._named_texts()
+        both_ways = F.array(
+            *(F.struct(F.col(a).alias("node"), F.col(b).alias("other")) for a, b in ("ab", "ba"))
+        )
+        others = texts.select(F.col("node").alias("other"), "n_copies")
+        near = (
+            scratch.look_up(self._links.select(F.inline(both_ways)), others, ["other"])
+            .groupBy("node")
+            .agg(F.sum("n_copies").alias("n_near"))
+        )
+        n_links = F.when(F.col("size") > 0, F.col("n_copies") - 1 + F.zeroifnull("n_near"))
+        counts = texts.join(near, "node", "left").select(
+            "key", n_links.otherwise(0).alias("n_links")
+        )
+        return scratch.look_up(self._members, counts, ["key"]).select("doc_id", "n_links")
+
     def classes(self) -> DataFrame:
         """Per row ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id it reaches."""
         component_id = F.when(F.col("size") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
@@ -92,6 +123,11 @@ class JaccardJoin:
         kept = first_copies.where("place = 1").join(keepers, "key", "left_semi")
         return kept.select("row.*").unionAll(rows.where(~has_words).select("row.*"))
 
+    @functools.cached_property
+    def _links(self) -> DataFrame:
+        candidates = self._candidates(self._sets.withColumn("root", F.col("node")))
+        return scratch.saved(self._verified(candidates), "links")
+
     @functools.cached_property
     def _classes(self) -> DataFrame:
         """Per text, its component's smallest id and the ``keeper``, the text that has that id."""
@@ -206,7 +242,9 @@ class JaccardJoin:
         )
 
     def _named_texts(self) -> DataFrame:
-        names = self._members.groupBy("key").agg(F.min("doc_id").alias("first_id"))
+        names = self._members.groupBy("key").agg(
+            F.min("doc_id").alias("first_id"), F.count("*").alias("n_copies")
+        )
         return self._texts.select("key", "node", "size").join(names, "key")
 
     @staticmethod

@@ -1,5 +1,6 @@
 """The Jaccard join and its components against brute force."""
 
+import collections
 import itertools
 import random
 import re
@@ -86,6 +87,21 @@ def test_every_link_between_different_texts_is_found_once(join, links, monkeypat
     assert corpus.in_order(join.pairs().collect()) == sorted(expected)
 
 
+def test_each_row_is_a_copy_of_the_first_with_its_text(join):
+    first_id = {text: doc_id for doc_id, text in reversed(ROWS)}
+    expected = [
+        (doc_id, first_id[text] if shingle_set(text, 3) else doc_id) for doc_id, text in ROWS
+    ]
+    assert any(doc_id != text_id for doc_id, text_id in expected)
+    assert corpus.in_order(join.copies().collect()) == corpus.in_order(expected)
+
+
+def test_link_counts_equal_those_of_brute_force(join, links):
+    n_links = collections.Counter(itertools.chain.from_iterable(links))
+    expected = [(doc_id, n_links[row]) for row, (doc_id, _) in enumerate(ROWS)]
+    assert corpus.in_order(join.link_counts().collect()) == corpus.in_order(expected)
+
+
 def test_components_equal_those_of_brute_force(join, component_ids):
     expected = [
         (doc_id, len(shingle_set(text, 3)), name)
@@ -119,4 +135,6 @@ def test_a_chain_in_random_order_is_one_component(spark):
 
 
 def test_an_empty_table_has_no_components(no_documents):
-    assert jaccard.JaccardJoin(no_documents).classes().collect() == []
+    empty = jaccard.JaccardJoin(no_documents)
+    assert empty.classes().collect() == []
+    assert empty.copies().collect() == empty.link_counts().collect() == []
