@@ -5,7 +5,7 @@ is saved anew after each batch. A table that grows with both currencies and time
 and a batch redoes only the days that it touches.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -59,13 +59,24 @@ def keep_hourly_bars(
     checkpoint: str,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Hourly bars, redrawn from the store, since a replaced high or low cannot be taken back."""
+    """Hourly bars, redrawn from the store, since a replaced high or low cannot be taken back.
+
+    A batch redraws the hours that it touches and keeps the other saved bars of their days. The
+    first batch of a run may replay one that stopped while it replaced a day, so it trusts no saved
+    bars and draws its days whole.
+    """
+    may_be_replayed = True
 
     def handle(batch: DataFrame, _: int) -> None:
-        if days := ingest.ingest_records(batch, store_root, rejects_root):
-            rates = store.read(batch.sparkSession, store_root, days)
-            bars = daily.bars(rates, utc_hour("timestamp").alias("hour_start")).drop("mean_rate")
-            files.replace_partitions(bars.withColumn("date", utc_day("hour_start")), output, "date")
+        nonlocal may_be_replayed
+        spark = batch.sparkSession
+        if days := set(ingest.ingest_records(batch, store_root, rejects_root)):
+            saved = [] if may_be_replayed else files.partition_values(spark, output, "date")
+            bars = _hourly_bars(store.read(spark, store_root, days.difference(saved)))
+            if revised := days.intersection(saved):
+                bars = bars.unionByName(_revised_bars(batch, revised, store_root, output))
+            files.replace_partitions(bars, output, "date")
+        may_be_replayed = False
 
     return batches.start(quote_records, handle, checkpoint, every)
 
@@ -94,6 +105,24 @@ def keep_day_profiles(
     return batches.start(observations, handle, checkpoint, every)
 
 
+def _hourly_bars(rates: DataFrame) -> DataFrame:
+    bars = daily.bars(rates, utc_hour("timestamp").alias("hour_start"))
+    return bars.drop("mean_rate").withColumn("date", utc_day("hour_start"))
+
+
+def _revised_bars(
+    batch: DataFrame, days: Collection[str], store_root: str, output: str
+) -> DataFrame:
+    """All bars of days that have saved ones. Only the hours of the batch are drawn again."""
+    spark, hour = batch.sparkSession, utc_hour("timestamp").alias("hour_start")
+    # At most 24 rows a day.
+    touched = F.broadcast(records.valid(batch).select(hour).distinct())
+    rates = store.read(spark, store_root, days).select("*", hour)
+    redrawn = _hourly_bars(rates.join(touched, "hour_start", "semi").drop("hour_start"))
+    saved = files.read_partitions(spark, output, schemas.HOURLY_BAR, "date", days)
+    return redrawn.unionByName(saved.join(touched, "hour_start", "anti"))
+
+
 def _keep_aggregate(
     aggregate: DataFrame, output: str, checkpoint: str, every: str | None
 ) -> StreamingQuery:

@@ -1,6 +1,7 @@
 """Streams end at the batch result through late rows, corrections, failures and restarts."""
 
 import itertools
+import os
 
 import pyarrow.parquet as pq
 import pytest
@@ -8,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 
 from ratelab import schemas
 from ratelab.jobs import forecast
+from ratelab.operators import daily
 from ratelab.sources import files, landing, quarantine, runs, store, tables
 from ratelab.streaming import batches, live_tables, loops, playback
 from tests.building import arrow_table, at, data_files, day, envelope, epoch, rows_of, series
@@ -99,6 +101,57 @@ def test_a_replaced_high_leaves_no_trace_in_its_bar(spark, tmp_path):
     ]
 
 
+def test_a_batch_redraws_only_the_hours_that_it_touches(spark, tmp_path, monkeypatch):
+    landed = Landing(spark, tmp_path / "landing", schemas.QUOTE_RECORD)
+    paths = folders(tmp_path, "store", "rejects", "bars")
+    start, n_drawn, draw = epoch(), [], daily.bars
+
+    def counted(rates, period):
+        n_drawn.append(rates.count())
+        return draw(rates, period)
+
+    monkeypatch.setattr(daily, "bars", counted)
+    stream = landed.drop(
+        [(hour, "EUR", 9.0, start + 3600 * hour) for hour in range(3)],
+        [(3, "EUR", 2.0, start + 3600), (4, "EUR", 5.0, epoch(1))],
+    )
+    first = landed.folder / "landed-0.parquet"
+    os.utime(first, (first.stat().st_mtime - 60,) * 2)
+    live_tables.keep_hourly_bars(stream, *paths).awaitTermination()
+
+    assert n_drawn == [3, 1, 1]
+    bars = files.read_table(spark, paths[2], schemas.HOURLY_BAR)
+    assert rows_of(bars, "hour_start", "high_rate") == [
+        (at(), 9.0),
+        (at(hours=1), 2.0),
+        (at(hours=2), 9.0),
+        (at(1), 5.0),
+    ]
+
+
+def test_a_replayed_batch_restores_the_bars_that_its_stop_lost(spark, tmp_path, monkeypatch):
+    landed = Landing(spark, tmp_path / "landing", schemas.QUOTE_RECORD)
+    paths = folders(tmp_path, "store", "rejects", "bars")
+
+    def drain(*deliveries):
+        live_tables.keep_hourly_bars(landed.drop(*deliveries), *paths).awaitTermination()
+
+    def stop_with_half_a_day(bars, root, column):
+        files.write(bars.where("high_rate = 2"), root, "overwrite", column)
+        monkeypatch.undo()
+        raise OSError("stopped")
+
+    drain([(1, "EUR", 1.0, epoch())])
+    monkeypatch.setattr(files, "replace_partitions", stop_with_half_a_day)
+    with pytest.raises(StreamingQueryException, match="stopped"):
+        drain([(2, "EUR", 2.0, epoch() + 3600)])
+    drain()
+    assert rows_of(files.read_table(spark, paths[2], schemas.HOURLY_BAR), "high_rate") == [
+        (1.0,),
+        (2.0,),
+    ]
+
+
 def test_only_a_newer_quote_or_a_correction_moves_the_latest_rate(spark, tmp_path):
     landed = Landing(spark, tmp_path / "landing", schemas.QUOTE_RECORD)
     paths = folders(tmp_path, "latest")
