@@ -13,8 +13,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from ratelab import defaults, plans, schemas
-from ratelab.jobs import cycle, forecast, ingest, maintenance, verify
-from ratelab.operators import payloads, reconcile, records
+from ratelab.jobs import cycle, forecast, ingest, maintenance, publish, verify
+from ratelab.operators import late_quotes, payloads, polls, reconcile, records
 from ratelab.sources import landing, raw_zone
 from ratelab.streaming import live_tables, loops
 
@@ -46,6 +46,7 @@ OPTIONS = {
     "horizon": {"type": _horizon, "help": "days to forecast"},
     "run_date": {"type": _day, "help": "the day to forecast from; today if not given"},
     "before": {"type": _day, "help": "leave out this day and all later ones"},
+    "since": {"type": _day, "help": "redo only this day and the later ones"},
     "first_day": {"type": _day, "required": True, "help": "the first day to rebuild"},
     "last_day": {"type": _day, "required": True, "help": "the last day to rebuild"},
     "days": {"type": _day, "nargs": "+", "help": "the days to redo; all if not given"},
@@ -112,9 +113,8 @@ def run_preview_responses(
     file_format="parquet",
 ):
     """Print the first quotes of landed responses as they would be stored."""
-    landed = payloads.with_base(landing.read(spark, responses, file_format=file_format), base)
-    quotes = payloads.accepted(payloads.screen(landed, payloads.RATES, symbols), zone)
-    records.preview(quotes).show(truncate=False)
+    landed = landing.read(spark, responses, file_format=file_format)
+    ingest.preview_responses(landed, base, symbols, zone).show(truncate=False)
 
 
 @command("archive")
@@ -171,6 +171,14 @@ def run_backfill(spark, store, runs, *, before=None, horizon=defaults.HORIZON_DA
     print(f"Saved {len(forecast.backfill(spark, store, runs, horizon, before))} runs")
 
 
+@command("late-quotes")
+def run_late_quotes(spark, responses, *, base=defaults.BASE, file_format="parquet", output=None):
+    """List the daily forecasts that quotes fetched after the end of their day have changed."""
+    landed = payloads.with_base(landing.read_responses(spark, responses, file_format), base)
+    impact = late_quotes.impact(payloads.quotes(landed, payloads.RATES))
+    _deliver(impact.where("revision IS DISTINCT FROM 0"), output)
+
+
 @command("forecast-trend")
 def run_forecast_trend(spark, store, target, *, horizon=defaults.HORIZON_DAYS):
     """Project each currency's whole history, replacing the earlier forecast."""
@@ -216,6 +224,30 @@ def run_verify(
         print(row.line)
 
 
+@command("poll-status")
+def run_poll_status(spark, conversions, *, base=defaults.BASE, file_format="parquet"):
+    """Print the second provider's newest poll beside its newest good response."""
+    landed = payloads.with_base(landing.read(spark, conversions, file_format=file_format), base)
+    polls.latest_status(landed, payloads.CONVERSIONS).show(truncate=False)
+
+
+@command("publish-hourly")
+def run_publish_hourly(
+    spark,
+    store,
+    conversions,
+    table,
+    rejects,
+    *,
+    base=defaults.BASE,
+    since=None,
+    file_format="parquet",
+):
+    """Save one rate per currency and hour, from the store or else from the second provider."""
+    landed = landing.read_responses(spark, conversions, file_format)
+    publish.publish_hourly_rates(landed, store, table, rejects, base, since)
+
+
 @command("cycle")
 def run_cycle(
     spark,

@@ -17,6 +17,9 @@ from ratelab.workspace import cached
 
 log = logging.getLogger(__name__)
 
+# How many responses for each row of a preview are tried before all of them are.
+PREVIEW_TRIES = 16
+
 
 def ingest_responses(
     responses: DataFrame,
@@ -53,6 +56,33 @@ def ingest_screened(
     return days
 
 
+def preview_responses(
+    responses: DataFrame,
+    base: str = defaults.BASE,
+    symbols: Sequence[str] | None = defaults.SYMBOLS,
+    zone: str = defaults.ZONE,
+    n: int = defaults.PREVIEW_ROWS,
+) -> DataFrame:
+    """The first ``n`` rows that ``ingest_responses`` would accept, by arrival. Nothing is written.
+
+    A repeated response counts once, and one that a later response would overwrite still shows.
+    Only the earliest bodies are parsed, unless they give too few rows.
+    """
+
+    def first_quotes(candidates: DataFrame) -> DataFrame:
+        quotes = payloads.accepted(payloads.screen(candidates, RATES, symbols), zone)
+        return records.preview(quotes.distinct(), n)
+
+    wanted = payloads.with_base(responses, base)
+    earliest = wanted.select("seq").orderBy("seq").limit(n * PREVIEW_TRIES)
+    n_tried, last_tried = earliest.agg(F.count("*"), F.max("seq")).first()
+    if n_tried == n * PREVIEW_TRIES:
+        preview = first_quotes(wanted.where(F.col("seq") <= F.lit(last_tried)))
+        if preview.count() == n:
+            return preview
+    return first_quotes(wanted)
+
+
 def ingest_records(
     quote_records: DataFrame, store_root: str, rejects_root: str, zone: str = defaults.ZONE
 ) -> list[str]:

@@ -44,6 +44,7 @@ def verify(
     is scanned once, for its tallies. They tell which few days hold the newest rows.
     """
     spark = conversions.sparkSession
+    store.require(spark, store_root, base=base)
     stored = store.read(spark, store_root)
     responses = payloads.with_base(conversions, base)
     tallies, response, poll = run_together(

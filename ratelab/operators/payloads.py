@@ -156,7 +156,13 @@ def newest_poll(payloads: DataFrame) -> DataFrame:
 
 
 def newest_response(payloads: DataFrame, feed: Feed) -> DataFrame:
-    """The good response that arrived last: one envelope, or none.
+    """The good response that arrived last: one envelope, or none."""
+    newest = newest_good_seq(payloads, feed)
+    return payloads.limit(0) if newest is None else payloads.where(F.col("seq") == newest).limit(1)
+
+
+def newest_good_seq(payloads: DataFrame, feed: Feed) -> int | None:
+    """The ``seq`` of the good response that arrived last, if there is one.
 
     Bodies are the bulk of the table, so only the newest few are opened unless all of them failed.
     """
@@ -165,8 +171,8 @@ def newest_response(payloads: DataFrame, feed: Feed) -> DataFrame:
     for candidates in (payloads.where(F.col("seq") >= F.lit(oldest_recent)), payloads):
         newest = outline(candidates, feed).where("good").agg(F.max("seq")).first()[0]
         if newest is not None:
-            return payloads.where(F.col("seq") == newest).limit(1)
-    return payloads.limit(0)
+            return newest
+    return None
 
 
 def rebase(payloads: DataFrame, feed: Feed, base: str = defaults.BASE) -> DataFrame:

@@ -19,6 +19,27 @@ def polls(responses: DataFrame, feed: payloads.Feed) -> DataFrame:
     )
 
 
+def latest_status(responses: DataFrame, feed: payloads.Feed) -> DataFrame:
+    """One row: the newest poll, the newest good one, and how many polls have failed since that.
+
+    The newest poll shows as it is, even if it failed or had no status. What does not exist is null.
+    """
+    used_seq = payloads.newest_good_seq(responses, feed)
+    is_used = F.col("seq").eqNullSafe(used_seq)
+    since = responses if used_seq is None else responses.where(F.col("seq") >= used_seq)
+    # The later bodies are known to be bad, so they are not parsed again.
+    counted = payloads.count_quotes(since.withColumn("body", F.when(is_used, F.col("body"))), feed)
+    return counted.agg(
+        F.max("seq").alias("seq"),
+        *(F.max_by(name, "seq").alias(name) for name in ("fetched_at", "status_code")),
+        *(
+            F.max(F.when(is_used, F.col(name))).alias(f"used_{name}")
+            for name in ("seq", "fetched_at", "quote_count")
+        ),
+        F.count_if(~is_used).alias("n_failed_since"),
+    )
+
+
 def daily_health(all_polls: DataFrame) -> DataFrame:
     """Per provider and fetch day: failures, how the status told of them, and the hours served."""
     good, status_ok = F.col("good"), F.col("status_code").eqNullSafe(200)

@@ -9,7 +9,7 @@ from ratelab import defaults, schemas
 from ratelab.functions import lines
 from ratelab.functions.times import utc_day
 from ratelab.jobs import forecast
-from ratelab.operators import payloads, records, refits, trend, versions
+from ratelab.operators import late_quotes, payloads, records, refits, trend, versions
 from ratelab.plans import inputs
 from ratelab.sources import files, runs, store, tables
 from ratelab.workspace import new_folder
@@ -60,6 +60,12 @@ def rerun_forecast(
     return runs.read(spark, folder)
 
 
+def late_quote_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far late quotes and corrections revise each daily forecast, to tell which to redo."""
+    responses = payloads.with_base(inputs.responses(spark, data_dir))
+    return late_quotes.impact(payloads.quotes(responses, payloads.RATES))
+
+
 def union_forecasts(
     spark: SparkSession, data_dir: str, run_date: datetime.date = RUN_DATE
 ) -> DataFrame:

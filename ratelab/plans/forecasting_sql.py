@@ -3,6 +3,7 @@
 from ratelab.plans.shared_sql import (
     AHEAD,
     FEED_A,
+    INGESTED,
     RECORDS,
     USABLE,
     WATCHED,
@@ -11,6 +12,7 @@ from ratelab.plans.shared_sql import (
     last_writes,
     line_at,
     lines,
+    zero_below,
 )
 
 _FITS = f"{USABLE}, {AHEAD}, fits AS ({lines('usable')})"
@@ -86,3 +88,17 @@ WITH {_FITS}
 SELECT request_id, currency, target_date, (target_date - last_date)::INT AS days_ahead,
        {line_at("target_date")} AS forecasted_rate
 FROM (SELECT DISTINCT * FROM rate_requests) LEFT JOIN fits USING (currency)"""
+
+LATE_QUOTE_IMPACT = f"""
+WITH {INGESTED}, in_time AS (
+    FROM a_entries
+    WHERE base = 'USD' AND rate IS NOT NULL AND fetched_at < timestamp::DATE + INTERVAL 1 DAY),
+day_end AS (
+    SELECT timestamp::DATE AS run_date, currency, count(*) AS n, avg(rate) AS day_end_rate
+    FROM ({last_writes("in_time")}) GROUP BY ALL),
+final AS (
+    SELECT date AS run_date, currency, count(*) AS n_final, avg(rate) AS final_rate
+    FROM ingested GROUP BY ALL)
+SELECT run_date, currency, coalesce(n, 0) AS n_day_end, n_final, day_end_rate, final_rate,
+       {zero_below("final_rate - day_end_rate", "1e-7 * abs(final_rate)")} AS revision
+FROM final LEFT JOIN day_end USING (run_date, currency)"""

@@ -131,3 +131,8 @@ def type_quote_records(spark: SparkSession, data_dir: str, zone: str = "Asia/Jak
 def preview_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first rows of the pending batch, as they would be written."""
     return records.preview(records.valid(tables.read(spark, data_dir, "quote_records")))
+
+
+def preview_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first rows that the hourly ingest would make of the landed responses."""
+    return ingest.preview_responses(tables.read(spark, data_dir, "rate_payloads"))

@@ -72,3 +72,8 @@ FROM typed"""
 PREVIEW_BATCH = f"""
 WITH {RECORDS}
 SELECT (row_number() OVER (ORDER BY seq))::INT AS place, * FROM records QUALIFY place <= 20"""
+
+PREVIEW_RESPONSES = f"""
+WITH {INGESTED}
+SELECT (row_number() OVER (ORDER BY seq))::INT AS place, * FROM usd_quotes
+WHERE currency = 'IDR' QUALIFY place <= 20"""

@@ -2,9 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ratelab.jobs import publish
 from ratelab.operators import blocs, conversion, daily, payloads
 from ratelab.plans import inputs
 from ratelab.sources import tables
+from ratelab.workspace import new_folder
 
 
 def daily_bars(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -17,6 +19,14 @@ def time_weighted_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily.time_weighted(inputs.rates_in_force(spark, data_dir))
 
 
+def failover_hourly_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The published hourly rates, in which the second provider fills what the store lacks."""
+    folder = new_folder(spark, "hourly")
+    conversions, stored = inputs.conversions(spark, data_dir), tables.path(data_dir, "observations")
+    publish.publish_hourly_rates(conversions, stored, f"{folder}/rates", f"{folder}/rejects")
+    return publish.read_hourly_rates(spark, f"{folder}/rates").drop("date")
+
+
 def monthly_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each currency's month-average and month-end rate, with the change on the month before."""
     return daily.monthly(inputs.closes(spark, data_dir))

@@ -1,6 +1,6 @@
 """The results of the exact market queries, stated in DuckDB SQL."""
 
-from ratelab.plans.shared_sql import CLOSES, FEED_A, IN_FORCE, RETURNS, WATCHED
+from ratelab.plans.shared_sql import CLOSES, FEED_A, FEED_B, IN_FORCE, RETURNS, WATCHED
 
 DAILY_BARS = f"""
 WITH {IN_FORCE}
@@ -120,3 +120,15 @@ implied(currency, hops, via, usd_rate) AS (
     SELECT t.currency, hops + 1, t.via, usd_rate * t.rate
     FROM implied i JOIN tree t ON t.via = i.currency)
 SELECT * FROM implied"""
+
+FAILOVER_HOURLY_RATES = f"""
+WITH {IN_FORCE}, {FEED_B}, candidates AS (
+    SELECT currency, 'store' AS source, rate, timestamp, seq FROM in_force
+    UNION ALL
+    SELECT currency, 'provider_b', rate, timestamp, seq FROM b_entries
+    WHERE base = 'USD' AND rate > 0)
+SELECT currency, date_trunc('hour', timestamp) AS hour_start, source, rate, timestamp, seq
+FROM candidates
+QUALIFY row_number() OVER (
+    PARTITION BY currency, hour_start
+    ORDER BY source = 'store' DESC, timestamp DESC, seq DESC) = 1"""

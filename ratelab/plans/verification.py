@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ratelab import schemas
 from ratelab.functions.times import utc_day
 from ratelab.jobs import maintenance, verify
-from ratelab.operators import cross_checks, payloads, profile, reconcile, trend
+from ratelab.operators import cross_checks, payloads, polls, profile, reconcile, trend
 from ratelab.plans import inputs
 from ratelab.sources import files, store, tables
 from ratelab.workspace import new_folder
@@ -76,6 +76,12 @@ def provider_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return payloads.count_quotes(responses, payloads.CONVERSIONS)
 
 
+def latest_poll_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The second provider's newest poll, even if it failed, beside the response that is used."""
+    responses = payloads.with_base(tables.read(spark, data_dir, "conversion_payloads"))
+    return polls.latest_status(responses, payloads.CONVERSIONS)
+
+
 def coverage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many currencies are quoted, how many are stored, and how many are both."""
     return reconcile.coverage(inputs.newest_quotes(spark, data_dir), _observations(spark, data_dir))

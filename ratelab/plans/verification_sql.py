@@ -118,3 +118,14 @@ SELECT currency, count(*) AS n_obs, count(DISTINCT date) AS n_days,
        max(date) AS last_date, (max(date) - (SELECT min(date) FROM usable))::INT AS last_day,
        ((SELECT max(date) FROM usable) - max(date))::INT AS days_behind
 FROM usable GROUP BY currency"""
+
+LATEST_POLL_STATUS = f"""
+WITH {FEED_B}, polls AS (FROM b WHERE base = 'USD'),
+newest AS (FROM polls ORDER BY seq DESC LIMIT 1),
+used AS (FROM polls WHERE good ORDER BY seq DESC LIMIT 1)
+SELECT (SELECT seq FROM newest) AS seq, (SELECT fetched_at FROM newest) AS fetched_at,
+       (SELECT status_code FROM newest) AS status_code, (SELECT seq FROM used) AS used_seq,
+       (SELECT fetched_at FROM used) AS used_fetched_at,
+       (SELECT len(list_distinct(json_keys(rates)))::INT FROM used) AS used_quote_count,
+       (SELECT count(*) FROM polls p
+        WHERE NOT EXISTS (FROM used u WHERE u.seq >= p.seq)) AS n_failed_since"""

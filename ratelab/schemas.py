@@ -48,6 +48,12 @@ COMPARISON = (
 )
 DAY_SKETCH = "date date, total_records bigint, currencies binary, timestamps binary"
 
+# A currency's last rate of an hour, from the store or else from the second provider.
+HOURLY_RATE = (
+    "currency string, hour_start timestamp, source string, rate double, timestamp timestamp, "
+    "seq bigint, date date"
+)
+
 # Live tables kept by the streaming jobs.
 LATEST_RATE = "currency string, rate double, timestamp timestamp, seq bigint"
 HOURLY_BAR = (

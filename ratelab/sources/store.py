@@ -57,14 +57,19 @@ def read(
 
 def declare(spark: SparkSession, root: str, **facts: str) -> None:
     """Record the store's ``zone`` or ``base`` if it has none yet, and refuse a different one."""
+    require(spark, root, **facts)
+    if unrecorded := facts.keys() - declared(spark, root).keys():
+        _prepare_to_write(spark, root)
+        for fact in unrecorded:
+            (Location(spark, root) / f"_{fact}-{quote(facts[fact], safe='')}").touch()
+
+
+def require(spark: SparkSession, root: str, **facts: str) -> None:
+    """Refuse a store that has recorded a different ``zone`` or ``base``. Nothing is written."""
     held = declared(spark, root)
     for fact, value in facts.items():
         if held.get(fact, value) != value:
             raise ValueError(f"the store at {root} has the {fact} {held[fact]}, not {value}")
-    if unrecorded := facts.keys() - held.keys():
-        _prepare_to_write(spark, root)
-        for fact in unrecorded:
-            (Location(spark, root) / f"_{fact}-{quote(facts[fact], safe='')}").touch()
 
 
 def declared(spark: SparkSession, root: str) -> dict[str, str]:
