@@ -22,8 +22,6 @@ Z_95 = 1.96
 RESIDUAL_NOISE = 1e-7
 R_SQUARED_NOISE = 1e-12
 
-SUMS = ("x", "y", "xx", "xy")
-
 
 def day_summaries(rows: DataFrame) -> DataFrame:
     """Per currency and date the count, mean, spread and extremes of the usable rows."""
@@ -44,45 +42,37 @@ def fit_over(days: DataFrame, start: int, end: int = Window.currentRow) -> DataF
     keeps the rates outside the span from touching them.
     """
     span = by_day().rangeBetween(start, end)
-    count, sums = F.col("n_obs"), F.col("sums")
-    day = F.struct(
-        F.col("day_n").cast("double").alias("n"),
-        F.unix_date("date").alias("x"),
-        F.col("day_mean").alias("y"),
-    )
+    day = F.struct("date", "day_n", "day_mean", "day_min", "day_max", "day_abs_sum")
+    origin = {
+        "origin_day": F.first(F.unix_date("date")).over(span),
+        "origin_rate": F.first("day_mean").over(span),
+    }
+    anchored, totals = days.withColumns(origin), _span_totals(F.col("day"))
     if start == Window.unboundedPreceding:
         # All of a currency's spans have the same first day, so running sums will do.
-        summed = days.withColumn("origin", F.first(day).over(by_day())).withColumn(
-            "sums", _as_sums([F.sum(term).over(span) for term in _terms(day)])
-        )
+        running = {name: total.over(span) for name, total in totals.items()}
+        summed = anchored.withColumn("day", day).withColumns(running)
     else:
+        # The window has partitioned the days by currency, so regrouping them takes no shuffle.
         summed = (
-            days.withColumn("span", F.collect_list(day).over(span))
-            .withColumn("origin", F.get("span", 0))
-            .withColumn("sums", F.aggregate("span", _as_sums([F.lit(0.0)] * len(SUMS)), _add_day))
+            days.withColumns(origin | {"span": F.collect_list(day).over(span)})
+            .select(*anchored.columns, F.explode_outer("span").alias("day"))
+            .groupBy(anchored.columns)
+            .agg(*(total.alias(name) for name, total in totals.items()))
         )
+    count, sum_x, sum_y = F.col("n_obs"), F.col("sum_x"), F.col("sum_y")
     return (
         summed.withColumns(
             {
-                "n_obs": F.sum("day_n").over(span),
-                "first_date": F.min("date").over(span),
-                "last_date": F.max("date").over(span),
-                "min_rate": F.min("day_min").over(span),
-                "max_rate": F.max("day_max").over(span),
-                "abs_sum": F.sum("day_abs_sum").over(span),
-            }
-        )
-        .withColumns(
-            {
-                "mean_day": F.col("origin.x") + sums.x / count,
-                "mean_rate": F.col("origin.y") + sums.y / count,
+                "mean_day": F.col("origin_day") + sum_x / count,
+                "mean_rate": F.col("origin_rate") + sum_y / count,
                 "mean_abs_rate": F.col("abs_sum") / count,
-                "sxx": sums.xx - sums.x * sums.x / count,
-                "sxy": sums.xy - sums.x * sums.y / count,
+                "sxx": F.col("sum_xx") - sum_x * sum_x / count,
+                "sxy": F.col("sum_xy") - sum_x * sum_y / count,
             }
         )
         .withColumns(lines.solution())
-        .drop("span", "origin", "sums", "abs_sum")
+        .drop("day", *origin, "abs_sum", "sum_x", "sum_y", "sum_xx", "sum_xy")
     )
 
 
@@ -175,15 +165,19 @@ def _squares_about(level: Column) -> Column:
     return F.col("day_syy") + F.col("day_n") * (mean - level) ** 2
 
 
-def _terms(day: Column) -> list[Column]:
-    """What a day adds to each of the ``SUMS``, measured from ``origin``."""
-    x, y = day.x - F.col("origin.x"), day.y - F.col("origin.y")
-    return [day.n * x, day.n * y, day.n * x * x, day.n * x * y]
-
-
-def _add_day(sums: Column, day: Column) -> Column:
-    return _as_sums([sums[name] + term for name, term in zip(SUMS, _terms(day), strict=True)])
-
-
-def _as_sums(values: list[Column]) -> Column:
-    return F.struct(*(value.alias(name) for name, value in zip(SUMS, values, strict=True)))
+def _span_totals(day: Column) -> dict[str, Column]:
+    """The aggregates of a span's day summaries, with days and rates taken from its origin."""
+    n = day["day_n"].cast("double")
+    x, y = F.unix_date(day["date"]) - F.col("origin_day"), day["day_mean"] - F.col("origin_rate")
+    return {
+        "n_obs": F.sum(day["day_n"]),
+        "first_date": F.min(day["date"]),
+        "last_date": F.max(day["date"]),
+        "min_rate": F.min(day["day_min"]),
+        "max_rate": F.max(day["day_max"]),
+        "abs_sum": F.sum(day["day_abs_sum"]),
+        "sum_x": F.sum(n * x),
+        "sum_y": F.sum(n * y),
+        "sum_xx": F.sum(n * x * x),
+        "sum_xy": F.sum(n * x * y),
+    }
