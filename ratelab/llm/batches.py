@@ -61,6 +61,15 @@ def chunks(texts: pa.Array) -> Iterator[slice]:
     return runs(pc.binary_length(texts).to_numpy(), CHUNK_BYTES)
 
 
+def chunked(
+    rows: Iterator[pa.RecordBatch], column: str, limit: int = CHUNK_BYTES
+) -> Iterator[pa.RecordBatch]:
+    """The rows in runs that hold about ``limit`` bytes in a column of texts without nulls."""
+    for batch in rows:
+        for part in runs(pc.binary_length(batch[column]).to_numpy(), limit):
+            yield batch[part]
+
+
 def runs(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     """Cut a sequence into runs whose items all start within one stretch of ``limit``."""
     stretch = offsets_of(sizes)[:-1] // limit
@@ -79,6 +88,12 @@ def spans(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.repeat(starts - offsets[:-1], sizes) + np.arange(offsets[-1])
 
 
+def covered(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
+    """A mask of the positions in the given ranges, which must be in order and must not overlap."""
+    edges = np.concatenate([[0], np.column_stack([starts, ends]).ravel(), [size]])
+    return np.repeat(np.arange(len(edges) - 1) % 2 == 1, np.diff(edges))
+
+
 def unnest(lists: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The items of all lists, and the offsets at which each list's items start."""
     return lists.flatten(), offsets_of(pc.list_value_length(lists).to_numpy())
@@ -129,6 +144,13 @@ def eight_bytes_at(data: np.ndarray) -> np.ndarray:
     return np.ndarray(len(data) + 1, "<u8", padded, strides=1)
 
 
+def mixed(values: np.ndarray) -> np.ndarray:
+    """Scramble 64-bit numbers; different ones stay different."""
+    scrambled = values * MULTIPLIER
+    scrambled ^= scrambled >> np.uint64(32)
+    return scrambled
+
+
 class WordCache:
     """Remembers what ``compute`` makes of each distinct word, and starts afresh when it is full.
 

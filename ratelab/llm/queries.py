@@ -18,6 +18,7 @@ from ratelab.llm import (
     pieces,
     pii,
     quality,
+    repeats,
     sharding,
     token_files,
     tokens,
@@ -143,3 +144,15 @@ def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 largest inner products of every twentieth embedding with all the others."""
     embeddings = read(spark, data_dir, "embeddings")
     return neighbours.Index(embeddings).search(embeddings.where("vec_id % 20 = 0"), k=20)
+
+
+def removed_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses when every 100-byte string that starts earlier too is removed."""
+    n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
+    return repeats.remove(read(spark, data_dir, "documents").select("doc_id", "text")).select(
+        "doc_id",
+        n_bytes.alias("n_bytes"),
+        (n_bytes - F.length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )

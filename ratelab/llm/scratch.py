@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratelab import session, workspace
@@ -14,6 +14,18 @@ SAVE_SETTINGS = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "tru
 # Some tens of megabytes, for the tables of a few numbers a row that are passed to ``if_small``.
 BROADCAST_ROWS = 500_000
 
+# The text that one task of a shuffle stands for.
+TASK_BYTES = 32 << 20
+
+
+def text_bytes(documents: DataFrame) -> int:
+    return documents.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
+
+
+def n_tasks_for(spark: SparkSession, n_bytes: int) -> int:
+    """Enough tasks that none grows with the data, and no fewer than the session asks for."""
+    return max(session.n_tasks(spark), n_bytes // TASK_BYTES + 1)
+
 
 def saved(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute the rows once into a new Parquet table, and read them from there."""
