@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from ratelab import workspace
 from ratelab.llm import (
+    alignment,
+    collocations,
     jaccard,
     language,
     neighbours,
@@ -19,6 +21,7 @@ from ratelab.llm import (
     pii,
     quality,
     repeats,
+    scratch,
     sharding,
     token_files,
     tokens,
@@ -28,6 +31,7 @@ from ratelab.sources import tables
 
 N_SHARDS = 40
 WORD_VOCABULARY = "word_bpe_49k.json"
+BYTE_VOCABULARY = "byte_bpe_50k.json"
 PIECE_MODEL = "piece_bpe_32k.model"
 
 # Whoever knows the key can test guesses against the surrogates, so set your own for real data.
@@ -146,6 +150,24 @@ def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     return neighbours.Index(embeddings).search(embeddings.where("vec_id % 20 = 0"), k=20)
 
 
+def token_alignments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document's byte-level and SentencePiece tokens line up, and how usual that is."""
+    aligner = alignment.Aligner(*map(tokens.vocabulary_path, (BYTE_VOCABULARY, PIECE_MODEL)))
+    aligned = aligner.align(read(spark, data_dir, "documents"))
+    sizes = ["doc_id", "n_a", "n_b", "n_groups", "n_links"]
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    aligned = aligned.select(*sizes, digest.alias("groups_sha256"), "id_pairs")
+    aligned = scratch.saved(aligned, "alignments")
+    counts = scratch.saved(aligner.count_pairs(aligned), "pair-counts")
+    supported = aligner.with_support(aligned, counts)
+    return supported.select(*sizes, "n_best", "count_sum", "groups_sha256")
+
+
+def top_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 strongest phrases of 2 to 5 words that occur 100 times or more."""
+    return collocations.top(collocations.mine(read(spark, data_dir, "documents")), 2000)
+
+
 def removed_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each document loses when every 100-byte string that starts earlier too is removed."""
     n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")

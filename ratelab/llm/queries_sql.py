@@ -51,3 +51,33 @@ SELECT doc_id, len(words) AS n_words,
     n_words < 50 OR 100 * n_repeat_words > 50 * n_words AS base_failed
 FROM worded LEFT JOIN covered USING (entry)
 """
+
+TOP_COLLOCATIONS = rf"""
+WITH pieces AS (
+    SELECT coalesce(lang, 'und') AS lang,
+        unnest(string_split_regex({_ASCII_LOWER}, '[.,;:!?\x0A-\x0D]')) AS piece FROM documents),
+worded AS (SELECT row_number() OVER () AS entry, lang,
+    regexp_extract_all(piece, '[^\x20\x09]+') AS words FROM pieces),
+placed AS (
+    SELECT entry, lang, unnest(words) AS word, unnest(range(len(words))) AS place FROM worded),
+onwards AS (SELECT lang, list(word) OVER (
+    PARTITION BY entry ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING) AS words FROM placed),
+counts AS MATERIALIZED (
+    SELECT lang, array_to_string(words[:size], ' ') AS phrase, size, count(*) AS f
+    FROM onwards, range(1, 6) sizes(size) WHERE size <= len(words) GROUP BY ALL HAVING f >= 100),
+kept AS (
+    SELECT *, string_split(phrase, ' ') AS words FROM counts c WHERE size > 1 AND NOT EXISTS (
+        FROM counts longer WHERE longer.lang = c.lang AND longer.size > c.size AND longer.f >= c.f
+            AND contains(' ' || longer.phrase || ' ', ' ' || c.phrase || ' '))),
+cuts AS (
+    SELECT kept.lang, kept.phrase, kept.f AS a, x.f AS l, y.f AS r, n,
+        (1000::HUGEINT * kept.f * n // (x.f::HUGEINT * y.f))::BIGINT AS score
+    FROM kept JOIN range(1, 5) places(k) ON k < kept.size
+    JOIN (SELECT lang, count(*) AS n FROM placed GROUP BY lang) USING (lang)
+    JOIN counts x ON x.lang = kept.lang AND x.phrase = array_to_string(words[:k], ' ')
+    JOIN counts y ON y.lang = kept.lang AND y.phrase = array_to_string(words[k + 1:], ' ')
+    QUALIFY row_number() OVER (PARTITION BY kept.lang, kept.phrase ORDER BY score, k) = 1)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+    phrase, a, l, r, n, score
+FROM cuts QUALIFY rank <= 2000
+"""
