@@ -8,9 +8,11 @@ slower and more lenient than the one before. Most bodies need only the first.
 
 1. Rates as doubles.
 2. Rates as text, so that one bad value spares its neighbours.
-3. Both members as text, which tells broken JSON from a member of the wrong type.
+3. Both members as text, which tells broken JSON from a member of the wrong type. This also takes
+   keys of any length.
 """
 
+import secrets
 from collections.abc import Callable
 
 from pyspark.sql import Column
@@ -32,6 +34,17 @@ PADDED_BRACES = r"(?s)\A\s*\{.*\}\s*\z"
 # The opening quote of a string that starts like a number or an object, escaped or not.
 LOOKALIKE_STRING = r'"(?=[-0-9{]|\\u00(?:2[dD]|3[0-9]|7[bB]))'
 
+# A number that no body can hold, as it is drawn after they were written. It marks what is added.
+SEAL = str(2**62 + secrets.randbits(62))
+
+# The parser refuses a key of over 50,000 characters, and Spark has no option for that. This finds
+# each key that comes anywhere near, and the text before it, going from string to string.
+LONG_KEY_CHARS = 10_000
+MOVED_KEY = f"key {SEAL}"
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_LONG_KEY = rf'"(?:[^"\\]|\\.){{{LONG_KEY_CHARS},}}+"(?=\s*+:)'
+UP_TO_LONG_KEY = rf'\G((?:[^"]++|(?!{_LONG_KEY}){_STRING})*+)({_LONG_KEY})'
+
 
 def decode_body(body: Column, member: str) -> Column:
     """A struct of ``well_formed``, ``epoch`` and ``rates``, the object under ``member``.
@@ -42,7 +55,7 @@ def decode_body(body: Column, member: str) -> Column:
 
     def read(values: str, to_doubles: Callable[[Column], Column]) -> Column:
         def decoded(found: Column) -> Column:
-            rates = to_doubles(found[member])
+            rates = _keyed(F.map_keys(found[member]), to_doubles(found[member]))
             return F.when(found.isNotNull(), _decoded(F.lit(True), found["timestamp"], rates))
 
         return _let(_object(body, f"timestamp bigint, {member} map<string,{values}>"), decoded)
@@ -73,6 +86,20 @@ def outline_body(body: Column, member: str) -> Column:
     return F.when(_is_braced(body), outlined).otherwise(nothing)
 
 
+def written_values(body: Column, member: str) -> Column:
+    """A struct of the body's ``time_text`` and ``rate_texts``: its values, whatever their types.
+
+    A string comes without its quotes. The body must be an object with an object under ``member``.
+    """
+
+    def texts(found: Column) -> Column:
+        rates = _let(_values(found[member], lambda texts: texts), _last_value_wins)
+        return F.struct(found["timestamp"].alias("time_text"), rates.alias("rate_texts"))
+
+    members = f"timestamp string, {member} string"
+    return _let(F.from_json(_long_keys_as_values(body), members, ANY_SIZE), texts)
+
+
 def _is_braced(body: Column) -> Column:
     """A failed parse costs an exception, so error pages and cut-off bodies are not even tried."""
     return (body.startswith("{") & body.endswith("}")) | body.rlike(PADDED_BRACES)
@@ -87,38 +114,61 @@ def _object(body: Column, members: str) -> Column:
     """The body's members; null unless it is one object whose members have the asked types.
 
     ``from_json`` ignores text after the first value, so the body is parsed as the middle item of
-    a list. The items around it have its own hash for a time, so a body that closes the list early
-    would have to hold that hash itself.
+    a list. The items around it have the seal for a time, so a body that closes the list early
+    would have to hold the seal itself.
     """
 
-    def read(seal: Column) -> Column:
-        def middle_item(frame: Column) -> Column:
-            items = frame["items"]
-            first, last = (F.get(items, at)["timestamp"].cast("string") == seal for at in (0, 2))
-            return F.when(frame["failure"].isNull() & (F.size(items) == 3) & first & last, items[1])
-
-        opening = F.concat(F.lit('{"items":[{"timestamp":'), seal, F.lit("},"))
-        closing = F.concat(F.lit(',{"timestamp":'), seal, F.lit("}]}"))
-        schema = f"items array<struct<{members}>>, failure string"
-        return _let(
-            F.from_json(F.concat(opening, body, closing), schema, STANDARD_JSON), middle_item
-        )
+    def middle_item(frame: Column) -> Column:
+        items = frame["items"]
+        first, last = (F.get(items, at)["timestamp"].cast("string") == SEAL for at in (0, 2))
+        return F.when(frame["failure"].isNull() & (F.size(items) == 3) & first & last, items[1])
 
-    return _let(F.conv(F.substring(F.md5(body), 1, 15), 16, 10), read)
+    sealed = f'{{"timestamp":{SEAL}}}'
+    framed = F.concat(F.lit(f'{{"items":[{sealed},'), body, F.lit(f",{sealed}]}}"))
+    schema = f"items array<struct<{members}>>, failure string"
+    return _let(F.from_json(framed, schema, STANDARD_JSON), middle_item)
 
 
 def _as_text(body: Column, member: str) -> Column:
     """Decode any body. Strings lose their quotes as text, so lookalikes get a mark first."""
 
-    def decoded(found: Column) -> Column:
-        unmarked = F.from_json(body, f"{member} string", ANY_SIZE)[member]
-        rates = _numbers(F.from_json(unmarked, "map<string,string>", ANY_SIZE))
-        time = found["timestamp"]
-        epoch = F.when(time.rlike(JSON_NUMBER), time.try_cast("bigint"))
-        return _decoded(found.isNotNull(), epoch, F.when(found[member].startswith("{"), rates))
+    def read(text: Column) -> Column:
+        def decoded(found: Column) -> Column:
+            rates = _values(F.from_json(text, f"{member} string", ANY_SIZE)[member], _numbers)
+            time = found["timestamp"]
+            epoch = F.when(time.rlike(JSON_NUMBER), time.try_cast("bigint"))
+            return _decoded(found.isNotNull(), epoch, F.when(found[member].startswith("{"), rates))
+
+        marked = F.regexp_replace(text, LOOKALIKE_STRING, '"_')
+        return _let(_object(marked, f"timestamp string, {member} string"), decoded)
+
+    return _let(_long_keys_as_values(body), read)
+
+
+def _long_keys_as_values(body: Column) -> Column:
+    """Turn each ``"long key": 1`` into ``MOVED_KEY: "long key", "": 1``, no more or less valid."""
+    moved = F.regexp_replace(body, UP_TO_LONG_KEY, f'$1"{MOVED_KEY}":$2,""')
+    return F.when(F.octet_length(body) > LONG_KEY_CHARS, moved).otherwise(body)
+
+
+def _values(rates_object: Column, convert: Callable[[Column], Column]) -> Column:
+    """``_keyed`` for an object as text. A moved key goes to both its entries, as a repeat."""
+
+    def restored(texts: Column) -> Column:
+        keys, values = F.map_keys(texts), F.map_values(texts)
+
+        def own_key(key: Column, at: Column) -> Column:
+            moved = (F.when(F.get(keys, near) == MOVED_KEY, values[near]) for near in (at, at - 1))
+            return F.coalesce(*moved, key)
+
+        return _keyed(F.transform(keys, own_key), convert(texts))
+
+    return _let(F.from_json(rates_object, "map<string,string>", ANY_SIZE), restored)
+
 
-    marked = F.regexp_replace(body, LOOKALIKE_STRING, '"_')
-    return _let(_object(marked, f"timestamp string, {member} string"), decoded)
+def _keyed(keys: Column, parsed: Column) -> Column:
+    """A map as it was parsed, and the true key of each of its entries."""
+    return F.struct(keys.alias("keys"), parsed.alias("parsed"))
 
 
 def _decoded(well_formed: Column, epoch: Column, rates: Column) -> Column:
@@ -137,16 +187,17 @@ def _without_overflows(rates: Column) -> Column:
     return F.when(in_range, rates).otherwise(rebuilt)
 
 
-def _last_value_wins(rates: Column) -> Column:
+def _last_value_wins(keyed: Column) -> Column:
     """Drop all but the last entry of a repeated key, which ``from_json`` leaves in its maps."""
 
     def last_of_each_key(ordered: Column) -> Column:
         kept = F.filter(ordered, lambda e, i: ~e["key"].eqNullSafe(F.get(ordered, i + 1)["key"]))
         return F.map_from_arrays(kept["key"], kept["value"])
 
+    keys, values = keyed["keys"], F.map_values(keyed["parsed"])
     numbered = F.transform(
-        F.map_entries(rates),
-        lambda e, i: F.struct(e["key"].alias("key"), i.alias("place"), e["value"].alias("value")),
+        keys, lambda key, i: F.struct(key.alias("key"), i.alias("place"), values[i].alias("value"))
     )
-    repeats = F.array_size(F.array_distinct(F.map_keys(rates))) < F.size(rates)
-    return F.when(repeats, _let(F.sort_array(numbered), last_of_each_key)).otherwise(rates)
+    repeats = F.array_size(F.array_distinct(keys)) < F.array_size(keys)
+    last = _let(F.sort_array(numbered), last_of_each_key)
+    return F.when(repeats, last).otherwise(keyed["parsed"])

@@ -6,14 +6,16 @@ from ratelab.operators import daily, reconcile, trend, versions
 from ratelab.sources import landing, tables
 
 
-def responses(spark: SparkSession, data_dir: str) -> DataFrame:
+def responses(spark: SparkSession, data_dir: str, once_each: bool = False) -> DataFrame:
     """The first provider's responses, for a query that parses them all."""
-    return landing.read_responses(spark, tables.path(data_dir, "rate_payloads"))
+    folder = tables.path(data_dir, "rate_payloads")
+    return landing.read_responses(spark, folder, once_each=once_each)
 
 
-def conversions(spark: SparkSession, data_dir: str) -> DataFrame:
+def conversions(spark: SparkSession, data_dir: str, once_each: bool = False) -> DataFrame:
     """The second provider's responses, for a query that parses them all."""
-    return landing.read_responses(spark, tables.path(data_dir, "conversion_payloads"))
+    folder = tables.path(data_dir, "conversion_payloads")
+    return landing.read_responses(spark, folder, once_each=once_each)
 
 
 def usable_rows(spark: SparkSession, data_dir: str) -> DataFrame:

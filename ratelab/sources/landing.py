@@ -6,6 +6,7 @@ A landed file that cannot be read fails the job. It is the bodies inside that ma
 from pyspark.sql import DataFrame, SparkSession
 
 from ratelab import schemas
+from ratelab.operators import payloads
 
 FORMATS = ("parquet", "json")
 STRICT = {"mode": "FAILFAST", "ignoreCorruptFiles": "false", "timeZone": "UTC"}
@@ -18,14 +19,21 @@ def read(
     return spark.read.format(file_format).schema(schema).options(**STRICT).load(folder)
 
 
-def read_responses(spark: SparkSession, folder: str, file_format: str = "parquet") -> DataFrame:
-    """``read`` for responses that will all be parsed.
+def read_responses(
+    spark: SparkSession, folder: str, file_format: str = "parquet", once_each: bool = False
+) -> DataFrame:
+    """``read`` for responses that will all be parsed; with ``once_each``, without their copies.
 
-    A body is small on disk and slow to parse, so a few files are dealt out over all the cores.
+    A body is small on disk and slow to parse, so a few files are dealt out over all the cores. That
+    shuffle brings the copies together too. Many files are parsed where they lie.
     """
     landed = read(spark, folder, file_format=file_format)
     cores = spark.sparkContext.defaultParallelism
-    return landed.repartition(cores) if landed.rdd.getNumPartitions() < cores else landed
+    if landed.rdd.getNumPartitions() >= cores:
+        return payloads.once_each(landed) if once_each else landed
+    if once_each:
+        return landed.repartition(cores, "seq").dropDuplicates(["seq"])
+    return landed.repartition(cores)
 
 
 def stream(

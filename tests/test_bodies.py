@@ -35,6 +35,16 @@ BROKEN = [
 ]
 
 
+def with_long_keys():
+    for key in ("k" * 50_001, '\\"🙂' * 30_000):
+        yield GOOD[:-1] + f',"{key}":{{"{key}" \n:[1]}}}}'
+        yield f'{{"note":"{key}","rates":{{"{key}":1,"":2,"{key}B":"3","{key}":4}},"timestamp":5}}'
+        yield f'{{"rates":{{"{key}":"n/a","A":"{key}"}},"timestamp":"5"}}'
+        yield f'{{"rates":["{key}":1]}}'
+        yield f'{{"rates":{{"{key}"\x0b:1}}}}'
+        yield f'{{"rates":{{"{key}:1}}}}'
+
+
 def bodies():
     chance = random.Random(1)
 
@@ -54,6 +64,7 @@ def bodies():
     composed += [
         GOOD[:-1] + f',"note":{large}}}' for large in ("9" * 1200, "[" * 1100 + "]" * 1100)
     ]
+    composed += list(with_long_keys())
     return BROKEN + composed + [f'{{"rates":{{"A":{value},"B":2}}}}' for value in VALUES]
 
 
