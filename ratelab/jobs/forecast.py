@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ratelab import defaults, schemas
 from ratelab.functions.times import local_day
 from ratelab.operators import trend
-from ratelab.sources import files, runs, store
+from ratelab.sources import files, runs, slice_totals, store
 from ratelab.workspace import cached, checkpoint
 
 log = logging.getLogger(__name__)
@@ -35,10 +35,27 @@ def forecast_days(
     one of its date, unless it has no series. Returns the run dates that were saved. Any file of
     those days that lacks a column fails the run.
     """
-    rows = store.read(spark, store_root, run_dates, check_each_file=True)
+    rows = store.read(spark, store_root, run_dates)
     if currencies is not None:
         rows = rows.where(F.col("currency").isin(list(currencies)))
-    return _save_runs(rows, runs_root, horizon)
+    return _save_runs(trend.day_levels(trend.usable(rows)), runs_root, horizon)
+
+
+def refresh_days(
+    spark: SparkSession,
+    store_root: str,
+    runs_root: str,
+    run_dates: Collection[store.Day],
+    horizon: int = defaults.HORIZON_DAYS,
+) -> list[str]:
+    """``forecast_days`` for the store's writer, who redoes the same days again and again.
+
+    A day's mean is put together from totals per time slice, which are kept beside the runs. Of the
+    store, only the slices that have changed since they were last totalled are read.
+    """
+    days = [str(day) for day in run_dates]
+    totals = slice_totals.refresh(spark, store_root, runs.totals_root(runs_root), days)
+    return _save_runs(trend.levels_of_totals(totals), runs_root, horizon)
 
 
 def backfill(
@@ -58,7 +75,7 @@ def backfill(
     rows = store.read(spark, store_root, missing).where(~store.on_days(finished))
     if before is not None:
         rows = rows.where(F.col("date") < before)
-    return _save_runs(rows, runs_root, horizon)
+    return _save_runs(trend.day_levels(trend.usable(rows)), runs_root, horizon)
 
 
 def forecast_history(
@@ -99,9 +116,8 @@ def read_models(spark: SparkSession, models_root: str) -> DataFrame:
     return files.read_table(spark, models_root, schemas.MODEL)
 
 
-def _save_runs(rows: DataFrame, runs_root: str, horizon: int) -> list[str]:
+def _save_runs(levels: DataFrame, runs_root: str, horizon: int) -> list[str]:
     trend.check_horizon(horizon)
-    levels = trend.day_levels(trend.usable(rows))
     with cached(levels):
         run_dates = sorted(files.distinct_days(levels, "run_date"))
         if run_dates:

@@ -19,10 +19,11 @@ from ratelab.sources import files, snapshots, store
 def compact(spark: SparkSession, store_root: str, target_root: str) -> None:
     """Rewrite an appended store without repeats and overwritten rows, in few files per day.
 
-    Files are sorted by currency and time, so that reading one currency skips most row groups.
+    Its days are cut into time slices anew, which also gives slices to a store that has none. Within
+    them, files are sorted by currency and time, so that reading one currency skips most of each.
     """
-    kept = versions.survivors(store.read(spark, store_root))
-    files.create_partitions(kept, target_root, "date", order=versions.KEY)
+    stored = store.read(spark, store_root)
+    store.create(versions.survivors(stored), target_root, like=stored, order=versions.KEY)
     store.declare(spark, target_root, **store.declared(spark, store_root))
 
 
@@ -31,6 +32,7 @@ def compact_days(spark: SparkSession, store_root: str, days: Collection[store.Da
 
     No other day is read, so a row stays if the write that replaced it lies under another date.
     """
+    store.writable_layout(spark, store_root)
     kept = versions.survivors(store.read(spark, store_root, days), within_dates=True)
     store.rewrite_days(kept, store_root)
 
@@ -43,10 +45,10 @@ def refile(
     A merge looks for a stored row under the day of its timestamp. So each key's last write is
     filed under its day in ``zone``, whatever date its host gave it. Keyless rows are left out.
     """
-    last = versions.last_writes(store.read(spark, store_root).drop("date"))
-    dated = last.withColumn("date", local_day("timestamp", zone))
-    files.create_partitions(dated, target_root, "date")
-    store.declare(spark, target_root, zone=zone)
+    stored, day = store.read(spark, store_root).drop("date"), local_day("timestamp", zone)
+    last = versions.last_writes(stored).withColumn("date", day)
+    store.create(last, target_root, like=stored.withColumn("date", day))
+    store.declare(spark, target_root, **store.declared(spark, store_root) | {"zone": zone})
 
 
 def migrate(spark: SparkSession, snapshots_root: str, target_root: str) -> int:

@@ -137,6 +137,19 @@ def day_levels(rows: DataFrame) -> DataFrame:
     )
 
 
+def rate_totals(rows: DataFrame, parts: Sequence[str]) -> DataFrame:
+    """Per currency and part of a day, what ``levels_of_totals`` needs of its rows."""
+    totals = F.count("*").alias("n_obs"), F.sum("rate").alias("rate_sum")
+    return rows.groupBy("currency", *parts).agg(*totals)
+
+
+def levels_of_totals(totals: DataFrame) -> DataFrame:
+    """``day_levels`` from the ``rate_totals`` of all parts of each ``date``."""
+    return totals.groupBy(F.col("date").alias("run_date"), "currency").agg(
+        (F.sum("rate_sum") / F.sum("n_obs")).alias("forecasted_rate")
+    )
+
+
 def project_levels(levels: DataFrame, horizon: int = defaults.HORIZON_DAYS) -> DataFrame:
     """The daily forecast: each of ``day_levels`` carried over the days after its run date."""
     return with_horizon(levels, "run_date", horizon).select(

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ratelab import defaults, schemas
 from ratelab.functions import lines
-from ratelab.sources import files, runs, store, tables
+from ratelab.sources import files, latest, runs, store, tables
 from ratelab.streaming import live_tables, loops, playback
 from ratelab.workspace import new_folder
 
@@ -29,7 +29,7 @@ def stream_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_latest_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live table of each currency's newest quote."""
     folder = _play(spark, data_dir, live_tables.keep_latest_rates, ["quote_records"], ["latest"])
-    return files.read_table(spark, f"{folder}/latest", schemas.LATEST_RATE)
+    return latest.read(spark, f"{folder}/latest")
 
 
 def stream_trend_models(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -161,8 +161,8 @@ def score_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def count_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The number of stored rows."""
-    return _stored(spark, data_dir).agg(F.count("*").alias("total_records"))
+    """The number of stored rows, from the files' footers."""
+    return store.count(spark, tables.path(data_dir, "observations"))
 
 
 def count_dates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -202,7 +202,7 @@ def guarded_abs_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    return payloads.once_each(tables.read(spark, data_dir, "rate_payloads"))
+    return inputs.responses(spark, data_dir, once_each=True)
 
 
 def _stored(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,9 +11,14 @@ ENVELOPE = (
 ENVELOPE_COLUMNS = ("seq", "provider", "fetched_at", "base", "status_code", "body")
 RAW_ZONE = f"{ENVELOPE}, fetch_date date"
 
-# A rejected response (currency is null) or one rejected entry of a response (body is null).
+# A rejected response (currency is null), or one of its rejected entries, the first with the body.
 REJECT = f"{ENVELOPE}, currency string, reason string"
 
+# What recovery made of a rejected entry, or of a whole response (currency is null).
+ATTEMPT = (
+    "seq bigint, currency string, rate double, timestamp timestamp, repairs string, reason string"
+)
+
 # An extracted quote that has not been typed yet; timestamp is in epoch seconds.
 QUOTE_RECORD = "seq bigint, currency string, rate double, timestamp bigint"
 REJECTED_RECORD = f"{QUOTE_RECORD}, reason string"
@@ -25,6 +30,12 @@ OBSERVATION = f"{SNAPSHOT}, seq bigint"
 OBSERVATION_COLUMNS = (*SNAPSHOT_COLUMNS, "seq")
 MIGRATED_OBSERVATION = f"{OBSERVATION}, snapshot string"
 
+# The same as the store's folders give it: the columns of its files, its date and its time slice.
+FILED_OBSERVATION = (
+    "currency string, rate double, timestamp timestamp, seq bigint, date date, from_minute int"
+)
+SLICE_TOTAL = "currency string, n_obs bigint, rate_sum double, date date, from_minute int"
+
 WATCHLIST = "list_id bigint, codes array<string>"
 RATE_REQUEST = (
     "request_id bigint, currency string, usd_amount double, requested_at timestamp, "

@@ -29,6 +29,9 @@ WRITE_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1b",
 }
 
+# The column that a table has folders by, or several for folders within folders.
+By = str | tuple[str, ...]
+
 
 class Location:
     """A path on the file system that the session's Hadoop settings resolve it to."""
@@ -68,6 +71,22 @@ class Location:
                 return True
         return False
 
+    def first_file(self) -> "Location | None":
+        """Some file here or further down that is not hidden from Spark."""
+        if not self.exists():
+            return None
+        if self._files.getFileStatus(self._path).isFile():
+            return self
+        listing = self._files.listStatusIterator(self._path)
+        while listing.hasNext():
+            name = listing.next().getPath().getName()
+            if not name.startswith(("_", ".")) and (found := (self / name).first_file()):
+                return found
+        return None
+
+    def n_bytes(self) -> int:
+        return self._files.getContentSummary(self._path).getLength()
+
     def names(self, pattern: str) -> list[str]:
         """The names in this folder that match a glob pattern, sorted."""
         found = self._files.globStatus(self._hadoop_path(self._path, pattern))
@@ -129,15 +148,6 @@ def require_columns(found: DataFrame, columns: Sequence[str], root: str) -> None
         raise ValueError(f"the table at {root} lacks the columns {', '.join(missing)}")
 
 
-def require_columns_in_each_file(rows: DataFrame, columns: Sequence[str]) -> None:
-    """The same for every file of a scan. Only those with a column of nulls alone are opened."""
-    has_empty_column = F.least(F.lit(1), *map(F.count, columns)) == 0
-    by_file = rows.withColumn("file", F.input_file_name()).groupBy("file")
-    suspects = by_file.agg(has_empty_column.alias("suspect")).where("suspect")
-    for file, _ in suspects.toLocalIterator():
-        require_columns(rows.sparkSession.read.parquet(unquote(file)), columns, file)
-
-
 def partition_values(spark: SparkSession, root: str, column: str) -> list[str | None]:
     """The values, as text, that a table has partition folders for. No data file is listed."""
     names = Location(spark, root).names(f"{column}=*")
@@ -145,8 +155,12 @@ def partition_values(spark: SparkSession, root: str, column: str) -> list[str |
     return [None if value == NULL_PARTITION else value for value in values]
 
 
+def partition_name(column: str, value: str | None) -> str:
+    return f"{column}={NULL_PARTITION if value is None else value}"
+
+
 def partition_folders(root: str, column: str, values: Iterable[str | None]) -> list[str]:
-    return [f"{root}/{column}={NULL_PARTITION if value is None else value}" for value in values]
+    return [f"{root}/{partition_name(column, value)}" for value in values]
 
 
 def read_partitions(
@@ -162,16 +176,24 @@ def distinct_days(rows: DataFrame, column: str = "date") -> list[str | None]:
     return [day for (day,) in days.collect()]
 
 
-def balanced(rows: DataFrame, column: str) -> DataFrame:
+def balanced(rows: DataFrame, by: By) -> DataFrame:
     """Give a small partition one task, and so one file, and spread a large one over many.
 
     The writers below do this themselves. Rows that are about to multiply are cheaper to balance
     beforehand, and are then passed with ``is_balanced``.
     """
-    return rows.hint("rebalance", column)
+    if rows.sparkSession.conf.get("spark.sql.adaptive.enabled").lower() == "false":
+        # Spark then ignores the hint, as it does in every batch of a streaming aggregate.
+        return rows.repartition(*_columns(by))
+    return rows.hint("rebalance", *_columns(by))
+
 
+def arranged(rows: DataFrame, by: By, order: Sequence[str]) -> DataFrame:
+    """``balanced``, for files that are sorted by ``order``."""
+    return balanced(rows, by).sortWithinPartitions(*_columns(by), *order)
 
-def create_table(rows: DataFrame, root: str, by: str | None = None) -> None:
+
+def create_table(rows: DataFrame, root: str, by: By | None = None) -> None:
     """Write a new table. A ``root`` with data fails, unless a stopped call of this left it."""
     table = Location(rows.sparkSession, root)
     has_data = table.has_data()
@@ -182,20 +204,20 @@ def create_table(rows: DataFrame, root: str, by: str | None = None) -> None:
     (table / COMPLETE).touch()
 
 
-def create_partitions(rows: DataFrame, root: str, column: str, order: Sequence[str] = ()) -> None:
-    """``create_table`` with a folder per value of ``column``, and files sorted by ``order``."""
-    create_table(balanced(rows, column).sortWithinPartitions(column, *order), root, column)
+def create_partitions(rows: DataFrame, root: str, by: By, order: Sequence[str] = ()) -> None:
+    """``create_table`` with a folder per value of ``by``, and files sorted by ``order``."""
+    create_table(arranged(rows, by, order), root, by)
 
 
-def append_partitions(rows: DataFrame, root: str, column: str, is_balanced: bool = False) -> None:
+def append_partitions(rows: DataFrame, root: str, by: By, is_balanced: bool = False) -> None:
     """Add files to the partitions that the rows fall in; existing files stay as they are."""
-    write(rows if is_balanced else balanced(rows, column), root, "append", column)
+    write(rows if is_balanced else balanced(rows, by), root, "append", by)
 
 
-def replace_partitions(rows: DataFrame, root: str, column: str, is_balanced: bool = False) -> None:
+def replace_partitions(rows: DataFrame, root: str, by: By, is_balanced: bool = False) -> None:
     """Replace the partitions that the rows fall in, and no others. No rows replace nothing."""
-    _require_same_kind(rows, root, column)
-    write(rows if is_balanced else balanced(rows, column), root, "overwrite", column)
+    _require_same_kind(rows, root, _columns(by))
+    write(rows if is_balanced else balanced(rows, by), root, "overwrite", by)
 
 
 def replace_table(rows: DataFrame, root: str) -> None:
@@ -217,14 +239,14 @@ def replace_table(rows: DataFrame, root: str) -> None:
     staged.remove(SUCCESS)
 
 
-def write(rows: DataFrame, root: str, mode: str = "errorifexists", by: str | None = None) -> None:
+def write(rows: DataFrame, root: str, mode: str = "errorifexists", by: By | None = None) -> None:
     """Save the rows with ``writer``, under the ``WRITE_SETTINGS``."""
     with session.defaults(rows.sparkSession, WRITE_SETTINGS):
         writer(rows, mode, by).parquet(root)
 
 
-def writer(rows: DataFrame, mode: str, by: str | None = None) -> DataFrameWriter:
-    """A writer of Snappy Parquet, with a folder per value of the column ``by`` if one is named."""
+def writer(rows: DataFrame, mode: str, by: By | None = None) -> DataFrameWriter:
+    """A writer of Snappy Parquet, with a folder per value of ``by`` if that is given."""
     options = {
         "compression": "snappy",
         "partitionOverwriteMode": "dynamic",
@@ -233,24 +255,29 @@ def writer(rows: DataFrame, mode: str, by: str | None = None) -> DataFrameWriter
         "mapreduce.job.application.attempt.id": 1 + secrets.randbelow(2**30),
     }
     plain = rows.write.mode(mode).options(**options)
-    return plain if by is None else plain.partitionBy(by)
+    return plain if by is None else plain.partitionBy(*_columns(by))
 
 
 def _staged(name: str) -> str:
     return f"_staged-{len(name)}-{name}-"
 
 
-def _require_same_kind(rows: DataFrame, root: str, column: str | None = None) -> None:
+def _columns(by: By) -> tuple[str, ...]:
+    return (by,) if isinstance(by, str) else by
+
+
+def _require_same_kind(rows: DataFrame, root: str, by: tuple[str, ...] = ()) -> None:
     """An overwrite removes what it finds, so a mistyped ``root`` must not get that far."""
     spark = rows.sparkSession
     location = Location(spark, root)
     if not location.has_data():
         return
     names = location.names("[^_.]*")
-    prefix = "part-" if column is None else f"{column}="
+    prefix = f"{by[0]}=" if by else "part-"
     if names and all(name.startswith(prefix) for name in names):
-        held = set(spark.read.parquet(f"{root}/{names[0]}").dtypes)
-        new = {(name, kind) for name, kind in rows.dtypes if name != column}
+        some_file = location.first_file()
+        held = set(spark.read.parquet(some_file.path).dtypes) if some_file else set()
+        new = {(name, kind) for name, kind in rows.dtypes if name not in by}
         if held <= new or new <= held:
             return
     raise ValueError(f"{root} holds something other than an earlier version of this table")

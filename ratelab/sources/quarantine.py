@@ -29,6 +29,15 @@ def read_records(spark: SparkSession, root: str) -> DataFrame:
     return files.read_table(spark, root, schemas.REJECTED_RECORD)
 
 
+def add_attempts(attempts: DataFrame, root: str) -> None:
+    """Enter the outcomes of a recovery in its ledger; see ``repairs.attempt``."""
+    _add_once(attempts, root, schemas.ATTEMPT, ("seq", "currency"))
+
+
+def read_attempts(spark: SparkSession, root: str) -> DataFrame:
+    return files.read_table(spark, root, schemas.ATTEMPT)
+
+
 def _add_once(rejects: DataFrame, root: str, schema: str, key: Sequence[str]) -> None:
     """Append what the table lacks, so that repeats, reruns and replayed batches add nothing."""
     spark = rejects.sparkSession

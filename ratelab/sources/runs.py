@@ -21,6 +21,11 @@ def read(spark: SparkSession, root: str) -> DataFrame:
     return files.read_table(spark, root, schemas.FORECAST_RUN)
 
 
+def totals_root(root: str) -> str:
+    """Where the totals that runs are refreshed from are kept, hidden from readers of the runs."""
+    return f"{root}/_totals/slices"
+
+
 def finished(spark: SparkSession, root: str) -> list[str]:
     """The saved run dates. A run's folder is moved into place only once it is complete."""
     return files.partition_values(spark, root, "run_date")

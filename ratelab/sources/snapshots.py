@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratelab import schemas
-from ratelab.sources import files
+from ratelab.sources import files, footers
 
 DAY_FOLDERS = "[0-9][0-9][0-9][0-9]-[0-9][0-9]-[0-9][0-9]"
 
@@ -31,11 +31,9 @@ def read(spark: SparkSession, root: str, days: Collection[str] | None = None) ->
         if days is None and files.Location(spark, root).has_data():
             raise ValueError(f"{root} has no folders named by day")
         return files.empty_table(spark, schemas.MIGRATED_OBSERVATION)
-    first_day = spark.read.parquet(day_folders[0], recursiveFileLookup=True)
-    files.require_columns(first_day, schemas.SNAPSHOT_COLUMNS, root)
-
     folders = [root] if days is None else day_folders
     rows = files.read(spark, schemas.SNAPSHOT, *folders, recursiveFileLookup=True)
+    footers.require_columns(rows, schemas.SNAPSHOT_COLUMNS)
     label = F.nullif(F.regexp_extract("_metadata.file_path", SNAPSHOT_IN_PATH, 1), F.lit(""))
     folder_day = F.substring_index("snapshot", "/", 1).cast("date")
     return rows.withColumn("snapshot", label).select(

@@ -1,17 +1,14 @@
-"""The observation store: one Parquet table with a folder per ``date``.
+"""The observation store: one Parquet table with a folder per ``date``, and time slices in those.
 
 A store has one base currency and one zone for its dates, which ``declare`` records, and one writer
-at a time.
-
-Spark replaces a day by removing its folder and then moving the new one in, so a stop in between
-would lose the day. A merge therefore first saves the days that it is about to replace in a
-journal under the store. Until the next write has finished a stopped merge, readers take those days
-from its journal.
+at a time. Files are sorted by time. So a merge looks up only the stretches of time that its batch
+touches, and rewrites only the slices in which it replaces a row; see ``slices`` and ``journal``.
 """
 
+import contextlib
 import datetime
 import logging
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from urllib.parse import quote, unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,47 +16,49 @@ from pyspark.sql import functions as F
 
 from ratelab import schemas
 from ratelab.operators import versions
-from ratelab.sources import files, snapshots
-from ratelab.sources.files import Location, OwnFolder
+from ratelab.sources import files, footers, slices, snapshots
+from ratelab.sources.files import Location
+from ratelab.sources.journal import JournaledTable
+from ratelab.sources.slices import Layout, Minute, Slice
 from ratelab.workspace import cached
 
 log = logging.getLogger(__name__)
 
 Day = datetime.date | str
 
-# A journal is a hidden folder with the rows of whole days and a marker for each step done.
-JOURNAL_PREFIX = "_journal-"
-ROWS, WRITTEN, APPLIED = "rows", "_WRITTEN", "_APPLIED"
+FILE_ORDER = ("timestamp",)
+IN_EVERY_FILE = ("currency", "rate", "timestamp")
 
 
-def read(
-    spark: SparkSession,
-    root: str,
-    days: Collection[Day] | None = None,
-    check_each_file: bool = False,
-) -> DataFrame:
+def read(spark: SparkSession, root: str, days: Collection[Day] | None = None) -> DataFrame:
     """The whole store, or only the given ``days``, whose folders alone are then listed.
 
-    A missing store is empty. One that is damaged or lacks a column fails. A table without date
-    folders and a store in the old snapshot layout are read as well; rows without ``seq`` get 0.
-
-    The columns are checked in one file, or with ``check_each_file`` in all, at the cost of a scan.
+    A missing store is empty. One with a damaged file fails, and so does one with any file whose
+    footer lacks a column. A table without date folders and a store in the old snapshot layout are
+    read as well; rows without ``seq`` get 0.
     """
-    rows = _read_folders(spark, root, days)
-    if check_each_file:
-        files.require_columns_in_each_file(rows, ("currency", "rate", "timestamp"))
-    for journal in _unfinished_journals(spark, root):
-        saved = _journal_rows(journal)
-        is_replaced = on_days(files.distinct_days(saved)).eqNullSafe(True)
-        rows = rows.where(~is_replaced).unionByName(saved)
+    layout = Layout.listed(spark, root)
+    rows = _journaled(layout).as_if_finished(_read_days(layout, days)).drop(slices.COLUMN)
     return rows if days is None else rows.where(on_days(days))
 
 
+def read_slices(layout: Layout, wanted: Collection[Slice]) -> DataFrame:
+    """The rows of some listed slices, each with its ``from_minute``."""
+    folders = sorted(layout.folder(one).path for one in wanted)
+    rows = _scan(layout.store.spark, folders, IN_EVERY_FILE, basePath=layout.store.path)
+    return rows if layout.is_sliced else rows.withColumn(slices.COLUMN, F.lit(0))
+
+
+def count(spark: SparkSession, root: str) -> DataFrame:
+    """One row with the ``total_records`` of the store, as its files' footers give them."""
+    return read(footers.counting_session(spark), root).agg(F.count("*").alias("total_records"))
+
+
 def declare(spark: SparkSession, root: str, **facts: str) -> None:
     """Record the store's ``zone`` or ``base`` if it has none yet, and refuse a different one."""
     require(spark, root, **facts)
     if unrecorded := facts.keys() - declared(spark, root).keys():
-        _prepare_to_write(spark, root)
+        writable_layout(spark, root)
         for fact in unrecorded:
             (Location(spark, root) / f"_{fact}-{quote(facts[fact], safe='')}").touch()
 
@@ -90,118 +89,147 @@ def on_days(days: Collection[Day | None]) -> Column:
     return (listed | F.col("date").isNull()) if None in days else listed
 
 
+def writable_layout(spark: SparkSession, root: str, days: Collection[str | None] = ()) -> Layout:
+    """For the store's writer: finish any stopped merge, and list the slices of some days.
+
+    A store in another layout is refused, as date folders beside it would hide its rows.
+    """
+    layout = Layout.listed(spark, root)
+    _journaled(layout).finish()
+    some_file = layout.store.first_file()
+    if some_file is not None and not some_file.path.startswith(f"{layout.store.path}/date="):
+        raise ValueError(f"{root} is not filed by date; migrate or refile it before writing to it")
+    return Layout.listed(spark, root, days)
+
+
+def create(
+    observations: DataFrame, root: str, like: DataFrame, order: Sequence[str] = FILE_ORDER
+) -> None:
+    """Write a new store. Its slices are cut to fit ``like``, much the same rows at less cost."""
+    minutes = slices.minutes_of(like)
+    empty = Layout(Location(like.sparkSession, root), True, {one.day: [] for one in minutes})
+    rows = empty.cut_for(minutes).label(observations.select(*schemas.OBSERVATION_COLUMNS))
+    files.create_partitions(rows, root, empty.columns, order)
+
+
 def append(observations: DataFrame, root: str, is_balanced: bool = False) -> None:
     """Add rows under their dates. Nothing is merged, and existing files stay untouched."""
-    _prepare_to_write(observations.sparkSession, root)
-    rows = observations.select(*schemas.OBSERVATION_COLUMNS)
-    files.append_partitions(rows, root, "date", is_balanced)
+    minutes = slices.minutes_of(observations)
+    layout = writable_layout(observations.sparkSession, root, _days(minutes))
+    _append(_with_room(layout, minutes), observations, is_balanced)
 
 
 def replace_days(observations: DataFrame, root: str) -> None:
     """Put the rows in the place of whatever the store holds for their dates."""
-    _prepare_to_write(observations.sparkSession, root)
-    files.replace_partitions(observations.select(*schemas.OBSERVATION_COLUMNS), root, "date")
+    spark = observations.sparkSession
+    with cached(observations.select(*schemas.OBSERVATION_COLUMNS)) as rows:
+        minutes = slices.minutes_of(rows)
+        layout = writable_layout(spark, root, _days(minutes)).cut_for(minutes)
+        arranged = files.arranged(_filed(layout, rows), layout.columns, FILE_ORDER)
+        files.replace_partitions(arranged, root, layout.columns, is_balanced=True)
+    nothing = files.empty_table(spark, schemas.OBSERVATION).drop("date")
+    for outdated in layout.slices() - set(map(layout.slice_of, minutes)):
+        files.write(nothing, layout.folder(outdated).path, "overwrite")
 
 
 def rewrite_days(observations: DataFrame, root: str) -> None:
-    """``replace_days`` by way of a journal, for rows that are made from the days they replace."""
-    _prepare_to_write(observations.sparkSession, root)
-    journal = _write_journal(observations.select(*schemas.OBSERVATION_COLUMNS), root)
-    _apply(journal.location, root)
-    journal.remove(WRITTEN)
+    """Thin days out by way of a journal. The rows must keep one for each time stored there."""
+    minutes = slices.minutes_of(observations)
+    layout = writable_layout(observations.sparkSession, root, _days(minutes)).cut_for(minutes)
+    _journaled(layout).rewrite(layout.label(observations.select(*schemas.OBSERVATION_COLUMNS)))
 
 
 def upsert(observations: DataFrame, root: str) -> list[str]:
     """Merge rows in, the highest ``seq`` per currency and timestamp winning; return their days.
 
-    On equal ``seq`` the incoming row wins. Only a day on which a stored row is replaced is
-    rewritten. A day that merely gains rows is appended to, and a replayed batch writes nothing.
+    On equal ``seq`` the incoming row wins. Only a slice in which a stored row is replaced is
+    rewritten. One that merely gains rows is appended to, and a replayed batch writes nothing.
     """
-    spark = observations.sparkSession
-    _prepare_to_write(spark, root)
-    incoming = versions.last_writes(observations.select(*schemas.OBSERVATION_COLUMNS))
-    stored_days = filed_days(spark, root)
-    if not stored_days:
-        files.append_partitions(incoming, root, "date")
-        return filed_days(spark, root)
-    with cached(incoming):
-        days = files.distinct_days(incoming)
-        if shared := set(days) & set(stored_days):
-            _merge(incoming, read(spark, root, shared), root)
-        elif days:
-            files.append_partitions(incoming, root, "date")
-        return days
-
-
-def _read_folders(spark: SparkSession, root: str, days: Collection[Day] | None) -> DataFrame:
-    wanted = None if days is None else {str(day) for day in days}
-    if stored := filed_days(spark, root):
-        chosen = [day for day in stored if wanted is None or day in wanted]
-        folders, options = files.partition_folders(root, "date", chosen), {"basePath": root}
-    elif snapshots.stored_days(spark, root):
-        return snapshots.read(spark, root, wanted).drop("snapshot")
-    else:
-        folders, options = [root] if Location(spark, root).has_data() else [], {}
-    if not folders:
-        return files.empty_table(spark, schemas.OBSERVATION)
+    keyed = observations.select(*schemas.OBSERVATION_COLUMNS).dropna(subset=[*versions.KEY])
+    minutes = slices.minutes_of(keyed)
+    layout = writable_layout(observations.sparkSession, root, _days(minutes))
+    incoming = versions.last_writes(keyed)
+    if shared := layout.slices() & set(map(layout.slice_of, minutes)):
+        with cached(incoming):
+            _merge(incoming, read_slices(layout, shared), slices.during(minutes), layout)
+    elif minutes:
+        _append(layout.cut_for(minutes), incoming)
+    return _days(minutes)
+
+
+def _merge(incoming: DataFrame, stored: DataFrame, at_their_times: Column, layout: Layout) -> None:
+    """Write the journal, then append, and only then replace the files that both are read from."""
+    beside = versions.beside_stored(incoming, stored.where(at_their_times))
+    with cached(layout.label(beside.where(versions.changes_the_store()))) as changes:
+        replaces = F.col("old_seq").isNotNull()
+        changed = slices.minutes_of(changes, replaces)
+        rewritten = {layout.slice_of(minute) for minute in changed if minute.has_replacement}
+        extended = set(map(layout.slice_of, changed)) - rewritten
+        root = layout.store.path
+        log.info("%s: rewriting %d slices, appending to %d", root, len(rewritten), len(extended))
+        grown = _with_room(layout, changed, rewritten)
+        with contextlib.ExitStack() as journal:
+            if rewritten:
+                kept = stored.join(changes.where(replaces), list(versions.KEY), "anti")
+                whole = kept.unionByName(changes.select(stored.columns))
+                relabelled = grown.label(whole.where(slices.among(rewritten)))
+                journal.enter_context(_journaled(layout).rewriting(relabelled))
+            if extended:
+                _append(grown, changes.where(slices.among(extended)))
 
-    first_folder = spark.read.options(**options).parquet(folders[0])
-    files.require_columns(first_folder, schemas.SNAPSHOT_COLUMNS, root)
-    rows = files.read(spark, schemas.OBSERVATION, *([root] if days is None else folders), **options)
-    return rows.select(*schemas.SNAPSHOT_COLUMNS, F.coalesce("seq", F.lit(0)).alias("seq"))
 
+def _with_room(layout: Layout, added: list[Minute], rewritten: Collection[Slice] = ()) -> Layout:
+    """Cut the slices that the added rows would overfill. Only ``rewritten`` ones may move rows."""
+    crowded = layout.crowded(added)
+    stored = slices.minutes_of(read_slices(layout, crowded)) if crowded else []
+    moving = [minute for minute in stored if layout.slice_of(minute) in rewritten]
+    staying = [minute for minute in stored if layout.slice_of(minute) not in rewritten]
+    return layout.cut_for(added + moving, staying)
 
-def _prepare_to_write(spark: SparkSession, root: str) -> None:
-    """Finish any stopped merge, and refuse a store in another layout.
 
-    Date folders written beside another layout would hide that layout's rows from readers.
-    """
-    for journal in _unfinished_journals(spark, root):
-        log.warning("finishing the stopped merge in %s", journal.path)
-        _apply(journal, root)
-    store = Location(spark, root)
-    if store.has_data() and not store.names("date=*"):
-        raise ValueError(f"{root} is not filed by date; migrate or refile it before writing to it")
+def _append(layout: Layout, rows: DataFrame, is_balanced: bool = False) -> None:
+    filed = _filed(layout, rows)
+    balanced = filed if is_balanced else files.balanced(filed, layout.columns)
+    ordered = balanced.sortWithinPartitions(*layout.columns, *FILE_ORDER)
+    files.append_partitions(ordered, layout.store.path, layout.columns, is_balanced=True)
 
 
-def _merge(incoming: DataFrame, stored: DataFrame, root: str) -> None:
-    """Write the journal, then append, and only then replace the files that both are read from."""
-    changes = versions.beside_stored(incoming, stored).where(versions.changes_the_store())
-    with cached(changes):
-        replaces = F.col("old_seq").isNotNull()
-        per_day = changes.groupBy(F.col("date").cast("string")).agg(F.max(replaces)).collect()
-        rewritten = [day for day, has_replacement in per_day if has_replacement]
-        extended = [day for day, has_replacement in per_day if not has_replacement]
-        log.info("%s: rewriting %d days, appending to %d", root, len(rewritten), len(extended))
-        winners = changes.select(*schemas.OBSERVATION_COLUMNS)
-        if rewritten:
-            kept = stored.join(changes.where(replaces), list(versions.KEY), "anti")
-            journal = _write_journal(kept.unionByName(winners).where(on_days(rewritten)), root)
-        if extended:
-            files.append_partitions(winners.where(on_days(extended)), root, "date")
-    if rewritten:
-        _apply(journal.location, root)
-        journal.remove(WRITTEN)
-
-
-def _write_journal(whole_days: DataFrame, root: str) -> OwnFolder:
-    journal = OwnFolder(Location(whole_days.sparkSession, root), JOURNAL_PREFIX)
-    files.write(whole_days, (journal.location / ROWS).path)
-    (journal.location / WRITTEN).touch()
-    return journal
-
-
-def _unfinished_journals(spark: SparkSession, root: str) -> list[Location]:
-    """The journals that were written in full but whose merge did not get to its end."""
-    store = Location(spark, root)
-    journals = (store / name for name in store.names(f"{JOURNAL_PREFIX}*"))
-    return [one for one in journals if (one / WRITTEN).exists() and not (one / APPLIED).exists()]
-
-
-def _journal_rows(journal: Location) -> DataFrame:
-    return files.read(journal.spark, schemas.OBSERVATION, (journal / ROWS).path)
-
-
-def _apply(journal: Location, root: str) -> None:
-    files.replace_partitions(_journal_rows(journal), root, "date")
-    (journal / APPLIED).touch()
+def _filed(layout: Layout, rows: DataFrame) -> DataFrame:
+    rows = rows.select(*schemas.OBSERVATION_COLUMNS)
+    return layout.label(rows) if layout.is_sliced else rows
+
+
+def _journaled(layout: Layout) -> JournaledTable:
+    schema = schemas.FILED_OBSERVATION if layout.is_sliced else schemas.OBSERVATION
+    return JournaledTable(layout.store.spark, layout.store.path, schema, layout.columns, FILE_ORDER)
+
+
+def _days(minutes: list[Minute]) -> list[str | None]:
+    return sorted({minute.day for minute in minutes}, key=str)
+
+
+def _read_days(layout: Layout, days: Collection[Day] | None) -> DataFrame:
+    spark, root = layout.store.spark, layout.store.path
+    wanted = None if days is None else {str(day) for day in days}
+    if stored := filed_days(spark, root):
+        chosen = files.partition_folders(root, "date", sorted((wanted or set()) & set(stored)))
+        return _scan(spark, [root] if days is None else chosen, IN_EVERY_FILE, basePath=root)
+    if snapshots.stored_days(spark, root):
+        return snapshots.read(spark, root, wanted).drop("snapshot")
+    has_data = layout.store.has_data()
+    rows = _scan(spark, [root] if has_data else [], schemas.SNAPSHOT_COLUMNS)
+    if has_data and not rows.inputFiles():
+        raise ValueError(f"{root} holds something other than a store")
+    return rows
+
+
+def _scan(
+    spark: SparkSession, folders: Sequence[str], required: Sequence[str], **options: str
+) -> DataFrame:
+    if folders:
+        rows = files.read(spark, schemas.FILED_OBSERVATION, *folders, **options)
+        footers.require_columns(rows, required)
+    else:
+        rows = files.empty_table(spark, schemas.FILED_OBSERVATION)
+    seq = F.coalesce("seq", F.lit(0)).alias("seq")
+    return rows.select(*schemas.SNAPSHOT_COLUMNS, seq, slices.COLUMN)

@@ -1,8 +1,8 @@
 """Saved tables that follow a stream.
 
-A table with one row per currency, or per watched currency and hour, is a streaming aggregate that
-is saved anew after each batch. A table that grows with both currencies and time is filed by date,
-and a batch redoes only the days that it touches.
+The models and the providers' gaps are streaming aggregates that are saved anew after each batch.
+The latest rates lie in parts by currency, and a table that grows with both currencies and time is
+filed by date. Of those, a batch redoes only the parts or days that it touches.
 """
 
 from collections.abc import Collection, Sequence
@@ -15,16 +15,28 @@ from ratelab import defaults, schemas
 from ratelab.functions.times import utc_day, utc_hour
 from ratelab.jobs import ingest
 from ratelab.operators import daily, profile, reconcile, records, trend
-from ratelab.sources import files, store
+from ratelab.sources import files, latest, store
 from ratelab.streaming import batches
 
 
 def keep_latest_rates(
-    quote_records: DataFrame, output: str, checkpoint: str, every: str | None = None
+    quote_records: DataFrame,
+    output: str,
+    checkpoint: str,
+    every: str | None = None,
+    n_parts: int = latest.N_PARTS,
 ) -> StreamingQuery:
-    """Each currency's newest valid quote."""
-    latest = profile.latest(records.valid(quote_records).drop("date"))
-    return _keep_aggregate(latest, output, checkpoint, every)
+    """Each currency's newest valid quote; read it with ``sources.latest.read``.
+
+    The aggregate hands over only the currencies of each batch, and only the parts of the table in
+    which one of them has changed are written.
+    """
+
+    def save(updated: DataFrame, _: int) -> None:
+        latest.update(updated, output, n_parts)
+
+    newest = profile.latest(records.valid(quote_records).drop("date"))
+    return batches.start(newest, save, checkpoint, every, output_mode="update")
 
 
 def keep_trend_models(

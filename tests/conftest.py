@@ -1,10 +1,12 @@
 import contextlib
+import functools
 import os
 
 import pytest
 from pyspark.sql import SparkSession
 
 from ratelab.operators.joins import BROADCAST_SETTING
+from ratelab.sources import slices
 from tests import odd_tables
 
 
@@ -48,6 +50,18 @@ def _setting(spark, key, value):
         spark.conf.unset(key)
 
 
+@pytest.fixture
+def setting(spark):
+    return functools.partial(_setting, spark)
+
+
+@pytest.fixture
+def slices_of_four_rows(spark):
+    """Cut a store's days as those with millions of rows are cut."""
+    with _setting(spark, slices.SIZE_SETTING, "4"):
+        yield
+
+
 @pytest.fixture
 def nothing_broadcast(spark):
     """Take the paths that tables too large for a broadcast would take."""

@@ -13,7 +13,7 @@ from pyspark.errors import PySparkException
 from ratelab import schemas
 from ratelab.jobs import forecast, ingest, maintenance
 from ratelab.operators import profile
-from ratelab.sources import files, snapshots, store
+from ratelab.sources import files, journal, snapshots, store
 from tests.building import arrow_table, at, data_files, day, frame, observations, responses, rows_of
 
 SPARK_FAILURE = (Py4JJavaError, PySparkException)
@@ -55,7 +55,7 @@ def test_a_missing_or_empty_store_reads_as_empty(spark, tmp_path):
 
 def test_a_damaged_store_fails(spark, root):
     # Deliberately not Parquet.
-    with open(f"{root}/date={day(1)}/part-damaged.parquet", "wb") as damaged:
+    with open(f"{root}/date={day(1)}/from_minute=0/part-damaged.parquet", "wb") as damaged:
         damaged.write(b"no footer here")
     with pytest.raises(SPARK_FAILURE):
         store.read(spark, root).collect()
@@ -83,13 +83,13 @@ def test_the_old_layout_can_be_read_but_not_written_to(spark, tmp_path):
 
 def test_a_folder_of_something_else_is_not_mistaken_for_an_empty_store(spark, tmp_path):
     (tmp_path / "reports").mkdir()
-    with pytest.raises(SPARK_FAILURE):
+    with pytest.raises(ValueError, match="something other than a store"):
         store.read(spark, str(tmp_path))
 
 
 def test_one_day_is_read_from_its_folder_alone(spark, root):
     one_day = store.read(spark, root, [day(1), day(30)])
-    assert [path.split("/")[-2] for path in one_day.inputFiles()] == ["date=2024-01-02"]
+    assert [path.split("/")[-3] for path in one_day.inputFiles()] == ["date=2024-01-02"]
     assert rows_of(one_day) == [("EUR", 0.91, at(1), day(1), 4)]
 
 
@@ -115,7 +115,7 @@ def test_a_merge_rewrites_only_days_with_a_replaced_row(spark, root):
     assert not before[0].keys() & files_of(root, 0).keys()
     assert before[1].items() < files_of(root, 1).items()
     assert before[2] == files_of(root, 2)
-    assert not [name for name in os.listdir(root) if name.startswith(store.JOURNAL_PREFIX)]
+    assert not [name for name in os.listdir(root) if name.startswith(journal.PREFIX)]
 
     merged = data_files(root)
     store.upsert(observations(spark, batch), root)
@@ -154,6 +154,7 @@ def test_a_merge_stopped_while_swapping_a_day_loses_nothing(spark, root, tmp_pat
 def test_what_a_killed_write_left_behind_is_not_published_by_the_next(spark, root):
     # Made up for the test: the output of a finished task whose job never got to commit it.
     leftover = Path(root, "_temporary/0/task_202401010000000000_0001_m_000000", f"date={day(3)}")
+    leftover /= "from_minute=0"
     leftover.mkdir(parents=True)
     row = ("GBP", 0.78, at(3), 7)
     schema = "currency string, rate double, timestamp timestamp, seq bigint"
@@ -273,7 +274,7 @@ def test_migration_of_missing_and_damaged_roots(spark, tmp_path):
 
 def test_one_file_without_a_column_fails_the_daily_forecast(spark, root, tmp_path):
     partial = arrow_table([("GBP", at(1), 8)], "currency string, timestamp timestamp, seq bigint")
-    pq.write_table(partial, f"{root}/date={day(1)}/part-zzz.parquet")
+    pq.write_table(partial, f"{root}/date={day(1)}/from_minute=0/part-zzz.parquet")
     with pytest.raises(ValueError, match="part-zzz.parquet lacks the columns rate"):
         forecast.forecast_days(spark, root, f"{tmp_path}/runs", [day(1)])
 
