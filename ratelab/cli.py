@@ -13,9 +13,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from ratelab import defaults, plans, schemas
-from ratelab.jobs import cycle, forecast, ingest, maintenance, publish, verify
+from ratelab.jobs import cycle, forecast, ingest, maintenance, publish, recover, verify
 from ratelab.operators import late_quotes, payloads, polls, reconcile, records
-from ratelab.sources import landing, raw_zone
+from ratelab.sources import landing, latest, raw_zone
 from ratelab.streaming import live_tables, loops
 
 SESSION_SETTINGS = {
@@ -52,6 +52,7 @@ OPTIONS = {
     "days": {"type": _day, "nargs": "+", "help": "the days to redo; all if not given"},
     "dates": {"type": _day, "nargs": "+", "required": True, "help": "the dates to compact"},
     "append": {"action": "store_true", "help": "append without merging"},
+    "parts": {"type": int, "help": "how many parts a new table of latest rates is kept in"},
     "every": {"help": "the interval between batches"},
     "drain": {"action": "store_true", "help": "process what has landed, then stop"},
     "output": {"help": "a new folder to save the result in, instead of printing it"},
@@ -95,6 +96,24 @@ def run_ingest_quotes(
     job(landing.read(spark, quotes, schemas.QUOTE_RECORD, file_format), store, rejects, zone)
 
 
+@command("recover")
+def run_recover(
+    spark,
+    rejects,
+    store,
+    ledger,
+    *,
+    base=defaults.BASE,
+    symbols=defaults.SYMBOLS,
+    zone=defaults.ZONE,
+    since=None,
+):
+    """Repair quarantined quotes that were only badly written, and merge them into the store."""
+    counts = recover.recover_quotes(spark, rejects, store, ledger, base, symbols, zone, since)
+    for reason, n in sorted(counts.items()):
+        print(f"{reason:20}{n:12,}")
+
+
 @command("preview")
 def run_preview(spark, quotes, *, zone=defaults.ZONE, file_format="parquet"):
     """Print the first landed quote records as they would be stored."""
@@ -341,11 +360,18 @@ def run_stream_forecast(
 
 @command("stream-latest")
 def run_stream_latest(
-    spark, quotes, table, checkpoint, *, file_format="parquet", every=defaults.INGEST_INTERVAL
+    spark,
+    quotes,
+    table,
+    checkpoint,
+    *,
+    parts=latest.N_PARTS,
+    file_format="parquet",
+    every=defaults.INGEST_INTERVAL,
 ):
     """Keep a table of each currency's newest quote."""
     stream = landing.stream(spark, quotes, schemas.QUOTE_RECORD, file_format)
-    live_tables.keep_latest_rates(stream, table, checkpoint, every).awaitTermination()
+    live_tables.keep_latest_rates(stream, table, checkpoint, every, parts).awaitTermination()
 
 
 @command("stream-bars")
@@ -369,7 +395,7 @@ def run_stream_bars(
 @command("stream-models")
 def run_stream_models(spark, observations, table, checkpoint, *, every=defaults.INGEST_INTERVAL):
     """Keep each currency's line current while observations are appended."""
-    stream = landing.stream(spark, observations, schemas.OBSERVATION)
+    stream = landing.stream(spark, observations, schemas.FILED_OBSERVATION)
     live_tables.keep_trend_models(stream, table, checkpoint, every).awaitTermination()
 
 
@@ -378,7 +404,7 @@ def run_stream_profile(
     spark, observations, tallies, table, checkpoint, *, every=defaults.INGEST_INTERVAL
 ):
     """Keep each day's profile current while observations are appended."""
-    stream = landing.stream(spark, observations, schemas.OBSERVATION)
+    stream = landing.stream(spark, observations, schemas.FILED_OBSERVATION)
     live_tables.keep_day_profiles(stream, tallies, table, checkpoint, every).awaitTermination()
 
 

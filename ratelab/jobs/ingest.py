@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ratelab import defaults
 from ratelab.functions.times import local_day
-from ratelab.operators import payloads, records, versions
+from ratelab.operators import outcomes, payloads, records, versions
 from ratelab.operators.payloads import CONVERSIONS, RATES
 from ratelab.session import run_together
 from ratelab.sources import files, quarantine, raw_zone, store
@@ -45,15 +45,13 @@ def ingest_screened(
     """``ingest_responses`` for responses that have been through ``payloads.screen``."""
     store.declare(screened.sparkSession, store_root, zone=zone)
     with cached(screened):
-        # Counting also decodes the bodies once, before the two writers ask for them.
-        outcomes = payloads.outcomes(screened)
-        log.info("responses for %s: %s", store_root, outcomes)
-        days, _ = run_together(
-            screened.sparkSession,
-            lambda: store.upsert(payloads.accepted(screened, zone), store_root),
-            lambda: quarantine.add_responses(payloads.rejected(screened), rejects_root),
-        )
-    return days
+        # This also decodes the bodies once, before the two writers ask for them.
+        counts = outcomes.of_batch(screened)
+        log.info("responses for %s: %s", store_root, counts)
+        writes = [lambda: store.upsert(payloads.accepted(screened, zone), store_root)]
+        if outcomes.has_rejects(counts):
+            writes += [lambda: quarantine.add_responses(payloads.rejected(screened), rejects_root)]
+        return run_together(screened.sparkSession, *writes)[0]
 
 
 def preview_responses(
@@ -116,7 +114,9 @@ def load_conversions(
     """Archive the second provider's responses and append their quotes to a processed zone.
 
     Nothing is replaced. A response that an earlier load has processed is not processed again.
+    Like a store, the zone holds one base and refuses any other.
     """
+    store.declare(responses.sparkSession, processed_root, base=base, zone="UTC")
     wanted = payloads.once_each(payloads.with_base(responses, base))
     screened = payloads.screen(wanted, CONVERSIONS)
     raw_zone.archive(responses, raw_root)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ratelab import defaults, schemas
 from ratelab.functions.times import utc_day
-from ratelab.operators import failover, payloads
+from ratelab.operators import failover, outcomes, payloads
 from ratelab.operators.payloads import CONVERSIONS
 from ratelab.session import run_together
 from ratelab.sources import files, quarantine, store
@@ -41,7 +41,7 @@ def publish_hourly_rates(
         responses = responses.where(F.col("fetched_at") >= start)
     screened = payloads.screen(responses, CONVERSIONS)
     with cached(screened):
-        log.info("responses for %s: %s", table_root, payloads.outcomes(screened))
+        log.info("responses for %s: %s", table_root, outcomes.of_batch(screened))
         hourly = failover.hourly_rates(stored, payloads.accepted(screened))
         dated = hourly.withColumn("date", utc_day("hour_start"))
         run_together(

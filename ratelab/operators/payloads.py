@@ -32,6 +32,9 @@ class Feed:
 RATES = Feed(provider="a", member="rates", timed=True)
 CONVERSIONS = Feed(provider="b", member="conversion_rates", timed=False)
 
+# Why a response can be rejected, in the order in which it is checked.
+REASONS = ("malformed_json", "missing_rates", "missing_symbol", "missing_timestamp", "bad_rate")
+
 # How many of the newest responses are tried before all of them are.
 RECENT_RESPONSES = 256
 
@@ -58,13 +61,13 @@ def with_base(payloads: DataFrame, base: str = defaults.BASE) -> DataFrame:
 
 def decode(payloads: DataFrame, feed: Feed) -> DataFrame:
     """Add ``well_formed``, the quote ``timestamp`` and the map ``rates``, null where unusable."""
-    decoded = _with_fields(payloads, _reading(decode_body, feed.member))
+    decoded = with_reading(payloads, decode_body, feed)
     return decoded.withColumn("timestamp", feed.quote_time()).drop("epoch")
 
 
 def outline(payloads: DataFrame, feed: Feed) -> DataFrame:
     """Add the quote ``timestamp`` and whether the response is ``good``, reading no rates."""
-    outlined = _with_fields(payloads, _reading(outline_body, feed.member))
+    outlined = with_reading(payloads, outline_body, feed)
     return (
         outlined.withColumn("timestamp", feed.quote_time())
         .withColumn("good", F.col("has_rates") & F.col("timestamp").isNotNull())
@@ -86,7 +89,7 @@ def screen(payloads: DataFrame, feed: Feed, symbols: Sequence[str] | None = None
     """Decode the responses, keep the wanted ``symbols`` and name the ``reason`` of a rejection.
 
     Without a symbol list every code is wanted. With one, a response must hold a rate for at least
-    one of them. Only rejected responses keep their body.
+    one of them. Only responses with something to reject keep their body.
     """
     decoded = decode(payloads, feed)
     rates = F.col("rates")
@@ -102,18 +105,14 @@ def screen(payloads: DataFrame, feed: Feed, symbols: Sequence[str] | None = None
             .when(untimed, "missing_timestamp")
             .when(F.array_max(F.map_values(rates)).isNull(), "bad_rate")
         )
+    has_bad_entry = F.exists(F.map_values(rates), lambda rate: rate.isNull())
     return (
         decoded.withColumn("reason", reason)
-        .withColumn("body", F.when(F.col("reason").isNotNull(), F.col("body")))
+        .withColumn("body", F.when(F.col("reason").isNotNull() | has_bad_entry, F.col("body")))
         .drop("well_formed")
     )
 
 
-def outcomes(screened: DataFrame) -> dict[str, int]:
-    """How many responses were ``accepted``, and how many rejected for each reason."""
-    return dict(screened.groupBy(F.coalesce("reason", F.lit("accepted"))).count().collect())
-
-
 def accepted(screened: DataFrame, zone: str = defaults.ZONE) -> DataFrame:
     """The observations of the screened responses, dated by the calendar of ``zone``."""
     return (
@@ -125,15 +124,19 @@ def accepted(screened: DataFrame, zone: str = defaults.ZONE) -> DataFrame:
 
 
 def rejected(screened: DataFrame) -> DataFrame:
-    """One row per rejected response, and one per entry rejected alone from an accepted one."""
+    """One row per rejected response, and one per entry rejected alone from an accepted one.
+
+    A body is kept once, with the first of its rejected entries.
+    """
     bad_codes = F.map_keys(F.map_filter("rates", lambda _, rate: rate.isNull()))
     whole_response = F.array(F.lit(None).cast("string"))
     codes = F.when(F.col("reason").isNull(), bad_codes).otherwise(whole_response)
-    return screened.select(
+    rejects = screened.where(F.col("reason").isNotNull() | F.col("body").isNotNull()).select(
         *schemas.ENVELOPE_COLUMNS,
-        F.explode(codes).alias("currency"),
+        F.posexplode(codes).alias("place", "currency"),
         F.coalesce("reason", F.lit("bad_rate")).alias("reason"),
     )
+    return rejects.withColumn("body", F.when(F.col("place") == 0, F.col("body"))).drop("place")
 
 
 def count_quotes(payloads: DataFrame, feed: Feed) -> DataFrame:
@@ -191,19 +194,19 @@ def rebase(payloads: DataFrame, feed: Feed, base: str = defaults.BASE) -> DataFr
     )
 
 
-@functools.cache
-def _reading(read: Callable[[Column, str], Column], member: str) -> Column:
-    """These expressions take thousands of calls into the JVM to build, so each is built once."""
-    return read(F.col("body"), member)
-
-
-def _with_fields(rows: DataFrame, struct: Column) -> DataFrame:
-    """Spread a costly struct into columns.
+def with_reading(rows: DataFrame, read: Callable[[Column, str], Column], feed: Feed) -> DataFrame:
+    """Add the fields of the struct that one of the functions in ``bodies`` makes of each body.
 
     Going through a generator keeps Spark from copying the expression into later filters, which
     would parse every body once more for each mention.
     """
-    return rows.select("*", F.inline(F.array(struct)))
+    return rows.select("*", F.inline(F.array(_reading(read, feed.member))))
+
+
+@functools.cache
+def _reading(read: Callable[[Column, str], Column], member: str) -> Column:
+    """These expressions take thousands of calls into the JVM to build, so each is built once."""
+    return read(F.col("body"), member)
 
 
 def _each_entry() -> Column:

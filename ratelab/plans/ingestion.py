@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ratelab import defaults, schemas
 from ratelab.functions.times import snapshot_label
-from ratelab.jobs import cycle, ingest
+from ratelab.jobs import cycle, ingest, recover
 from ratelab.operators import payloads, records
 from ratelab.operators.payloads import CONVERSIONS, RATES
 from ratelab.plans import inputs
@@ -52,6 +52,20 @@ def quarantine_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def recover_quarantined_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The store of every currency once its quarantine is repaired, the rows won back marked."""
+    folder = _ingested_and_recovered(spark, data_dir)
+    return recover.read_marked(spark, f"{folder}/store", f"{folder}/ledger")
+
+
+def recovery_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many entries each kind of repair won back, and how much stays lost for each reason."""
+    ledger = quarantine.read_attempts(spark, f"{_ingested_and_recovered(spark, data_dir)}/ledger")
+    return ledger.groupBy("reason", "repairs").agg(
+        F.count_distinct("seq").alias("n_responses"), F.count("currency").alias("n_entries")
+    )
+
+
 def append_conversions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The second provider's quotes after two loads into a processed zone, per day and currency."""
     folder = new_folder(spark, "conversions")
@@ -105,13 +119,13 @@ def replay_raw_zone(
 
 def decode_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per response of the first provider and quoted code; bad values show as null."""
-    responses = payloads.once_each(tables.read(spark, data_dir, "rate_payloads"))
+    responses = inputs.responses(spark, data_dir, once_each=True)
     return payloads.entries(responses, RATES).drop("fetched_at")
 
 
 def decode_conversions(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per response of the second provider and quoted code; bad values show as null."""
-    responses = payloads.once_each(tables.read(spark, data_dir, "conversion_payloads"))
+    responses = inputs.conversions(spark, data_dir, once_each=True)
     return payloads.entries(responses, CONVERSIONS).drop("timestamp")
 
 
@@ -136,3 +150,12 @@ def preview_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 def preview_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first rows that the hourly ingest would make of the landed responses."""
     return ingest.preview_responses(tables.read(spark, data_dir, "rate_payloads"))
+
+
+def _ingested_and_recovered(spark: SparkSession, data_dir: str) -> str:
+    folder = new_folder(spark, "recovery")
+    store_root, rejects_root = f"{folder}/store", f"{folder}/rejects"
+    responses = inputs.responses(spark, data_dir)
+    ingest.ingest_responses(responses, store_root, rejects_root, symbols=None)
+    recover.recover_quotes(spark, rejects_root, store_root, f"{folder}/ledger", symbols=None)
+    return folder

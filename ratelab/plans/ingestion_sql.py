@@ -6,6 +6,7 @@ from ratelab.plans.shared_sql import (
     INGESTED,
     NEWEST_QUOTES,
     RECORDS,
+    last_writes,
     line_at,
     lines,
 )
@@ -33,6 +34,47 @@ SELECT a.seq, a.fetched_at, status_code, body,
 FROM a LEFT JOIN a_entries e ON e.seq = a.seq AND e.currency = 'IDR'
 WHERE a.base = 'USD' AND reason IS NOT NULL"""
 
+# ``lenient``: every entry of a USD response, with the time and the rate that a repair would give.
+_LENIENT = rf"""{FEED_A}, times AS (
+    SELECT seq, timestamp AS strict_time, m.value ->> '$' AS text,
+           CASE WHEN epoch BETWEEN 1000000000000 AND 9999999999999
+                THEN make_timestamp(epoch // 1000 * 1000000) END AS from_millis,
+           try_strptime(text, '%Y-%m-%dT%H:%M:%SZ') AS parsed,
+           CASE WHEN strftime(parsed, '%Y-%m-%dT%H:%M:%SZ') = text AND year(parsed) >= 1970
+                THEN parsed END AS from_text
+    FROM a LEFT JOIN (FROM a_members WHERE key = 'timestamp') m USING (seq)
+    WHERE base = 'USD' AND rates IS NOT NULL),
+lenient AS (
+    SELECT seq, currency, coalesce(strict_time, from_millis, from_text) AS timestamp,
+           CASE WHEN regexp_full_match(v.text, '[0-9]+,([0-9][0-9]?|[0-9]{{4,}})')
+                THEN nullif(try_cast(replace(v.text, ',', '.') AS DOUBLE), 'inf') END AS from_comma,
+           coalesce(e.rate, from_comma) AS rate,
+           concat_ws(',', CASE WHEN from_millis IS NOT NULL THEN 'milliseconds' END,
+                     CASE WHEN from_text IS NOT NULL THEN 'iso_time' END,
+                     CASE WHEN from_comma IS NOT NULL THEN 'decimal_comma' END) AS repairs
+    FROM times LEFT JOIN (a_entries e JOIN a_values v USING (seq, currency)) USING (seq))"""
+
+RECOVER_QUARANTINED_QUOTES = f"""
+WITH {_LENIENT}, quotes AS (
+    SELECT currency, rate, timestamp, timestamp::DATE AS date, seq, repairs <> '' AS recovered
+    FROM lenient WHERE rate IS NOT NULL)
+{last_writes("quotes")}"""
+
+RECOVERY_OUTCOMES = f"""
+WITH {_LENIENT}, ledger AS (
+    SELECT seq, CASE WHEN timestamp IS NOT NULL THEN currency END AS code,
+           CASE WHEN timestamp IS NULL THEN 'missing_timestamp'
+                WHEN currency IS NULL THEN 'missing_symbol'
+                WHEN rate IS NULL THEN 'bad_rate' ELSE 'recovered' END AS reason,
+           CASE WHEN reason = 'recovered' THEN repairs END AS taken
+    FROM lenient
+    WHERE timestamp IS NULL OR repairs <> '' OR (currency IS NOT NULL AND rate IS NULL)
+    UNION ALL
+    SELECT seq, NULL, if(document IS NULL, 'malformed_json', 'missing_rates'), NULL
+    FROM a WHERE base = 'USD' AND rates IS NULL)
+SELECT reason, taken AS repairs, count(DISTINCT seq) AS n_responses, count(code) AS n_entries
+FROM ledger GROUP BY ALL"""
+
 APPEND_CONVERSIONS = f"""
 WITH {FEED_B}
 SELECT fetched_at::DATE AS date, currency, count(*) AS n_rows, min(rate) AS min_rate,

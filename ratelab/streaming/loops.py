@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ratelab import defaults
 from ratelab.jobs import forecast, ingest
-from ratelab.operators import payloads, trend
+from ratelab.operators import outcomes, payloads, trend
 from ratelab.sources import store
 from ratelab.streaming import batches
 
@@ -25,7 +25,7 @@ def keep_ingesting(
     """Merge the first provider's responses into the store as they land.
 
     The store is the only state. Streaming deduplication would not do: it keeps a key's first row,
-    and here the highest ``seq`` must win.
+    and here the highest ``seq`` must win. Each batch's progress has its ``operators.outcomes``.
     """
 
     def handle(batch: DataFrame, _: int) -> None:
@@ -33,7 +33,7 @@ def keep_ingesting(
 
     store.declare(responses.sparkSession, store_root, base=base, zone=zone)
     screened = payloads.screen(payloads.with_base(responses, base), payloads.RATES, symbols)
-    return batches.start(screened, handle, checkpoint, every)
+    return batches.start(outcomes.observed(screened), handle, checkpoint, every)
 
 
 def keep_forecasting(
@@ -46,11 +46,14 @@ def keep_forecasting(
     zone: str = defaults.ZONE,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Store quotes as they land and redo the daily forecast of each day that they fall on."""
+    """Store quotes as they land and redo the daily forecast of each day that they fall on.
+
+    A batch costs what it touches: the other time slices of its days count by their saved totals.
+    """
     trend.check_horizon(horizon)
 
     def handle(batch: DataFrame, _: int) -> None:
         days = ingest.ingest_records(batch, store_root, rejects_root, zone)
-        forecast.forecast_days(batch.sparkSession, store_root, runs_root, days, horizon)
+        forecast.refresh_days(batch.sparkSession, store_root, runs_root, days, horizon)
 
     return batches.start(quote_records, handle, checkpoint, every)

@@ -1,5 +1,6 @@
 """Streams end at the batch result through late rows, corrections, failures and restarts."""
 
+import collections
 import itertools
 import os
 
@@ -9,8 +10,8 @@ from pyspark.errors import StreamingQueryException
 
 from ratelab import schemas
 from ratelab.jobs import forecast
-from ratelab.operators import daily
-from ratelab.sources import files, landing, quarantine, runs, store, tables
+from ratelab.operators import daily, outcomes
+from ratelab.sources import files, landing, latest, quarantine, runs, store, tables
 from ratelab.streaming import batches, live_tables, loops, playback
 from tests.building import arrow_table, at, data_files, day, envelope, epoch, rows_of, series
 from tests.test_ingest import LANDED, STORED_IDR
@@ -67,6 +68,21 @@ def test_ingest_through_a_failure_an_outdated_write_and_empty_batches(spark, tmp
     assert rows_of(rejects, "seq") == [(seq,) for seq in range(5, 10)]
 
 
+def test_a_streams_progress_counts_what_it_quarantines(spark, tmp_path):
+    landed = Landing(spark, tmp_path / "landing", schemas.ENVELOPE)
+    paths = folders(tmp_path, "store", "rejects")
+    query = loops.keep_ingesting(landed.drop(LANDED[:5] + LANDED[1:5], LANDED[5:]), *paths)
+    query.awaitTermination()
+
+    by_batch = outcomes.of_stream(query)
+    counts = sum(map(collections.Counter, by_batch.values()), collections.Counter())
+    rejects = rows_of(quarantine.read_responses(spark, paths[1]), "seq", "currency", "reason")
+    held = {(seq, reason if code is None else "partly_accepted") for seq, code, reason in rejects}
+    assert len(by_batch) == 2 and counts.pop("accepted") == 9
+    assert counts == collections.Counter(outcome for _, outcome in held)
+    assert len(counts) == 4
+
+
 def test_a_correction_revises_its_own_run_even_in_a_replayed_batch(spark, tmp_path, monkeypatch):
     landed = Landing(spark, tmp_path / "landing", schemas.QUOTE_RECORD)
     paths = folders(tmp_path, "store", "rejects", "runs")
@@ -155,13 +171,41 @@ def test_a_replayed_batch_restores_the_bars_that_its_stop_lost(spark, tmp_path,
 def test_only_a_newer_quote_or_a_correction_moves_the_latest_rate(spark, tmp_path):
     landed = Landing(spark, tmp_path / "landing", schemas.QUOTE_RECORD)
     paths = folders(tmp_path, "latest")
-    for delivery, latest in (
+    for delivery, newest in (
         ([(5, "EUR", 1.0, epoch(1))], ("EUR", 1.0, at(1), 5)),
         ([(9, "EUR", 2.0, epoch(0)), (8, "EUR", None, epoch(2))], ("EUR", 1.0, at(1), 5)),
         ([(4, "EUR", 3.0, epoch(1)), (6, "EUR", 4.0, epoch(1))], ("EUR", 4.0, at(1), 6)),
     ):
         live_tables.keep_latest_rates(landed.drop(delivery), *paths).awaitTermination()
-        assert rows_of(files.read_table(spark, paths[0], schemas.LATEST_RATE)) == [latest]
+        assert rows_of(latest.read(spark, paths[0])) == [newest]
+
+
+def test_a_batch_writes_only_the_parts_whose_latest_rates_change(spark, tmp_path, monkeypatch):
+    landed = Landing(spark, tmp_path / "landing", schemas.QUOTE_RECORD)
+    table, checkpoint = folders(tmp_path, "latest")
+    expected = {f"C{n}": 1.0 for n in range(20)}
+
+    def drain(*deliveries, n_parts):
+        stream = landed.drop(*deliveries)
+        live_tables.keep_latest_rates(stream, table, checkpoint, n_parts=n_parts).awaitTermination()
+
+    def lose_the_part(rows, *_):
+        os.rename(f"{table}/part={rows.first().part}", tmp_path / "lost")
+        monkeypatch.undo()
+        raise OSError("stopped")
+
+    drain([(seq, code, 1.0, epoch(1)) for seq, code in enumerate(expected)], n_parts=4)
+    before = data_files(table)
+    outdated = [(seq, code, 2.0, epoch(0)) for seq, code in enumerate(expected, 20)]
+    monkeypatch.setattr(files, "replace_partitions", lose_the_part)
+    with pytest.raises(StreamingQueryException, match="stopped"):
+        drain([*outdated, (99, "C7", 3.0, epoch(2))], n_parts=9)
+    assert dict(rows_of(latest.read(spark, table), "currency", "rate")) == expected | {"C7": 3.0}
+
+    drain(n_parts=9)
+    after = {name: time for name, time in data_files(table).items() if name.startswith("part=")}
+    assert len(before) == len(after) == 4 and len(before.items() & after.items()) == 3
+    assert dict(rows_of(latest.read(spark, table), "currency", "rate")) == expected | {"C7": 3.0}
 
 
 def test_a_replayed_batch_counts_once_in_the_models(spark, tmp_path, monkeypatch):
@@ -195,7 +239,7 @@ def test_a_store_filed_by_date_can_be_followed_as_it_is_appended_to(spark, tmp_p
     root, *paths = folders(tmp_path, "store", "models")
     for number in range(2):
         store.append(series(spark, {"EUR": [(number, 1 + 3 * number)]}), root)
-        stream = landing.stream(spark, root, schemas.OBSERVATION)
+        stream = landing.stream(spark, root, schemas.FILED_OBSERVATION)
         live_tables.keep_trend_models(stream, *paths).awaitTermination()
     assert rows_of(forecast.read_models(spark, paths[0]), "n_obs", "slope") == [(2, 3.0)]
 
@@ -223,7 +267,7 @@ def test_a_job_with_an_interval_keeps_running(spark, tmp_path):
         assert query.isActive
     finally:
         query.stop()
-    assert rows_of(files.read_table(spark, paths[0], schemas.LATEST_RATE), "seq") == [(1,)]
+    assert rows_of(latest.read(spark, paths[0]), "seq") == [(1,)]
 
 
 def test_playback_delivers_each_row_once_over_batches_and_a_restart(spark, odd_data, tmp_path):
