@@ -14,7 +14,7 @@ MAX_BLOCK_BYTES = (1 << 21) - 2
 
 
 def first_starts(data: np.ndarray, may_start: np.ndarray, length: int) -> np.ndarray:
-    """Of the positions in the mask ``may_start``, the first of each distinct string of ``length``."""
+    """Of the positions in the mask ``may_start``, the first of each string of ``length``."""
     alphabet = np.cumsum(np.bincount(data, minlength=256) > 0, dtype=np.uint16)
     symbols = np.pad(alphabet.take(data), (0, 1))
     suffixes = sorted_suffixes(symbols, length)

@@ -60,8 +60,8 @@ worded AS (SELECT row_number() OVER () AS entry, lang,
     regexp_extract_all(piece, '[^\x20\x09]+') AS words FROM pieces),
 placed AS (
     SELECT entry, lang, unnest(words) AS word, unnest(range(len(words))) AS place FROM worded),
-onwards AS (SELECT lang, list(word) OVER (
-    PARTITION BY entry ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING) AS words FROM placed),
+onwards AS (SELECT lang, list(word) OVER (PARTITION BY entry ORDER BY place
+    ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING) AS words FROM placed),
 counts AS MATERIALIZED (
     SELECT lang, array_to_string(words[:size], ' ') AS phrase, size, count(*) AS f
     FROM onwards, range(1, 6) sizes(size) WHERE size <= len(words) GROUP BY ALL HAVING f >= 100),

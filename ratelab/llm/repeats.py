@@ -220,7 +220,7 @@ def _fragments(rows: pa.RecordBatch, found: anchors.Runs, window: int) -> Iterat
 
 
 def _cutter(window: int) -> Callable[..., Column]:
-    """From a text and the edges of its repeats, its ``spans``, and what is ``kept`` if it has any."""
+    """From a text and the edges of its repeats, its ``spans`` and, if any, what is ``kept``."""
 
     def cut_chunk(texts: pa.Array, edges: pa.Array) -> pa.Array:
         data, offsets = batches.as_bytes(texts)

@@ -65,7 +65,7 @@ def test_each_window_is_in_one_run_and_equal_windows_have_one_anchor(window, anc
         for at in range(start, end):
             dealt.append((number, at))
             assert anchor_of.setdefault(texts[number][at : at + window], anchor) == anchor
-    assert dealt == [(n, at) for n, text in enumerate(texts) for at in range(len(text) - window + 1)]
+    assert dealt == [(n, at) for n, one in enumerate(texts) for at in range(len(one) - window + 1)]
 
 
 def test_odd_rows(odd_documents, many_partitions):
