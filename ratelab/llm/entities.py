@@ -6,27 +6,33 @@ END = r"(?![\p{L}\p{N}_])"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 _HEX_GROUP = r"[0-9A-Fa-f]{1,4}"
 
+# A number without separators, or with one dash, is taken as personal unless it is called otherwise.
+_NOT_PERSONAL = "id pages pp lines rows range order timestamp version"
+_UNLABELLED = rf"(?<!\b(?i:{'|'.join(_NOT_PERSONAL.split())})[ .:=#]{{1,3}})"
+
 # The first pattern that fits a whole mention gives its kind. What fits none is a secret.
 IDENTIFIERS = {
-    "email": r"(?<![.%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++){1,16}",
+    "email": r"(?<![.%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++)++",
     "ipv4": rf"(?<!\d\.)(?=\d){_OCTET}(?:\.{_OCTET}){{3}}(?!\.\d)",
     "ipv6": rf"(?={_HEX_GROUP}:)(?:{_HEX_GROUP}(?::{_HEX_GROUP}){{7}}"
     rf"|(?=\S{{0,4}}\d)(?:{_HEX_GROUP}:){{1,6}}(?::{_HEX_GROUP}){{1,6}})",
-    "card": r"(?=\d{4})(?<!\d[.,])(?:\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5}|\d{15,19})",
+    "card": r"(?=\d{4})(?<!\d[.,])(?:\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5}"
+    rf"|{_UNLABELLED}\d{{15,19}})",
     "national_id": r"\d{3}-\d\d-\d{4}",
     "phone": r"(?=[\d+(])(?:\+(?=(?:[ .()-]{0,2}\d){8})\d{1,3}"
     r"(?:[ .-]?\(\d{1,4}\))?(?:[ .-]?\d){4,12}"
-    r"|\(\d{2,5}\) ?\d{3,4}[ .-]?\d{3,4}|(?:1-)?\d{3}[.-]\d{3}[.-]\d{4}|[2-9]\d\d-\d{4}"
+    r"|\(\d{2,5}\) ?\d{3,4}[ .-]?\d{3,4}|(?:1-)?\d{3}[.-]\d{3}[.-]\d{4}"
+    rf"|(?=[2-9]\d\d-){_UNLABELLED}\d{{3}}-\d{{4}}"
     r"|0\d(?:[ .]\d\d){4}|0\d{2,4}[ /-]\d{6,8})",
     "iban": r"[A-Z]{2}\d\d(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?",
 }
 
 # Long hexadecimal strings, keys with a vendor's prefix, and values assigned to a telling name.
 SECRET = (
-    r"(?=[\w+/-]{12})(?:(?=[A-Fa-f]{0,127}+\d)[0-9A-Fa-f]{32,128}|AKIA[0-9A-Z]{16}"
-    r"|(?:gh[pousr]_|sk-|xox[abp]-)[\w-]{20,255}"
-    r"""|(?<=(?i:token|secret|password|key)["']? ?[=:] ?["']?)"""
-    r"(?=[A-Za-z_+/-]{0,511}+\d)[\w+/-]{12,512})"
+    r"(?=[\w+/-]{12})(?:(?=[A-Fa-f]*+\d)[0-9A-Fa-f]{32,}+|AKIA[0-9A-Z]{16}"
+    r"|(?:gh[pousr]_|sk-|xox[abp]-)[\p{L}\p{N}_-]{20,}+"
+    r"""|(?<=[=: "'])(?<![\w.,] )(?<=(?i:token|secret|password|key)["']? ?[=:] ?["']?)"""
+    r"(?=[\p{L}_+/-]*+\d)[\p{L}\p{N}_+/-]++)"
 )
 IDENTIFIER = f"{START}(?:{'|'.join([*IDENTIFIERS.values(), SECRET])}){END}"
 
@@ -39,10 +45,14 @@ TITLES = {
 
 # Common names, by script and gender. They are both recognised and handed out.
 GIVEN_NAMES = {
-    "Latin female": "Alice Anna Barbara Camille Carmen Claire Elena Emily Emma Greta Hannah Isabel"
-    " Jane Jennifer Julia Laura Linda Lucia Maria Marie Mary Monika Olivia Sarah Sophie Susan",
-    "Latin male": "Carlos Daniel David Diego François Hans Jacques James Javier Jean John José Juan"
-    " Klaus Louis Lukas Michael Miguel Paul Peter Pierre Richard Robert Stefan Thomas William",
+    "Latin female": "Aisha Alice Amanda Ana Ann Anna Anne Barbara Camille Carmen Claire Elena"
+    " Elizabeth Emily Emma Fatima Greta Hannah Helen Isabel Jane Jennifer Jessica Julia Karen Laura"
+    " Linda Lisa Lucia Margaret Maria Marie Mary Mei Michelle Monika Nancy Olivia Patricia Priya"
+    " Rachel Sandra Sarah Siti Sophie Susan",
+    "Latin male": "Ahmed Ali Andrew Anthony Antonio Brian Budi Carlos Charles Christopher Daniel"
+    " David Diego Edward Eric François George Hans Hiroshi Jacques James Jason Javier Jean John"
+    " José Joseph Juan Kevin Klaus Louis Luis Lukas Matthew Michael Miguel Mohammed Omar Paul Peter"
+    " Pierre Rahul Richard Robert Ryan Stefan Steven Thomas William",
     "Latin unknown": "Alex Casey Dominique Jamie Morgan Robin Sasha Taylor",
     "Cyrillic female": "Анна Екатерина Елена Ирина Мария Наталья Ольга Татьяна",
     "Cyrillic male": "Алексей Андрей Владимир Дмитрий Иван Михаил Николай Сергей",
@@ -64,9 +74,24 @@ ALPHABETS = {
     "Greek": "αβγδεζηθικλμνξοπρτυφχψω",
 }
 
-NAME = r"\p{Lu}\p{Ll}++(?:[-']?\p{Lu}\p{Ll}++){0,3}"
+# Words that stand within a name, but say nothing about whose it is.
+PARTICLES = "al bin da de del der di dos du ibn la le ten van von"
+
+# One part of a name, such as Evans, McKay-Jones, O'Brien or SMITH, and the initial of one.
+NAME = r"(?:\p{Lu}['’])?\p{Lu}(?:\p{Ll}++(?:[-'’]?\p{Lu}\p{Ll}++)*+|\p{Lu}++(?:-\p{Lu}{2,}+)*+)"
+INITIAL = r"\p{Lu}(?=\.)"
+NAME_PART = f"{START}(?:{NAME}{END}|{INITIAL})"
+
 _TITLE = "|".join(" ".join(TITLES.values()).split())
 _GIVEN = "|".join(" ".join(GIVEN_NAMES.values()).split())
+_PARTICLE = f"(?:{'|'.join(PARTICLES.split())}) "
+_FURTHER_PART = rf" (?:\p{{Lu}}\. ?|{_PARTICLE})*+(?!(?:{_TITLE}){END}){NAME}{END}"
+
+# Titles or a known given name, and then the whole run of name parts. Group 1 has the titles.
+PERSON = (
+    rf"(?=[\p{{Lu}}г]){START}(?=[\p{{L}}-]{{2,12}}+\.? (?:\p{{Lu}}|{_PARTICLE}))"
+    rf"(?:((?:{_TITLE})\.?(?: (?:{_TITLE}){END}\.?)*+)|{_GIVEN})(?:{_FURTHER_PART})++"
+)
 
-# Groups: a title, a given name after it, a known given name without one, and the family name.
-PERSON = rf"{START}(?=[\p{{Lu}}г])(?:({_TITLE})\.? (?:({NAME}) )?|({_GIVEN}) )({NAME}){END}"
+# What is dialled before a national number: a country's code, or a trunk prefix.
+DIALLING_PREFIX = r"^(?:\+(?:\d{1,3}(?=\D)|[17]|\d\d)|1-)?(?:\D*+0)?"

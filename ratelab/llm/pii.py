@@ -9,7 +9,8 @@ within their document, where a given or family name is also found when it stands
 Surrogates are checked against each other and against the originals, and those that collide are
 drawn again. So different entities stay different, and none turns into another real one.
 
-Names are found after a title or a known given name, in Latin, Cyrillic or Greek script.
+A name is the whole run of name parts after a title or from a known given name on, in Latin,
+Cyrillic or Greek script. Its initials are replaced too.
 """
 
 import itertools
@@ -23,8 +24,11 @@ from ratelab.llm import entities, scratch
 # Kinds in which spaces and punctuation are only layout.
 GROUPED = ("card", "iban", "national_id", "phone")
 
+# Kinds in which upper case is only layout.
+CASELESS = ("email", "ipv6", "name")
+
 # How many characters at the front say what sort of identifier it is, and not whose.
-KEPT_IN_FRONT = {"card": 1, "iban": 2, "phone": 1}
+KEPT_IN_FRONT = {"card": 1, "iban": 2}
 
 # A phone number is keyed by its last digits, so it stays recognisable without its area code.
 LOCAL_DIGITS = 7
@@ -45,14 +49,13 @@ def replace(documents: DataFrame, key: str) -> DataFrame:
     keep plans and event logs as private as the input, and the checkpoint folder too.
 
     A text in which nothing is found, also a null or empty one, is returned as it is and never
-    shuffled. Texts of any length are read whole. Repeated rows are all kept and rewritten alike.
-    Other columns pass through, except that one named ``n_entities`` is replaced.
+    shuffled. Texts and mentions of any length are read whole, in linear time. Repeated rows are all
+    kept and rewritten alike, and an empty table stays empty. Other columns pass through, except
+    that one named ``n_entities`` is replaced.
     """
-    documents = documents.drop("n_entities")
-    has_entities = F.coalesce(
-        F.col("text").rlike(f"{entities.IDENTIFIER}|{entities.PERSON}"), F.lit(False)
-    )
-    found = scratch.saved(_cut_at_mentions(documents.where(has_entities)), "mentions")
+    searched = scratch.saved(_cut_at_mentions(documents.drop("n_entities")), "mentions")
+    has_entities = F.col("between").isNotNull()
+    found = searched.where(has_entities)
     mentions = _mentions(found)
     vault = _vault(mentions, _people(found), key)
 
@@ -69,38 +72,45 @@ def replace(documents: DataFrame, key: str) -> DataFrame:
     rewritten = found.join(replacements, "doc").select(
         F.col("row").withField("text", F.array_join(woven, "")).alias("row"), "n_entities"
     )
-    untouched = documents.where(~has_entities).withColumn("n_entities", F.lit(0).cast("long"))
-    return untouched.unionAll(rewritten.select("row.*", "n_entities"))
+    untouched = searched.where(~has_entities).select("row", F.lit(0).alias("n_entities"))
+    return untouched.unionAll(rewritten).select("row.*", "n_entities")
 
 
 def _cut_at_mentions(documents: DataFrame) -> DataFrame:
-    """Where a text names a person, each capitalised word may be that name and is cut out too."""
+    """Each row with its ``mentions`` and the text ``between`` them, or as it is if it has none.
+
+    Where a text names a person, each capitalised word may be that name and is cut out too.
+    """
     text, has_people = F.col("text"), F.size("people") > 0
-    narrow = entities.IDENTIFIER
-    wide = f"{narrow}|{entities.START}{entities.NAME}{entities.END}"
+    narrow, wide = entities.IDENTIFIER, f"{entities.IDENTIFIER}|{entities.NAME_PART}"
 
     def extract(pattern: str) -> Column:
         return F.regexp_extract_all(text, F.lit(pattern), 0)
 
-    return documents.select(
-        F.struct("*").alias("row"), "text", extract(entities.PERSON).alias("people")
-    ).select(
-        F.monotonically_increasing_id().alias("doc"),
-        F.col("row").withField("text", F.lit("")).alias("row"),
-        "people",
-        F.when(has_people, extract(wide)).otherwise(extract(narrow)).alias("mentions"),
-        F.when(has_people, F.split(text, wide)).otherwise(F.split(text, narrow)).alias("between"),
+    has_mentions = F.size("mentions") > 0
+    between = F.when(has_people, F.split(text, wide)).when(has_mentions, F.split(text, narrow))
+    return (
+        documents.select(F.struct("*").alias("row"), text, extract(entities.PERSON).alias("people"))
+        .withColumn("mentions", F.when(has_people, extract(wide)).otherwise(extract(narrow)))
+        .select(
+            F.monotonically_increasing_id().alias("doc"),
+            F.col("row").withField("text", F.when(has_mentions, "").otherwise(text)).alias("row"),
+            "people",
+            "mentions",
+            between.alias("between"),
+        )
     )
 
 
 def _mentions(found: DataFrame) -> DataFrame:
     """Each mention's ``kind``, and the ``value`` that all its spellings share within ``scope``."""
     mention, kind = F.col("mention"), F.col("kind")
-    patterns = entities.IDENTIFIERS | {"name": entities.NAME}
+    patterns = entities.IDENTIFIERS | {"name": rf"{entities.NAME}|\p{{Lu}}"}
     kinds = [F.when(mention.rlike(f"^(?:{pattern})$"), name) for name, pattern in patterns.items()]
+    national = F.substr(mention, F.length(_dialling_prefix()) + 1)
     value = (
-        F.when(kind.isin(*GROUPED), F.regexp_replace(mention, "[^0-9A-Z]", ""))
-        .when(kind.isin("email", "ipv6"), F.lower(mention))
+        F.when(kind.isin(*GROUPED), F.regexp_replace(national, "[^0-9A-Z]", ""))
+        .when(kind.isin(*CASELESS), F.lower(mention))
         .otherwise(mention)
     )
     return (
@@ -111,28 +121,39 @@ def _mentions(found: DataFrame) -> DataFrame:
     )
 
 
+def _dialling_prefix() -> Column:
+    prefix = F.regexp_extract("mention", entities.DIALLING_PREFIX, 0)
+    return F.when(F.col("kind") == "phone", prefix).otherwise("")
+
+
 def _people(found: DataFrame) -> DataFrame:
     """Each part of each person's name, with the ``pool`` that its surrogate comes from."""
-    title, after_title, known, family = (
-        F.regexp_extract("person", entities.PERSON, group) for group in range(1, 5)
-    )
-    given = F.concat(after_title, known)
-    shown = [(title, gender, titles) for gender, titles in entities.TITLES.items()]
-    shown += [(given, style.split()[1], names) for style, names in entities.GIVEN_NAMES.items()]
+    titles, parts, word = F.col("titles"), F.col("parts"), F.col("word")
+    shown = [(F.split(titles, "[. ]+"), *of_gender) for of_gender in entities.TITLES.items()]
+    shown += [
+        (F.slice(parts, 1, 1), style.split()[1], names)
+        for style, names in entities.GIVEN_NAMES.items()
+    ]
     genders = [
-        F.when(word.isin(words.split()), gender)
-        for word, gender, words in shown
+        F.when(F.arrays_overlap(words, F.split(F.lit(listed), " ")), gender)
+        for words, gender, listed in shown
         if gender != "unknown"
     ]
-    parts = F.create_map(F.lit("given"), given, F.lit("family"), family)
-    named = (
-        found.select("doc", F.explode("people").alias("person"))
+    part = (
+        F.when(F.length(word) == 1, "initial")
+        .when(F.col("place") == F.size(parts) - 1, "family")
+        .otherwise("given")
+    )
+    name = F.substr("person", F.length(titles) + 1)
+    return (
+        found.select(F.col("doc").alias("scope"), F.explode("people").alias("person"))
+        .withColumn("titles", F.regexp_extract("person", entities.PERSON, 1))
+        .withColumn("parts", F.regexp_extract_all(name, F.lit(entities.NAME_PART), 0))
         .withColumn("gender", F.coalesce(*genders, F.lit("unknown")))
-        .select(F.col("doc").alias("scope"), "gender", F.explode(parts).alias("part", "value"))
-        .where("value != ''")
+        .select("*", F.posexplode(parts).alias("place", "word"))
+        .groupBy("scope", F.lower(word).alias("value"))
+        .agg(F.min(F.concat_ws(" ", part, _script(word), "gender")).alias("pool"))
     )
-    pool = F.concat_ws(" ", "part", _script(F.col("value")), "gender")
-    return named.groupBy(ENTITY).agg(F.min(pool).alias("pool"))
 
 
 def _vault(mentions: DataFrame, people: DataFrame, key: str) -> DataFrame:
@@ -149,7 +170,7 @@ def _vault(mentions: DataFrame, people: DataFrame, key: str) -> DataFrame:
         *ENTITY, "kind", "pool", F.lit(None).cast("string").alias("surrogate")
     )
     is_open = F.col("surrogate").isNull()
-    by_right = Window.partitionBy("scope", "claim").orderBy("right", "value")
+    by_right = Window.partitionBy("scope", F.lower("claim")).orderBy("right", "value")
     for attempt in itertools.count():
         claims = vault.withColumns(
             {
@@ -167,37 +188,52 @@ def _vault(mentions: DataFrame, people: DataFrame, key: str) -> DataFrame:
 def _candidate(key: str, attempt: int) -> Column:
     kind, value = F.col("kind"), F.col("value")
     seed = F.when(kind == "phone", F.right(value, F.lit(LOCAL_DIGITS))).otherwise(value)
+    digest = F.sha2(F.concat_ws("\x1f", F.lit(key), kind, seed, F.lit(attempt)), 256)
+    return _let(digest, lambda digest: _drawn_from(digest, attempt))
+
+
+def _drawn_from(digest: Column, attempt: int) -> Column:
+    kind, value = F.col("kind"), F.col("value")
 
     def draw(place: Column, n: Column | int) -> Column:
         """A keyed number from 0 to below ``n``."""
-        digest = F.sha2(F.concat_ws("\x1f", F.lit(key), kind, seed, F.lit(attempt), place), 256)
-        return (F.conv(F.substring(digest, 1, 12), 16, 10).cast("long") % n).cast("int")
-
-    scrambled = _scrambled(value, kind, draw)
-    identifier = (
-        F.when(kind == "ipv4", _ipv4(value, draw))
-        .when(kind == "card", _with_luhn_of(scrambled, value))
-        .when(kind == "iban", _with_iban_check(scrambled))
-        .otherwise(scrambled)
-    )
+        drawn = F.substring(F.sha2(F.concat(digest, place), 256), 1, 12)
+        return (F.conv(drawn, 16, 10).cast("long") % n).cast("int")
+
+    def checked(scrambled: Column) -> Column:
+        card = F.when(kind == "card", _with_luhn_of(scrambled, value))
+        return card.when(kind == "iban", _with_iban_check(scrambled)).otherwise(scrambled)
+
+    scrambled = _let(_scrambled(value, kind, draw), checked)
+    identifier = F.when(kind == "ipv4", _ipv4(value, draw)).otherwise(scrambled)
     n_more = {sort: max(0, attempt + 1 - draws) for sort, draws in DRAWS_IN_FORMAT.items()}
     more_digits = [draw(F.lit(-n), 10) for n in range(1, n_more["identifier"] + 1)]
-    pool = _name_pools()[F.col("pool")]
-    names = [pool[draw(F.lit(n), F.size(pool))] for n in range(1 + (n_more["name"] + 1) // 2)]
-    return F.when(kind == "name", F.concat_ws("-", *names)).otherwise(
+
+    def name(pool: Column) -> Column:
+        n_names = 1 + (n_more["name"] + 1) // 2
+        return F.concat_ws("-", *(pool[draw(F.lit(n), F.size(pool))] for n in range(n_names)))
+
+    return F.when(kind == "name", _let(_name_pools()[F.col("pool")], name)).otherwise(
         F.concat(identifier, *more_digits)
     )
 
 
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` evaluated once, and not again for each character."""
+    return F.transform(F.array(value), lambda bound: use(bound))[0]
+
+
 def _name_pools() -> Column:
     """Names by part, script and gender. Where a script has none for a gender, its others serve."""
+    initials = {script: " ".join(letters.upper()) for script, letters in entities.ALPHABETS.items()}
+    parts = {"given": entities.GIVEN_NAMES, "family": entities.FAMILY_NAMES, "initial": initials}
     pools = []
-    for part, styles in {"given": entities.GIVEN_NAMES, "family": entities.FAMILY_NAMES}.items():
+    for part, styles in parts.items():
         for script, gender in itertools.product(entities.ALPHABETS, entities.TITLES):
             of_script = " ".join(names for style, names in styles.items() if script in style)
             names = styles.get(f"{script} {gender}", of_script)
-            pools += [F.lit(f"{part} {script} {gender}"), F.split(F.lit(names), " ")]
-    return F.create_map(*pools)
+            pools.append(f"'{part} {script} {gender}', split('{names}', ' ')")
+    return F.expr(f"map({', '.join(pools)})")
 
 
 def _script(text: Column) -> Column:
@@ -209,26 +245,32 @@ def _scrambled(value: Column, kind: Column, draw: Draw) -> Column:
     """Each digit and letter redrawn from its own alphabet. Places count from the right."""
     front = F.coalesce(*(F.when(kind == name, n) for name, n in KEPT_IN_FRONT.items()), F.lit(0))
     vendor = F.regexp_extract(value, "^(?:AKIA|[a-z]{2,4}[_-])", 0)
-    in_front = F.when(kind == "secret", F.length(vendor))
-    in_front = in_front.otherwise(F.when(F.length(value) > LOCAL_DIGITS, front).otherwise(0))
-    at_end = F.when(kind == "email", F.length(F.substring_index(value, ".", -1))).otherwise(0)
-    is_hex = value.rlike("^[0-9A-Fa-f:]+$")
+    top_level = F.substring_index(value, ".", -1)
+    outline = F.struct(
+        F.length(value).alias("n_chars"),
+        F.when(kind == "secret", F.length(vendor)).otherwise(front).alias("in_front"),
+        F.when(kind == "email", F.length(top_level)).otherwise(0).alias("at_end"),
+        value.rlike("^[0-9A-Fa-f:]++$").alias("is_hex"),
+    )
     alphabets = F.create_map(*map(F.lit, itertools.chain(*entities.ALPHABETS.items())))
 
-    def redraw(character: Column, at: Column) -> Column:
-        place = F.length(value) - at
-        letters = F.when(is_hex, "abcdef").otherwise(alphabets[_script(character)])
-        letter = letters.substr(draw(place, F.length(letters)) + 1, F.lit(1))
-        digit = (F.ascii(character) + draw(place, 10)) % 10
-        return (
-            F.when((at < in_front) | (place <= at_end), character)
-            .when(character.rlike(r"\p{N}"), digit.cast("string"))
-            .when(character.rlike(r"\p{Lu}"), F.upper(letter))
-            .when(character.rlike(r"\p{L}"), letter)
-            .otherwise(character)
-        )
+    def redrawn(whole: Column) -> Column:
+        def redraw(character: Column, at: Column) -> Column:
+            place = whole.n_chars - at
+            letters = F.when(whole.is_hex, "abcdef").otherwise(alphabets[_script(character)])
+            letter = letters.substr(draw(place, F.length(letters)) + 1, F.lit(1))
+            digit = (F.ascii(character) + draw(place, 10)) % 10
+            return (
+                F.when((at < whole.in_front) | (place <= whole.at_end), character)
+                .when(character.rlike(r"\p{N}"), digit.cast("string"))
+                .when(character.rlike(r"\p{Lu}"), F.upper(letter))
+                .when(character.rlike(r"\p{L}"), letter)
+                .otherwise(character)
+            )
 
-    return F.array_join(F.transform(F.split(value, ""), redraw), "")
+        return F.array_join(F.transform(F.split(value, ""), redraw), "")
+
+    return _let(outline, redrawn)
 
 
 def _ipv4(value: Column, draw: Draw) -> Column:
@@ -268,20 +310,28 @@ def _with_iban_check(iban: Column) -> Column:
 
 
 def _in_layout() -> Column:
-    """The surrogate, with the mention's separators and upper case."""
-    kind, surrogate = F.col("kind"), F.col("surrogate")
-
-    def step(done: Column, character: Column) -> Column:
-        is_layout = kind.isin(*GROUPED) & ~character.rlike("[0-9A-Z]")
-        new = surrogate.substr(done.n_used + 1, F.lit(1))
-        cased = F.when(character.rlike(r"\p{Lu}"), F.upper(new)).otherwise(new)
-        new = F.when(is_layout, character).otherwise(cased)
+    """The surrogate, with the mention's dialling prefix, separators and upper case."""
+    kind, mention, surrogate = F.col("kind"), F.col("mention"), F.col("surrogate")
+
+    def fill(done: Column, character: Column) -> Column:
+        is_layout = ~character.rlike("[0-9A-Z]")
+        new = F.when(is_layout, character).otherwise(surrogate.substr(done.n_used + 1, F.lit(1)))
         n_used = done.n_used + (~is_layout).cast("int")
         return F.struct(F.concat(done.text, new).alias("text"), n_used.alias("n_used"))
 
     def finish(done: Column) -> Column:
-        return F.concat(done.text, surrogate.substr(done.n_used + 1, F.length(surrogate)))
+        return F.concat(done.text, F.substr(surrogate, done.n_used + 1))
 
-    start = F.struct(F.lit("").alias("text"), F.lit(0).alias("n_used"))
-    laid_out = F.aggregate(F.split("mention", ""), start, step, finish)
-    return F.when(kind == "name", surrogate).otherwise(laid_out)
+    def cased(old: Column, new: Column) -> Column:
+        return F.when(old.rlike(r"\p{Lu}"), F.upper(new)).otherwise(new)
+
+    prefix = _dialling_prefix()
+    start = F.struct(prefix.alias("text"), F.lit(0).alias("n_used"))
+    grouped = F.aggregate(F.split(F.substr(mention, F.length(prefix) + 1), ""), start, fill, finish)
+    by_letter = F.array_join(F.zip_with(F.split(mention, ""), F.split(surrogate, ""), cased), "")
+    return (
+        F.when(kind.isin(*GROUPED), grouped)
+        .when(kind != "name", by_letter)
+        .when(mention == F.upper(mention), F.upper(surrogate))
+        .otherwise(surrogate)
+    )

@@ -1,5 +1,6 @@
 """Surrogates: gone originals, kept formats, coreference and distinctness."""
 
+import hashlib
 import ipaddress
 import re
 
@@ -24,22 +25,43 @@ IDENTIFIERS = {
     31: "DE89 3704 0044 0532 0130 00",
     32: "04dbebab91ab85687d33eeaaf9ac699e1188f962",
     33: "иван@пример.рф",
+    34: "+1 202 555 0143",
+    35: "(202) 555-0143",
+    36: "+33 1 23 45 67 89",
+    37: "01 23 45 67 89",
+    38: "c0ffee" * 900,
+    39: "Long.address" * 9_000 + "@example.com",
 }
 PEOPLE = {
     40: "Mrs. Okafor met Peter Lindqvist. Then Lindqvist paid Okafor, and Peter left.",
     41: "Вчера Ольга Белова позвонила.",
     42: " and ".join(f"Mr Name{letter}" for letter in "abcdefghijklmnopqrstuvwxyz") + " and Baker",
 }
+FULL_NAMES = {
+    60: ("Mary Ann Evans", r"\w+ \w+ \w+"),
+    61: ("Maria Garcia Lopez", r"\w+ \w+ \w+"),
+    62: ("John F. Kowalczyk", r"\w+ [A-Z]\. \w+"),
+    63: ("Mr. O'Brien", r"Mr\. \w+"),
+    64: ("Mr. JOHN SMITH, or Smith", r"Mr\. \w+ ([A-Z])([A-Z]+), or \1(?=[a-z])(?i:\2)"),
+    65: ("Mr. van der Berg", r"Mr\. van der \w+"),
+    66: ("Priya Sharma and Kevin Thompson", r"\w+ \w+ and \w+ \w+"),
+    67: ("Prof. Dr. J.R. Okafor", r"Prof\. Dr\. [A-Z]\.[A-Z]\. \w+"),
+}
+LONG_SECRET = (54, "token=" + "Zy-x" * 1_250 + "1")
 CROWDED = (50, " ".join(f"1.1.{a}.{b}" for a in range(1, 10) for b in range(1, 10)))
 ASSIGNED = (51, 'password = "hunter2hunter2xyz"')
 HARMLESS = (
-    52, "Apache License, Version 2.0, of 2024-01-31 at 12:30:45; pi is 3.141592653589793238."
+    52,
+    "Apache License, Version 2.0, of 2024-01-31 at 12:30:45; pi is 3.141592653589793238."
+    " See pages 250-1000 of id 1700000000000000.",
 )
 LONG_RULE = (53, "a-" * 200_000)
 ROWS = [
     *corpus.ODD_ROWS,
     *((doc_id, f"Ask {value}, please.") for doc_id, value in IDENTIFIERS.items()),
     *PEOPLE.items(),
+    *((doc_id, text) for doc_id, (text, _) in FULL_NAMES.items()),
+    LONG_SECRET,
     CROWDED,
     ASSIGNED,
     HARMLESS,
@@ -101,6 +123,8 @@ def test_spellings_of_one_entity_share_a_surrogate(surrogates, replaced):
     assert surrogates[21] == surrogates[20].upper()
     assert re.sub(r"\D", "", surrogates[22]) == re.sub(r"\D", "", surrogates[23])
     assert surrogates[22].endswith(surrogates[24])
+    assert re.sub(r"\D", "", surrogates[34]) == re.sub(r"\D", "", f"1{surrogates[35]}")
+    assert surrogates[36].replace("+33 ", "0") == surrogates[37]
     assert surrogates[25].replace(" ", "") == surrogates[26]
     repeated = [row.text for row in replaced if row.doc_id is None and row.n_entities]
     assert repeated == [surrogates[20]] * 2
@@ -116,6 +140,25 @@ def test_names_keep_gender_script_and_coreference(texts):
     assert family in entities.FAMILY_NAMES["Cyrillic female"].split()
 
 
+def test_no_part_of_a_full_name_or_a_long_secret_stays(texts):
+    for doc_id, (text, form) in FULL_NAMES.items():
+        before, after = (set(re.findall(r"[A-Z]\w*", one)) for one in (text, texts[doc_id]))
+        assert re.fullmatch(form, texts[doc_id]) and before & after <= {"Mr", "Prof", "Dr"}
+    assert "Zy-xZy" not in texts[54] and shape(texts[54]) == shape(LONG_SECRET[1])
+
+
+def test_a_secret_s_surrogate_is_what_plain_python_draws_from_the_key(surrogates):
+    def sha256(text):
+        return hashlib.sha256(text.encode()).hexdigest()
+
+    secret, expected = IDENTIFIERS[32], ""
+    digest = sha256(f"first key\x1fsecret\x1f{secret}\x1f0")
+    for at, character in enumerate(secret):
+        drawn = int(sha256(f"{digest}{len(secret) - at}")[:12], 16)
+        expected += "abcdef"[drawn % 6] if character > "9" else str((ord(character) + drawn) % 10)
+    assert surrogates[32] == expected
+
+
 def test_collisions_are_drawn_again_even_when_the_names_run_out(texts):
     names = re.findall(r"Mr (\S+)", texts[42])
     assert len(set(names)) == 26 and "Baker" not in names and texts[42].endswith(" and Baker")
