@@ -1,17 +1,19 @@
 """Hierarchical best-fit packing of tokenized documents into sequences of a fixed capacity.
 
 The pieces are dealt into groups of bounded size, and each group is packed by best fit, longest
-first. Nearly full sequences are final. The others become single items one level up, where several
-groups meet and are packed again, until one group is left.
+first. Nearly full sequences are final. Each of the others is one item a level up, where the items
+are packed again. A group leaves at most one sequence half empty, and those meet along a tree until
+all are in one group. Only lengths travel, and the pieces are joined with their places at the end.
 """
 
 import bisect
 import collections
+import functools
 import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratelab.llm import batches, scratch, tokens
@@ -19,6 +21,9 @@ from ratelab.llm import batches, scratch, tokens
 CAPACITY = 2048
 ID_BYTES = 4
 
+# Where a level has put an item. A sequence takes the number of its first item.
+MOVE = "item long, sequence_id long, offset long, fill long, group long"
+
 
 def cut(
     documents: DataFrame, vocabulary: str, end_id: int = 0, capacity: int = CAPACITY
@@ -27,7 +32,8 @@ def cut(
 
     Gives ``doc_id``, ``piece`` from 0, ``start`` within the document, ``length`` and ``ids``, as
     little-endian unsigned 32-bit integers. A null or empty text is one piece, its end id. Repeated
-    rows and null ids are cut like any others, and other columns are ignored.
+    rows and null ids are cut like any others, and other columns are ignored. An empty table gives
+    no pieces.
     """
     encoder = tokens.Encoder(vocabulary, end_id)
     ids = batches.per_text(documents.sparkSession, encoder.packed_ids, "binary", F.col("text"))
@@ -58,47 +64,51 @@ def pack(
 
     Every row is placed once, repeated ones too, and keeps its columns; input columns with the two
     names are replaced. A ``length`` that is null or not from 1 to the capacity is an error. Ties
-    go to the earlier row. No task holds much more than ``group_pieces`` rows at any level.
+    go to the earlier row, and an empty table stays empty. No task packs much more than
+    ``group_pieces`` items at any level.
     """
     if fan_in < 2:
         raise ValueError("at least two groups must meet at each level")
-    spark = pieces.sparkSession
-    batches.make_importable(spark)
+    batches.make_importable(pieces.sparkSession)
     # The table pins the row numbers, which spread even identical rows evenly over the groups.
-    items, n_pieces = scratch.saved_and_counted(
+    numbered, n_items = scratch.saved_and_counted(
         pieces.drop("sequence_id", "offset").select(
             F.struct("*").alias("row"),
             F.col("length").cast("long"),
-            F.monotonically_increasing_id().alias("sequence_id"),
-            F.lit(0).cast("long").alias("offset"),
+            F.monotonically_increasing_id().alias("item"),
         ),
         "pieces",
     )
-    n_groups = max(1, math.ceil(n_pieces / group_pieces))
-    items = items.withColumns(
-        {"group": F.pmod(F.xxhash64("sequence_id"), n_groups), "is_final": F.lit(False)}
-    )
-
-    def pack_level(rows: DataFrame, max_open_rows: int) -> DataFrame:
-        def pack_group(group: pa.Table) -> pa.Table:
-            return _pack_group(group, capacity, nearly_full * capacity, max_open_rows)
 
-        return rows.groupBy("group").applyInArrow(pack_group, rows.schema)
-
-    final = []
-    while n_groups > 1:
-        level = scratch.saved(pack_level(items, group_pieces // fan_in), "packed")
-        final.append(level.where("is_final"))
-        items = level.where("not is_final").withColumn("group", F.expr(f"group div {fan_in}"))
-        n_groups = math.ceil(n_groups / fan_in)
-    placed = pack_level(items, 0)
-    for rows in final:
-        placed = placed.unionByName(rows)
-    return placed.select("row.*", "sequence_id", "offset")
+    def pack_group(group: pa.Table) -> pa.Table:
+        return _pack_group(group, capacity)
+
+    def any_group(level: int, n_items: int) -> Column:
+        return F.pmod(F.xxhash64("item", F.lit(level)), max(1, math.ceil(n_items / group_pieces)))
+
+    is_open = (F.col("item") == F.col("sequence_id")) & (F.col("fill") < nearly_full * capacity)
+    items = numbered.select("item", "length", any_group(0, n_items).alias("group"))
+    levels, n_branches = [], math.ceil(n_items / group_pieces)
+    while n_branches > 1:
+        moves = items.groupBy("group").applyInArrow(pack_group, MOVE)
+        moves, n_items = scratch.saved_and_counted(moves, "packed", is_open)
+        levels.append(moves)
+        n_branches = math.ceil(n_branches / fan_in) if n_items > group_pieces else 1
+        up_the_tree = F.when(2 * F.col("fill") <= capacity, F.col("group") % n_branches)
+        group = up_the_tree.otherwise(any_group(len(levels), n_items))
+        items = moves.where(is_open).withColumn("group", group)
+        items = items.select("item", F.col("fill").alias("length"), "group")
+    top = items.groupBy("group").applyInArrow(pack_group, MOVE)
+    places = functools.reduce(_moved_along, reversed(levels), top)
+    return numbered.join(places, "item").select("row.*", "sequence_id", "offset")
 
 
 def sequences(placed: DataFrame) -> DataFrame:
-    """One row per sequence: its ``ids`` joined in order, their ``length`` and their ``pieces``."""
+    """One row per sequence: its ``ids`` joined in order, their ``length`` and their ``pieces``.
+
+    ``placed`` is ``pack``'s result for pieces from ``cut``. Repeated pieces and null ids are listed
+    like any others, further columns are ignored, and no pieces give no sequences.
+    """
     in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "piece", "length", "ids")))
     joined = F.aggregate("parts.ids", F.lit(b""), lambda so_far, ids: F.concat(so_far, ids))
     return (
@@ -133,24 +143,32 @@ def best_fit(sizes: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
     return firsts, offsets
 
 
-def _pack_group(rows: pa.Table, capacity: int, enough: float, max_open_rows: int) -> pa.Table:
-    """Pack a group's sequences as items. A merged sequence takes the id of its first item."""
-    lengths = rows["length"].to_numpy()
+def _pack_group(items: pa.Table, capacity: int) -> pa.Table:
+    items = items.sort_by("item")
+    lengths = items["length"].to_numpy()
     if not np.all((lengths >= 1) & (lengths <= capacity)):
         raise ValueError(f"the length of a piece must be from 1 to {capacity}")
-    ids, item_of = np.unique(rows["sequence_id"].to_numpy(), return_inverse=True)
-    firsts, offsets = best_fit(np.bincount(item_of, lengths).astype(np.int64), capacity)
-
-    # The emptiest sequences have most to gain, and only so many fit into the next level's group.
-    bin_of = firsts[item_of]
-    fill, n_rows = np.bincount(bin_of, lengths), np.bincount(bin_of)
-    emptiest = np.argsort(fill, kind="stable")
-    is_final = fill >= enough
-    is_final[emptiest[np.cumsum(n_rows[emptiest]) > max_open_rows]] = True
-
-    changed = {
-        "sequence_id": ids[bin_of],
-        "offset": rows["offset"].to_numpy() + offsets[item_of],
-        "is_final": is_final[bin_of],
-    }
-    return pa.table({name: changed.get(name, rows[name]) for name in rows.column_names})
+    firsts, offsets = best_fit(lengths, capacity)
+    return pa.table(
+        {
+            "item": items["item"],
+            "sequence_id": items["item"].take(firsts),
+            "offset": offsets,
+            "fill": np.bincount(firsts, lengths).astype(np.int64)[firsts],
+            "group": items["group"],
+        }
+    )
+
+
+def _moved_along(above: DataFrame, moves: DataFrame) -> DataFrame:
+    """Where one level's items end up, given that for its open sequences, the items ``above``."""
+    later = above.select(
+        F.col("item").alias("sequence_id"),
+        F.col("sequence_id").alias("joined"),
+        F.col("offset").alias("shift"),
+    )
+    return moves.join(later, "sequence_id", "left").select(
+        "item",
+        F.coalesce("joined", "sequence_id").alias("sequence_id"),
+        (F.col("offset") + F.coalesce("shift", F.lit(0))).alias("offset"),
+    )

@@ -140,6 +140,26 @@ def test_several_levels_pack_nearly_as_tightly_as_possible(spark):
     assert max(fill.values()) <= 100 and len(fill) <= 1.01 * sum(lengths) / 100
 
 
+def test_an_underfull_sequence_stays_open_however_many_pieces_it_has(spark):
+    ones = spark.range(1000).selectExpr("1 AS length")
+    placed = packing.pack(ones, capacity=1000, group_pieces=50, fan_in=5).collect()
+    assert len({row.sequence_id for row in placed}) == 1
+    assert sorted(row.offset for row in placed) == list(range(1000))
+
+
+@settings(deadline=None, database=None)
+@given(sizes=st.lists(st.integers(1, 20), min_size=1, max_size=40))
+def test_best_fit_fills_its_bins_as_a_search_of_all_bins_does(sizes):
+    fills = []
+    for size in sorted(sizes, reverse=True):
+        tightest = max((fill for fill in fills if fill + size <= 20), default=0)
+        if tightest:
+            fills.remove(tightest)
+        fills.append(tightest + size)
+    firsts, _ = packing.best_fit(np.array(sizes), 20)
+    assert sorted(filter(None, np.bincount(firsts, sizes))) == sorted(fills)
+
+
 def test_best_fit_takes_the_tightest_bin():
     firsts, offsets = packing.best_fit(np.array([2, 6, 7, 3, 2]), 10)
     assert (firsts.tolist(), offsets.tolist()) == ([1, 1, 2, 2, 1], [6, 0, 0, 7, 8])
