@@ -1,17 +1,23 @@
 """A bounded sample of labelled texts to fit a classifier on."""
 
-from pyspark.sql import DataFrame, Window
+import collections
+import itertools
+
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 
 def sample(
-    documents: DataFrame, labels: DataFrame, per_label: int, max_chars: int
+    documents: DataFrame, labels: DataFrame, per_label: int, max_chars: int, at_least: int = 0
 ) -> tuple[list[str], list]:
     """Distinct texts and their labels: at most ``per_label`` of each, of up to ``max_chars``.
 
     ``labels`` has ``doc_id`` and ``label``, which takes few values. The ids are chosen by their
     hash before any text is read, so no text is shuffled but the sample's. Rows with a null id,
     label or text teach nothing, and neither do texts with conflicting labels.
+
+    A label with fewer than ``at_least`` such texts is filled up with its shortest longer ones, as
+    far as they fit in ``per_label * max_chars`` characters. If not even one fits, that is an error.
     """
     labels = labels.select("doc_id", "label").dropna()
     by_hash = Window.partitionBy("label").orderBy(F.xxhash64("doc_id"), "doc_id")
@@ -25,14 +31,33 @@ def sample(
         .where(F.col("place") <= per_label)
         .drop("place")
     )
-    texts = documents.select("doc_id", "text").where(F.length("text") <= max_chars)
-    one_per_id = (
-        texts.join(F.broadcast(chosen), "doc_id")
-        .groupBy("doc_id", "label")
-        .agg(F.make_valid_utf8(F.min("text")).alias("text"))
-    )
+    is_short = F.length("text") <= max_chars
+    texts = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    found = _one_per_id(texts.where(is_short))
+    if at_least:
+        n_found = collections.Counter(label for _, label in found)
+        for label, n_chosen in chosen.groupBy("label").count().collect():
+            if (n_wanted := min(at_least, n_chosen) - n_found[label]) > 0:
+                longer = texts.where(~is_short & (F.col("label") == label))
+                more = _shortest(longer, n_wanted, per_label * max_chars)
+                if not (more or n_found[label] or longer.isEmpty()):
+                    raise ValueError(f"all texts labelled {label} are too long for the sample")
+                found += more
     labels_of: dict[str, set] = {}
-    for text, label in one_per_id.select("text", "label").collect():
+    for text, label in found:
         labels_of.setdefault(text, set()).add(label)
-    agreed = sorted(text for text, found in labels_of.items() if len(found) == 1)
+    agreed = sorted(text for text, own in labels_of.items() if len(own) == 1)
     return agreed, [labels_of[text].pop() for text in agreed]
+
+
+def _shortest(texts: DataFrame, n: int, total_chars: int) -> list[Row]:
+    sizes = texts.groupBy("doc_id").agg(F.max(F.length("text")).alias("size"))
+    shortest = sizes.orderBy("size", "doc_id").take(n)
+    totals = itertools.accumulate(size for _, size in shortest)
+    fitting = [row.doc_id for row, total in zip(shortest, totals) if total <= total_chars]
+    return _one_per_id(texts.where(F.col("doc_id").isin(fitting))) if fitting else []
+
+
+def _one_per_id(texts: DataFrame) -> list[Row]:
+    first = texts.groupBy("doc_id", "label").agg(F.make_valid_utf8(F.min("text")).alias("text"))
+    return first.select("text", "label").collect()

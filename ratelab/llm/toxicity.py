@@ -26,7 +26,6 @@ LOOKALIKES = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "@": "a"}
 
 # A word's own counts, and those of its subsequences, are smoothed with so many imagined texts.
 PRIOR_TEXTS = 4
-MAX_NEGATIVES = 20_000
 PENALTY = 10.0
 FIT_ROWS = 2048
 RELABEL_PASSES = 2
@@ -72,24 +71,29 @@ def fit(
     per_label: int = 3000,
     max_chars: int = 4000,
     n_landmarks: int = 256,
+    max_harmless_words: int = 20_000,
+    min_per_label: int = 100,
 ) -> ToxicityModel:
     """Fit on at most ``per_label`` toxic and as many clean texts, each of up to ``max_chars``.
 
+    Longer texts fill a kind up to ``min_per_label``; see ``examples.sample``. Of the sample's
+    harmless words, the machine is shown the ``max_harmless_words`` that are most like the insults.
+
     ``labels`` has ``doc_id`` and ``toxic``, 1 or 0; any other value is no label. If either kind of
     example is missing, the model gives all texts one score, on the side of the kind that it saw,
     and 0.25 if it saw neither.
     """
     label = F.col("toxic").cast("int")
     known = labels.where(label.isin(0, 1)).select("doc_id", label.alias("label"))
-    texts, is_toxic = examples.sample(documents, known, per_label, max_chars)
-    return fit_texts(texts, np.array(is_toxic, bool), n_landmarks)
+    texts, is_toxic = examples.sample(documents, known, per_label, max_chars, min_per_label)
+    return fit_texts(texts, np.array(is_toxic, bool), n_landmarks, max_harmless_words)
 
 
 def score(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add ``score``, from each whole ``text`` alone, replacing any column of that name.
 
     A null or empty text scores as one without any suspect word. Rows are scored one by one, so
-    repeated rows stay, and so do all other columns, whatever they hold.
+    repeated rows stay, and so do all other columns, whatever they hold. An empty table stays empty.
     """
     return documents.withColumn("score", _score(documents, model))
 
@@ -99,7 +103,9 @@ def accepted(documents: DataFrame, model: ToxicityModel, threshold: float = 0.5)
     return documents.where(_score(documents, model) < threshold)
 
 
-def fit_texts(texts: list[str], is_toxic: np.ndarray, n_landmarks: int = 256) -> ToxicityModel:
+def fit_texts(
+    texts: list[str], is_toxic: np.ndarray, n_landmarks: int = 256, max_harmless_words: int = 20_000
+) -> ToxicityModel:
     """The multiple-instance machine of Andrews et al. on a sample that fits in memory."""
     constant = ToxicityModel(None, prior=(is_toxic.sum() + 0.5) / (len(texts) + 2))
     if is_toxic.all() or not is_toxic.any():
@@ -118,10 +124,10 @@ def fit_texts(texts: list[str], is_toxic: np.ndarray, n_landmarks: int = 256) ->
     if not len(insults):
         return constant
 
-    suspects, harmless = np.flatnonzero(is_suspect), np.flatnonzero(~is_suspect)
+    suspects, harmless = np.flatnonzero(is_suspect), vocabulary[~is_suspect].tolist()
     for _ in range(RELABEL_PASSES):
         commonest = vocabulary[insults[np.argsort(-in_toxic[insults], kind="stable")]].tolist()
-        machine = _separate(commonest, vocabulary[harmless].tolist(), n_landmarks)
+        machine = _separate(commonest, harmless, n_landmarks, max_harmless_words)
         margins = machine.margins(pa.array(vocabulary[suspects], pa.string())).to_numpy()
         insults = np.union1d(insults, suspects[margins > 0])
     of_tokens = _token_margins(machine.margins, tokens.dictionary).to_numpy()
@@ -211,12 +217,12 @@ def _evidence(vocabulary: np.ndarray, in_toxic: np.ndarray, in_clean: np.ndarray
     return evidence
 
 
-def _separate(insults: list[str], harmless: list[str], n_landmarks: int) -> Machine:
+def _separate(insults: list[str], harmless: list[str], n_landmarks: int, n_shown: int) -> Machine:
     """The landmarks are the commonest insults, and the harmless words most like them."""
     leading = string_kernel.Landmarks(insults[: max(1, n_landmarks * 3 // 4)])
     closeness = leading.kernel(harmless, np.ones(len(leading.words)))
     by_closeness = [harmless[at] for at in np.argsort(-closeness, kind="stable")]
-    negatives = by_closeness[:MAX_NEGATIVES]
+    negatives = by_closeness[:n_shown]
     landmarks = string_kernel.Landmarks((leading.words + negatives)[:n_landmarks])
 
     values, vectors = np.linalg.eigh(

@@ -67,6 +67,15 @@ def test_odd_rows_are_scored_and_kept(odd_documents, no_documents, toxicity_mode
     assert toxicity.score(no_documents, toxicity_model).collect() == []
 
 
+def test_long_labelled_texts_train_a_real_model_or_fail_aloud(spark):
+    documents = corpus.documents(spark, list(enumerate(SENTENCES)))
+    labels = documents.selectExpr("doc_id", "int(doc_id % 3 = 0) AS toxic")
+    model = toxicity.fit(documents, labels, max_chars=10)
+    assert (model.score(pa.array(["kalo idiot", "kalo"])).to_numpy() >= 0.5).tolist() == [1, 0]
+    with pytest.raises(ValueError, match="too long for the sample"):
+        toxicity.fit(documents, labels, per_label=2, max_chars=10)
+
+
 @pytest.mark.parametrize("labels, is_toxic", [([], False), ([False], False), ([True, True], True)])
 def test_a_model_without_both_kinds_is_constant(labels, is_toxic):
     model = toxicity.fit_texts(["some text"] * len(labels), np.array(labels, bool))
