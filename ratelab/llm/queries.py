@@ -6,6 +6,8 @@ Where an operator's output is large, the query returns checksums of it. Files go
 under ``spark.checkpoint.dir``.
 """
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,6 +31,8 @@ from ratelab.llm import (
 )
 from ratelab.sources import tables
 
+log = logging.getLogger(__name__)
+
 N_SHARDS = 40
 WORD_VOCABULARY = "word_bpe_49k.json"
 BYTE_VOCABULARY = "byte_bpe_50k.json"
@@ -69,7 +73,10 @@ def surrogate_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def surrogate_key(spark: SparkSession) -> str:
-    return spark.conf.get(SURROGATE_KEY_SETTING, PUBLIC_SURROGATE_KEY)
+    key = spark.conf.get(SURROGATE_KEY_SETTING, PUBLIC_SURROGATE_KEY)
+    if key == PUBLIC_SURROGATE_KEY:
+        log.warning("surrogates are drawn with a public key; set %s", SURROGATE_KEY_SETTING)
+    return key
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,13 +106,13 @@ def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of at most 2,048 tokens."""
-    return packed_pieces(read(spark, data_dir, "documents"))
+    cut = token_pieces(read(spark, data_dir, "documents"))
+    return packing.pack(cut.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
-def packed_pieces(documents: DataFrame) -> DataFrame:
-    """The packing of any documents, with a checksum in the place of each piece's ids."""
-    cut = packing.cut(documents, tokens.vocabulary_path(WORD_VOCABULARY), end_id=0)
-    return packing.pack(cut.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+def token_pieces(documents: DataFrame) -> DataFrame:
+    """Any documents as token ids, each followed by id 0, in pieces that fit a sequence."""
+    return packing.cut(documents, tokens.vocabulary_path(WORD_VOCABULARY), end_id=0)
 
 
 def fused_languages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,13 +140,25 @@ def range_coded_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's measurements, failed rules and verdict under the standard policy."""
-    entries = quality.ledger(read(spark, data_dir, "documents"))
+    """Each document's measurements, failed rules and verdict under the standard policy.
+
+    The ledger is stored, and the verdicts and the ablation come from there. A document that one
+    rule alone rejects names that ``deciding_rule``, and the ``n_decided`` documents that dropping
+    the rule would win back.
+    """
+    policy = quality.STANDARD
+    entries = scratch.saved(quality.ledger(read(spark, data_dir, "documents")), "ledger")
     base = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-    return entries.select(
+    # One row per rule.
+    rules = F.broadcast(quality.ablation(entries, policy))
+    fails_it_alone = F.col("failures").bitwiseAND(policy.mask) == F.col("bit")
+    return entries.join(rules, fails_it_alone, "left").select(
         *base,
         (~quality.BASE.keeps()).alias("base_failed"),
-        quality.STANDARD.keeps().alias("kept"),
+        policy.keeps().alias("kept"),
+        F.lit(policy.version).alias("policy_version"),
+        F.col("rule").alias("deciding_rule"),
+        "n_decided",
         *entries.drop(*base).columns,
     )
 

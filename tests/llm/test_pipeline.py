@@ -1,10 +1,12 @@
 """The five stages in a row, on planted and odd documents."""
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 import corpus_pipeline
-from ratelab.llm import queries
+from ratelab.llm import queries, tokens
 from tests.llm import corpus
 
 WORDS = corpus.prose(100, 120)
@@ -26,13 +28,30 @@ def planted(spark):
     return rows.withColumn("n_chars", F.length("text").cast("long"))
 
 
-def test_each_stage_s_decisions_take_effect(spark, planted, medium_data, tmp_path):
+def packed_ids(sequences):
+    return corpus.in_order(
+        (part.doc_id, part.piece, np.frombuffer(ids, "<u4", part.length, 4 * part.offset).tolist())
+        for ids, pieces in sequences.select("ids", "pieces").collect()
+        for part in pieces
+    )
+
+
+def library_ids(documents):
+    tokenizer, pieces = Tokenizer.from_file(tokens.vocabulary_path(queries.WORD_VOCABULARY)), []
+    for doc_id, text in documents.select("doc_id", "text").collect():
+        ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 0]
+        pieces += [(doc_id, at // 2048, ids[at : at + 2048]) for at in range(0, len(ids), 2048)]
+    return corpus.in_order(pieces)
+
+
+def test_each_stage_s_decisions_take_effect(spark, planted, medium_data, tmp_path, caplog):
     docs, kept = planted, {}
     for name, stage in corpus_pipeline.STAGES:
         assert docs.dtypes == planted.dtypes
         stage(spark, docs, medium_data).write.parquet(f"{tmp_path}/{name}")
         docs = spark.read.parquet(f"{tmp_path}/{name}")
-        kept[name] = sorted({row.doc_id for row in docs.select("doc_id").collect()})
+        named = docs.select(F.inline("pieces")) if name == "packing" else docs
+        kept[name] = sorted({row.doc_id for row in named.select("doc_id").collect()})
     assert kept == {
         "quality": [7, 100, 101, 102, 104, 105],
         "toxicity": [7, 100, 101, 102, 105],
@@ -42,6 +61,18 @@ def test_each_stage_s_decisions_take_effect(spark, planted, medium_data, tmp_pat
     }
     private = spark.read.parquet(f"{tmp_path}/personal_data").where("doc_id = 105").first()
     assert "jo.81" not in private.text and private.n_chars == len(private.text)
+    assert "public key" in caplog.text
+    assert packed_ids(docs) == library_ids(spark.read.parquet(f"{tmp_path}/personal_data"))
+
+
+def test_odd_rows_reach_the_later_stages_too(spark, odd_documents, medium_data):
+    rows = corpus.in_order(odd_documents.collect())
+    clean = corpus_pipeline.drop_toxic(spark, odd_documents, medium_data)
+    assert corpus.in_order(clean.collect()) == rows
+    distinct = corpus_pipeline.drop_near_duplicates(spark, odd_documents, medium_data)
+    assert corpus.in_order(distinct.collect()) == corpus.in_order(set(rows))
+    sequences = corpus_pipeline.pack_sequences(spark, odd_documents, medium_data)
+    assert packed_ids(sequences) == library_ids(odd_documents)
 
 
 def test_odd_rows_pass_the_rewriting_stage_unchanged(spark, odd_documents, medium_data):

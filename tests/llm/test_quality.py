@@ -70,5 +70,20 @@ def test_an_ablation_counts_what_each_rule_alone_decides(spark):
     assert found["shouting"] == (True, 0, 0, 0, None, None)
 
 
+def test_the_ablation_equals_a_rerun_of_the_rules_with_each_left_out(medium_ledger):
+    def kept_without(left_out):
+        names = set(quality.STANDARD.rules) - {left_out}
+        fails = " OR ".join(f"({rule.fails_if})" for rule in quality.RULES if rule.name in names)
+        return set(duckdb.from_arrow(medium_ledger).filter(f"NOT ({fails})").df().doc_id)
+
+    found, kept = medium_ledger.to_pandas(), kept_without(None)
+    assert set(found[found.kept].doc_id) == kept and set(found.policy_version) == {2}
+    assert found.deciding_rule.nunique() > 1
+    for name in quality.STANDARD.rules:
+        decided = found[found.deciding_rule == name]
+        assert set(decided.doc_id) == kept_without(name) - kept
+        assert (decided.n_decided == len(decided)).all()
+
+
 def test_an_empty_table_has_an_empty_ledger(no_documents):
     assert quality.ablation(quality.ledger(no_documents)).collect() == []
