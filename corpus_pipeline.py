@@ -2,23 +2,31 @@
 
 Each stage takes what the one before it kept, as reread from Parquet, so a stage that fails can be
 run again without the earlier ones. All but the last return the columns of ``documents``.
+
+Every stage reads texts whole, however long, and gives no rows for none. Further columns pass
+through the first four untouched, nulls and all, even under names that the operators use inside.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratelab.llm import jaccard, pii, quality, queries, scratch, toxicity
+from ratelab.llm import jaccard, packing, pii, quality, queries, scratch, toxicity
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that pass the standard policy. Null and empty texts do not."""
+    """The documents that pass the standard policy.
+
+    Null and empty texts do not. Long texts are judged whole, repeated rows each on their own, and
+    all columns stay as they are.
+    """
     return quality.accepted(docs)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that a model of the folder's labelled documents finds clean.
 
-    Null and empty texts are clean. Without any labels, all documents are.
+    Null and empty texts are clean. Without any labels, all documents are. Long texts are judged
+    whole, repeated rows each on their own, and all columns stay as they are.
     """
     labelled = (queries.read(spark, sf_dir, table) for table in ("documents", "labels"))
     return toxicity.accepted(docs, toxicity.fit(*labelled))
@@ -27,13 +35,18 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group that is 80% alike on 5-word shingles: that with the smallest id.
 
-    Repeated rows are such a group. Texts without words are in none, and all stay.
+    Repeated rows are such a group. Texts without words are in none, and all stay. Long texts are
+    compared whole, and all columns stay as they are.
     """
     return jaccard.JaccardJoin(docs, n_words=5, percent=80).deduplicated()
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, with surrogates in their texts and ``n_chars`` to match. Null texts stay."""
+    """All documents, with surrogates in their texts and ``n_chars`` to match.
+
+    Null and empty texts stay, long ones are searched whole, repeated rows are rewritten alike, and
+    all other columns stay as they are.
+    """
     others = F.struct("*").withField("text", F.lit(""))
     replaced = pii.replace(docs.select(others.alias("row"), "text"), queries.surrogate_key(spark))
     row = F.col("row").withField("text", F.col("text"))
@@ -44,8 +57,12 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each piece of each document with its place in a sequence. A null text is one end id."""
-    return queries.packed_pieces(docs)
+    """One row per training sequence: its ``ids``, and the ``pieces`` of documents that it holds.
+
+    The ids are little-endian unsigned 32-bit integers. A null or empty text is one end id, a long
+    one spans several sequences, repeated rows are all packed, and further columns are left out.
+    """
+    return packing.sequences(packing.pack(queries.token_pieces(docs)))
 
 
 STAGES = [
