@@ -16,6 +16,7 @@ from ratelab import defaults, plans, schemas
 from ratelab.jobs import cycle, forecast, ingest, maintenance, publish, recover, verify
 from ratelab.operators import late_quotes, payloads, polls, reconcile, records
 from ratelab.sources import landing, latest, raw_zone
+from ratelab.sources.store import count, count_by_day
 from ratelab.streaming import live_tables, loops
 
 SESSION_SETTINGS = {
@@ -52,6 +53,7 @@ OPTIONS = {
     "days": {"type": _day, "nargs": "+", "help": "the days to redo; all if not given"},
     "dates": {"type": _day, "nargs": "+", "required": True, "help": "the dates to compact"},
     "append": {"action": "store_true", "help": "append without merging"},
+    "by_day": {"action": "store_true", "help": "count each date on its own"},
     "parts": {"type": int, "help": "how many parts a new table of latest rates is kept in"},
     "every": {"help": "the interval between batches"},
     "drain": {"action": "store_true", "help": "process what has landed, then stop"},
@@ -190,6 +192,12 @@ def run_backfill(spark, store, runs, *, before=None, horizon=defaults.HORIZON_DA
     print(f"Saved {len(forecast.backfill(spark, store, runs, horizon, before))} runs")
 
 
+@command("refresh-runs")
+def run_refresh_runs(spark, store, runs, *, days=None, horizon=defaults.HORIZON_DAYS):
+    """Redo the daily runs whose days have changed, reading only the changed time slices."""
+    print(f"Saved {len(forecast.refresh_days(spark, store, runs, days, horizon))} runs")
+
+
 @command("late-quotes")
 def run_late_quotes(spark, responses, *, base=defaults.BASE, file_format="parquet", output=None):
     """List the daily forecasts that quotes fetched after the end of their day have changed."""
@@ -243,6 +251,12 @@ def run_verify(
         print(row.line)
 
 
+@command("count")
+def run_count(spark, store, *, by_day=False, output=None):
+    """Count the store's rows from the footers of its files."""
+    _deliver(count_by_day(spark, store).orderBy("date") if by_day else count(spark, store), output)
+
+
 @command("poll-status")
 def run_poll_status(spark, conversions, *, base=defaults.BASE, file_format="parquet"):
     """Print the second provider's newest poll beside its newest good response."""

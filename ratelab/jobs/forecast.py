@@ -45,17 +45,19 @@ def refresh_days(
     spark: SparkSession,
     store_root: str,
     runs_root: str,
-    run_dates: Collection[store.Day],
+    run_dates: Collection[store.Day] | None = None,
     horizon: int = defaults.HORIZON_DAYS,
 ) -> list[str]:
-    """``forecast_days`` for the store's writer, who redoes the same days again and again.
+    """Redo the runs whose days have changed, of the given dates or of all; return those saved.
 
     A day's mean is put together from totals per time slice, which are kept beside the runs. Of the
-    store, only the slices that have changed since they were last totalled are read.
+    store, only the slices that have changed since are read. No other job may write to it meanwhile.
     """
-    days = [str(day) for day in run_dates]
-    totals = slice_totals.refresh(spark, store_root, runs.totals_root(runs_root), days)
-    return _save_runs(trend.levels_of_totals(totals), runs_root, horizon)
+    chosen = store.filed_days(spark, store_root) if run_dates is None else run_dates
+    days = {str(day) for day in chosen if day is not None}
+    without_run, kept = days - set(runs.finished(spark, runs_root)), runs.totals_root(runs_root)
+    with slice_totals.refreshing(spark, store_root, kept, days, always=without_run) as totals:
+        return _save_runs(trend.levels_of_totals(totals), runs_root, horizon)
 
 
 def backfill(

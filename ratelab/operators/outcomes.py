@@ -9,6 +9,9 @@ the batch or a task is retried. They come from sketches, so they are exact up to
 a batch, and within a percent or two above that.
 """
 
+from collections import Counter
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -50,6 +53,25 @@ def has_rejects(outcomes: dict[str, int]) -> bool:
     return any(n for name, n in outcomes.items() if name != "accepted")
 
 
+def beside_rejects(reported: Iterable[dict[str, int]], quarantined: DataFrame) -> DataFrame:
+    """Per ``outcome`` with a rejection, the responses that batches reported and the quarantine has.
+
+    ``n_reported`` exceeds ``n_quarantined`` by the responses that came again in a later batch.
+    """
+    totals = sum(map(Counter, reported), Counter())
+    outcome = F.when(F.col("currency").isNull(), F.col("reason")).otherwise("partly_accepted")
+    held = quarantined.select("seq", outcome.alias("outcome")).distinct()
+    rows = (
+        F.struct(
+            F.lit(name).alias("outcome"),
+            F.lit(totals[name]).cast("long").alias("n_reported"),
+            F.count_if(F.col("outcome") == name).alias("n_quarantined"),
+        )
+        for name in ("partly_accepted", *REASONS)
+    )
+    return held.agg(F.array(*rows).alias("rows")).select(F.inline("rows"))
+
+
 def _n_responses(counts: Column) -> Column:
     sketch = F.theta_sketch_agg(F.when(counts, F.col("seq")), SKETCH_BITS)
     return F.theta_sketch_estimate(sketch)

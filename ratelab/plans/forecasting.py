@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ratelab import defaults, schemas
 from ratelab.functions import lines
 from ratelab.functions.times import utc_day
-from ratelab.jobs import forecast
+from ratelab.jobs import forecast, ingest, maintenance
 from ratelab.operators import late_quotes, payloads, records, refits, trend, versions
 from ratelab.plans import inputs
 from ratelab.sources import files, runs, store, tables
@@ -60,6 +60,19 @@ def rerun_forecast(
     return runs.read(spark, folder)
 
 
+def refreshed_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily runs that merging the pending quotes makes stale, redone from totals per slice."""
+    folder = new_folder(spark, "refresh")
+    store_root, runs_root = f"{folder}/store", f"{folder}/runs"
+    maintenance.refile(spark, tables.path(data_dir, "observations"), store_root)
+    forecast.refresh_days(spark, store_root, runs_root)
+    pending = tables.read(spark, data_dir, "quote_records")
+    ingest.ingest_records(pending, store_root, f"{folder}/rejects")
+    redone = forecast.refresh_days(spark, store_root, runs_root)
+    saved = runs.read(spark, runs_root)
+    return runs.summarise(saved.where(F.col("run_date").cast("string").isin(redone)))
+
+
 def late_quote_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far late quotes and corrections revise each daily forecast, to tell which to redo."""
     responses = payloads.with_base(inputs.responses(spark, data_dir))

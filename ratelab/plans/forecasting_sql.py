@@ -4,6 +4,7 @@ from ratelab.plans.shared_sql import (
     AHEAD,
     FEED_A,
     INGESTED,
+    OBS,
     RECORDS,
     USABLE,
     WATCHED,
@@ -40,6 +41,19 @@ FROM runs WHERE run_date = DATE '2024-03-27'
 UNION ALL FROM rerun
 UNION ALL FROM runs WHERE run_date = DATE '2024-03-28' AND NOT EXISTS (FROM rerun)"""
 
+REFRESHED_RUNS = f"""
+WITH {OBS}, {RECORDS}, incoming AS ({last_writes("records")}), stored AS ({last_writes("obs")}),
+merged AS (
+    SELECT currency, timestamp::DATE AS run_date,
+           s.seq IS NULL OR i.seq > s.seq OR (i.seq = s.seq AND i.rate IS DISTINCT FROM s.rate)
+               AS is_change,
+           if(is_change, i.rate, s.rate) AS rate
+    FROM incoming i FULL JOIN stored s USING (currency, timestamp)
+    QUALIFY bool_or(is_change) OVER (PARTITION BY run_date))
+SELECT run_date, currency, run_date + 1 AS first_date, run_date + 30 AS last_date,
+       30::BIGINT AS n_rows, avg(rate) AS forecasted_rate
+FROM merged WHERE isfinite(rate) GROUP BY run_date, currency"""
+
 UNION_FORECASTS = f"""
 SELECT 'day' AS method, date, currency, forecasted_rate FROM ({FORECAST_DAY})
 UNION ALL SELECT 'trend', date, currency, forecasted_rate FROM ({FORECAST_TREND})"""

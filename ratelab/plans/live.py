@@ -8,7 +8,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ratelab import defaults, schemas
 from ratelab.functions import lines
-from ratelab.sources import files, latest, runs, store, tables
+from ratelab.operators import outcomes
+from ratelab.sources import files, latest, quarantine, runs, store, tables
 from ratelab.streaming import live_tables, loops, playback
 from ratelab.workspace import new_folder
 
@@ -19,6 +20,19 @@ def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read(spark, f"{folder}/store")
 
 
+def stream_ingest_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rejections that the continuous ingest reported in its progress, beside its quarantine."""
+    started = []
+
+    def job(*arguments: object, checkpoint: str) -> StreamingQuery:
+        started.append(loops.keep_ingesting(*arguments, checkpoint=checkpoint))
+        return started[-1]
+
+    folder = _play(spark, data_dir, job, ["rate_payloads"], ["store", "rejects"])
+    reported = (batch for query in started for batch in outcomes.of_stream(query).values())
+    return outcomes.beside_rejects(reported, quarantine.read_responses(spark, f"{folder}/rejects"))
+
+
 def stream_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily runs that the continuous forecast keeps current, per run date and currency."""
     outputs = ["store", "rejects", "runs"]

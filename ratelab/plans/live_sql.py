@@ -1,6 +1,7 @@
 """The final results of the streaming queries, stated as batch queries in DuckDB SQL."""
 
 from ratelab.plans.shared_sql import (
+    FEED_A,
     INGESTED,
     OBS,
     RECORDS,
@@ -16,6 +17,19 @@ _WRITTEN = f"{RECORDS}, written AS ({last_writes('records')})"
 
 STREAM_INGEST = f"WITH {INGESTED} SELECT * FROM ingested"
 
+STREAM_INGEST_OUTCOMES = f"""
+WITH {FEED_A}, judged AS (
+    SELECT seq, CASE WHEN document IS NULL THEN 'malformed_json'
+                     WHEN rates IS NULL THEN 'missing_rates'
+                     WHEN timestamp IS NULL THEN 'missing_timestamp'
+                     WHEN seq IN (SELECT seq FROM a_entries WHERE rate IS NULL)
+                     THEN 'partly_accepted' END AS outcome
+    FROM a WHERE base = 'USD')
+SELECT outcome, count(seq) AS n_reported, count(seq) AS n_quarantined
+FROM (SELECT unnest(['partly_accepted', 'malformed_json', 'missing_rates', 'missing_symbol',
+                     'missing_timestamp', 'bad_rate']) AS outcome)
+LEFT JOIN judged USING (outcome) GROUP BY outcome"""
+
 STREAM_FORECAST = f"""
 WITH {_WRITTEN}
 SELECT date AS run_date, currency, date + 1 AS first_date, date + 30 AS last_date,

@@ -61,6 +61,13 @@ def compact_store(spark: SparkSession, data_dir: str) -> DataFrame:
     return _beside_rows_before(after, observations)
 
 
+def daily_record_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many rows each day of the appended store holds, from the footers of its files alone."""
+    folder = new_folder(spark, "store")
+    store.append(tables.read(spark, data_dir, "observations"), folder)
+    return store.count_by_day(spark, folder)
+
+
 def currency_history(spark: SparkSession, data_dir: str, currency: str = "IDR") -> DataFrame:
     """Every stored row of one currency, repeats and defects included."""
     return profile.history(store.read(spark, tables.path(data_dir, "observations")), currency)

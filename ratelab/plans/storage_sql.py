@@ -37,6 +37,8 @@ SELECT date, count(*) AS rows_before, count(*) FILTER (kept) AS rows_after,
        min(seq) FILTER (kept) AS min_seq, max(seq) FILTER (kept) AS max_seq
 FROM marked GROUP BY date"""
 
+DAILY_RECORD_COUNTS = "SELECT date, count(*) AS total_records FROM observations GROUP BY date"
+
 CURRENCY_HISTORY = f"""
 WITH {OBS} SELECT currency, rate, timestamp, date FROM obs WHERE currency = 'IDR'"""
 

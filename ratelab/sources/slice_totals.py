@@ -5,9 +5,10 @@ made from. Files are never changed and their names never reused, so a listing te
 are out of date: after a batch, after a stop at any point, or after another job's write.
 """
 
+import contextlib
 import hashlib
 import logging
-from collections.abc import Collection
+from collections.abc import Collection, Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,10 +23,14 @@ log = logging.getLogger(__name__)
 BY = ("date", slices.COLUMN)
 
 
-def refresh(spark: SparkSession, store_root: str, root: str, days: Collection[str]) -> DataFrame:
-    """The totals of all slices of the days. Only slices whose files have changed are read.
+@contextlib.contextmanager
+def refreshing(
+    spark: SparkSession, store_root: str, root: str, days: Collection[str], always: Collection[str]
+) -> Iterator[DataFrame]:
+    """The totals of all slices of those ``days`` that have changed, or are wanted ``always``.
 
-    Call it as the store's writer, so that no slice changes meanwhile.
+    Only slices whose files have changed are read. They count as changed until the block has ended,
+    so what it makes of the totals is made again after a stop. Call it as the store's writer.
     """
     layout = store.writable_layout(spark, store_root, days)
     table = Layout(Location(spark, root), True, layout.starts)
@@ -34,12 +39,13 @@ def refresh(spark: SparkSession, store_root: str, root: str, days: Collection[st
         log.info("%s: totalling %d of %d slices", root, len(outdated), len(markers))
         totals = trend.rate_totals(trend.usable(store.read_slices(layout, outdated)), BY)
         files.replace_partitions(totals.unionByName(_zeros(spark, outdated)), root, BY)
-        for one in outdated:
-            markers[one].touch()
-    if not markers:
-        return files.empty_table(spark, schemas.SLICE_TOTAL)
-    folders = (table.folder(one).path for one in markers)
-    return files.read(spark, schemas.SLICE_TOTAL, *folders, basePath=root).where("n_obs > 0")
+    wanted = {*always, *(one.day for one in outdated)}
+    if folders := [table.folder(one).path for one in markers if one.day in wanted]:
+        yield files.read(spark, schemas.SLICE_TOTAL, *folders, basePath=root).where("n_obs > 0")
+    else:
+        yield files.empty_table(spark, schemas.SLICE_TOTAL)
+    for one in outdated:
+        markers[one].touch()
 
 
 def _marker(layout: Layout, one: Slice) -> str:

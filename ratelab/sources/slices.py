@@ -28,6 +28,7 @@ from ratelab.sources.files import Location
 
 COLUMN = "from_minute"
 DAY_MINUTES = 1_440
+MINUTE_MICROS = 60_000_000
 
 SIZE_SETTING = "spark.ratelab.sliceRows"
 SLICE_ROWS = 1_000_000
@@ -69,6 +70,16 @@ def minutes_of(rows: DataFrame, replaces: Column | None = None) -> list[Minute]:
     return list(map(Minute, *(column.to_pylist() for column in found.toArrow().columns)))
 
 
+def whole_hours(minutes: Iterable[Minute]) -> list[Minute]:
+    """Every minute of the UTC hours that these lie in, each from its start to its end."""
+    hours = {(one.day, one.earliest // MINUTE_MICROS // 60) for one in minutes}
+    return [
+        Minute(day, n % DAY_MINUTES, 0, n * MINUTE_MICROS, (n + 1) * MINUTE_MICROS - 1, False)
+        for day, hour in hours
+        for n in range(60 * hour, 60 * (hour + 1))
+    ]
+
+
 def during(minutes: Iterable[Minute]) -> Column:
     """A filter that a scan can skip data by, and that keeps at least the times of these minutes."""
     spans = np.array(sorted((m.earliest, m.latest) for m in minutes if m.earliest is not None))

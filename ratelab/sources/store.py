@@ -37,8 +37,7 @@ def read(spark: SparkSession, root: str, days: Collection[Day] | None = None) ->
     footer lacks a column. A table without date folders and a store in the old snapshot layout are
     read as well; rows without ``seq`` get 0.
     """
-    layout = Layout.listed(spark, root)
-    rows = _journaled(layout).as_if_finished(_read_days(layout, days)).drop(slices.COLUMN)
+    rows = _read_with_slices(Layout.listed(spark, root), days).drop(slices.COLUMN)
     return rows if days is None else rows.where(on_days(days))
 
 
@@ -49,11 +48,26 @@ def read_slices(layout: Layout, wanted: Collection[Slice]) -> DataFrame:
     return rows if layout.is_sliced else rows.withColumn(slices.COLUMN, F.lit(0))
 
 
+def read_during(spark: SparkSession, root: str, minutes: list[Minute]) -> DataFrame:
+    """For the store's writer: at least the rows at the times of these minutes, and little else."""
+    layout = writable_layout(spark, root, _days(minutes))
+    rows = read_slices(layout, layout.slices() & set(map(layout.slice_of, minutes)))
+    return rows.where(slices.during(minutes)).drop(slices.COLUMN)
+
+
 def count(spark: SparkSession, root: str) -> DataFrame:
     """One row with the ``total_records`` of the store, as its files' footers give them."""
     return read(footers.counting_session(spark), root).agg(F.count("*").alias("total_records"))
 
 
+def count_by_day(spark: SparkSession, root: str) -> DataFrame:
+    """``count`` for each ``date``. It needs no data either, if the store is filed by date."""
+    layout = Layout.listed(footers.counting_session(spark), root)
+    rows = _read_with_slices(layout, None)
+    per_folder = rows.groupBy([name for name in layout.columns if name in rows.columns]).count()
+    return per_folder.groupBy("date").agg(F.sum("count").alias("total_records"))
+
+
 def declare(spark: SparkSession, root: str, **facts: str) -> None:
     """Record the store's ``zone`` or ``base`` if it has none yet, and refuse a different one."""
     require(spark, root, **facts)
@@ -208,7 +222,11 @@ def _days(minutes: list[Minute]) -> list[str | None]:
     return sorted({minute.day for minute in minutes}, key=str)
 
 
-def _read_days(layout: Layout, days: Collection[Day] | None) -> DataFrame:
+def _read_with_slices(layout: Layout, days: Collection[Day] | None) -> DataFrame:
+    return _journaled(layout).as_if_finished(_read_folders(layout, days))
+
+
+def _read_folders(layout: Layout, days: Collection[Day] | None) -> DataFrame:
     spark, root = layout.store.spark, layout.store.path
     wanted = None if days is None else {str(day) for day in days}
     if stored := filed_days(spark, root):

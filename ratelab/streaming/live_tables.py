@@ -15,7 +15,7 @@ from ratelab import defaults, schemas
 from ratelab.functions.times import utc_day, utc_hour
 from ratelab.jobs import ingest
 from ratelab.operators import daily, profile, reconcile, records, trend
-from ratelab.sources import files, latest, store
+from ratelab.sources import files, latest, slices, store
 from ratelab.streaming import batches
 
 
@@ -125,11 +125,12 @@ def _hourly_bars(rates: DataFrame) -> DataFrame:
 def _revised_bars(
     batch: DataFrame, days: Collection[str], store_root: str, output: str
 ) -> DataFrame:
-    """All bars of days that have saved ones. Only the hours of the batch are drawn again."""
+    """All bars of days that have saved ones. Only the batch's hours are read and drawn again."""
     spark, hour = batch.sparkSession, utc_hour("timestamp").alias("hour_start")
     # At most 24 rows a day.
     touched = F.broadcast(records.valid(batch).select(hour).distinct())
-    rates = store.read(spark, store_root, days).select("*", hour)
+    minutes = slices.minutes_of(records.valid(batch).where(store.on_days(days)))
+    rates = store.read_during(spark, store_root, slices.whole_hours(minutes)).select("*", hour)
     redrawn = _hourly_bars(rates.join(touched, "hour_start", "semi").drop("hour_start"))
     saved = files.read_partitions(spark, output, schemas.HOURLY_BAR, "date", days)
     return redrawn.unionByName(saved.join(touched, "hour_start", "anti"))

@@ -8,7 +8,7 @@ import pytest
 from ratelab import cli, plans, schemas, workspace
 from ratelab.jobs import forecast
 from ratelab.sources import runs, store
-from tests.building import arrow_table, day, envelope, rows_of
+from tests.building import arrow_table, day, envelope, epoch, rows_of
 from tests.test_ingest import LANDED, STORED_IDR
 
 
@@ -44,6 +44,17 @@ def test_ingest_forecast_and_verify(spark, run, tmp_path):
     ]
 
 
+def test_a_recovered_quote_is_counted_and_refreshes_its_run(run, tmp_path):
+    # The decimal comma is made up for the test.
+    land(tmp_path / "a", [*LANDED, envelope(11, {"timestamp": epoch(3), "rates": {"IDR": "1,5"}})])
+    run("ingest @a @store @rejects")
+    assert "Saved 1 runs" in run("refresh-runs @store @runs")
+    assert ["recovered", "1"] in map(str.split, run("recover @rejects @store @ledger").splitlines())
+    assert "|2024-01-04|1 " in run("count @store --by-day")
+    assert "Saved 1 runs" in run("refresh-runs @store @runs")
+    assert "Saved 0 runs" in run("refresh-runs @store @runs")
+
+
 def test_responses_can_be_previewed_without_writing(run, tmp_path):
     land(tmp_path / "a", LANDED)
     assert "|15420.25|" in run("preview-responses @a")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ratelab import schemas
 from ratelab.functions import times
 from ratelab.jobs import ingest
-from ratelab.operators import payloads, records
+from ratelab.operators import outcomes, payloads, records
 from ratelab.sources import landing, quarantine, raw_zone, store
 from tests.building import (
     at,
@@ -69,6 +69,12 @@ def test_a_run_reports_how_many_responses_it_skipped(spark, tmp_path, caplog):
     assert "'malformed_json': 1" in caplog.text
 
 
+def test_no_responses_have_no_outcomes(spark):
+    for nothing in (responses(spark, []), responses(spark, LANDED).where("false")):
+        counts = outcomes.of_batch(payloads.screen(nothing, payloads.RATES))
+        assert counts["accepted"] == 0 and not outcomes.has_rejects(counts)
+
+
 def test_without_symbols_a_bad_entry_is_rejected_alone(spark):
     screened = payloads.screen(payloads.with_base(responses(spark, LANDED)), payloads.RATES)
     assert rows_of(payloads.accepted(screened).where("seq = 2"), "currency") == [("EUR",), ("IDR",)]

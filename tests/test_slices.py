@@ -186,12 +186,18 @@ def test_a_refreshed_run_reads_no_unchanged_slice(spark, busy_root, tmp_path):
     assert BUSY_ROWS // 12 < rows_read(spark, refresh) < BUSY_ROWS // 12 + 100
 
 
-def test_a_refreshed_run_equals_a_full_one_whoever_changed_the_store(spark, root, tmp_path):
+def test_a_refreshed_run_equals_a_full_one_even_after_a_stop(spark, root, tmp_path, monkeypatch):
+    def stop(*_):
+        raise OSError("stopped")
+
     refreshed, full, days = f"{tmp_path}/refreshed", f"{tmp_path}/full", [day(0), day(1), day(7)]
     forecast.refresh_days(spark, root, refreshed, days, horizon=1)
     withdrawn = [(code, None, time, 100 + seq) for code, _, time, seq in STORED[:4]]
     splitting = [("EUR", 0.25, at(1), 98), ("GBP", 1.0, at(1, hours=1), 99)]
     store.upsert(observations(spark, withdrawn + splitting), root)
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
+        patch.setattr(runs, "save", stop)
+        forecast.refresh_days(spark, root, refreshed, days, horizon=1)
 
     assert len(forecast.refresh_days(spark, root, refreshed, days, horizon=1)) == 2
     forecast.forecast_days(spark, root, full, days, horizon=1)
@@ -230,6 +236,9 @@ def test_the_count_comes_from_the_footers_and_leaves_the_session_alone(spark, ro
     counted = store.count(spark, root)
     assert "PushedAggregation: [COUNT(*)]" in plan_of(counted.select("*"))
     assert rows_of(counted) == [(len(STORED),)]
+    by_day = store.count_by_day(spark, root)
+    assert "PushedAggregation: [COUNT(*)]" in plan_of(by_day)
+    assert rows_of(by_day) == [(day(0), 8), (day(1), 8)]
     assert rows_of(store.count(spark, f"{tmp_path}/nowhere")) == [(0,)]
     assert spark.conf.getAll == settings
 
