@@ -55,9 +55,13 @@ def refresh_days(
     """
     chosen = store.filed_days(spark, store_root) if run_dates is None else run_dates
     days = {str(day) for day in chosen if day is not None}
-    without_run, kept = days - set(runs.finished(spark, runs_root)), runs.totals_root(runs_root)
-    with slice_totals.refreshing(spark, store_root, kept, days, always=without_run) as totals:
-        return _save_runs(trend.levels_of_totals(totals), runs_root, horizon)
+    layout = store.writable_layout(spark, store_root, days)
+    sources = {day: f"{layout.stamp(layout.slices([day]))}-{horizon}" for day in days}
+    stale = runs.stale(spark, runs_root, sources)
+    totals = slice_totals.refreshed(layout, runs.totals_root(runs_root), stale)
+    saved = _save_runs(trend.levels_of_totals(totals), runs_root, horizon)
+    runs.record_sources(spark, runs_root, {day: sources[day] for day in saved})
+    return saved
 
 
 def backfill(

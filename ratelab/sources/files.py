@@ -5,6 +5,7 @@ import secrets
 import time
 import uuid
 from collections.abc import Iterable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -108,6 +109,12 @@ class OwnFolder:
             doomed._files.delete(doomed._path, True)
 
 
+def touch_all(markers: Iterable[Location]) -> None:
+    """Make empty files, several at a time, as each is a round trip to the file system."""
+    with ThreadPoolExecutor() as pool:
+        list(pool.map(Location.touch, markers))
+
+
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     return spark.range(0).select(F.inline(F.array().cast(f"array<struct<{schema}>>")))
 

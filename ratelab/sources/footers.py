@@ -11,8 +11,8 @@ from pyspark.sql.types import StructField, StructType
 from ratelab import session
 from ratelab.sources import files
 
-# Up to as many files as Spark would list without a job, footers are read without one too.
-FEW_FILES_SETTING = "spark.sql.sources.parallelPartitionDiscovery.threshold"
+# The footers that are worth a task. A single task's worth is read without starting a job.
+FILES_PER_TASK = 256
 
 # By type, a literal beyond the range of any real column.
 OUT_OF_RANGE = {
@@ -102,9 +102,9 @@ def _first_lacking(
                 return
 
     listed = pa.table({"file": addresses})
-    if len(addresses) <= int(spark.conf.get(FEW_FILES_SETTING)):
+    if len(addresses) <= FILES_PER_TASK:
         return next((batch.to_pylist()[0] for batch in lacking(listed.to_batches())), None)
-    n_tasks = min(session.n_tasks(spark), len(addresses) // 256 + 1)
-    spread = spark.createDataFrame(listed).coalesce(n_tasks)
+    n_tasks = min(session.n_tasks(spark), len(addresses) // FILES_PER_TASK + 1)
+    spread = spark.createDataFrame(listed).repartition(n_tasks, "file")
     found = spread.mapInArrow(lacking, "file string, missing array<string>").collect()
     return found[0].asDict() if found else None

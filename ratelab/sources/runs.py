@@ -1,11 +1,14 @@
 """The table of daily forecast runs, with a folder per ``run_date``."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratelab import schemas
 from ratelab.operators import trend
 from ratelab.sources import files
+from ratelab.sources.files import Location
 
 
 def save(levels: DataFrame, root: str, horizon: int) -> None:
@@ -21,6 +24,16 @@ def read(spark: SparkSession, root: str) -> DataFrame:
     return files.read_table(spark, root, schemas.FORECAST_RUN)
 
 
+def stale(spark: SparkSession, root: str, sources: Mapping[str, str]) -> list[str]:
+    """The run dates that have no run on record as made from the source given for them."""
+    return [day for day, marker in _markers(spark, root, sources).items() if not marker.exists()]
+
+
+def record_sources(spark: SparkSession, root: str, sources: Mapping[str, str]) -> None:
+    """Record what saved runs were made from. A record lies in its run's folder and goes with it."""
+    files.touch_all(_markers(spark, root, sources).values())
+
+
 def totals_root(root: str) -> str:
     """Where the totals that runs are refreshed from are kept, hidden from readers of the runs."""
     return f"{root}/_totals/slices"
@@ -39,3 +52,8 @@ def summarise(saved: DataFrame) -> DataFrame:
         F.count("*").alias("n_rows"),
         F.max("forecasted_rate").alias("forecasted_rate"),
     )
+
+
+def _markers(spark: SparkSession, root: str, sources: Mapping[str, str]) -> dict[str, Location]:
+    table = Location(spark, root)
+    return {day: table / f"run_date={day}/_of-{source}" for day, source in sources.items()}

@@ -1,14 +1,12 @@
 """Each currency's count and sum of rates per time slice of a store, kept up to date piecemeal.
 
-The table has the store's folders. In each, a marker names the store files that its totals were
-made from. Files are never changed and their names never reused, so a listing tells which totals
-are out of date: after a batch, after a stop at any point, or after another job's write.
+The table has the store's folders. In each, a marker has the stamp of the store files that its
+totals were made from. So a listing tells which totals are out of date: after a batch, after a stop
+at any point, or after another job's write.
 """
 
-import contextlib
-import hashlib
 import logging
-from collections.abc import Collection, Iterator
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,34 +21,33 @@ log = logging.getLogger(__name__)
 BY = ("date", slices.COLUMN)
 
 
-@contextlib.contextmanager
-def refreshing(
-    spark: SparkSession, store_root: str, root: str, days: Collection[str], always: Collection[str]
-) -> Iterator[DataFrame]:
-    """The totals of all slices of those ``days`` that have changed, or are wanted ``always``.
+def refreshed(layout: Layout, root: str, days: Collection[str]) -> DataFrame:
+    """The totals of all slices of some listed days. Only slices that have changed are read.
 
-    Only slices whose files have changed are read. They count as changed until the block has ended,
-    so what it makes of the totals is made again after a stop. Call it as the store's writer.
+    A day in one slice has no other that saved totals could spare, so none are saved for it.
     """
-    layout = store.writable_layout(spark, store_root, days)
+    whole_days = [day for day in days if len(layout.starts[day]) == 1]
+    totals = _totals(layout, layout.slices(whole_days))
+    if parts := layout.slices(days) - layout.slices(whole_days):
+        return totals.unionByName(_saved_totals(layout, root, parts))
+    return totals
+
+
+def _saved_totals(layout: Layout, root: str, wanted: Collection[Slice]) -> DataFrame:
+    spark = layout.store.spark
     table = Layout(Location(spark, root), True, layout.starts)
-    markers = {one: table.folder(one) / _marker(layout, one) for one in layout.slices()}
-    if outdated := [one for one, marker in markers.items() if not marker.exists()]:
-        log.info("%s: totalling %d of %d slices", root, len(outdated), len(markers))
-        totals = trend.rate_totals(trend.usable(store.read_slices(layout, outdated)), BY)
-        files.replace_partitions(totals.unionByName(_zeros(spark, outdated)), root, BY)
-    wanted = {*always, *(one.day for one in outdated)}
-    if folders := [table.folder(one).path for one in markers if one.day in wanted]:
-        yield files.read(spark, schemas.SLICE_TOTAL, *folders, basePath=root).where("n_obs > 0")
-    else:
-        yield files.empty_table(spark, schemas.SLICE_TOTAL)
-    for one in outdated:
-        markers[one].touch()
-
-
-def _marker(layout: Layout, one: Slice) -> str:
-    names = "/".join(layout.folder(one).names("[^_.]*"))
-    return f"_of-{hashlib.sha256(names.encode()).hexdigest()[:32]}"
+    markers = {one: table.folder(one) / f"_of-{layout.stamp([one])}" for one in wanted}
+    if outdated := [one for one in wanted if not markers[one].exists()]:
+        log.info("%s: totalling %d of %d slices", root, len(outdated), len(wanted))
+        totals = _totals(layout, outdated).unionByName(_zeros(spark, outdated))
+        files.replace_partitions(totals, root, BY)
+        files.touch_all(markers[one] for one in outdated)
+    folders = (table.folder(one).path for one in wanted)
+    return files.read(spark, schemas.SLICE_TOTAL, *folders, basePath=root).where("n_obs > 0")
+
+
+def _totals(layout: Layout, wanted: Collection[Slice]) -> DataFrame:
+    return trend.rate_totals(trend.usable(store.read_slices(layout, wanted)), BY)
 
 
 def _zeros(spark: SparkSession, wanted: Collection[Slice]) -> DataFrame:

@@ -11,6 +11,8 @@ that has to go, and nothing else removes a file.
 
 import bisect
 import collections
+import functools
+import hashlib
 import math
 from collections.abc import Collection, Iterable, Mapping
 from dataclasses import dataclass, replace
@@ -53,18 +55,14 @@ class Minute(NamedTuple):
     n_rows: int
     earliest: int | None
     latest: int | None
-    has_replacement: bool
 
 
-def minutes_of(rows: DataFrame, replaces: Column | None = None) -> list[Minute]:
-    """The minutes that the rows fall in; the calendar bounds them.
-
-    A row that ``replaces`` a stored one takes no room, so it is noted but not counted.
-    """
-    micros, replaces = F.unix_micros("timestamp"), F.lit(False) if replaces is None else replaces
+def minutes_of(rows: DataFrame) -> list[Minute]:
+    """The minutes that the rows fall in. The calendar bounds how many there are."""
+    micros = F.unix_micros("timestamp")
     found = (
         rows.groupBy("date", _minute())
-        .agg(F.count_if(~replaces), F.min(micros), F.max(micros), F.max(replaces))
+        .agg(F.count("*"), F.min(micros), F.max(micros))
         .withColumn("date", F.col("date").cast("string"))
     )
     return list(map(Minute, *(column.to_pylist() for column in found.toArrow().columns)))
@@ -74,7 +72,7 @@ def whole_hours(minutes: Iterable[Minute]) -> list[Minute]:
     """Every minute of the UTC hours that these lie in, each from its start to its end."""
     hours = {(one.day, one.earliest // MINUTE_MICROS // 60) for one in minutes}
     return [
-        Minute(day, n % DAY_MINUTES, 0, n * MINUTE_MICROS, (n + 1) * MINUTE_MICROS - 1, False)
+        Minute(day, n % DAY_MINUTES, 0, n * MINUTE_MICROS, (n + 1) * MINUTE_MICROS - 1)
         for day, hour in hours
         for n in range(60 * hour, 60 * (hour + 1))
     ]
@@ -123,18 +121,27 @@ class Layout:
     def columns(self) -> tuple[str, ...]:
         return ("date", COLUMN) if self.is_sliced else ("date",)
 
-    def slices(self) -> set[Slice]:
-        return {Slice(day, start) for day, starts in self.starts.items() for start in starts}
+    def slices(self, days: Iterable[str | None] | None = None) -> set[Slice]:
+        chosen = self.starts if days is None else days
+        return {Slice(day, start) for day in chosen for start in self.starts[day]}
 
     def slice_of(self, at: Minute) -> Slice:
         starts = self.starts[at.day]
         place = bisect.bisect_right(starts, at.minute)
         return Slice(at.day, starts[place - 1] if place else 0)
 
+    def day_folder(self, day: str | None) -> Location:
+        return self.store / files.partition_name("date", day)
+
     def folder(self, one: Slice) -> Location:
-        day = self.store / files.partition_name("date", one.day)
+        day = self.day_folder(one.day)
         return day / f"{COLUMN}={one.from_minute}" if self.is_sliced else day
 
+    def stamp(self, wanted: Iterable[Slice]) -> str:
+        """Changes with the slices' content, as no file is ever altered and no name used twice."""
+        names = sorted(name for one in wanted for name in self.folder(one).names("[^_.]*"))
+        return hashlib.sha256("/".join(names).encode()).hexdigest()[:32]
+
     def label(self, rows: DataFrame) -> DataFrame:
         """The rows, which must be of the listed days, with the ``from_minute`` of their slice."""
         cuts = [
@@ -153,13 +160,10 @@ class Layout:
         found = LookupTable(table, ["at"]).attach(placed)
         return found.withColumn(COLUMN, F.coalesce("start", F.lit(0))).drop("at", "start")
 
-    def crowded(self, added: Iterable[Minute]) -> set[Slice]:
-        """The stored slices that the added rows may take over the limit, judged by their bytes."""
-        n_added, limit = collections.Counter(), self._limit()
-        for minute in added:
-            n_added[self.slice_of(minute)] += minute.n_rows
-        touched = n_added.keys() & self.slices() if self.is_sliced else set()
-        return {s for s in touched if n_added[s] + self.folder(s).n_bytes() // ROW_BYTES > limit}
+    def may_overflow(self, folder: Location, n_added: int) -> bool:
+        """Whether more rows may take a day or a slice over a slice's size, judged by its bytes."""
+        n_stored = folder.n_bytes() // ROW_BYTES if folder.exists() else 0
+        return self.is_sliced and n_stored + n_added > self.limit
 
     def cut_for(self, written: Iterable[Minute], staying: Iterable[Minute] = ()) -> "Layout":
         """The layout with further cuts, where a slice would get too many of the ``written`` rows.
@@ -176,7 +180,7 @@ class Layout:
             counts[one][minute.minute] += minute.n_rows
             held_until[one] = max(held_until.get(one, 0), minute.minute)
 
-        starts, limit = {day: list(own) for day, own in self.starts.items()}, self._limit()
+        starts, limit = {day: list(own) for day, own in self.starts.items()}, self.limit
         for one, by_minute in counts.items():
             # Even parts leave each some room, so that the next late row does not cut it again.
             n_rows, n_parts = 0, math.ceil(by_minute.total() / limit)
@@ -189,7 +193,9 @@ class Layout:
                 n_rows += n_more
         return replace(self, starts=starts)
 
-    def _limit(self) -> int:
+    @functools.cached_property
+    def limit(self) -> int:
+        """The rows that a slice should hold at most."""
         return int(self.store.spark.conf.get(SIZE_SETTING, str(SLICE_ROWS)))
 
 

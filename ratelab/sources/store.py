@@ -5,10 +5,11 @@ at a time. Files are sorted by time. So a merge looks up only the stretches of t
 touches, and rewrites only the slices in which it replaces a row; see ``slices`` and ``journal``.
 """
 
+import collections
 import contextlib
 import datetime
 import logging
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from urllib.parse import quote, unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -120,17 +121,15 @@ def create(
     observations: DataFrame, root: str, like: DataFrame, order: Sequence[str] = FILE_ORDER
 ) -> None:
     """Write a new store. Its slices are cut to fit ``like``, much the same rows at less cost."""
-    minutes = slices.minutes_of(like)
-    empty = Layout(Location(like.sparkSession, root), True, {one.day: [] for one in minutes})
-    rows = empty.cut_for(minutes).label(observations.select(*schemas.OBSERVATION_COLUMNS))
-    files.create_partitions(rows, root, empty.columns, order)
+    sizes = _rows_by_day(like)
+    empty = Layout(Location(like.sparkSession, root), True, {day: [] for day in sizes})
+    layout = empty.cut_for(_busy_minutes(empty, like, sizes))
+    files.create_partitions(_filed(layout, observations), root, layout.columns, order)
 
 
 def append(observations: DataFrame, root: str, is_balanced: bool = False) -> None:
     """Add rows under their dates. Nothing is merged, and existing files stay untouched."""
-    minutes = slices.minutes_of(observations)
-    layout = writable_layout(observations.sparkSession, root, _days(minutes))
-    _append(_with_room(layout, minutes), observations, is_balanced)
+    _append(_ready_for(observations, root), observations, is_balanced)
 
 
 def replace_days(observations: DataFrame, root: str) -> None:
@@ -160,9 +159,13 @@ def upsert(observations: DataFrame, root: str) -> list[str]:
     rewritten. One that merely gains rows is appended to, and a replayed batch writes nothing.
     """
     keyed = observations.select(*schemas.OBSERVATION_COLUMNS).dropna(subset=[*versions.KEY])
-    minutes = slices.minutes_of(keyed)
-    layout = writable_layout(observations.sparkSession, root, _days(minutes))
     incoming = versions.last_writes(keyed)
+    if not writable_layout(observations.sparkSession, root).store.has_data():
+        layout = _ready_for(keyed, root)
+        _append(layout, incoming)
+        return sorted(layout.starts, key=str)
+    minutes = slices.minutes_of(keyed)
+    layout = Layout.listed(observations.sparkSession, root, _days(minutes))
     if shared := layout.slices() & set(map(layout.slice_of, minutes)):
         with cached(incoming):
             _merge(incoming, read_slices(layout, shared), slices.during(minutes), layout)
@@ -176,12 +179,7 @@ def _merge(incoming: DataFrame, stored: DataFrame, at_their_times: Column, layou
     beside = versions.beside_stored(incoming, stored.where(at_their_times))
     with cached(layout.label(beside.where(versions.changes_the_store()))) as changes:
         replaces = F.col("old_seq").isNotNull()
-        changed = slices.minutes_of(changes, replaces)
-        rewritten = {layout.slice_of(minute) for minute in changed if minute.has_replacement}
-        extended = set(map(layout.slice_of, changed)) - rewritten
-        root = layout.store.path
-        log.info("%s: rewriting %d slices, appending to %d", root, len(rewritten), len(extended))
-        grown = _with_room(layout, changed, rewritten)
+        rewritten, extended, grown = _plan(changes, replaces, layout)
         with contextlib.ExitStack() as journal:
             if rewritten:
                 kept = stored.join(changes.where(replaces), list(versions.KEY), "anti")
@@ -192,15 +190,68 @@ def _merge(incoming: DataFrame, stored: DataFrame, at_their_times: Column, layou
                 _append(grown, changes.where(slices.among(extended)))
 
 
-def _with_room(layout: Layout, added: list[Minute], rewritten: Collection[Slice] = ()) -> Layout:
-    """Cut the slices that the added rows would overfill. Only ``rewritten`` ones may move rows."""
-    crowded = layout.crowded(added)
-    stored = slices.minutes_of(read_slices(layout, crowded)) if crowded else []
+def _plan(
+    changes: DataFrame, replaces: Column, layout: Layout
+) -> tuple[set[Slice], set[Slice], Layout]:
+    """The slices to rewrite, those to append to, and the layout with any cuts that they need."""
+    rewritten, n_added = set(), {}
+    by_slice = changes.groupBy(F.col("date").cast("string"), slices.COLUMN)
+    for *key, n_new, rewrites in by_slice.agg(F.count_if(~replaces), F.max(replaces)).collect():
+        n_added[Slice(*key)] = n_new
+        if rewrites:
+            rewritten.add(Slice(*key))
+    extended, root = n_added.keys() - rewritten, layout.store.path
+    log.info("%s: rewriting %d slices, appending to %d", root, len(rewritten), len(extended))
+    if crowded := _overflowing(layout, n_added):
+        added = slices.minutes_of(changes.where(~replaces & slices.among(crowded)))
+        layout = _cut(layout, crowded, added, rewritten)
+    return rewritten, extended, layout
+
+
+def _ready_for(rows: DataFrame, root: str) -> Layout:
+    """The layout of the rows' days, with any cuts that it needs for them to be appended."""
+    sizes, n_added = _rows_by_day(rows), collections.Counter()
+    layout = writable_layout(rows.sparkSession, root, sizes)
+    added = _busy_minutes(layout, rows, sizes)
+    for minute in added:
+        n_added[layout.slice_of(minute)] += minute.n_rows
+    return _cut(layout, _overflowing(layout, n_added), added)
+
+
+def _overflowing(layout: Layout, n_added: Mapping[Slice, int]) -> set[Slice]:
+    """The slices that would get too many rows. Those with many bytes are counted by footers."""
+    sizes = {one: n for one, n in n_added.items() if layout.may_overflow(layout.folder(one), n)}
+    if folders := [layout.folder(one).path for one in sizes.keys() & layout.slices()]:
+        counting = footers.counting_session(layout.store.spark)
+        rows = files.read(counting, schemas.FILED_OBSERVATION, *folders, basePath=layout.store.path)
+        counts = rows.groupBy(*layout.columns).count()
+        for *key, n_stored in counts.withColumn("date", F.col("date").cast("string")).collect():
+            sizes[Slice(*key)] += n_stored
+    return {one for one, n_rows in sizes.items() if n_rows > layout.limit}
+
+
+def _cut(
+    layout: Layout, crowded: set[Slice], added: list[Minute], rewritten: Collection[Slice] = ()
+) -> Layout:
+    """Measure and cut slices that rows are added to. Only ``rewritten`` ones may move rows."""
+    measured = crowded & layout.slices()
+    stored = slices.minutes_of(read_slices(layout, measured)) if measured else []
     moving = [minute for minute in stored if layout.slice_of(minute) in rewritten]
     staying = [minute for minute in stored if layout.slice_of(minute) not in rewritten]
     return layout.cut_for(added + moving, staying)
 
 
+def _rows_by_day(rows: DataFrame) -> dict[str | None, int]:
+    counts = rows.groupBy("date").count()
+    return dict(counts.withColumn("date", F.col("date").cast("string")).collect())
+
+
+def _busy_minutes(layout: Layout, rows: DataFrame, sizes: dict[str | None, int]) -> list[Minute]:
+    """The rows' minutes, but only on days that may need more than one slice."""
+    busy = [day for day, n in sizes.items() if layout.may_overflow(layout.day_folder(day), n)]
+    return slices.minutes_of(rows.where(on_days(busy))) if busy else []
+
+
 def _append(layout: Layout, rows: DataFrame, is_balanced: bool = False) -> None:
     filed = _filed(layout, rows)
     balanced = filed if is_balanced else files.balanced(filed, layout.columns)

@@ -84,8 +84,8 @@ def test_one_correction_reads_and_rewrites_one_slice(spark, busy_root):
 
     assert cuts(busy_root, 0) == list(range(0, 1440, 120))
     assert folders_changed(before, data_files(busy_root)) == {f"date={day(0)}/from_minute=720"}
-    # The slice is searched, measured, copied to the journal and copied back.
-    assert n_read <= 4 * BUSY_ROWS // 12
+    # The slice is searched, copied to the journal and copied back.
+    assert n_read <= 3 * BUSY_ROWS // 12
     merged = store.read(spark, busy_root).agg(F.count("*"), F.max_by("rate", "seq"))
     assert rows_of(merged) == [(BUSY_ROWS, 0.5)]
 
@@ -156,7 +156,7 @@ def test_a_store_without_slices_keeps_its_form(spark, tmp_path, slices_of_four_r
     assert set(spark.read.parquet(root, mergeSchema=True).columns) == {*schemas.OBSERVATION_COLUMNS}
 
 
-def test_the_rows_that_a_merge_reads_follow_its_batch_and_not_the_day(spark, tmp_path):
+def test_the_rows_that_a_merge_reads_follow_its_batch_and_not_the_day(spark, tmp_path, setting):
     root = f"{tmp_path}/store"
     store.append(a_busy_day(spark), root)
 
@@ -165,7 +165,8 @@ def test_the_rows_that_a_merge_reads_follow_its_batch_and_not_the_day(spark, tmp
         return rows_read(spark, lambda: store.upsert(observations(spark, batch), root))
 
     # A page holds 20,000 rows.
-    assert read_to_add(23) < 21_000 < read_to_add(1, 9, 22) < 61_000
+    with setting(slices.SIZE_SETTING, BUSY_ROWS + 4):
+        assert read_to_add(23) < 21_000 < read_to_add(1, 9, 22) < 61_000
     assert rows_of(store.count(spark, root)) == [(BUSY_ROWS + 4,)]
 
 
@@ -205,16 +206,16 @@ def test_a_refreshed_run_equals_a_full_one_even_after_a_stop(spark, root, tmp_pa
     assert cuts(root, 1) == [0, 360, 720]
 
 
-@pytest.mark.parametrize("few", [32, 0])
-def test_any_file_without_a_column_fails_both_readers_without_a_scan(spark, root, setting, few):
+@pytest.mark.parametrize("few", [footers.FILES_PER_TASK, 1])
+def test_any_file_without_a_column_fails_both_readers_without_a_scan(spark, root, monkeypatch, few):
     partial = arrow_table([("GBP", at(1), 8)], "currency string, timestamp timestamp, seq bigint")
-    with setting(footers.FEW_FILES_SETTING, few):
-        assert rows_read(spark, lambda: store.read(spark, root)) == 0
-        pq.write_table(partial, f"{root}/date={day(1)}/from_minute=720/part-z%20 z.parquet")
-        for days in (None, [day(1)]):
-            with pytest.raises(ValueError, match="z.parquet lacks the columns rate"):
-                store.read(spark, root, days)
-        assert store.read(spark, root, [day(0)]).count() == 8
+    monkeypatch.setattr(footers, "FILES_PER_TASK", few)
+    assert rows_read(spark, lambda: store.read(spark, root)) == 0
+    pq.write_table(partial, f"{root}/date={day(1)}/from_minute=720/part-z%20 z.parquet")
+    for days in (None, [day(1)]):
+        with pytest.raises(ValueError, match="z.parquet lacks the columns rate"):
+            store.read(spark, root, days)
+    assert store.read(spark, root, [day(0)]).count() == 8
 
 
 def test_files_that_only_spark_can_open_are_checked_by_their_statistics(spark, root, setting):
