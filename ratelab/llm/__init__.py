@@ -10,6 +10,9 @@
 ``token_files``  range-coded files of token ids
 ``sharding``     a seeded shuffle into shards
 ``neighbours``   approximate nearest neighbours by inner product
+``repeats``      exact removal of repeated passages, by suffix arrays
+``collocations`` fixed phrases, from stripes of next-word counts
+``alignment``    links between the tokens of two tokenizers
 
 ``queries`` applies each of them to a folder of tables. Nothing outside this package imports it.
 """
