@@ -4,9 +4,14 @@ The corpus is read once per prefix length. A phrase can be frequent only if both
 are a word shorter are, so each pass is guided by the frequent phrases of the pass before. Tasks
 count their own texts into stripes, which are then merged element by element. Phrases are always
 told apart by their bytes; hashes only prune and route.
+
+Stripes travel in compressed packets, and no sender makes more than ``FAN_OUT`` of those at once.
+Where there are more buckets than that, the stripes get there in steps, and are merged at each.
 """
 
 import functools
+import itertools
+import math
 import string
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -15,7 +20,8 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+import zstandard
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from ratelab.llm import batches, scratch
@@ -38,12 +44,13 @@ FILTER_WORD_SHIFT = 18
 BAND_OCCURRENCES = 50_000
 MAX_HOT_PREFIXES = 1 << 20
 
-# The text that one bucket of stripes stands for, and the stripes that wait for a merge in it.
+# The text that one bucket of stripes stands for, and the entries that wait for a merge in it.
 BUCKET_TEXT_BYTES = 4 << 20
-PENDING_BYTES = 16 << 20
+PENDING_ENTRIES = 1 << 20
+FAN_OUT = 256
 
-# ``others`` counts the prefix where its piece ends, or the next word cannot make a frequent phrase.
-PARTIAL = "bucket int, lang binary, prefix binary, others long, next map<binary, long>"
+# A packet is bound for the buckets from ``group`` on, as many as its step of the way leaves open.
+PACKET = "group int, numbers binary, strings binary"
 MERGED = "lang binary, prefix binary, total long, next map<binary, long>, hashes array<long>"
 
 
@@ -58,7 +65,7 @@ def count(
     """
     spark, n_bytes = documents.sparkSession, scratch.text_bytes(documents)
     n_tasks = scratch.n_tasks_for(spark, n_bytes)
-    n_buckets = n_tasks * (n_bytes // n_tasks // BUCKET_TEXT_BYTES + 1)
+    n_buckets = max(n_bytes // BUCKET_TEXT_BYTES, FAN_OUT)
     texts = documents.where(F.col("text").isNotNull()).select(
         F.coalesce("lang", F.lit("und")).cast("binary").alias("lang"), F.col("text").cast("binary")
     )
@@ -114,7 +121,7 @@ class Guide:
     def n_bands(self, hashes: np.ndarray) -> np.ndarray:
         """Over how many buckets each prefix deals its next words. The empty one takes all."""
         if not self.n_words:
-            return np.full(len(hashes), self.n_buckets, np.uint64)
+            return np.full(len(hashes), 2**63, np.uint64)
         return self._n_bands[self._hot.get_indexer(hashes)]
 
 
@@ -128,27 +135,56 @@ class Words(NamedTuple):
     goes_on: np.ndarray
 
 
+class Stripes(NamedTuple):
+    """Per stripe a language, a prefix and their hash. Per entry, in order, its stripe and count.
+
+    An entry's word is a number into ``spellings``. The empty word counts the prefix where its piece
+    ends or the next word cannot make a frequent phrase, so a stripe adds up to its prefix's total.
+    """
+
+    langs: pa.Array
+    prefixes: pa.Array
+    hashes: np.ndarray | None
+    owners: np.ndarray
+    counts: np.ndarray
+    words: np.ndarray
+    spellings: pa.Array
+
+
 def _one_pass(texts: DataFrame, guide: Guide, min_count: int, n_tasks: int) -> DataFrame:
-    shared = batches.share(texts.sparkSession, guide)
+    shared, strides = batches.share(texts.sparkSession, guide), _strides(guide.n_buckets)
 
     def count_texts(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in batches.chunked(rows, "text"):
-            yield _partial_stripes(_words(chunk), shared.value)
-
-    def merge_bucket(stripes: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, n_pending = [], 0
-        for batch in stripes:
-            held.append(batch)
-            if (n_pending := n_pending + batch.nbytes) > max(PENDING_BYTES, held[0].nbytes):
-                held, n_pending = [_merged(held)], 0
-        yield _frequent_part(_merged(held), shared.value, min_count)
-
-    return (
-        texts.mapInArrow(count_texts, PARTIAL)
-        .repartitionById(n_tasks, "bucket")
-        .groupBy("bucket")
-        .applyInArrow(merge_bucket, MERGED)
-    )
+            yield _packets(_counted(_words(chunk), shared.value), shared.value, strides[0])
+
+    def grouped(packets: DataFrame) -> GroupedData:
+        return packets.repartitionById(n_tasks, "group").groupBy("group")
+
+    def relayed(packets: DataFrame, stride: int) -> DataFrame:
+        def relay(
+            key: tuple[pa.Scalar, ...], rows: Iterator[pa.RecordBatch]
+        ) -> Iterator[pa.RecordBatch]:
+            merged = _received(rows, shared.value)
+            yield _packets(merged, shared.value, stride, lane=key[0].as_py() % stride)
+
+        return grouped(packets).applyInArrow(relay, PACKET)
+
+    def finish(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield _frequent_part(_received(rows, shared.value), shared.value, min_count)
+
+    # Until its last step, a stripe is in any lane of a range of buckets, so the groups stay even.
+    in_lane = F.col("group") + F.spark_partition_id() % strides[0]
+    sent = texts.mapInArrow(count_texts, PACKET).withColumn("group", in_lane)
+    return grouped(functools.reduce(relayed, strides[1:], sent)).applyInArrow(finish, MERGED)
+
+
+def _strides(n_buckets: int) -> list[int]:
+    """How many buckets are still open to a stripe after each step. Each divides the one before."""
+    strides, first = [1], math.ceil(n_buckets / FAN_OUT)
+    while strides[-1] < first:
+        strides.append(strides[-1] * min(FAN_OUT, math.ceil(first / strides[-1])))
+    return strides[::-1]
 
 
 def _words(rows: pa.RecordBatch) -> Words:
@@ -168,50 +204,35 @@ def _words(rows: pa.RecordBatch) -> Words:
     return Words(*_numbered(words), of_each_word, langs, ~opens_piece[1:])
 
 
-def _partial_stripes(words: Words, guide: Guide) -> pa.RecordBatch:
-    """One stripe per prefix and bucket, counted over these words."""
-    word_hashes = _hashes(words.spellings)
-    starts, hashes, is_extended = _occurrences(words, word_hashes, guide)
-    prefixes, distinct = _numbered(pa.array(words.lang_numbers[starts]))
+def _counted(words: Words, guide: Guide) -> Stripes:
+    """One stripe for each prefix that may be frequent, counted over these words."""
+    starts, hashes, is_extended = _occurrences(words, guide)
+    owners, distinct = _numbered(pa.array(words.lang_numbers[starts]))
     for ahead in range(guide.n_words):
-        prefixes, distinct = _numbered(pa.array(_paired(prefixes, words.numbers[ahead:][starts])))
+        owners, distinct = _numbered(pa.array(_paired(owners, words.numbers[ahead:][starts])))
     example = np.empty(len(distinct), np.int64)
-    example[prefixes] = starts
-
-    # The word number -1 stands for all others, and sorts first in its stripe.
-    following = np.where(is_extended, words.numbers.take(starts + guide.n_words, mode="clip"), -1)
-    entries, counts = np.unique(_paired(prefixes, following + 1), return_counts=True)
-    prefixes, following = entries >> 32, (entries & 0xFFFFFFFF) - 1
-    prefix_hashes = hashes[example]
-    bands = np.append(word_hashes, np.uint64(0))[following] % guide.n_bands(prefix_hashes)[prefixes]
-    rows = _paired(prefixes, bands.view(np.int64))
-    order = np.argsort(rows, kind="stable")
-    rows, following, counts = rows[order], following[order], counts[order]
-
-    firsts = np.flatnonzero(np.diff(rows, prepend=-1))
-    prefixes, bands = rows[firsts] >> 32, rows[firsts] & 0xFFFFFFFF
-    home = (prefix_hashes >> 33).view(np.int64)[prefixes]
-    named = np.flatnonzero(following >= 0)
-    offsets = np.searchsorted(named, np.append(firsts, len(rows)))
-    return pa.record_batch(
-        {
-            "bucket": ((home + bands) % guide.n_buckets).astype(np.int32),
-            "lang": words.langs.take(words.lang_numbers[example[prefixes]]),
-            "prefix": _phrases(words, example[prefixes], guide.n_words),
-            "others": np.where(following[firsts] < 0, counts[firsts], 0),
-            "next": _counters(offsets, words.spellings.take(following[named]), counts[named]),
-        }
+    example[owners] = starts
+
+    following = words.numbers.take(starts + guide.n_words, mode="clip")
+    following = np.where(is_extended, following, len(words.spellings))
+    entries, counts = np.unique(_paired(owners, following), return_counts=True)
+    return Stripes(
+        langs=words.langs.take(words.lang_numbers[example]),
+        prefixes=_phrases(words, example, guide.n_words),
+        hashes=hashes[example],
+        owners=entries >> 32,
+        counts=counts,
+        words=entries & 0xFFFFFFFF,
+        spellings=pa.concat_arrays([words.spellings, pa.array([b""])]),
     )
 
 
-def _occurrences(
-    words: Words, word_hashes: np.ndarray, guide: Guide
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _occurrences(words: Words, guide: Guide) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Where a prefix that may be frequent starts, all hashes, and where its next word counts."""
     n, hashes = len(words.numbers), _hashes(words.langs).take(words.lang_numbers)
     if not guide.n_words:
         return np.arange(n), hashes, np.ones(n, bool)
-    in_order = np.pad(word_hashes.take(words.numbers), (0, guide.n_words))
+    in_order = np.pad(_hashes(words.spellings).take(words.numbers), (0, guide.n_words))
     goes_on = np.pad(words.goes_on, (0, guide.n_words))
     for ahead in range(guide.n_words):
         hashes = _extended(hashes, in_order[ahead : ahead + n])
@@ -222,52 +243,105 @@ def _occurrences(
     return starts, hashes, goes_on[starts] & is_prefix[1:][starts]
 
 
-def _merged(held: list[pa.RecordBatch]) -> pa.RecordBatch:
+def _packets(stripes: Stripes, guide: Guide, stride: int, lane: int = 0) -> pa.RecordBatch:
+    """One packet for each range of ``stride`` buckets that any of the entries belong in."""
+    routes, n_bands = stripes.hashes[stripes.owners], guide.n_bands(stripes.hashes)[stripes.owners]
+    hot = np.flatnonzero(n_bands > 1)
+    routes[hot] += _hashes(stripes.spellings.take(stripes.words[hot])) % n_bands[hot]
+    ranges = (batches.mixed(routes) % np.uint64(guide.n_buckets)).astype(np.int32) // stride
+
+    # A sender's ranges are neighbours, so their low bits tell them apart, and those sort fastest.
+    order = np.argsort(ranges.astype(np.uint16), kind="stable")
+    ranges, owners, counts = ranges[order], stripes.owners[order], stripes.counts[order]
+    firsts = np.flatnonzero(np.diff(_paired(ranges, owners), prepend=-1))
+    sizes, owners = np.diff(firsts, append=len(order)), owners[firsts]
+    langs, prefixes = stripes.langs.take(owners), stripes.prefixes.take(owners)
+    words = stripes.spellings.take(stripes.words[order])
+
+    first_stripes = np.flatnonzero(np.diff(ranges[firsts], prepend=-1))
+    edges = [*zip(first_stripes, firsts[first_stripes], strict=True), (len(firsts), len(order))]
+    packets = [
+        _packed([langs[a:b], prefixes[a:b], words[i:j]], sizes[a:b], counts[i:j])
+        for (a, i), (b, j) in itertools.pairwise(edges)
+    ]
+    columns = [pa.array([packet[part] for packet in packets], pa.binary()) for part in (0, 1)]
+    groups = ranges[firsts[first_stripes]] * stride + lane
+    return pa.record_batch([groups, *columns], ["group", "numbers", "strings"])
+
+
+def _packed(strings: list[pa.Array], sizes: np.ndarray, counts: np.ndarray) -> tuple[bytes, bytes]:
+    """All numbers in their narrowest common type, after its letter, and all strings end to end."""
+    data, offsets = batches.as_bytes(pa.concat_arrays(strings))
+    numbers = np.concatenate([[len(sizes), len(counts)], sizes, counts, np.diff(offsets)])
+    narrow = numbers.astype(np.min_scalar_type(numbers.max()))
+    return narrow.dtype.char.encode() + zstandard.compress(narrow, 1), zstandard.compress(data, 1)
+
+
+def _unpacked(numbers: bytes, strings: bytes) -> Stripes:
+    values = np.frombuffer(zstandard.decompress(numbers[1:]), chr(numbers[0])).astype(np.int64)
+    n, n_entries = values[:2]
+    sizes, counts, lengths = np.split(values[2:], [n, n + n_entries])
+    data = np.frombuffer(zstandard.decompress(strings), np.uint8)
+    held = batches.as_binary(data, batches.offsets_of(lengths))
+    owners, words = np.repeat(np.arange(n), sizes), np.arange(n_entries)
+    return Stripes(held[:n], held[n : 2 * n], None, owners, counts, words, held[2 * n :])
+
+
+def _received(packets: Iterator[pa.RecordBatch], guide: Guide) -> Stripes:
+    """The sum of a group's packets. They are merged as they come, so few are held at once."""
+    held, n_pending = [], 0
+    for packet in (packet for batch in packets for packet in batch.to_pylist()):
+        held.append(_unpacked(packet["numbers"], packet["strings"]))
+        n_pending += len(held[-1].counts)
+        if n_pending > max(PENDING_ENTRIES, len(held[0].counts)):
+            held, n_pending = [_merged(held)], 0
+    merged = _merged(held)
+    numbers, langs = _numbered(merged.langs)
+    hashes = _hashes(langs)[numbers]
+    if guide.n_words:
+        numbers, spellings = _numbered(pc.split_pattern(merged.prefixes, b" ").flatten())
+        by_place = _hashes(spellings)[numbers].reshape(-1, guide.n_words).T
+        hashes = functools.reduce(_extended, by_place, hashes)
+    return merged._replace(hashes=hashes)
+
+
+def _merged(held: list[Stripes]) -> Stripes:
     """Add up the stripes of each language and prefix, word by word."""
-    lang, prefix, others, counters = (
-        pa.concat_arrays([batch[name] for batch in held])
-        for name in ("lang", "prefix", "others", "next")
-    )
-    stripes, distinct = _numbered(pa.array(_paired(_numbered(lang)[0], _numbered(prefix)[0])))
+    langs = pa.concat_arrays([one.langs for one in held])
+    prefixes = pa.concat_arrays([one.prefixes for one in held])
+    numbers, distinct = _numbered(pa.array(_paired(_numbered(langs)[0], _numbered(prefixes)[0])))
     example = np.empty(len(distinct), np.int64)
-    example[stripes] = np.arange(len(stripes))
-    n_others = np.zeros(len(distinct), np.int64)
-    np.add.at(n_others, stripes, others.to_numpy())
+    example[numbers] = np.arange(len(numbers))
 
-    following, spellings = _numbered(counters.keys)
-    entries = _paired(np.repeat(stripes, np.diff(counters.offsets.to_numpy())), following)
+    first_stripes = batches.offsets_of([len(one.langs) for one in held])
+    owners = np.concatenate([one.owners + first for one, first in zip(held, first_stripes)])
+    words, spellings = _numbered(pa.concat_arrays([one.spellings.take(one.words) for one in held]))
+    entries = _paired(numbers[owners], words)
     order = np.argsort(entries)
     firsts = np.flatnonzero(np.diff(entries[order], prepend=-1))
-    entries = entries[order[firsts]]
-    counts = np.add.reduceat(counters.items.to_numpy()[order], firsts)
-    offsets = np.searchsorted(entries >> 32, np.arange(len(distinct) + 1))
-    summed = _counters(offsets, spellings.take(entries & 0xFFFFFFFF), counts)
-    columns = [lang.take(example), prefix.take(example), n_others, summed.cast(counters.type)]
-    return pa.record_batch(columns, ["lang", "prefix", "others", "next"])
+    counts = np.add.reduceat(np.concatenate([one.counts for one in held])[order], firsts)
+    owners, words = np.divmod(entries[order[firsts]], 1 << 32)
+    langs, prefixes = langs.take(example), prefixes.take(example)
+    return Stripes(langs, prefixes, None, owners, counts, words, spellings)
 
 
-def _frequent_part(stripes: pa.RecordBatch, guide: Guide, min_count: int) -> pa.RecordBatch:
+def _frequent_part(stripes: Stripes, guide: Guide, min_count: int) -> pa.RecordBatch:
     """Total the merged stripes, and keep their frequent extensions with a hash of each."""
-    counters = stripes["next"]
-    offsets, counts = counters.offsets.to_numpy(), counters.items.to_numpy()
-    totals = stripes["others"].to_numpy() + batches.reduce_each(np.add, counts, offsets, 0)
-    lang_numbers, langs = _numbered(stripes["lang"])
-    hashes = _hashes(langs)[lang_numbers]
-    if guide.n_words:
-        word_hashes = _hashes(pc.split_pattern(stripes["prefix"], b" ").flatten())
-        hashes = functools.reduce(_extended, word_hashes.reshape(-1, guide.n_words).T, hashes)
-
-    kept = np.flatnonzero(counts >= min_count)
-    offsets, following = np.searchsorted(kept, offsets), counters.keys.take(kept)
-    longer = _extended(np.repeat(hashes, np.diff(offsets)), _hashes(following))
+    numbers = np.arange(len(stripes.langs) + 1)
+    totals = np.add.reduceat(stripes.counts, np.searchsorted(stripes.owners, numbers[:-1]))
+    is_word = pc.binary_length(stripes.spellings).to_numpy() > 0
+    kept = np.flatnonzero((stripes.counts >= min_count) & is_word[stripes.words])
+    offsets = np.searchsorted(stripes.owners[kept], numbers).astype(np.int32)
+    following = stripes.spellings.take(stripes.words[kept])
+    longer = _extended(stripes.hashes[stripes.owners[kept]], _hashes(following))
     columns = {
-        "lang": stripes["lang"],
-        "prefix": stripes["prefix"],
+        "lang": stripes.langs,
+        "prefix": stripes.prefixes,
         "total": totals,
-        "next": _counters(offsets, following, counts[kept]),
+        "next": pa.MapArray.from_arrays(offsets, following, stripes.counts[kept]),
         "hashes": batches.nest(longer.view(np.int64), offsets),
     }
-    is_a_share = (guide.n_bands(hashes) > 1) | (guide.n_words == 0)
+    is_a_share = guide.n_bands(stripes.hashes) > 1
     return pa.record_batch(columns).filter((totals >= min_count) | is_a_share)
 
 
@@ -277,10 +351,6 @@ def _phrases(words: Words, starts: np.ndarray, n_words: int) -> pa.Array:
     return pc.binary_join(listed, b" ")
 
 
-def _counters(offsets: np.ndarray, words: pa.Array, counts: np.ndarray) -> pa.MapArray:
-    return pa.MapArray.from_arrays(pa.array(offsets, pa.int32()), words, pa.array(counts))
-
-
 def _numbered(values: pa.Array) -> tuple[np.ndarray, pa.Array]:
     """A number for each value, and the distinct values by number."""
     encoded = pc.dictionary_encode(values)

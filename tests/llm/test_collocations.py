@@ -8,7 +8,7 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from ratelab.llm import collocations, queries, queries_sql, stripes
+from ratelab.llm import collocations, queries, queries_sql, scratch, stripes
 from tests.comparing import assert_same_table
 from tests.llm import corpus
 
@@ -68,7 +68,10 @@ def test_phrases_are_those_of_a_full_count(documents, settings):
     assert corpus.in_order(found.collect()) == corpus.in_order(expected)
 
 
-def test_split_stripes_and_an_overfull_filter_lose_nothing(documents, monkeypatch):
+def test_split_stripes_a_long_way_and_an_overfull_filter_lose_nothing(documents, monkeypatch):
+    monkeypatch.setattr(stripes, "FAN_OUT", 3)
+    monkeypatch.setattr(stripes, "BUCKET_TEXT_BYTES", scratch.text_bytes(documents) // 14)
+    assert stripes._strides(14) == [6, 3, 1]
     monkeypatch.setattr(stripes, "MAX_FILTER_WORDS", 1)
     rows = stripes.count(documents, max_words=3, min_count=4, band_occurrences=20).collect()
     totals, extensions = collections.Counter(), collections.Counter()
