@@ -1,9 +1,11 @@
 """What Parquet footers tell without a scan: which columns each file has, and how many rows."""
 
+import contextlib
 from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
@@ -74,7 +76,9 @@ def counting_session(spark: SparkSession) -> SparkSession:
     inherited = counting.conf.getAll
     for key, value in (spark.conf.getAll | COUNT_SETTINGS).items():
         if inherited.get(key) != value:
-            counting.conf.set(key, value)
+            # A setting of the whole application is refused, and is shared anyway.
+            with contextlib.suppress(AnalysisException):
+                counting.conf.set(key, value)
     return counting
 
 

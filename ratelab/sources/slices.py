@@ -32,6 +32,9 @@ COLUMN = "from_minute"
 DAY_MINUTES = 1_440
 MINUTE_MICROS = 60_000_000
 
+# The day number that stands for a null date.
+NO_DATE = -(2**31)
+
 SIZE_SETTING = "spark.ratelab.sliceRows"
 SLICE_ROWS = 1_000_000
 
@@ -200,10 +203,12 @@ class Layout:
 
 
 def among(slices: Collection[Slice]) -> Column:
-    """True for labelled rows that lie in one of the slices, none of which may lack a date."""
-    numbers = (int(np.datetime64(day, "D").astype(int)) * DAY_MINUTES + at for day, at in slices)
-    listed = ", ".join(f"{number}L" for number in sorted(numbers))
-    return F.expr(f"unix_date(date) * {DAY_MINUTES}L + {COLUMN} IN ({listed})")
+    """True for labelled rows that lie in one of the slices."""
+    numbers = (
+        DAY_MINUTES * (NO_DATE if day is None else int(np.datetime64(day).astype(int))) + start
+        for day, start in slices
+    )
+    return _number(F.col("date"), F.col(COLUMN)).isin(sorted(numbers))
 
 
 def _minute() -> Column:
@@ -214,4 +219,4 @@ def _minute() -> Column:
 
 def _number(date: Column, minute: Column) -> Column:
     """One number for a date, which may be null, and a minute."""
-    return F.coalesce(F.unix_date(date), F.lit(-(2**31))).cast("long") * DAY_MINUTES + minute
+    return F.coalesce(F.unix_date(date), F.lit(NO_DATE)).cast("long") * DAY_MINUTES + minute

@@ -1,8 +1,10 @@
 """How many rows Spark's tasks really read."""
 
+import contextlib
 import uuid
 from collections.abc import Callable
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 JOB_GROUP = "spark.jobGroup.id"
@@ -19,5 +21,9 @@ def rows_read(spark: SparkSession, action: Callable[[], object]) -> int:
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker, status = context.statusTracker(), context._jsc.sc().statusStore()
     jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
-    stages = {stage for job in jobs for stage in job.stageIds}
-    return sum(status.lastStageAttempt(stage).inputRecords() for stage in stages)
+    n_rows = 0
+    for stage in {stage for job in jobs for stage in job.stageIds}:
+        # In a long session Spark forgets skipped stages at once. They have read nothing.
+        with contextlib.suppress(Py4JJavaError):
+            n_rows += status.lastStageAttempt(stage).inputRecords()
+    return n_rows

@@ -147,6 +147,9 @@ def test_rows_without_a_date_or_a_time_are_filed_and_compacted_too(spark, root,
     assert sorted(rows_of(kept), key=lambda row: row[-1]) == odd
     assert len(os.listdir(f"{root}/date={files.NULL_PARTITION}")) == 3
 
+    store.upsert(frame(spark, [("X", 2.0, at(hours=5), None, 50)], schemas.OBSERVATION), root)
+    assert rows_of(store.read(spark, root).where("date IS NULL AND seq > 34"), "seq") == [(50,)]
+
 
 def test_a_store_without_slices_keeps_its_form(spark, tmp_path, slices_of_four_rows):
     root, batch = f"{tmp_path}/old", [("EUR", 9.0, at(), 90), ("GBP", 1.0, at(1), 91)]
