@@ -1,5 +1,6 @@
 """Suffix-array removal of repeats against a set of all strings seen. The texts are made up."""
 
+import hashlib
 import os
 import random
 
@@ -9,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from ratelab.llm import anchors, batches, burrows_wheeler, repeats
+from ratelab.llm import anchors, batches, burrows_wheeler, queries, repeats
 from tests.llm import corpus
 
 SHORT_TEXTS = st.lists(st.sampled_from(b"\x00ab\xff"), max_size=80).map(bytes)
@@ -108,3 +109,13 @@ def test_no_documents_and_impossible_settings(no_documents):
     for options in ({"min_length": 0}, {"block_bytes": 99}, {"block_bytes": 1 << 30}):
         with pytest.raises(ValueError):
             repeats.remove(no_documents, **options)
+
+
+def test_the_query_on_the_sample_documents(spark, small_data):
+    rows = queries.read(spark, small_data, "documents").orderBy("doc_id").collect()
+    expected = []
+    for row, (spans, kept) in zip(rows, by_brute_force([row.text for row in rows], 100)):
+        size, digest = len((row.text or "").encode()), hashlib.sha256(kept).hexdigest()
+        expected.append((row.doc_id, size, size - len(kept), len(spans), digest))
+    assert any(n_removed for _, _, n_removed, *_ in expected)
+    assert corpus.in_order(queries.removed_repeats(spark, small_data).collect()) == expected
