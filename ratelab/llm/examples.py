@@ -1,6 +1,5 @@
 """A bounded sample of labelled texts to fit a classifier on."""
 
-import collections
 import itertools
 
 from pyspark.sql import DataFrame, Row, Window
@@ -8,7 +7,7 @@ from pyspark.sql import functions as F
 
 
 def sample(
-    documents: DataFrame, labels: DataFrame, per_label: int, max_chars: int, at_least: int = 0
+    documents: DataFrame, labels: DataFrame, per_label: int, max_chars: int, required: tuple = ()
 ) -> tuple[list[str], list]:
     """Distinct texts and their labels: at most ``per_label`` of each, of up to ``max_chars``.
 
@@ -16,8 +15,8 @@ def sample(
     hash before any text is read, so no text is shuffled but the sample's. Rows with a null id,
     label or text teach nothing, and neither do texts with conflicting labels.
 
-    A label with fewer than ``at_least`` such texts is filled up with its shortest longer ones, as
-    far as they fit in ``per_label * max_chars`` characters. If not even one fits, that is an error.
+    A ``required`` label that has only longer texts gets the shortest of those, as many as fit
+    in ``per_label * max_chars`` characters. If not even one fits, that is an error.
     """
     labels = labels.select("doc_id", "label").dropna()
     by_hash = Window.partitionBy("label").orderBy(F.xxhash64("doc_id"), "doc_id")
@@ -34,15 +33,12 @@ def sample(
     is_short = F.length("text") <= max_chars
     texts = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     found = _one_per_id(texts.where(is_short))
-    if at_least:
-        n_found = collections.Counter(label for _, label in found)
-        for label, n_chosen in chosen.groupBy("label").count().collect():
-            if (n_wanted := min(at_least, n_chosen) - n_found[label]) > 0:
-                longer = texts.where(~is_short & (F.col("label") == label))
-                more = _shortest(longer, n_wanted, per_label * max_chars)
-                if not (more or n_found[label] or longer.isEmpty()):
-                    raise ValueError(f"all texts labelled {label} are too long for the sample")
-                found += more
+    for label in set(required) - {label for _, label in found}:
+        longer = texts.where(~is_short & (F.col("label") == label))
+        if not longer.isEmpty():
+            if not (more := _shortest(longer, per_label, per_label * max_chars)):
+                raise ValueError(f"all texts labelled {label} are too long for the sample")
+            found += more
     labels_of: dict[str, set] = {}
     for text, label in found:
         labels_of.setdefault(text, set()).add(label)

@@ -72,11 +72,10 @@ def fit(
     max_chars: int = 4000,
     n_landmarks: int = 256,
     max_harmless_words: int = 20_000,
-    min_per_label: int = 100,
 ) -> ToxicityModel:
     """Fit on at most ``per_label`` toxic and as many clean texts, each of up to ``max_chars``.
 
-    Longer texts fill a kind up to ``min_per_label``; see ``examples.sample``. Of the sample's
+    A kind with only longer texts is learned from those; see ``examples.sample``. Of the sample's
     harmless words, the machine is shown the ``max_harmless_words`` that are most like the insults.
 
     ``labels`` has ``doc_id`` and ``toxic``, 1 or 0; any other value is no label. If either kind of
@@ -85,7 +84,7 @@ def fit(
     """
     label = F.col("toxic").cast("int")
     known = labels.where(label.isin(0, 1)).select("doc_id", label.alias("label"))
-    texts, is_toxic = examples.sample(documents, known, per_label, max_chars, min_per_label)
+    texts, is_toxic = examples.sample(documents, known, per_label, max_chars, required=(0, 1))
     return fit_texts(texts, np.array(is_toxic, bool), n_landmarks, max_harmless_words)
 
 
