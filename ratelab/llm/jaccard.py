@@ -39,7 +39,8 @@ class JaccardJoin:
     """Links texts whose sets overlap by at least ``percent`` of their union.
 
     Making one counts the shingles of ``documents``. Only ``doc_id`` and ``text`` are read. Rows
-    with the same id are separate documents, and a null id is never chosen to name anything.
+    with the same id are separate documents, and a null id is never chosen to name anything. Texts
+    are read whole, however long, and an empty table gives empty results.
     """
 
     def __init__(self, documents: DataFrame, n_words: int = SHINGLE_WORDS, percent: int = PERCENT):

@@ -84,7 +84,11 @@ def fit(documents: DataFrame, per_language: int = 500, max_chars: int = 10_000)
 
 
 def read_pages(pages: DataFrame) -> DataFrame:
-    """Add each page's visible ``text``, the language that it has ``declared``, and its ``host``."""
+    """Add each page's visible ``text``, the language that it has ``declared``, and its ``host``.
+
+    Input columns with those three names are replaced. Pages are read whole and one by one, so
+    repeated rows and all other columns stay, and an empty table stays empty.
+    """
     html = F.col("html")
     declared = (F.nullif(F.regexp_extract(html, pattern, 1), F.lit("")) for pattern in DECLARATIONS)
     return pages.withColumns(
@@ -102,7 +106,8 @@ def identify(rows: DataFrame, model: TextModel, keep: list[str]) -> DataFrame:
     The rows have ``text``, ``declared`` and ``host``, and any of them may be null, which is no
     evidence. Neither is a declared language that the model lacks. Texts are read whole, and one
     without n-grams has no ``text_language``. Ties go to the first code in the alphabet. Repeated
-    rows all count and all stay. A model without languages gives ``und`` with confidence 0.
+    rows all count and all stay. A model without languages gives ``und`` with confidence 0. An empty
+    table gives no rows.
     """
     results = {"language", "confidence", "text_language"}
     kept = F.struct(*(name for name in keep if name not in results)).alias("kept")

@@ -36,7 +36,7 @@ def encode(documents: DataFrame, model_path: str, add_end: bool = True) -> DataF
     """Add ``ids``, the encoding of each whole ``text``, replacing any column of that name.
 
     A null text is empty and has no ids but the end id. Rows are encoded one by one, so repeated
-    rows stay, and so do all other columns, whatever they hold.
+    rows stay, and so do all other columns, whatever they hold. An empty table stays empty.
     """
     work = functools.partial(PieceModel(model_path).encode, add_end=add_end)
     ids = batches.per_text(documents.sparkSession, work, "array<int>", F.col("text"))
@@ -46,7 +46,8 @@ def encode(documents: DataFrame, model_path: str, add_end: bool = True) -> DataF
 def decode(encoded: DataFrame, model_path: str) -> DataFrame:
     """Add ``decoded``, the text of each row's ``ids``, replacing any column of that name.
 
-    Null ids, and a null list, stand for nothing. An id outside the vocabulary is an error.
+    Null ids, and a null list, stand for nothing. An id outside the vocabulary is an error. All
+    rows and other columns stay, and an empty table stays empty.
     """
     model = batches.share(encoded.sparkSession, PieceModel(model_path))
 
