@@ -78,6 +78,7 @@ def pack(
             F.monotonically_increasing_id().alias("item"),
         ),
         "pieces",
+        is_bulky=True,
     )
 
     def pack_group(group: pa.Table) -> pa.Table:
@@ -111,8 +112,10 @@ def sequences(placed: DataFrame) -> DataFrame:
     """
     in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "piece", "length", "ids")))
     joined = F.aggregate("parts.ids", F.lit(b""), lambda so_far, ids: F.concat(so_far, ids))
+    # Once the pieces are saved, the shuffle that placed them can go before this one begins.
     return (
-        placed.groupBy("sequence_id")
+        scratch.saved(placed, "placed-pieces", is_bulky=True)
+        .groupBy("sequence_id")
         .agg(in_order.alias("parts"), F.sum("length").alias("length"))
         .select(
             "sequence_id",

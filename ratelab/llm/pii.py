@@ -53,7 +53,8 @@ def replace(documents: DataFrame, key: str) -> DataFrame:
     kept and rewritten alike, and an empty table stays empty. Other columns pass through, except
     that one named ``n_entities`` is replaced.
     """
-    searched = scratch.saved(_cut_at_mentions(documents.drop("n_entities")), "mentions")
+    searched = _cut_at_mentions(documents.drop("n_entities"))
+    searched = scratch.saved(searched, "mentions", is_bulky=True)
     has_entities = F.col("between").isNotNull()
     found = searched.where(has_entities)
     mentions = _mentions(found)

@@ -27,20 +27,24 @@ def n_tasks_for(spark: SparkSession, n_bytes: int) -> int:
     return max(session.n_tasks(spark), n_bytes // TASK_BYTES + 1)
 
 
-def saved(rows: DataFrame, purpose: str) -> DataFrame:
-    """Compute the rows once into a new Parquet table, and read them from there."""
+def saved(rows: DataFrame, purpose: str, is_bulky: bool = False) -> DataFrame:
+    """Compute the rows once into a new Parquet table, and read them from there.
+
+    A table as bulky as the corpus is worth a slower compression.
+    """
     spark = rows.sparkSession
     folder = workspace.new_folder(spark, purpose)
     with session.defaults(spark, SAVE_SETTINGS):
-        files.writer(rows, "errorifexists").parquet(folder)
+        codec = "zstd" if is_bulky else "snappy"
+        files.writer(rows, "errorifexists").parquet(folder, compression=codec)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
 def saved_and_counted(
-    rows: DataFrame, purpose: str, amount: Column | None = None
+    rows: DataFrame, purpose: str, amount: Column | None = None, is_bulky: bool = False
 ) -> tuple[DataFrame, int]:
     """``saved``, with the number of rows, or the sum of ``amount`` over them."""
-    table = saved(rows, purpose)
+    table = saved(rows, purpose, is_bulky)
     total = F.count("*") if amount is None else F.sum(amount.cast("long"))
     return table, table.agg(total).first()[0] or 0
 
