@@ -1,18 +1,23 @@
 """The scan of one list of an inverted index that gives up on candidates after few dimensions.
 
-This is the test of ADSampling (Gao and Long). After a random rotation, the first ``d`` of ``D``
-dimensions are a random sample of them, so a partial distance estimates the whole one. A candidate
-is dropped once that estimate exceeds the query's current k-th distance by more than chance allows.
+After ADSampling (Gao and Long). Under a random rotation, the share of a squared distance that falls
+in the first ``d`` of ``D`` dimensions follows Beta(d/2, (D-d)/2), whatever the vectors are. So a
+candidate is dropped once its partial distance is too large a share of the query's threshold for
+the whole distance to lie within it, at a stated risk.
 """
 
+import functools
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 
 BLOCK_DIMENSIONS = 16
 
-# How many standard errors, roughly, an estimate must lie beyond the threshold.
-SIGNIFICANCE = 2.1
+# While more of the pairs than this are alive, a matrix product beats fetching them one by one.
+DENSE_SHARE = 0.25
+
+QUANTILE_STEPS = 1 << 14
 
 # Rounding in single precision must not turn away a candidate that ties with the threshold.
 SLACK = 1e-5
@@ -38,8 +43,19 @@ class Space:
         return (np.column_stack([scaled, rest]) @ self.rotation).astype(np.float32)
 
     def of_queries(self, vectors: np.ndarray) -> np.ndarray:
-        unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
-        return (unit @ self.rotation[:-1]).astype(np.float32)
+        return (vectors / norms(vectors)[:, None] @ self.rotation[:-1]).astype(np.float32)
+
+
+class Survivors(NamedTuple):
+    query: np.ndarray
+    row: np.ndarray
+    n_multiplications: int
+
+
+def norms(vectors: np.ndarray) -> np.ndarray:
+    """Lengths that can be divided by: a zero vector gets 1."""
+    lengths = np.linalg.norm(vectors, axis=1)
+    return np.where(lengths > 0, lengths, 1)
 
 
 def column_blocks(rotated: np.ndarray) -> list[np.ndarray]:
@@ -48,31 +64,55 @@ def column_blocks(rotated: np.ndarray) -> list[np.ndarray]:
     return [np.ascontiguousarray(block) for block in np.array_split(rotated, n_blocks, axis=1)]
 
 
+@functools.cache
+def critical_share(seen: int, n_dimensions: int, risk: float) -> float:
+    """The share of a squared distance that ``seen`` dimensions exceed with probability ``risk``."""
+    if risk == 0 or seen == n_dimensions:
+        return 1.0
+    shares = (np.arange(QUANTILE_STEPS) + 0.5) / QUANTILE_STEPS
+    logs = (seen / 2 - 1) * np.log(shares) + ((n_dimensions - seen) / 2 - 1) * np.log1p(-shares)
+    below = np.cumsum(np.exp(logs - logs.max()))
+    return (int(np.searchsorted(below, (1 - risk) * below[-1])) + 1) / QUANTILE_STEPS
+
+
 def survivors(
-    queries: list[np.ndarray], rows: list[np.ndarray], thresholds: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
+    queries: list[np.ndarray], rows: list[np.ndarray], thresholds: np.ndarray, risk: float
+) -> Survivors:
     """The pairs of a query and a row that pass every test against the squared ``thresholds``.
 
-    A query or a row whose pairs have all been dropped takes no part in the later blocks.
+    A pair within its threshold is lost with probability ``risk`` at most, so never if that is 0.
+    Blocks are multiplied whole until most pairs are out; from then on only live pairs are read.
     """
-    n_dimensions, seen = sum(block.shape[1] for block in rows), 0
-    live_queries, live_rows = np.arange(len(queries[0])), np.arange(len(rows[0]))
-    distances = np.zeros((len(live_queries), len(live_rows)), np.float32)
-    for of_queries, of_rows in zip(queries, rows, strict=True):
-        a, b = of_queries[live_queries], of_rows[live_rows]
+    ends = np.cumsum([block.shape[1] for block in rows]).tolist()
+    shares = [critical_share(end, ends[-1], risk / max(1, len(ends) - 1)) for end in ends]
+    bounds = ((thresholds * share + SLACK).astype(np.float32) for share in shares)
+    tests = zip(queries, rows, bounds, strict=True)
+
+    distances = np.zeros((len(queries[0]), len(rows[0])), np.float32)
+    is_alive, n_multiplications = np.ones(distances.shape, bool), 0
+    for a, b, bound in tests:
         distances += (-2 * a) @ b.T
-        distances += (a**2).sum(axis=1)[:, None]
-        distances += (b**2).sum(axis=1)
-        seen += a.shape[1]
-        share = min(1, seen / n_dimensions * (1 + SIGNIFICANCE / np.sqrt(seen)) ** 2)
-        bounds = (thresholds[live_queries] * share + SLACK).astype(np.float32)
-        is_alive = distances <= bounds[:, None]
-        np.copyto(distances, np.inf, where=~is_alive)
-        has_rows, has_queries = is_alive.any(axis=1), is_alive.any(axis=0)
-        live_queries, live_rows = live_queries[has_rows], live_rows[has_queries]
-        distances = distances[has_rows][:, has_queries]
-    query, row = np.nonzero(distances < np.inf)
-    return live_queries[query], live_rows[row]
+        distances += _squares(a)[:, None]
+        distances += _squares(b)
+        n_multiplications += len(a) * b.size
+        is_alive &= distances <= bound[:, None]
+        if np.count_nonzero(is_alive) <= DENSE_SHARE * is_alive.size:
+            break
+
+    pairs = np.flatnonzero(is_alive)
+    distances, (query, row) = distances.take(pairs), np.divmod(pairs, len(rows[0]))
+    for a, b, bound in tests:
+        differences = a.take(query, axis=0)
+        differences -= b.take(row, axis=0)
+        distances += _squares(differences)
+        n_multiplications += differences.size
+        alive = np.flatnonzero(distances <= bound.take(query))
+        query, row, distances = query.take(alive), row.take(alive), distances.take(alive)
+    return Survivors(query, row, n_multiplications)
+
+
+def _squares(vectors: np.ndarray) -> np.ndarray:
+    return np.einsum("ij,ij->i", vectors, vectors)
 
 
 class Best:

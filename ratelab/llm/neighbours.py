@@ -2,10 +2,14 @@
 
 Every vector is filed in the list of its nearest centroid. A query probes its nearest lists, as many
 as it takes a sample of queries to reach the recall asked for against brute force. The lists are
-laid end to end and cut into shards of bounded size, so a hot list spans several. Each shard meets
-the queries that probe it, a block at a time, in ``dimension_scan``.
+laid end to end and cut into shards of bounded size, so a hot list spans several.
+
+A search has two passes. The first scans each query's nearest lists, and their k-th score is the
+floor from which the second pass tests the others. In either, a task holds one shard while the
+queries that probe it stream past in blocks; see ``dimension_scan``.
 """
 
+import itertools
 import math
 from collections.abc import Iterator
 
@@ -14,17 +18,29 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ratelab import session
 from ratelab.llm import batches, dimension_scan, scratch
 
-ROUTED = "vec_id long, embedding array<double>, shard long, probes binary"
+PROBES = "struct<lists: binary, shards: array<int>>"
+PLANNED = f"vec_id long, embedding array<double>, near {PROBES}, far {PROBES}"
 FOUND = "query_id long, vec_id long, score double"
 
 MAX_LISTS = 4096
 KMEANS_STEPS = 8
-SHARD_VALUES = 1 << 20
+SHARD_VALUES = 1 << 22
 BLOCK_QUERIES = 1024
 SCAN_ROWS = 256
 
+# The share of a query's lists that the first pass scans.
+NEAR_SHARE = 1 / 8
+
+# The early tests may lose this share of what the choice of lists may lose.
+RISK_SHARE = 1 / 4
+
+# A hot shard gets one more task for every so many queries per row. So its copies never add more
+# than the inverse of this to the shuffle.
+QUERIES_PER_ROW = 4
+
 
 def usable(vectors: DataFrame) -> DataFrame:
     """``vec_id`` and ``embedding`` of the rows that take part, in double precision.
@@ -46,7 +62,8 @@ class Index:
     """An index of all ``usable`` vectors, whose centroids are fitted on ``sample_size`` of them.
 
     Shorter vectors are padded with zeros, and a query's dimensions beyond the index's count for
-    nothing. An empty index finds nothing.
+    nothing. An empty index finds nothing. The accumulator ``multiplications`` adds up the work of
+    all scans so far, tasks that ran twice included.
     """
 
     def __init__(self, vectors: DataFrame, sample_size: int = 20_000, seed: int = 0):
@@ -71,6 +88,9 @@ class Index:
         self._sizes = np.zeros(n_lists, np.int64)
         for number, size in self.rows.groupBy("list").count().collect():
             self._sizes[number] = size
+        even_share = -(-n_rows // session.n_tasks(self._spark))
+        self._shard_rows = max(SCAN_ROWS, min(even_share, SHARD_VALUES // len(space.rotation)))
+        self.multiplications = self._spark.sparkContext.accumulator(0)
 
     def search(
         self, queries: DataFrame, k: int, recall: float = 0.97, n_trials: int = 256
@@ -80,44 +100,74 @@ class Index:
         A query never finds its own id. It gets ``k`` rows unless there are fewer candidates. Scores
         are exact inner products of the original vectors, and ties go to the smaller id. The number
         of probes is set by ``n_trials`` of the queries, which are searched by brute force.
+
+        A ``recall`` of 1 is the exact search: every list is probed, and a candidate is dropped only
+        if its partial distance alone rules it out.
         """
+        if k < 1 or not 0 < recall <= 1:
+            raise ValueError("k must be at least 1, and the recall above 0 and at most 1")
         queries = scratch.saved(usable(queries), "queries")
-        model, sizes = self._model, self._sizes
-        n_probes = self._probes_for(_first_by_hash(queries, n_trials, 1), k, recall)
-        starts = batches.offsets_of(sizes)
-        shard_rows = max(SCAN_ROWS, SHARD_VALUES // len(model.value[0].rotation))
-
-        def route(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in rows:
-                for first in range(0, len(batch), BLOCK_QUERIES):
-                    block = batch.slice(first, BLOCK_QUERIES)
-                    yield _route(block, *model.value, sizes, n_probes, k, shard_rows)
-
-        def scan(of_queries: pa.Table, of_rows: pa.Table) -> pa.Table:
-            return _scan(of_queries, of_rows, model.value[0], len(sizes), k)
-
-        routed = scratch.saved(queries.mapInArrow(route, ROUTED), "routed")
-        loads = routed.groupBy("shard").agg(F.ceil(F.count("*") / BLOCK_QUERIES).alias("n_blocks"))
-        loads = scratch.if_small(loads, int(starts[-1]) // shard_rows + 1)
-        start, size = (F.lit(values.astype(np.int64))[F.col("list")] for values in (starts, sizes))
-        sharded = self.rows.withColumn("place", start + F.pmod(F.xxhash64("vec_id"), size))
-        cells_of_rows = (
-            sharded.withColumn("shard", F.expr(f"place div {shard_rows}"))
-            .join(loads, "shard")
-            .withColumn("block", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
-            .select("shard", "block", "vec_id", "embedding", "list")
+        model, sizes, shard_rows = self._model, self._sizes, self._shard_rows
+        n_probes, risk = len(sizes), RISK_SHARE * (1 - recall)
+        if recall < 1:
+            n_probes = self._probes_for(_first_by_hash(queries, n_trials, 1), k, recall)
+
+        def plan(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for block in _blocks(rows):
+                yield _with_probes(block, *model.value, sizes, n_probes, k, shard_rows)
+
+        planned = scratch.saved(queries.mapInArrow(plan, PLANNED), "probes")
+        first = planned.select("vec_id", "embedding", "near.*", F.lit(-math.inf).alias("floor"))
+        nearest = scratch.saved(_ranked(self._scanned(first, k, risk), k), "nearest")
+        floors = nearest.where(F.col("rank") == k).select(
+            F.col("query_id").alias("vec_id"), F.col("score").alias("floor")
+        )
+        # A query without a floor has seen every row already.
+        rest = planned.select("vec_id", "embedding", "far.*").join(floors, "vec_id")
+        return _ranked(nearest.drop("rank").unionByName(self._scanned(rest, k, risk)), k)
+
+    def _scanned(self, queries: DataFrame, k: int, risk: float) -> DataFrame:
+        """Each query's ``k`` best, from its ``floor`` up, in each of its ``shards``."""
+        model, multiplications = self._model, self.multiplications
+
+        def scan(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for is_query, run in itertools.groupby(_of_one_kind(rows), _holds_queries):
+                if not is_query:
+                    shard = _Shard(pa.Table.from_batches(run), model.value[0])
+                    continue
+                for block in _blocks(run):
+                    found, work = shard.scan(block, k, risk)
+                    multiplications.add(work)
+                    yield found
+
+        return self._meetings(queries).mapInArrow(scan, FOUND)
+
+    def _meetings(self, queries: DataFrame) -> DataFrame:
+        """Within each task: the rows of a shard, then its queries, then the next shard's rows."""
+        routed = queries.withColumn("shard", F.explode("shards")).drop("shards")
+        n_copies = F.ceil(F.count("*") / (QUERIES_PER_ROW * self._shard_rows))
+        loads, n_cells = scratch.saved_and_counted(
+            routed.groupBy("shard").agg(n_copies.alias("n_copies")), "loads", F.col("n_copies")
         )
-        cells_of_queries = routed.join(loads, "shard").select(
-            F.col("shard").alias("query_shard"),
-            F.pmod(F.xxhash64("vec_id"), F.col("n_blocks")).alias("query_block"),
-            "vec_id",
-            "embedding",
-            "probes",
+        loads = scratch.if_small(loads, n_cells)
+        starts = batches.offsets_of(self._sizes)
+        start, size = (F.lit(values)[F.col("list")] for values in (starts, self._sizes))
+        held = (
+            self.rows.withColumn("place", start + F.pmod(F.xxhash64("vec_id"), size))
+            .withColumn("shard", F.expr(f"int(place div {self._shard_rows})"))
+            .join(loads, "shard")
+            .withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("n_copies") - 1)))
         )
-        found = cells_of_queries.groupBy("query_shard", "query_block").cogroup(
-            cells_of_rows.groupBy("shard", "block")
+        copy = F.pmod(F.xxhash64("vec_id"), F.col("n_copies"))
+        asking = routed.join(loads, "shard").withColumn("copy", copy)
+        n_tasks = max(1, n_cells)
+        task = F.pmod(F.hash("copy").cast("long") + F.col("shard"), n_tasks).cast("int")
+        return (
+            held.unionByName(asking, allowMissingColumns=True)
+            .repartitionById(n_tasks, task)
+            .sortWithinPartitions("shard", "copy", F.asc_nulls_last("list"), "vec_id")
+            .select("vec_id", "embedding", "list", "lists", "floor")
         )
-        return _ranked(found.applyInArrow(scan, FOUND), k)
 
     def brute_force(self, queries: pa.Table, k: int) -> DataFrame:
         """The exact answer for a few queries that fit in memory, with each neighbour's ``list``."""
@@ -202,7 +252,7 @@ def _probe_order(
     )
 
 
-def _route(
+def _with_probes(
     queries: pa.RecordBatch,
     space: dimension_scan.Space,
     centroids: np.ndarray,
@@ -211,55 +261,88 @@ def _route(
     k: int,
     shard_rows: int,
 ) -> pa.RecordBatch:
-    """A row per query and shard that it probes, with the probed lists as a bitmap."""
+    """Add the lists of either pass. The ``near`` ones hold ``k`` candidates if the index does."""
     order = _probe_order(queries["embedding"], space, centroids)
-    rows_before = np.cumsum(sizes[order], axis=1) - sizes[order]
-    is_wanted = (np.arange(len(sizes)) < n_probes) | (rows_before <= k)
-    is_probed = np.zeros(order.shape, bool)
-    np.put_along_axis(is_probed, order, is_wanted, axis=1)
+    place, rows_before = np.arange(len(sizes)), np.cumsum(sizes[order], axis=1) - sizes[order]
+    is_near = (place < NEAR_SHARE * n_probes) | (rows_before <= k)
+    for name, is_wanted in (("near", is_near), ("far", (place < n_probes) & ~is_near)):
+        is_probed = np.zeros(order.shape, bool)
+        np.put_along_axis(is_probed, order, is_wanted, axis=1)
+        queries = queries.append_column(name, _probes(is_probed, sizes, shard_rows))
+    return queries
+
 
+def _probes(is_probed: np.ndarray, sizes: np.ndarray, shard_rows: int) -> pa.StructArray:
+    """Per query its ``lists`` as a bitmap, and the ``shards`` that hold them."""
     query, probed = np.nonzero(is_probed & (sizes > 0))
-    starts = batches.offsets_of(sizes)
+    starts, edges = batches.offsets_of(sizes), np.arange(len(is_probed) + 1)
     first, last = starts[probed] // shard_rows, (starts[probed + 1] - 1) // shard_rows
     n_shards = last - first + 1
-    pairs = np.unique(np.repeat(query, n_shards) << 40 | batches.spans(first, n_shards))
-    query, bitmaps = pairs >> 40, np.packbits(is_probed, axis=1)
-    probes = batches.as_binary(bitmaps[query].ravel(), np.arange(len(query) + 1) * bitmaps.shape[1])
-    routed = queries.take(query).append_column("shard", pa.array(pairs % (1 << 40)))
-    return routed.append_column("probes", probes)
-
-
-def _scan(
-    queries: pa.Table, rows: pa.Table, space: dimension_scan.Space, n_lists: int, k: int
-) -> pa.Table:
-    """The ``k`` best of one shard for each query of one block."""
-    rows = rows.sort_by([("list", "ascending"), ("vec_id", "ascending")])
-    query_ids, row_ids, lists = (
-        column.to_numpy() for column in (queries["vec_id"], rows["vec_id"], rows["list"])
-    )
-    asked, held = (_matrix(side["embedding"].combine_chunks(), space) for side in (queries, rows))
-    query_blocks = dimension_scan.column_blocks(space.of_queries(asked))
-    row_blocks = dimension_scan.column_blocks(space.of_rows(held))
-    scale = np.linalg.norm(asked, axis=1) * space.max_norm
-    bitmaps = batches.as_bytes(queries["probes"].combine_chunks())[0]
-    is_probed = np.unpackbits(bitmaps.reshape(len(queries), (n_lists + 7) // 8), axis=1)
-
-    best = dimension_scan.Best(len(queries), k)
-    edges = np.flatnonzero(np.diff(lists, prepend=-1, append=-1)).tolist()
-    for first, end in zip(edges, edges[1:], strict=False):
-        asking = np.flatnonzero(is_probed[:, lists[first]])
-        of_queries = [block[asking] for block in query_blocks]
-        for start in range(first, end, SCAN_ROWS):
-            of_rows = [block[start : min(end, start + SCAN_ROWS)] for block in row_blocks]
-            thresholds = 2 - 2 * best.scores[asking, -1] / scale[asking]
-            query, row = dimension_scan.survivors(of_queries, of_rows, thresholds)
-            query, row = asking[query], start + row
-            is_other = query_ids[query] != row_ids[row]
-            query, row = query[is_other], row[is_other]
-            for part in batches.runs(np.full(len(query), asked.shape[1]), SHARD_VALUES):
-                scores = (asked[query[part]] * held[row[part]]).sum(axis=1)
-                best.add(query[part], row_ids[row[part]], scores)
-
-    query, place = np.nonzero(best.scores > -np.inf)
-    found = {"vec_id": best.ids[query, place], "score": best.scores[query, place]}
-    return pa.table({"query_id": query_ids[query]} | found)
+    pairs = np.unique(np.repeat(query, n_shards) << 32 | batches.spans(first, n_shards))
+    shards = batches.nest(pairs.astype(np.int32), np.searchsorted(pairs >> 32, edges))
+    bitmaps = np.packbits(is_probed, axis=1)
+    lists = batches.as_binary(bitmaps.ravel(), edges * bitmaps.shape[1])
+    return pa.StructArray.from_arrays([lists, shards], ["lists", "shards"])
+
+
+def _blocks(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in rows:
+        for first in range(0, len(batch), BLOCK_QUERIES):
+            yield batch.slice(first, BLOCK_QUERIES)
+
+
+def _equal_runs(values: np.ndarray) -> Iterator[tuple[int, int]]:
+    """The start and the end of each run of equal values, none of which may be negative."""
+    return itertools.pairwise(np.flatnonzero(np.diff(values, prepend=-1, append=-1)).tolist())
+
+
+def _of_one_kind(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut batches where index rows give way to queries, which have no ``list``, or the reverse."""
+    for batch in rows:
+        for start, end in _equal_runs(batch["list"].is_null().cast(pa.int8()).to_numpy()):
+            yield batch[start:end]
+
+
+def _holds_queries(batch: pa.RecordBatch) -> bool:
+    return not batch["list"][0].is_valid
+
+
+class _Shard:
+    """Index rows in the order of their lists, rotated once and stored in column blocks."""
+
+    def __init__(self, rows: pa.Table, space: dimension_scan.Space):
+        self._space = space
+        self._ids, self._lists = rows["vec_id"].to_numpy(), rows["list"].to_numpy()
+        self._vectors = _matrix(rows["embedding"].combine_chunks(), space)
+        self._blocks = dimension_scan.column_blocks(space.of_rows(self._vectors))
+
+    def scan(self, queries: pa.RecordBatch, k: int, risk: float) -> tuple[pa.RecordBatch, int]:
+        """Each query's ``k`` best rows in its lists, and the multiplications that they took."""
+        ids, floors = queries["vec_id"].to_numpy(), queries["floor"].to_numpy()
+        asked = _matrix(queries["embedding"], self._space)
+        blocks = dimension_scan.column_blocks(self._space.of_queries(asked))
+        scale = dimension_scan.norms(asked) * self._space.max_norm
+        bitmaps = batches.as_bytes(queries["lists"])[0].reshape(len(queries), -1)
+        is_probed = np.unpackbits(bitmaps, axis=1)
+
+        best, work = dimension_scan.Best(len(queries), k), 0
+        for first, end in _equal_runs(self._lists):
+            asking = np.flatnonzero(is_probed[:, self._lists[first]])
+            if not len(asking):
+                continue
+            of_queries = [block[asking] for block in blocks]
+            for start in range(first, end, SCAN_ROWS):
+                of_rows = [block[start : min(end, start + SCAN_ROWS)] for block in self._blocks]
+                to_beat = np.maximum(floors[asking], best.scores[asking, -1]) / scale[asking]
+                alive = dimension_scan.survivors(of_queries, of_rows, 2 - 2 * to_beat, risk)
+                query, row = asking[alive.query], start + alive.row
+                is_other = ids[query] != self._ids[row]
+                query, row = query[is_other], row[is_other]
+                work += alive.n_multiplications + len(query) * asked.shape[1]
+                for part in batches.runs(np.full(len(query), asked.shape[1]), SHARD_VALUES):
+                    scores = (asked[query[part]] * self._vectors[row[part]]).sum(axis=1)
+                    best.add(query[part], self._ids[row[part]], scores)
+
+        query, place = np.nonzero(best.scores > -np.inf)
+        found = {"vec_id": best.ids[query, place], "score": best.scores[query, place]}
+        return pa.record_batch({"query_id": ids[query]} | found), work

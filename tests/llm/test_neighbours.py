@@ -3,6 +3,7 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from ratelab.llm import dimension_scan, neighbours, queries
@@ -70,7 +71,60 @@ def test_far_rows_are_dropped_before_their_last_block_is_read():
     blocks = dimension_scan.column_blocks(rows)
     # Reading any row beyond 7 from the last block would be an error.
     blocks[-1] = blocks[-1][:8]
-    _, alive = dimension_scan.survivors(
-        dimension_scan.column_blocks(query), blocks, np.array([1.0])
-    )
-    assert alive.tolist() == [7]
+    asked = dimension_scan.column_blocks(query)
+    alive = dimension_scan.survivors(asked, blocks, np.array([1.0]), risk=0.01)
+    assert alive.row.tolist() == [7]
+    assert alive.n_multiplications == 50 * 16 + 48
+
+
+def table_of(spark, points):
+    columns = {"vec_id": np.arange(len(points)), "embedding": list(points.astype(float))}
+    return spark.createDataFrame(pa.table(columns))
+
+
+def clustered(n_points, n_clusters):
+    chance = np.random.default_rng(1)
+    centres = chance.normal(size=(n_clusters, 128))[chance.integers(n_clusters, size=n_points)]
+    return centres + 0.5 * chance.normal(size=centres.shape)
+
+
+def test_pairs_are_dropped_early_although_every_row_is_near_some_query():
+    points = clustered(600, 20).astype(np.float32)
+    distances = ((points[:300, None] - points[300:]) ** 2).sum(axis=2)
+    thresholds = np.sort(distances, axis=1)[:, 4] * 1.001
+    asked, held = map(dimension_scan.column_blocks, (points[:300], points[300:]))
+    alive = dimension_scan.survivors(asked, held, thresholds, risk=0.01)
+    assert (distances[alive.query, alive.row] <= thresholds[alive.query]).sum() >= 0.99 * 300 * 5
+    assert alive.n_multiplications < 0.25 * distances.size * 128
+
+
+def test_hundreds_of_queries_take_a_fraction_of_the_work_of_brute_force(spark):
+    points = clustered(4000, 40)
+    rows = table_of(spark, points)
+    index = neighbours.Index(rows)
+    found = index.search(rows.where("vec_id % 20 = 0"), 10)
+    assert_recall(found, dict(enumerate(points)), range(0, 4000, 20), 10)
+    assert 0 < index.multiplications.value < 0.2 * 200 * points.size
+
+
+def test_the_exact_search_equals_numpy_with_ties_and_hot_shards(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "QUERIES_PER_ROW", 1)
+    points = np.random.default_rng(2).integers(-2, 3, (600, 40))
+    points[::3] = points[0]
+    scores = (points @ points.T).astype(float)
+    np.fill_diagonal(scores, -np.inf)
+    expected = [
+        (query, rank, row, scores[query, row])
+        for query, best in enumerate(np.argsort(-scores, axis=1, kind="stable")[:, :7])
+        for rank, row in enumerate(best, 1)
+    ]
+    rows = table_of(spark, points)
+    assert corpus.in_order(neighbours.Index(rows).search(rows, 7, recall=1).collect()) == expected
+
+
+@pytest.mark.parametrize("seen", [16, 32, 48])
+def test_the_critical_share_is_exceeded_as_often_as_the_risk_says(seen):
+    squares = np.random.default_rng(seen).normal(size=(50_000, 64)) ** 2
+    shares = squares[:, :seen].sum(axis=1) / squares.sum(axis=1)
+    exceeded = shares > dimension_scan.critical_share(seen, 64, 0.01)
+    assert exceeded.mean() == pytest.approx(0.01, abs=0.002)
