@@ -7,7 +7,8 @@ The posterior of a language is the product of three things:
 - a prior from the other texts of the host, smoothed towards those of its domain, of its address
   suffix and of the whole corpus in turn, so that a small host borrows from the levels above it.
 
-A long text decides for itself. A short or empty one leans on the rest.
+A long text decides for itself. A short or empty one leans on the rest. All languages that the model
+lacks share one more class, ``und``, which has a likelihood and a prior like the others.
 """
 
 from collections.abc import Callable
@@ -24,6 +25,13 @@ UNDETERMINED = "und"
 GRAM_BYTES = 4
 GRAM_BITS = 18
 
+# ASCII digits and signs belong to no language, so they are read as spaces.
+LETTERS = np.array([n if n > 127 or chr(n).isalpha() else ord(" ") for n in range(256)], np.uint8)
+
+# The share of n-grams that may be any at all, in a known language and in an unknown one.
+NOVEL_IF_KNOWN = 0.01
+NOVEL_IF_UNKNOWN = 0.8
+
 # A level's parent weighs as much as so many of the level's own texts.
 SMOOTHING = 5.0
 
@@ -56,30 +64,49 @@ DOMAIN = r"([^.]+\.(?:(?:ac|co|com|gov|net|org)\.[a-z]{2}|[^.]+))$"
 
 
 class TextModel:
-    """Log likelihoods of hashed byte n-grams, one row per language."""
+    """Log likelihoods of hashed byte n-grams, for each of the ``languages`` and then for ``und``.
+
+    An unknown language takes some n-grams from all the known ones, and most from anywhere.
+    """
 
     def __init__(self, texts: list[str], labels: list[str]):
-        self.languages = sorted(set(labels))
-        self._table = np.zeros((len(self.languages), 1 << GRAM_BITS), np.float32)
-        for row, language in zip(self._table, self.languages, strict=True):
+        self.languages = sorted(set(labels) - {UNDETERMINED})
+        self.classes = [*self.languages, UNDETERMINED]
+        self._table = np.zeros((len(self.classes), 1 << GRAM_BITS), np.float32)
+        for row, language in zip(self._table[:-1], self.languages, strict=True):
             own = [text for text, label in zip(texts, labels, strict=True) if label == language]
             counts = np.bincount(_grams(pa.array(own, pa.string()))[0], minlength=len(row))
-            shares = 0.99 * counts / max(1, counts.sum()) + 0.01 / len(row)
+            row[:] = counts / max(1, counts.sum())
+            self._table[-1] += row / len(self.languages)
+        for row, name in zip(self._table, self.classes, strict=True):
+            novel = NOVEL_IF_UNKNOWN if name == UNDETERMINED else NOVEL_IF_KNOWN
             # Neighbouring n-grams overlap, so together they tell about as much as one.
-            row[:] = np.log(shares) / GRAM_BYTES
-        if self.languages:
-            self._table -= self._table.max(axis=0)
+            row[:] = np.log((1 - novel) * row + novel / len(row)) / GRAM_BYTES
+        self._table -= self._table.max(axis=0)
 
     def log_likelihoods(self, texts: pa.Array) -> pa.Array:
         grams, offsets = _grams(texts)
         sums = [batches.reduce_each(np.add, row.take(grams), offsets, 0) for row in self._table]
         by_text = np.array(sums, float).T.ravel()
-        return batches.nest(by_text, np.arange(len(texts) + 1) * len(self.languages))
+        return batches.nest(by_text, np.arange(len(texts) + 1) * len(self.classes))
 
+    def suffixes(self, name: str) -> list[str]:
+        """The address suffixes that suggest one of the ``classes``."""
+        meant = SUFFIXES.keys() - self.languages if name == UNDETERMINED else {name}
+        return sorted(suffix for one in meant for suffix in SUFFIXES.get(one, "").split())
 
-def fit(documents: DataFrame, per_language: int = 500, max_chars: int = 10_000) -> TextModel:
-    """Fit on at most ``per_language`` texts of each ``lang``, each of up to ``max_chars``."""
+
+def fit(
+    documents: DataFrame, per_language: int = 500, max_chars: int = 10_000, max_languages: int = 100
+) -> TextModel:
+    """Fit on at most ``per_language`` texts, each of up to ``max_chars``, of each ``lang``.
+
+    Only the ``max_languages`` most common values are learnt, at 1 MB each; the others are unknown.
+    """
     labels = documents.select("doc_id", F.col("lang").alias("label"))
+    counts = labels.where(F.col("label") != UNDETERMINED).groupBy("label").count()
+    common = [row.label for row in counts.orderBy(F.desc("count"), "label").take(max_languages)]
+    labels = labels.where(F.col("label").isin(common))
     return TextModel(*examples.sample(documents, labels, per_language, max_chars))
 
 
@@ -104,10 +131,12 @@ def identify(rows: DataFrame, model: TextModel, keep: list[str]) -> DataFrame:
     """The ``keep`` columns with ``language``, its ``confidence``, and ``text_language`` alone.
 
     The rows have ``text``, ``declared`` and ``host``, and any of them may be null, which is no
-    evidence. Neither is a declared language that the model lacks. Texts are read whole, and one
-    without n-grams has no ``text_language``. Ties go to the first code in the alphabet. Repeated
-    rows all count and all stay. A model without languages gives ``und`` with confidence 0. An empty
-    table gives no rows.
+    evidence. Texts are read whole, and one without letters has no ``text_language``. Ties go to the
+    first code in the alphabet, and to ``und`` last. Repeated rows all count and all stay.
+
+    A language that the model lacks is ``und``, unless the declaration and the address suffix agree
+    on its name; the confidence is then still that of its being none of the model's. A model without
+    languages gives ``und`` with confidence 0. An empty table gives no rows.
     """
     results = {"language", "confidence", "text_language"}
     kept = F.struct(*(name for name in keep if name not in results)).alias("kept")
@@ -119,7 +148,8 @@ def identify(rows: DataFrame, model: TextModel, keep: list[str]) -> DataFrame:
             F.lit(None).cast("string").alias("text_language"),
         )
     evidence = scratch.saved(_evidence(rows, model, kept), "evidence")
-    languages = F.lit(model.languages)
+    languages = F.lit(model.classes)
+    names = F.array_append(F.lit(model.languages), F.coalesce("other_name", F.lit(UNDETERMINED)))
     context = F.zip_with("prior", _declared(evidence, model), lambda a, b: F.log(a * b))
     return (
         _with_prior(evidence, model)
@@ -127,7 +157,7 @@ def identify(rows: DataFrame, model: TextModel, keep: list[str]) -> DataFrame:
         .withColumn("posterior", _normalised(F.col("fused")))
         .select(
             "kept.*",
-            languages[_best("posterior")].alias("language"),
+            names[_best("posterior")].alias("language"),
             F.array_max("posterior").alias("confidence"),
             F.when(F.array_max("votes") > 0, languages[_best("text")]).alias("text_language"),
         )
@@ -137,6 +167,7 @@ def identify(rows: DataFrame, model: TextModel, keep: list[str]) -> DataFrame:
 def _grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The hashed n-grams of all texts, each between two spaces, and where each text's start."""
     data, starts = batches.as_bytes(pc.binary_join_element_wise("", pc.utf8_lower(texts), "", " "))
+    data = LETTERS.take(data)
     # White space counts once, however much of it the markup left.
     is_kept = np.ones(len(data), bool)
     is_kept[1:] = (data[1:] > ord(" ")) | (data[:-1] > ord(" "))
@@ -158,28 +189,33 @@ def _evidence(rows: DataFrame, model: TextModel, kept: Column) -> DataFrame:
         rows.sparkSession, model.log_likelihoods, "array<double>", F.col("text")
     )
     host = F.coalesce(F.regexp_replace("host", r"^www\.|\.$", ""), F.lit(""))
-    is_telling, abstention = F.array_min("text") < 0, F.lit([0.0] * len(model.languages))
+    is_telling, abstention = F.array_min("text") < 0, F.lit([0.0] * len(model.classes))
+    declared, suffix = F.col("declared"), F.regexp_extract(host, r"\.([^.]+)$", 1)
+    declared_class = F.when(declared.isin(model.languages), declared)
+    others = sorted(SUFFIXES.keys() - model.languages)
+    agreeing = [f"{name}.{ending}" for name in others for ending in SUFFIXES[name].split()]
     return rows.select(
         kept,
         text.alias("text"),
-        F.when(F.col("declared").isin(model.languages), F.col("declared")).alias("declared"),
+        declared_class.when(declared != "", UNDETERMINED).alias("declared"),
+        F.when(F.concat(declared, F.lit("."), suffix).isin(agreeing), declared).alias("other_name"),
         host.alias("host"),
         F.regexp_extract(host, DOMAIN, 1).alias("domain"),
-        F.regexp_extract(host, r"\.([^.]+)$", 1).alias("suffix"),
+        suffix.alias("suffix"),
     ).withColumn("votes", F.when(is_telling, _normalised(F.col("text"))).otherwise(abstention))
 
 
 def _declared(evidence: DataFrame, model: TextModel) -> Column:
-    """Per language, how likely a row's declaration is. The table has a row per language."""
-    n = len(model.languages)
-    counts = SMOOTHING * np.where(np.eye(n), DECLARED_RIGHT, (1 - DECLARED_RIGHT) / max(1, n - 1))
+    """Per class, how likely a row's declaration is. The table has a row per class."""
+    n = len(model.classes)
+    counts = SMOOTHING * np.where(np.eye(n), DECLARED_RIGHT, (1 - DECLARED_RIGHT) / (n - 1))
     declaring = evidence.dropna(subset="declared")
     for declared, votes in _votes_by(declaring, model, "declared").collect():
-        counts[model.languages.index(declared)] += votes
+        counts[model.classes.index(declared)] += votes
     likelihoods = (counts / counts.sum(axis=0)).tolist()
     cases = (
-        F.when(F.col("declared") == language, F.lit(row))
-        for language, row in zip(model.languages, likelihoods, strict=True)
+        F.when(F.col("declared") == name, F.lit(row))
+        for name, row in zip(model.classes, likelihoods, strict=True)
     )
     return F.coalesce(*cases, F.lit([1.0] * n))
 
@@ -200,11 +236,11 @@ def _with_prior(evidence: DataFrame, model: TextModel) -> DataFrame:
         mixed = F.zip_with(others, parent, lambda own, above: own + SMOOTHING * above)
         return F.when(is_known, _shares(mixed)).otherwise(parent)
 
-    uniform = F.lit([1 / len(model.languages)] * len(model.languages))
+    uniform = F.lit([1 / len(model.classes)] * len(model.classes))
     rows = rows.withColumn("prior", smoothed(F.lit(overall), uniform, F.lit(True)))
     suggested = _each(
         model,
-        lambda k: F.col("suffix").isin(SUFFIXES.get(model.languages[k], "").split()).cast("double")
+        lambda k: F.col("suffix").isin(model.suffixes(model.classes[k])).cast("double")
         + F.col("prior")[k] / SMOOTHING,
     )
     rows = rows.withColumn("prior", _shares(suggested))
@@ -220,7 +256,7 @@ def _votes_by(rows: DataFrame, model: TextModel, *keys: str) -> DataFrame:
 
 
 def _each(model: TextModel, of_language: Callable[[int], Column]) -> Column:
-    return F.array(*map(of_language, range(len(model.languages))))
+    return F.array(*map(of_language, range(len(model.classes))))
 
 
 def _shares(weights: Column) -> Column:
