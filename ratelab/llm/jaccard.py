@@ -34,6 +34,9 @@ POSTING = "node long, root long, size int, place int, shingle long, " + ", ".joi
 # A shingle with more postings than this is joined in blocks, which go to different tasks.
 BLOCK_POSTINGS = 1024
 
+# A text in more pairs than this has its set copied once for each such number of them.
+LANE_PAIRS = 1024
+
 
 class JaccardJoin:
     """Links texts whose sets overlap by at least ``percent`` of their union.
@@ -127,7 +130,7 @@ class JaccardJoin:
     @functools.cached_property
     def _links(self) -> DataFrame:
         candidates = self._candidates(self._sets.withColumn("root", F.col("node")))
-        return scratch.saved(self._verified(candidates), "links")
+        return scratch.saved(self._verified(scratch.saved(candidates, "candidates")), "links")
 
     @functools.cached_property
     def _classes(self) -> DataFrame:
@@ -229,11 +232,16 @@ class JaccardJoin:
         return positional & ((100 + self._percent) * (before + by_class) <= allowed)
 
     def _verified(self, pairs: DataFrame) -> DataFrame:
+        """The links among saved pairs. The pairs of a hub are salted over several tasks."""
+        ends = pairs.select(F.explode(F.array("a", "b")).alias("node"))
+        lanes = ends.groupBy("node").agg(F.ceil(F.count("*") / LANE_PAIRS).alias("n_lanes"))
+        hubs, n_hubs = scratch.saved_and_counted(lanes.where("n_lanes > 1"), "hubs")
         for end in "ab":
             own = self._sets.select(
                 F.col("node").alias(end), F.struct("size", "shared").alias(f"set_{end}")
             )
-            pairs = pairs.join(own, end)
+            salts = scratch.if_small(hubs.withColumnRenamed("node", end), n_hubs)
+            pairs = _salted_join(pairs, own, end, salts) if n_hubs else pairs.join(own, end)
         common = F.size(F.array_intersect("set_a.shared", "set_b.shared")).cast("long")
         union = F.col("set_a.size") - F.col("common") + F.col("set_b.size")
         return (
@@ -257,6 +265,16 @@ def _prefix_length(size: Column, percent: int) -> Column:
     return F.floor(size.cast("long") * (100 - percent) / 100).cast("int") + 1
 
 
+def _salted_join(pairs: DataFrame, sets: DataFrame, end: str, hubs: DataFrame) -> DataFrame:
+    n_lanes = F.coalesce("n_lanes", F.lit(1))
+    one, every = F.pmod(F.xxhash64("a", "b"), n_lanes), F.explode(F.sequence(F.lit(0), n_lanes - 1))
+    pairs, sets = (
+        side.join(hubs, end, "left").withColumn("lane", lane).drop("n_lanes")
+        for side, lane in ((pairs, one), (sets, every))
+    )
+    return pairs.join(sets, [end, "lane"]).drop("lane")
+
+
 def _contested(postings: DataFrame) -> DataFrame:
     """The postings of the shingles that several roots share, with ``is_main`` and ``n_blocks``."""
     shingle_totals = (

@@ -3,24 +3,30 @@
 Texts are dealt into groups of bounded size. A group counts its shingles and sends each bucket of
 the hash space one packed message. The bucket adds up all groups' counts and answers each message.
 So the count covers every text, yet a shingle travels in about five bytes and not in a row.
+
+Where there are too many buckets to write to each, messages pass through relays, which add up what
+they get and deal it out again. The answers come back the same way.
 """
 
+import functools
+import itertools
 import math
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from ratelab import session
-from ratelab.llm import batches
+from ratelab.llm import batches, scratch
 from ratelab.llm.batches import LOW_BYTES, MULTIPLIER
 
-MESSAGE = "bucket long, sender long, codes binary, counts binary"
-ANSWER = "sender long, bucket long, levels binary"
+MESSAGE = "receiver long, sender long, codes binary, counts binary"
+ANSWER = "asker long, answerer long, levels binary"
 SET = "key binary, size int, n_unique int, commonness double, shared array<long>"
 
 # Only the order of the counts matters, so they come back on a logarithmic scale. One text is 0.
@@ -29,6 +35,53 @@ LEVELS_PER_DOUBLING = 7
 # Words of up to so many bytes are hashed eight bytes at a time, all at once.
 SHORT_WORD = 32
 
+# The most messages that a group or a relay sends. One hop serves 32 GB of text, and two 128 TB.
+MAX_FAN_OUT = 4096
+
+
+class Hop(NamedTuple):
+    """One step of the codes towards their buckets.
+
+    Groups, relays and buckets are numbered alike. A code goes to the number that has its bucket's
+    digits from the place value ``stride`` up, and its sender's below.
+    """
+
+    stride: int
+
+    @property
+    def code_type(self) -> type:
+        """On the last hop the receiver is the bucket, so the code travels without it."""
+        return np.uint32 if self.stride == 1 else np.uint64
+
+    def messages(self, sender: int, codes: np.ndarray, counts: np.ndarray) -> pa.Table:
+        """Pack sorted, distinct codes. The receivers are in the same order as the codes."""
+        digits = (codes >> np.uint64(32)).view(np.int64) // self.stride
+        firsts = np.flatnonzero(np.diff(digits, prepend=-1))
+        offsets = np.append(firsts, len(codes))
+        return pa.table(
+            {
+                "receiver": digits[firsts] * self.stride + sender % self.stride,
+                "sender": np.full(len(firsts), sender, np.int64),
+                "codes": batches.as_binary(codes.astype(self.code_type), offsets),
+                "counts": batches.as_binary(np.minimum(counts, 255).astype(np.uint8), offsets),
+            }
+        )
+
+    def totals(self, messages: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The distinct codes received, their counts, and which of them each entry is."""
+        codes = np.frombuffer(_packed(messages, "codes")[0], self.code_type)
+        codes, number = np.unique(codes, return_inverse=True)
+        return codes, np.bincount(number, _packed(messages, "counts")[0]), number
+
+
+def route(min_groups: int) -> tuple[int, list[Hop]]:
+    """A number of groups, no less than asked for, and the fewest hops that connect them all."""
+    n_hops = 1
+    while MAX_FAN_OUT**n_hops < min_groups:
+        n_hops += 1
+    fan_out = next(n for n in range(1, MAX_FAN_OUT + 1) if n**n_hops >= min_groups)
+    return fan_out**n_hops, [Hop(fan_out**power) for power in reversed(range(n_hops))]
+
 
 def text_key() -> Column:
     """128 bits that stand for a row's text. A null text is empty."""
@@ -44,22 +97,35 @@ def ordered_sets(documents: DataFrame, n_words: int, percent: int, n_bytes: int)
     """
     spark = documents.sparkSession
     batches.make_importable(spark)
-    n_groups = max(session.n_tasks(spark), math.ceil(n_bytes / batches.CHUNK_BYTES))
+    n_groups, hops = route(max(session.n_tasks(spark), math.ceil(n_bytes / batches.CHUNK_BYTES)))
+    grouped = functools.partial(_grouped, scratch.n_tasks_for(spark, n_bytes))
 
     def send(sender: tuple, texts: pa.Table) -> pa.Table:
-        return _messages(sender[0].as_py(), _distinct(texts), n_words, n_groups)
+        hashes, _ = hashed_sets(_distinct(texts)["text"].combine_chunks(), n_words)
+        codes, counts = np.unique(_codes(hashes, n_groups), return_counts=True)
+        return hops[0].messages(sender[0].as_py(), codes, counts)
+
+    def answer(messages: pa.Table) -> pa.Table:
+        _, counts, number = hops[-1].totals(messages)
+        levels = np.ceil(LEVELS_PER_DOUBLING * np.log2(counts)).astype(np.uint8)
+        return _answers(messages, levels[number])
 
     def order(texts: pa.Table, answers: pa.Table) -> pa.Table:
         return _order(_distinct(texts), answers, n_words, n_groups, percent)
 
-    groups = (
+    texts = (
         documents.select(text_key().alias("key"), batches.readable(F.col("text")).alias("text"))
         .mapInArrow(_first_copies, "key binary, text string")
         .withColumn("group", F.pmod(F.xxhash64("key"), n_groups))
-        .groupBy("group")
     )
-    answers = groups.applyInArrow(send, MESSAGE).groupBy("bucket").applyInArrow(_answer, ANSWER)
-    return groups.cogroup(answers.groupBy("sender")).applyInArrow(order, SET)
+    groups = grouped(texts, "group")
+    inboxes = [grouped(groups.applyInArrow(send, MESSAGE), "receiver")]
+    for arriving, leaving in itertools.pairwise(hops):
+        inboxes.append(grouped(_passed_on(inboxes[-1], arriving, leaving), "receiver"))
+    answers = grouped(inboxes.pop().applyInArrow(answer, ANSWER), "asker")
+    for hop in reversed(hops[:-1]):
+        answers = grouped(_passed_back(inboxes.pop(), hop, answers), "asker")
+    return groups.cogroup(answers).applyInArrow(order, SET)
 
 
 def hashed_sets(texts: pa.Array, n_words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -136,29 +202,39 @@ def _codes(hashes: np.ndarray, n_buckets: int) -> np.ndarray:
     return (bucket & ~LOW_BYTES[4]) | (hashes & LOW_BYTES[4])
 
 
-def _messages(sender: int, texts: pa.Table, n_words: int, n_buckets: int) -> pa.Table:
-    hashes, _ = hashed_sets(texts["text"].combine_chunks(), n_words)
-    codes, counts = np.unique(_codes(hashes, n_buckets), return_counts=True)
-    buckets = (codes >> np.uint64(32)).view(np.int64)
-    firsts = np.flatnonzero(np.diff(buckets, prepend=-1))
-    offsets = np.append(firsts, len(codes))
-    return pa.table(
-        {
-            "bucket": buckets[firsts],
-            "sender": np.full(len(firsts), sender, np.int64),
-            "codes": batches.as_binary(codes.astype(np.uint32), offsets),
-            "counts": batches.as_binary(np.minimum(counts, 255).astype(np.uint8), offsets),
-        }
-    )
+def _grouped(n_tasks: int, rows: DataFrame, key: str) -> GroupedData:
+    return rows.repartition(n_tasks, key).groupBy(key)
+
+
+def _passed_on(relays: GroupedData, arriving: Hop, leaving: Hop) -> DataFrame:
+    def pass_on(relay: tuple, messages: pa.Table) -> pa.Table:
+        codes, counts, _ = arriving.totals(messages)
+        return leaving.messages(relay[0].as_py(), codes, counts)
+
+    return relays.applyInArrow(pass_on, MESSAGE)
+
+
+def _passed_back(relays: GroupedData, arriving: Hop, answers: GroupedData) -> DataFrame:
+    def pass_back(messages: pa.Table, answers: pa.Table) -> pa.Table:
+        *_, number = arriving.totals(messages)
+        return _answers(messages, _levels(answers)[number])
+
+    return relays.cogroup(answers).applyInArrow(pass_back, ANSWER)
+
+
+def _packed(table: pa.Table, column: str) -> tuple[np.ndarray, np.ndarray]:
+    return batches.as_bytes(table[column].combine_chunks())
+
+
+def _answers(messages: pa.Table, levels: np.ndarray) -> pa.Table:
+    """Each message's share of the ``levels``, which are in the order of the entries."""
+    own = batches.as_binary(levels, _packed(messages, "counts")[1])
+    return pa.table({"asker": messages["sender"], "answerer": messages["receiver"], "levels": own})
 
 
-def _answer(messages: pa.Table) -> pa.Table:
-    codes = np.frombuffer(batches.as_bytes(messages["codes"].combine_chunks())[0], np.uint32)
-    counts, offsets = batches.as_bytes(messages["counts"].combine_chunks())
-    _, number = np.unique(codes, return_inverse=True)
-    levels = np.ceil(LEVELS_PER_DOUBLING * np.log2(np.bincount(number, counts))).astype(np.uint8)
-    answers = batches.as_binary(levels[number], offsets)
-    return messages.select(["sender", "bucket"]).append_column("levels", answers)
+def _levels(answers: pa.Table) -> np.ndarray:
+    """The level of each code that was sent, in the order of the codes."""
+    return _packed(answers.sort_by("answerer"), "levels")[0]
 
 
 def _order(
@@ -166,7 +242,7 @@ def _order(
 ) -> pa.Table:
     hashes, offsets = hashed_sets(texts["text"].combine_chunks(), n_words)
     _, number = np.unique(_codes(hashes, n_buckets), return_inverse=True)
-    levels = batches.as_bytes(answers.sort_by("bucket")["levels"].combine_chunks())[0][number]
+    levels = _levels(answers)[number]
 
     sizes = np.diff(offsets)
     n_unique = batches.reduce_each(np.add, (levels == 0).astype(np.int32), offsets, 0)

@@ -7,6 +7,7 @@ import re
 import string
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pytest
 
@@ -75,8 +76,26 @@ def test_shingle_hashes_are_equal_exactly_where_shingles_are(n):
     assert len(set(hashes.tolist())) == len(set().union(*sets))
 
 
+def test_counts_that_pass_through_relays_order_the_sets_alike(spark, monkeypatch):
+    def ordered():
+        return sorted(shingles.ordered_sets(corpus.documents(spark, ROWS), 3, 80, 0).collect())
+
+    direct = ordered()
+    monkeypatch.setattr(shingles, "MAX_FAN_OUT", 2)
+    assert len(shingles.route(8)[1]) == 3
+    assert ordered() == direct and any(row.shared for row in direct)
+
+
+def test_a_group_sends_a_bounded_number_of_messages_however_many_groups_there_are():
+    n_groups, (first, _) = shingles.route(13_000_000)
+    assert 13_000_000 <= n_groups < 13_100_000
+    codes = np.arange(0, n_groups, 50, dtype=np.uint64) << np.uint64(32)
+    assert len(first.messages(7, codes, np.ones(len(codes)))) <= shingles.MAX_FAN_OUT
+
+
 def test_every_link_between_different_texts_is_found_once(join, links, monkeypatch):
     monkeypatch.setattr(jaccard, "BLOCK_POSTINGS", 4)
+    monkeypatch.setattr(jaccard, "LANE_PAIRS", 3)
     first_id = {text: doc_id for doc_id, text in reversed(ROWS)}
     expected = {
         (*sorted((first_id[ROWS[a][1]], first_id[ROWS[b][1]])), similarity)
