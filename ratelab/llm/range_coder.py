@@ -1,8 +1,9 @@
 """One block of token ids, coded arithmetically under an adaptive mixture of three contexts.
 
-Order 0 is the running count of every id. Orders 1 and 2 each predict the id that last followed the
-previous one or two. An id's frequency is the sum of what the three give it, and the weight of a
-prediction is learned from how often predictions of the same confidence came true.
+Order 0 counts every id, order 1 counts every successor of each id, and order 2 names the id that has
+most often of late followed the previous two. An id's frequency is the sum of what the three give
+it. Order 0 weighs as much as a context is likely to meet a new successor, and order 2 as much as
+predictions of the same confidence came true beyond what the lower orders expected.
 
 The block is cut into lanes that advance in step, so that a step is a few array operations. Each
 lane has its own range coder; all share the model, which starts afresh in every block.
@@ -15,17 +16,28 @@ import struct
 import zlib
 
 import numpy as np
+import pandas as pd
 
-MAGIC = b"TRC1"
+MAGIC = b"TRC2"
 HEADER = struct.Struct("<4sIII")  # magic, vocabulary size, number of ids, their checksum
 CHECKSUM = struct.Struct("<I")
 
 LANE_IDS = 512
-ORDER_2_BITS = 16
+ORDER_2_BITS = 20
 ORDER_0_TOTAL = 1 << 19
 REFRESH_STEPS = 64
 MAX_CONFIDENCE = 3
 
+# How many of a lane's last predictions help to judge its next.
+HISTORY_BITS = 4
+
+# Shares and odds are fixed-point numbers with so many bits after the point.
+SHARE_BITS = 10
+
+# Bounds on the weights of the higher orders, which keep every total below a coder's least width.
+MAX_ORDER_1_TOTAL = 1 << 26
+MAX_ORDER_2_WEIGHT = 1 << 29
+
 WORD = np.uint64(32)
 WORD_MASK = np.uint64(2**32 - 1)
 FULL_RANGE = np.uint64(2**64 - 1)
@@ -92,7 +104,7 @@ def decode(block: bytes) -> np.ndarray:
     steps = np.empty((n_steps, n_lanes), np.int32)
     for step in steps:
         unit = width // model.predict()
-        step[:] = model.find((code // unit).astype(np.int32))
+        step[:] = model.find((code // unit).astype(np.int64))
         start, frequency = model.interval_and_learn(step)
         code -= unit * start
         width = unit * frequency
@@ -117,70 +129,125 @@ def _checksum(ids: np.ndarray) -> int:
 
 
 class _Predictor:
-    """Per context, the id that last followed it, and how many times in a row it did."""
+    """Per context, one id and its lead in a running vote. It is replaced when the lead is gone."""
 
     def __init__(self, n_contexts: int):
         self._entries = np.zeros(n_contexts, np.int32)
 
     def predict(self, contexts: np.ndarray) -> None:
-        self._contexts = contexts
-        entries = self._entries[contexts]
-        self.ids, self.confidence = entries >> 2, entries & MAX_CONFIDENCE
+        self._contexts, self._held = contexts, self._entries.take(contexts)
+        self.ids, self.confidence = self._held >> 2, self._held & MAX_CONFIDENCE
+
+    def learn(self, ids: np.ndarray, hit: np.ndarray) -> None:
+        """Where lanes share a context, the last lane's vote counts."""
+        won = self._held + (self.confidence < MAX_CONFIDENCE)
+        lost = np.where(self.confidence > 1, self._held - 1, (ids << 2) + 1)
+        self._entries[self._contexts] = np.where(hit, won, lost)
+
+
+class _Counts:
+    """Orders 0 and 1 as of the last ``refresh``.
 
-    def learn(self, marked_ids: np.ndarray, hit: np.ndarray) -> None:
-        """Where lanes share a context, the last lane's id stays."""
-        run = np.minimum(self.confidence * hit, MAX_CONFIDENCE - 1)
-        self._entries[self._contexts] = marked_ids + run
+    A context's range starts with all ids by order 0. Its known successors lie behind those, each
+    with its count and its share of order 0 together, and are coded there.
+    """
+
+    def __init__(self, n_ids: int):
+        self._n_ids, self._id_counts = n_ids, np.zeros(n_ids, np.int64)
+        # One pair from the start, so that no table is ever empty.
+        self._pairs, self._pair_counts = np.zeros(1, np.int64), np.ones(1, np.int64)
+        self._lay_out()
+
+    def totals(self, contexts: np.ndarray) -> np.ndarray:
+        return self._totals.take(contexts)
+
+    def intervals(self, contexts: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        known = self._index.get_indexer(contexts * self._n_ids + ids)
+        return _halves(self._intervals.take(np.where(known < 0, ids, self._n_ids + known)))
+
+    def find(self, contexts: np.ndarray, targets: np.ndarray) -> np.ndarray:
+        """The ids whose intervals hold the targets."""
+        if self._id_at is None:
+            ids = np.concatenate([np.arange(self._n_ids), self._pairs % self._n_ids])
+            self._id_at = np.repeat(ids.astype(np.min_scalar_type(self._n_ids)), self._units)
+        beyond = targets - self._order_0_total
+        unit = self._first_units.take(contexts) + beyond // self._scales.take(contexts)
+        return self._id_at.take(np.where(beyond < 0, targets, unit), mode="clip")
+
+    def refresh(self, contexts: np.ndarray, ids: np.ndarray) -> None:
+        self._id_counts += np.bincount(ids, minlength=self._n_ids)
+        pairs, counts = np.unique(contexts * self._n_ids + ids, return_counts=True)
+        places = np.searchsorted(self._pairs, pairs)
+        is_new = self._pairs.take(places, mode="clip") != pairs
+        self._pair_counts[places[~is_new]] += counts[~is_new]
+        self._pairs = np.insert(self._pairs, places[is_new], pairs[is_new])
+        self._pair_counts = np.insert(self._pair_counts, places[is_new], counts[is_new])
+        self._lay_out()
+
+    def _lay_out(self) -> None:
+        spare = ORDER_0_TOTAL - self._n_ids
+        order_0 = 1 + self._id_counts * spare // max(1, self._id_counts.sum())
+        self._order_0_total = total = int(order_0.sum())
+
+        # Successors seen once tell how likely a new one is, as in the estimate of Good and Turing.
+        contexts, ids = np.divmod(self._pairs, self._n_ids)
+        novelty = 1 + np.bincount(contexts[self._pair_counts == 1], minlength=self._n_ids)
+        mixed = self._pair_counts + novelty.take(contexts) * order_0.take(ids) // total
+        before = np.concatenate([[0], np.cumsum(mixed)])
+        edges = before.take(np.searchsorted(contexts, np.arange(self._n_ids + 1)))
+        fitting = MAX_ORDER_1_TOTAL // np.maximum(np.diff(edges), 1)
+        self._scales = np.maximum(np.minimum(total // novelty, fitting), 1)
+        self._totals, self._first_units = total + np.diff(edges) * self._scales, total + edges
+
+        scales = self._scales.take(contexts)
+        starts = total + (before[:-1] - edges.take(contexts)) * scales
+        self._intervals = np.concatenate(
+            [_paired(np.cumsum(order_0) - order_0, order_0), _paired(starts, mixed * scales)]
+        )
+        self._index = pd.Index(self._pairs)
+        self._units, self._id_at = np.concatenate([order_0, mixed]), None
 
 
 class _Mixture:
-    """The model of all lanes. It uses integers only, so every machine decodes alike."""
+    """The model of all lanes. It uses whole numbers only, so every machine decodes alike."""
 
     def __init__(self, n_ids: int, n_lanes: int):
-        self._order_1, self._order_2 = _Predictor(n_ids), _Predictor(1 << ORDER_2_BITS)
-        self._last, self._before_last = np.zeros((2, n_lanes), np.intp)
-        self._counts = np.zeros(n_ids, np.int64)
-        # By state, how often neither, order 1 alone, order 2 alone, or both were right.
-        self._outcomes = np.tile([4, 1, 1, 0], (2 * (MAX_CONFIDENCE + 1) ** 2, 1))
-        self._n_steps, self._seen_ids, self._seen_outcomes = 0, [], []
-        self._refresh()
+        self._lower, self._order_2 = _Counts(n_ids), _Predictor(1 << ORDER_2_BITS)
+        self._last, self._before_last, self._history = np.zeros((3, n_lanes), np.int64)
+        # By state: order 2's hits beyond those that the lower orders expected, and its misses.
+        self._surplus, self._misses, self._odds = np.zeros(
+            (3, (MAX_CONFIDENCE + 1) << HISTORY_BITS), np.int64
+        )
+        self._n_steps, self._seen = 0, []
 
     def predict(self) -> np.ndarray:
         """Look at each lane's contexts, and return the total frequency of its next id."""
-        one, two = self._order_1, self._order_2
-        one.predict(self._last)
+        two = self._order_2
         two.predict((self._before_last * 40503 + self._last) & (1 << ORDER_2_BITS) - 1)
-        self._state = (one.confidence << 3) | (two.confidence << 1) | (one.ids == two.ids)
-        self._weight_1, self._weight_2 = _halves(self._weights.take(self._state, mode="clip"))
-        return (self._weight_1 + self._weight_2 + self._total).astype(np.uint64)
+        totals = self._lower.totals(self._last)
+        self._predicted_start, frequency = self._lower.intervals(self._last, two.ids)
+        self._expected = (frequency.astype(np.int64) << SHARE_BITS) // totals
+        self._state = two.confidence << HISTORY_BITS | self._history
+        weight = totals * self._odds.take(self._state) >> SHARE_BITS
+        self._weight = np.minimum(weight, MAX_ORDER_2_WEIGHT)
+        return (totals + self._weight).astype(np.uint64)
 
     def find(self, targets: np.ndarray) -> np.ndarray:
-        """The ids whose intervals hold the targets. A prediction's weight leads its interval."""
-        one, two = self._order_1.ids, self._order_2.ids
-        two_first = two < one
-        past_1 = targets - self._starts.take(one, mode="clip") - self._weight_2 * two_first
-        past_2 = targets - self._starts.take(two, mode="clip") - self._weight_1 * ~two_first
-        targets -= np.minimum(np.maximum(past_1, 0), self._weight_1)
-        targets -= np.minimum(np.maximum(past_2, 0), self._weight_2)
-        if self._id_at is None:
-            every_id = np.arange(len(self._counts), dtype=np.min_scalar_type(len(self._counts)))
-            self._id_at = np.repeat(every_id, _halves(self._intervals)[1])
-        return self._id_at.take(targets, mode="clip")
+        """The ids whose intervals hold the targets. The prediction's weight leads its interval."""
+        passed = np.minimum(np.maximum(targets - self._predicted_start, 0), self._weight)
+        return self._lower.find(self._last, targets - passed)
 
     def interval_and_learn(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The start and the frequency of each lane's id. Then the model moves on past it."""
-        one, two = self._order_1, self._order_2
-        self._before_last, self._last = self._last, ids.astype(np.intp)
-        hit_1, hit_2 = one.ids == ids, two.ids == ids
-        start, frequency = _halves(self._intervals[self._last])
-        start = start + self._weight_1 * (one.ids < ids) + self._weight_2 * (two.ids < ids)
-        frequency = frequency + self._weight_1 * hit_1 + self._weight_2 * hit_2
-
-        marked_ids = (ids << 2) + 1
-        one.learn(marked_ids, hit_1)
-        two.learn(marked_ids, hit_2)
-        self._seen_ids.append(self._last)
-        self._seen_outcomes.append(self._state << 2 | hit_1.view(np.int8) + 2 * hit_2.view(np.int8))
+        start, frequency = self._lower.intervals(self._last, ids)
+        hit = self._order_2.ids == ids
+        start = start + self._weight * (self._predicted_start < start)
+        frequency = frequency + self._weight * hit
+
+        self._order_2.learn(ids, hit)
+        self._history = (self._history << 1 | hit) & (1 << HISTORY_BITS) - 1
+        self._before_last, self._last = self._last, ids.astype(np.int64)
+        self._seen.append((self._before_last, self._last, self._state, hit, self._expected))
         self._n_steps += 1
         if self._n_steps % REFRESH_STEPS == 0 or self._n_steps.bit_count() == 1:
             self._refresh()
@@ -188,21 +255,12 @@ class _Mixture:
 
     def _refresh(self) -> None:
         """Fold in what was seen since the last time: often at first, then at a fixed pace."""
-        if self._seen_ids:
-            self._counts += np.bincount(np.concatenate(self._seen_ids), minlength=len(self._counts))
-            seen = np.bincount(np.concatenate(self._seen_outcomes), minlength=self._outcomes.size)
-            self._outcomes += seen.reshape(self._outcomes.shape)
-            self._seen_ids, self._seen_outcomes = [], []
-        spare = ORDER_0_TOTAL - len(self._counts)
-        frequencies = 1 + self._counts * spare // max(1, self._counts.sum())
-        self._starts = (np.cumsum(frequencies) - frequencies).astype(np.int32)
-        self._intervals, self._id_at = _paired(self._starts, frequencies), None
-        self._total = int(frequencies.sum())
-
-        # Each prediction weighs against order 0 as its hits do against the misses of both.
-        neither, only_1, only_2, both = self._outcomes.T
-        weights = (self._total * hits // neither for hits in (only_1, only_2 + both))
-        self._weights = _paired(*(np.minimum(weight, self._total << 7) for weight in weights))
+        contexts, ids, states, hits, expected = map(np.concatenate, zip(*self._seen, strict=True))
+        self._seen = []
+        self._lower.refresh(contexts, ids)
+        np.add.at(self._surplus, states, hits * (1 << SHARE_BITS) - expected)
+        self._misses += np.bincount(states[~hits], minlength=len(self._misses))
+        self._odds = np.clip(self._surplus // (self._misses + 1), 0, 1 << 2 * SHARE_BITS)
 
 
 def _paired(first: np.ndarray, second: np.ndarray) -> np.ndarray:

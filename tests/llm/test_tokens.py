@@ -6,6 +6,7 @@ import random
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 import sentencepiece
 from hypothesis import given, settings
@@ -185,6 +186,24 @@ def test_the_higher_orders_predict_what_order_0_cannot():
     assert 8 * len(range_coder.encode(ids, 1024)) / len(ids) < 2
 
 
+def test_many_successors_of_each_id_are_coded_near_their_entropy():
+    chance = np.random.default_rng(0)
+    successors, ids = chance.integers(500, size=(500, 16)).tolist(), [0]
+    for choice in chance.integers(16, size=300_000).tolist():
+        ids.append(successors[ids[-1]][choice])
+    block = range_coder.encode(np.array(ids), 500)
+    assert range_coder.decode(block).tolist() == ids
+    assert 8 * len(block) / len(ids) < 4 + 0.6
+
+
+def test_the_sample_documents_take_less_room_than_under_zstandard(medium_data):
+    texts = pq.read_table(f"{medium_data}/documents.parquet")["text"].combine_chunks()
+    encoder = tokens.Encoder(WORDS, 2)
+    ids, _ = encoder.ids(texts.fill_null(""))
+    general = pa.Codec("zstd", 9).compress(ids.astype("<u2").tobytes())
+    assert len(range_coder.encode(ids, encoder.n_ids)) < 0.9 * len(general)
+
+
 def test_a_damaged_block_is_refused():
     block = range_coder.encode(np.arange(1000), 1000)
     # Deliberately corrupted for the test.
