@@ -11,6 +11,7 @@ from ratelab import defaults, schemas
 from ratelab.functions.times import local_day
 from ratelab.operators import trend
 from ratelab.sources import files, runs, slice_totals, store
+from ratelab.sources.keyed import KeyedTable
 from ratelab.workspace import cached, checkpoint
 
 log = logging.getLogger(__name__)
@@ -119,7 +120,8 @@ def update_models(observations: DataFrame, models_root: str, updated_root: str)
 
 
 def read_models(spark: SparkSession, models_root: str) -> DataFrame:
-    return files.read_table(spark, models_root, schemas.MODEL)
+    """Saved models, whether a job wrote them whole or a stream keeps them in parts."""
+    return KeyedTable(spark, models_root, schemas.MODEL).read()
 
 
 def _save_runs(levels: DataFrame, runs_root: str, horizon: int) -> list[str]:

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ratelab import defaults, schemas
 from ratelab.functions import lines
 from ratelab.operators import outcomes
-from ratelab.sources import files, latest, quarantine, runs, store, tables
+from ratelab.sources import files, keyed, latest, quarantine, runs, store, tables
 from ratelab.streaming import live_tables, loops, playback
 from ratelab.workspace import new_folder
 
@@ -49,7 +49,7 @@ def stream_latest_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_trend_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live table of each currency's line through its whole history."""
     folder = _play(spark, data_dir, live_tables.keep_trend_models, ["observations"], ["models"])
-    return files.read_table(spark, f"{folder}/models", schemas.LINE).select(
+    return keyed.trend_lines(spark, f"{folder}/models").read().select(
         "currency",
         "n_obs",
         "first_date",
@@ -70,7 +70,7 @@ def stream_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live table of both providers' hourly rates for the watched currencies."""
     feeds = ["rate_payloads", "conversion_payloads"]
     folder = _play(spark, data_dir, live_tables.keep_provider_gaps, feeds, ["gaps"])
-    return files.read_table(spark, f"{folder}/gaps", schemas.HOURLY_GAP)
+    return keyed.provider_gaps(spark, f"{folder}/gaps").read()
 
 
 def stream_store_profile(spark: SparkSession, data_dir: str) -> DataFrame:

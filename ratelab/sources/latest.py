@@ -1,28 +1,15 @@
 """The table of each currency's newest rate, in parts by a hash of the currency."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ratelab import schemas
 from ratelab.operators import profile
-from ratelab.sources import files
-from ratelab.sources.files import Location
-from ratelab.sources.journal import JournaledTable
-from ratelab.workspace import cached
-
-log = logging.getLogger(__name__)
-
-N_PARTS = 16
-PARTS_MARKER = "_parts-"
-FILED = f"{schemas.LATEST_RATE}, part int"
+from ratelab.sources.keyed import N_PARTS, KeyedTable
 
 
 def read(spark: SparkSession, root: str) -> DataFrame:
     """The whole table, even while a stopped update is unfinished. A missing one is empty."""
-    rows = files.read_table(spark, root, FILED)
-    return _journaled(spark, root).as_if_finished(rows).drop("part")
+    return KeyedTable(spark, root, schemas.LATEST_RATE).read()
 
 
 def update(rates: DataFrame, root: str, n_parts: int = N_PARTS) -> list[int]:
@@ -31,37 +18,9 @@ def update(rates: DataFrame, root: str, n_parts: int = N_PARTS) -> list[int]:
     Only the parts of the given currencies are read, and only those that change are written. A new
     table records ``n_parts``, and an existing one keeps its own number.
     """
-    spark, table = rates.sparkSession, _journaled(rates.sparkSession, root)
-    part = F.pmod(F.xxhash64("currency"), F.lit(_declared_parts(spark, root, n_parts)))
-    table.finish()
-    with cached(rates.withColumn("part", part.cast("int"))) as offered:
-        held = set(map(int, files.partition_values(spark, root, "part"))) & set(_parts(offered))
-        saved = files.empty_table(spark, FILED)
-        if held:
-            saved = files.read_partitions(spark, root, FILED, "part", map(str, held))
-        with cached(profile.latest(saved.unionByName(offered))) as merged:
-            changed = _parts(merged.subtract(saved))
-            log.info("%s: rewriting %d parts", root, len(changed))
-            if changed:
-                table.rewrite(merged.where(F.col("part").isin(changed)))
-            return changed
-
-
-def _parts(rows: DataFrame) -> list[int]:
-    return sorted(part for (part,) in rows.select("part").distinct().collect())
-
-
-def _declared_parts(spark: SparkSession, root: str, n_parts: int) -> int:
-    table = Location(spark, root)
-    if markers := table.names(f"{PARTS_MARKER}*"):
-        return int(markers[0].removeprefix(PARTS_MARKER))
-    if table.has_data():
-        raise ValueError(f"{root} holds something other than latest rates in parts")
-    if n_parts < 1:
-        raise ValueError("the table needs at least one part")
-    (table / f"{PARTS_MARKER}{n_parts}").touch()
-    return n_parts
+    table = KeyedTable(rates.sparkSession, root, schemas.LATEST_RATE)
+    return sorted(map(int, table.update(rates, table.hashed_folder(n_parts), _newest)))
 
 
-def _journaled(spark: SparkSession, root: str) -> JournaledTable:
-    return JournaledTable(spark, root, FILED, by=("part",), order=("currency",))
+def _newest(saved: DataFrame, offered: DataFrame) -> DataFrame:
+    return profile.latest(saved.unionByName(offered))

@@ -1,8 +1,7 @@
 """Saved tables that follow a stream.
 
-The models and the providers' gaps are streaming aggregates that are saved anew after each batch.
-The latest rates lie in parts by currency, and a table that grows with both currencies and time is
-filed by date. Of those, a batch redoes only the parts or days that it touches.
+A table with a row per currency lies in parts by currency, and one that also grows with time is
+filed by date. A batch redoes only the parts or days that it touches.
 """
 
 from collections.abc import Collection, Sequence
@@ -15,7 +14,7 @@ from ratelab import defaults, schemas
 from ratelab.functions.times import utc_day, utc_hour
 from ratelab.jobs import ingest
 from ratelab.operators import daily, profile, reconcile, records, trend
-from ratelab.sources import files, latest, slices, store
+from ratelab.sources import files, keyed, latest, slices, store
 from ratelab.streaming import batches
 
 
@@ -40,10 +39,23 @@ def keep_latest_rates(
 
 
 def keep_trend_models(
-    observations: DataFrame, output: str, checkpoint: str, every: str | None = None
+    observations: DataFrame,
+    output: str,
+    checkpoint: str,
+    every: str | None = None,
+    n_parts: int = keyed.N_PARTS,
 ) -> StreamingQuery:
-    """Each currency's line through its whole history; the state is a few moments per currency."""
-    return _keep_aggregate(trend.fit(trend.usable(observations)), output, checkpoint, every)
+    """Each currency's line through its whole history; read it with ``jobs.forecast.read_models``.
+
+    The state is a few moments per currency, and a batch rewrites only the parts of its currencies.
+    """
+
+    def save(updated: DataFrame, _: int) -> None:
+        table = keyed.trend_lines(updated.sparkSession, output)
+        table.update(updated, table.hashed_folder(n_parts))
+
+    fitted = trend.fit(trend.usable(observations))
+    return batches.start(fitted, save, checkpoint, every, output_mode="update")
 
 
 def keep_provider_gaps(
@@ -55,12 +67,20 @@ def keep_provider_gaps(
     base: str = defaults.BASE,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Both providers' last rate of each hour for the watched currencies, and their difference."""
+    """Both providers' last rate of each hour for the watched currencies, and their difference.
+
+    A batch rewrites only the days in which an hour changes, however late its responses are. Read
+    the table through ``sources.keyed.provider_gaps``.
+    """
+
+    def save(updated: DataFrame, _: int) -> None:
+        keyed.provider_gaps(updated.sparkSession, output).update(updated, utc_day("hour_start"))
+
     hour = utc_hour("timestamp").alias("hour_start")
     gaps = reconcile.provider_closes(responses, conversions, hour, watchlist, base).withColumn(
         "difference", F.abs(F.col("rate_a") - F.col("rate_b"))
     )
-    return _keep_aggregate(gaps, output, checkpoint, every)
+    return batches.start(gaps, save, checkpoint, every, output_mode="update")
 
 
 def keep_hourly_bars(
@@ -134,12 +154,3 @@ def _revised_bars(
     redrawn = _hourly_bars(rates.join(touched, "hour_start", "semi").drop("hour_start"))
     saved = files.read_partitions(spark, output, schemas.HOURLY_BAR, "date", days)
     return redrawn.unionByName(saved.join(touched, "hour_start", "anti"))
-
-
-def _keep_aggregate(
-    aggregate: DataFrame, output: str, checkpoint: str, every: str | None
-) -> StreamingQuery:
-    def save(table: DataFrame, _: int) -> None:
-        files.replace_table(table.hint("rebalance"), output)
-
-    return batches.start(aggregate, save, checkpoint, every, output_mode="complete")

@@ -9,9 +9,10 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from ratelab import schemas
+from ratelab.functions.times import utc_day
 from ratelab.jobs import forecast
 from ratelab.operators import daily, outcomes
-from ratelab.sources import files, landing, latest, quarantine, runs, store, tables
+from ratelab.sources import files, keyed, landing, latest, quarantine, runs, store, tables
 from ratelab.streaming import batches, live_tables, loops, playback
 from tests.building import arrow_table, at, data_files, day, envelope, epoch, rows_of, series
 from tests.test_ingest import LANDED, STORED_IDR
@@ -211,7 +212,7 @@ def test_a_batch_writes_only_the_parts_whose_latest_rates_change(spark, tmp_path
 def test_a_replayed_batch_counts_once_in_the_models(spark, tmp_path, monkeypatch):
     landed = Landing(spark, tmp_path / "landing", schemas.OBSERVATION)
     paths = folders(tmp_path, "models")
-    fail_once(monkeypatch, files, "replace_table")
+    fail_once(monkeypatch, files, "replace_partitions")
     with pytest.raises(StreamingQueryException, match="stopped"):
         stream = landed.drop([("EUR", 5.0, None, day(2), 1)])
         live_tables.keep_trend_models(stream, *paths).awaitTermination()
@@ -257,6 +258,51 @@ def test_a_late_side_completes_its_hour(spark, tmp_path):
         assert rows_of(files.read_table(spark, paths[0], schemas.HOURLY_GAP)) == [expected]
 
 
+def test_a_batch_rewrites_only_the_parts_of_its_models(spark, tmp_path):
+    landed = Landing(spark, tmp_path / "landing", schemas.OBSERVATION)
+    paths = folders(tmp_path, "models")
+    stream = landed.drop([(f"C{n}", 1.0, None, day(0), n) for n in range(20)])
+    live_tables.keep_trend_models(stream, *paths, n_parts=4).awaitTermination()
+    before = data_files(paths[0])
+    stream = landed.drop([("C7", 7.0, None, day(2), 99)])
+    live_tables.keep_trend_models(stream, *paths).awaitTermination()
+    assert len(before) == 4 and len(before.items() & data_files(paths[0]).items()) == 3
+    models = forecast.read_models(spark, paths[0])
+    assert models.count() == 20 and rows_of(models.where("n_obs > 1"), "slope") == [(3.0,)]
+
+
+def test_a_revised_hour_rewrites_its_day_alone_even_through_a_stop(spark, tmp_path, monkeypatch):
+    def lose_the_day(*_):
+        os.rename(f"{table.root}/date={day(1)}", tmp_path / "lost")
+        raise OSError("stopped")
+
+    def update(rows):
+        return table.update(spark.createDataFrame(arrow_table(rows, table.schema)), by_day)
+
+    table, by_day = keyed.provider_gaps(spark, f"{tmp_path}/gaps"), utc_day("hour_start")
+    hours = [("EUR", at(n // 2, n % 2), None, 1.0, None) for n in range(6)]
+    assert update([]) == [] and len(update(hours)) == 3
+    before = data_files(table.root)
+    hours[2] = ("EUR", at(1), 1.5, 1.0, 0.5)
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
+        patch.setattr(files, "replace_partitions", lose_the_day)
+        update(hours[1:3])
+    assert set(rows_of(table.read())) == set(hours)
+
+    assert update(hours[1:3]) == []
+    assert len(before.items() & data_files(table.root).items()) == 2
+    assert collections.Counter(rows_of(table.read())) == collections.Counter(hours)
+
+
+def test_a_live_table_refuses_the_folder_of_another_table(spark, tmp_path):
+    store.append(series(spark, {"EUR": [(0, 1)]}), root := f"{tmp_path}/store")
+    before = set(os.listdir(root))
+    hours = spark.createDataFrame(arrow_table([("EUR", at(), 1.0, 1.0, 0.0)], schemas.HOURLY_GAP))
+    with pytest.raises(ValueError, match="something other"):
+        keyed.provider_gaps(spark, root).update(hours, utc_day("hour_start"))
+    assert set(os.listdir(root)) == before
+
+
 def test_a_job_with_an_interval_keeps_running(spark, tmp_path):
     landed = Landing(spark, tmp_path / "landing", schemas.QUOTE_RECORD)
     paths = folders(tmp_path, "latest")
