@@ -16,18 +16,25 @@ import struct
 import zlib
 
 import numpy as np
-import pandas as pd
 
 MAGIC = b"TRC2"
 HEADER = struct.Struct("<4sIII")  # magic, vocabulary size, number of ids, their checksum
 CHECKSUM = struct.Struct("<I")
 
 LANE_IDS = 512
-ORDER_2_BITS = 20
-ORDER_0_TOTAL = 1 << 19
-REFRESH_STEPS = 64
+ORDER_2_BITS = 18
+ID_BITS = 18
+ID_MASK = (1 << ID_BITS) - 1
+ORDER_0_TOTAL = 2 << ID_BITS
 MAX_CONFIDENCE = 3
 
+# The steps after which the counts are brought up to date; ever fewer, as they settle.
+REFRESH_STEPS = frozenset({2, 8, 32, 96, 256})
+
+# Pairs are looked up in a table with at least so many slots for each.
+SLOTS_PER_PAIR = 8
+MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+
 # How many of a lane's last predictions help to judge its next.
 HISTORY_BITS = 4
 
@@ -135,21 +142,23 @@ class _Predictor:
         self._entries = np.zeros(n_contexts, np.int32)
 
     def predict(self, contexts: np.ndarray) -> None:
-        self._contexts, self._held = contexts, self._entries.take(contexts)
+        self._contexts, self._held = contexts, self._entries.take(contexts, mode="clip")
         self.ids, self.confidence = self._held >> 2, self._held & MAX_CONFIDENCE
 
     def learn(self, ids: np.ndarray, hit: np.ndarray) -> None:
         """Where lanes share a context, the last lane's vote counts."""
-        won = self._held + (self.confidence < MAX_CONFIDENCE)
-        lost = np.where(self.confidence > 1, self._held - 1, (ids << 2) + 1)
-        self._entries[self._contexts] = np.where(hit, won, lost)
+        votes = hit.view(np.int8) * 2 - 1
+        lead = np.minimum(self.confidence + votes, MAX_CONFIDENCE)
+        kept, fresh = self._held - self.confidence + lead, (ids << 2) + 1
+        self._entries[self._contexts] = fresh + (kept - fresh) * (lead > 0)
 
 
 class _Counts:
     """Orders 0 and 1 as of the last ``refresh``.
 
     A context's range starts with all ids by order 0. Its known successors lie behind those, each
-    with its count and its share of order 0 together, and are coded there.
+    with its count and its share of order 0 together, and are coded there. Of pairs that want one
+    slot of the lookup table only the last is known; the others are left to order 0.
     """
 
     def __init__(self, n_ids: int):
@@ -159,24 +168,28 @@ class _Counts:
         self._lay_out()
 
     def totals(self, contexts: np.ndarray) -> np.ndarray:
-        return self._totals.take(contexts)
+        return self._totals.take(contexts, mode="clip")
 
     def intervals(self, contexts: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        known = self._index.get_indexer(contexts * self._n_ids + ids)
-        return _halves(self._intervals.take(np.where(known < 0, ids, self._n_ids + known)))
+        pairs = contexts << ID_BITS | ids
+        places = self._places.take(self._slots(pairs), mode="clip").astype(np.intp)
+        is_known = self._known.take(places, mode="clip") == pairs
+        places += self._n_ids - ids
+        return _halves(self._intervals.take(ids + places * is_known, mode="clip"))
 
     def find(self, contexts: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """The ids whose intervals hold the targets."""
         if self._id_at is None:
-            ids = np.concatenate([np.arange(self._n_ids), self._pairs % self._n_ids])
+            ids = np.concatenate([np.arange(self._n_ids), self._known & ID_MASK])
             self._id_at = np.repeat(ids.astype(np.min_scalar_type(self._n_ids)), self._units)
         beyond = targets - self._order_0_total
-        unit = self._first_units.take(contexts) + beyond // self._scales.take(contexts)
-        return self._id_at.take(np.where(beyond < 0, targets, unit), mode="clip")
+        first_units, scales = _halves(self._rulers.take(contexts, mode="clip"))
+        shift = first_units + _quotients(beyond, scales) - targets
+        return self._id_at.take(targets + shift * (beyond >= 0), mode="clip")
 
     def refresh(self, contexts: np.ndarray, ids: np.ndarray) -> None:
         self._id_counts += np.bincount(ids, minlength=self._n_ids)
-        pairs, counts = np.unique(contexts * self._n_ids + ids, return_counts=True)
+        pairs, counts = np.unique(contexts << ID_BITS | ids, return_counts=True)
         places = np.searchsorted(self._pairs, pairs)
         is_new = self._pairs.take(places, mode="clip") != pairs
         self._pair_counts[places[~is_new]] += counts[~is_new]
@@ -189,24 +202,37 @@ class _Counts:
         order_0 = 1 + self._id_counts * spare // max(1, self._id_counts.sum())
         self._order_0_total = total = int(order_0.sum())
 
+        self._slot_bits = (SLOTS_PER_PAIR * len(self._pairs)).bit_length()
+        self._places, slots = np.zeros(1 << self._slot_bits, np.int32), self._slots(self._pairs)
+        self._places[slots] = numbers = np.arange(len(slots), dtype=np.int32)
+        kept = np.flatnonzero(self._places.take(slots) == numbers)
+        self._places[slots.take(kept)] = numbers[: len(kept)]
+        self._known, counts = self._pairs.take(kept), self._pair_counts.take(kept)
+
         # Successors seen once tell how likely a new one is, as in the estimate of Good and Turing.
-        contexts, ids = np.divmod(self._pairs, self._n_ids)
-        novelty = 1 + np.bincount(contexts[self._pair_counts == 1], minlength=self._n_ids)
-        mixed = self._pair_counts + novelty.take(contexts) * order_0.take(ids) // total
-        before = np.concatenate([[0], np.cumsum(mixed)])
-        edges = before.take(np.searchsorted(contexts, np.arange(self._n_ids + 1)))
-        fitting = MAX_ORDER_1_TOTAL // np.maximum(np.diff(edges), 1)
-        self._scales = np.maximum(np.minimum(total // novelty, fitting), 1)
-        self._totals, self._first_units = total + np.diff(edges) * self._scales, total + edges
-
-        scales = self._scales.take(contexts)
+        surprises = self._pair_counts.copy()
+        surprises[kept] = counts == 1
+        novelty = 1 + np.bincount(self._pairs >> ID_BITS, surprises, self._n_ids).astype(np.int64)
+        contexts, ids = self._known >> ID_BITS, self._known & ID_MASK
+        mixed = counts + novelty.take(contexts) * order_0.take(ids) // total
+        before = _offsets(mixed)
+        edges = before.take(_offsets(np.bincount(contexts, minlength=self._n_ids)))
+        sizes = np.diff(edges)
+        fitting = _quotients(MAX_ORDER_1_TOTAL, np.maximum(sizes, 1))
+        scales = np.maximum(np.minimum(_quotients(total, novelty), fitting), 1)
+        self._totals, self._rulers = total + sizes * scales, _paired(total + edges[:-1], scales)
+
+        scales = scales.take(contexts)
         starts = total + (before[:-1] - edges.take(contexts)) * scales
         self._intervals = np.concatenate(
-            [_paired(np.cumsum(order_0) - order_0, order_0), _paired(starts, mixed * scales)]
+            [_paired(_offsets(order_0)[:-1], order_0), _paired(starts, mixed * scales)]
         )
-        self._index = pd.Index(self._pairs)
         self._units, self._id_at = np.concatenate([order_0, mixed]), None
 
+    def _slots(self, pairs: np.ndarray) -> np.ndarray:
+        hashes = pairs.view(np.uint64) * MULTIPLIER
+        return (hashes >> np.uint64(64 - self._slot_bits)).view(np.int64)
+
 
 class _Mixture:
     """The model of all lanes. It uses whole numbers only, so every machine decodes alike."""
@@ -226,7 +252,7 @@ class _Mixture:
         two.predict((self._before_last * 40503 + self._last) & (1 << ORDER_2_BITS) - 1)
         totals = self._lower.totals(self._last)
         self._predicted_start, frequency = self._lower.intervals(self._last, two.ids)
-        self._expected = (frequency.astype(np.int64) << SHARE_BITS) // totals
+        self._expected = frequency, totals
         self._state = two.confidence << HISTORY_BITS | self._history
         weight = totals * self._odds.take(self._state) >> SHARE_BITS
         self._weight = np.minimum(weight, MAX_ORDER_2_WEIGHT)
@@ -247,22 +273,34 @@ class _Mixture:
         self._order_2.learn(ids, hit)
         self._history = (self._history << 1 | hit) & (1 << HISTORY_BITS) - 1
         self._before_last, self._last = self._last, ids.astype(np.int64)
-        self._seen.append((self._before_last, self._last, self._state, hit, self._expected))
+        if self._n_steps < max(REFRESH_STEPS):
+            self._seen.append((self._before_last, self._last, self._state, hit, *self._expected))
         self._n_steps += 1
-        if self._n_steps % REFRESH_STEPS == 0 or self._n_steps.bit_count() == 1:
+        if self._n_steps in REFRESH_STEPS:
             self._refresh()
         return start.astype(np.uint64), frequency.astype(np.uint64)
 
     def _refresh(self) -> None:
-        """Fold in what was seen since the last time: often at first, then at a fixed pace."""
-        contexts, ids, states, hits, expected = map(np.concatenate, zip(*self._seen, strict=True))
-        self._seen = []
+        """Fold in what was seen since the last time."""
+        seen, self._seen = map(np.concatenate, zip(*self._seen, strict=True)), []
+        contexts, ids, states, hits, frequencies, totals = seen
         self._lower.refresh(contexts, ids)
-        np.add.at(self._surplus, states, hits * (1 << SHARE_BITS) - expected)
-        self._misses += np.bincount(states[~hits], minlength=len(self._misses))
+        n_states, one = len(self._misses), np.int64(1 << SHARE_BITS)
+        surplus = hits * one - _quotients(frequencies * one, totals)
+        self._surplus += np.bincount(states, surplus, n_states).astype(np.int64)
+        self._misses += np.bincount(states, ~hits, n_states).astype(np.int64)
         self._odds = np.clip(self._surplus // (self._misses + 1), 0, 1 << 2 * SHARE_BITS)
 
 
+def _offsets(sizes: np.ndarray) -> np.ndarray:
+    return np.concatenate([[0], np.cumsum(sizes)])
+
+
+def _quotients(dividends: np.ndarray | int, divisors: np.ndarray) -> np.ndarray:
+    """Division towards zero. In double precision it is faster, and exact below 2**53."""
+    return (dividends / divisors).astype(np.int64)
+
+
 def _paired(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     """Two 32-bit numbers an entry, so that one lookup fetches both."""
     return np.column_stack([first, second]).astype(np.int32).view(np.int64).ravel()
