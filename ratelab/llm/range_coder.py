@@ -29,10 +29,11 @@ ORDER_0_TOTAL = 2 << ID_BITS
 MAX_CONFIDENCE = 3
 
 # The steps after which the counts are brought up to date; ever fewer, as they settle.
-REFRESH_STEPS = frozenset({2, 8, 32, 96, 256})
+REFRESH_STEPS = frozenset({4, 12, 28, 56, 112, 256})
 
-# Pairs are looked up in a table with at least so many slots for each.
+# Pairs are looked up in a table with at least so many slots for each, and so many in all.
 SLOTS_PER_PAIR = 8
+MIN_SLOT_BITS = 19
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 # How many of a lane's last predictions help to judge its next.
@@ -80,8 +81,10 @@ def encode(ids: np.ndarray, n_ids: int) -> bytes:
         carry += low < raised
         np.multiply(unit, frequency, out=width)
         emit(np.flatnonzero(width <= WORD_MASK))
-    for _ in range(2):
-        emit(np.arange(n_lanes))
+    # Every last interval holds a number whose lower word is zero, so that word is left out.
+    low += WORD_MASK
+    carry += low < WORD_MASK
+    emit(np.arange(n_lanes))
 
     lanes, words = map(np.concatenate, zip(*emitted, strict=True))
     n_words = np.bincount(lanes, minlength=n_lanes)
@@ -103,6 +106,7 @@ def decode(block: bytes) -> np.ndarray:
     n_lanes, n_steps = _shape(length)
     n_words = np.frombuffer(body, "<u2", n_lanes, HEADER.size).astype(np.int64)
     stream = np.frombuffer(body[HEADER.size + 2 * n_lanes :], "<u4").astype(np.uint64)
+    stream, n_words = np.insert(stream, np.cumsum(n_words), 0), n_words + 1
 
     model = _Mixture(n_ids, n_lanes)
     cursor = np.cumsum(n_words) - n_words + 2
@@ -202,7 +206,7 @@ class _Counts:
         order_0 = 1 + self._id_counts * spare // max(1, self._id_counts.sum())
         self._order_0_total = total = int(order_0.sum())
 
-        self._slot_bits = (SLOTS_PER_PAIR * len(self._pairs)).bit_length()
+        self._slot_bits = max(MIN_SLOT_BITS, (SLOTS_PER_PAIR * len(self._pairs)).bit_length())
         self._places, slots = np.zeros(1 << self._slot_bits, np.int32), self._slots(self._pairs)
         self._places[slots] = numbers = np.arange(len(slots), dtype=np.int32)
         kept = np.flatnonzero(self._places.take(slots) == numbers)
@@ -235,7 +239,7 @@ class _Counts:
 
 
 class _Mixture:
-    """The model of all lanes. It uses whole numbers only, so every machine decodes alike."""
+    """The model of all lanes. Its arithmetic is exact, so every machine decodes alike."""
 
     def __init__(self, n_ids: int, n_lanes: int):
         self._lower, self._order_2 = _Counts(n_ids), _Predictor(1 << ORDER_2_BITS)
