@@ -17,7 +17,7 @@ import zlib
 
 import numpy as np
 
-MAGIC = b"TRC2"
+MAGIC = b"TRC3"
 HEADER = struct.Struct("<4sIII")  # magic, vocabulary size, number of ids, their checksum
 CHECKSUM = struct.Struct("<I")
 
@@ -25,16 +25,27 @@ LANE_IDS = 512
 ORDER_2_BITS = 18
 ID_BITS = 18
 ID_MASK = (1 << ID_BITS) - 1
-ORDER_0_TOTAL = 2 << ID_BITS
-MAX_CONFIDENCE = 3
+CONFIDENCE_BITS = 2
+MAX_CONFIDENCE = (1 << CONFIDENCE_BITS) - 1
+
+# Order 0 shares out so much for each id of the vocabulary, and at least so much in all.
+ORDER_0_PER_ID = 4
+MIN_ORDER_0_TOTAL = 1 << 16
+
+# An entry of the lookup table is 64 bits: a context, and an interval's start and frequency.
+FIELD_BITS = (64 - ID_BITS) // 2
+FIELD_MASK = (1 << FIELD_BITS) - 1
 
 # The steps after which the counts are brought up to date; ever fewer, as they settle.
-REFRESH_STEPS = frozenset({4, 12, 28, 56, 112, 256})
+REFRESH_STEPS = frozenset({4, 12, 28, 64, 176})
+
+# The weights of order 2 are learned from one step in so many.
+WEIGHING_STRIDE = 4
 
 # Pairs are looked up in a table with at least so many slots for each, and so many in all.
-SLOTS_PER_PAIR = 8
-MIN_SLOT_BITS = 19
-MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+SLOTS_PER_PAIR = 2
+MIN_SLOT_BITS = ID_BITS
+GOLDEN_RATIO = 0x9E3779B1
 
 # How many of a lane's last predictions help to judge its next.
 HISTORY_BITS = 4
@@ -42,8 +53,10 @@ HISTORY_BITS = 4
 # Shares and odds are fixed-point numbers with so many bits after the point.
 SHARE_BITS = 10
 
-# Bounds on the weights of the higher orders, which keep every total below a coder's least width.
-MAX_ORDER_1_TOTAL = 1 << 26
+# Order 2 is left out below these odds, where looking its id up would gain next to nothing.
+MIN_ODDS = 1 << SHARE_BITS - 4
+
+# This keeps every total below a coder's least width.
 MAX_ORDER_2_WEIGHT = 1 << 29
 
 WORD = np.uint64(32)
@@ -57,8 +70,8 @@ class DamagedBlock(ValueError):
 
 def encode(ids: np.ndarray, n_ids: int) -> bytes:
     """Code ids from 0 to below ``n_ids``. The last lane is padded with zeros."""
-    if n_ids > ORDER_0_TOTAL // 2 or not np.all((ids >= 0) & (ids < n_ids)):
-        raise ValueError(f"the ids must lie in a vocabulary of at most {ORDER_0_TOTAL // 2}")
+    if n_ids > 1 << ID_BITS or not np.all((ids >= 0) & (ids < n_ids)):
+        raise ValueError(f"the ids must lie in a vocabulary of at most {1 << ID_BITS}")
     n_lanes, n_steps = _shape(len(ids))
     steps = np.pad(ids, (0, n_lanes * n_steps - len(ids))).reshape(n_lanes, n_steps).T
     model = _Mixture(n_ids, n_lanes)
@@ -115,7 +128,7 @@ def decode(block: bytes) -> np.ndarray:
     steps = np.empty((n_steps, n_lanes), np.int32)
     for step in steps:
         unit = width // model.predict()
-        step[:] = model.find((code // unit).astype(np.int64))
+        step[:] = model.find((code // unit).view(np.int64))
         start, frequency = model.interval_and_learn(step)
         code -= unit * start
         width = unit * frequency
@@ -147,13 +160,13 @@ class _Predictor:
 
     def predict(self, contexts: np.ndarray) -> None:
         self._contexts, self._held = contexts, self._entries.take(contexts, mode="clip")
-        self.ids, self.confidence = self._held >> 2, self._held & MAX_CONFIDENCE
+        self.ids, self.confidence = self._held >> CONFIDENCE_BITS, self._held & MAX_CONFIDENCE
 
     def learn(self, ids: np.ndarray, hit: np.ndarray) -> None:
         """Where lanes share a context, the last lane's vote counts."""
         votes = hit.view(np.int8) * 2 - 1
         lead = np.minimum(self.confidence + votes, MAX_CONFIDENCE)
-        kept, fresh = self._held - self.confidence + lead, (ids << 2) + 1
+        kept, fresh = self._held - self.confidence + lead, (ids << CONFIDENCE_BITS) + 1
         self._entries[self._contexts] = fresh + (kept - fresh) * (lead > 0)
 
 
@@ -162,7 +175,7 @@ class _Counts:
 
     A context's range starts with all ids by order 0. Its known successors lie behind those, each
     with its count and its share of order 0 together, and are coded there. Of pairs that want one
-    slot of the lookup table only the last is known; the others are left to order 0.
+    slot of the lookup table only the commonest is known; the others are left to order 0.
     """
 
     def __init__(self, n_ids: int):
@@ -175,16 +188,16 @@ class _Counts:
         return self._totals.take(contexts, mode="clip")
 
     def intervals(self, contexts: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        pairs = contexts << ID_BITS | ids
-        places = self._places.take(self._slots(pairs), mode="clip").astype(np.intp)
-        is_known = self._known.take(places, mode="clip") == pairs
-        places += self._n_ids - ids
-        return _halves(self._intervals.take(ids + places * is_known, mode="clip"))
+        """Each id's start and frequency after its context. Most need just one lookup."""
+        entries = self._entries.take(self._slots(contexts, ids), mode="clip")
+        unknown = np.flatnonzero((entries & ID_MASK != contexts) | (entries == 0))
+        entries[unknown] = self._order_0.take(ids.take(unknown), mode="clip")
+        return entries >> ID_BITS + FIELD_BITS & FIELD_MASK, entries >> ID_BITS & FIELD_MASK
 
     def find(self, contexts: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """The ids whose intervals hold the targets."""
         if self._id_at is None:
-            ids = np.concatenate([np.arange(self._n_ids), self._known & ID_MASK])
+            ids = np.concatenate([np.arange(self._n_ids), self._successors])
             self._id_at = np.repeat(ids.astype(np.min_scalar_type(self._n_ids)), self._units)
         beyond = targets - self._order_0_total
         first_units, scales = _halves(self._rulers.take(contexts, mode="clip"))
@@ -202,40 +215,42 @@ class _Counts:
         self._lay_out()
 
     def _lay_out(self) -> None:
-        spare = ORDER_0_TOTAL - self._n_ids
+        spare = max(MIN_ORDER_0_TOTAL, ORDER_0_PER_ID * self._n_ids) - self._n_ids
         order_0 = 1 + self._id_counts * spare // max(1, self._id_counts.sum())
         self._order_0_total = total = int(order_0.sum())
+        self._order_0 = _entries(_offsets(order_0)[:-1], order_0)
 
         self._slot_bits = max(MIN_SLOT_BITS, (SLOTS_PER_PAIR * len(self._pairs)).bit_length())
-        self._places, slots = np.zeros(1 << self._slot_bits, np.int32), self._slots(self._pairs)
-        self._places[slots] = numbers = np.arange(len(slots), dtype=np.int32)
-        kept = np.flatnonzero(self._places.take(slots) == numbers)
-        self._places[slots.take(kept)] = numbers[: len(kept)]
-        self._known, counts = self._pairs.take(kept), self._pair_counts.take(kept)
+        contexts, ids = self._pairs >> ID_BITS, self._pairs & ID_MASK
+        self._entries, slots = np.zeros(1 << self._slot_bits, np.int64), self._slots(contexts, ids)
+        claims = self._pair_counts << ID_BITS | contexts
+        np.maximum.at(self._entries, slots, claims)
+        is_known = self._entries.take(slots) == claims
 
         # Successors seen once tell how likely a new one is, as in the estimate of Good and Turing.
-        surprises = self._pair_counts.copy()
-        surprises[kept] = counts == 1
-        novelty = 1 + np.bincount(self._pairs >> ID_BITS, surprises, self._n_ids).astype(np.int64)
-        contexts, ids = self._known >> ID_BITS, self._known & ID_MASK
-        mixed = counts + novelty.take(contexts) * order_0.take(ids) // total
+        surprises = self._pair_counts * (~is_known | (self._pair_counts == 1))
+        novelty = 1 + np.bincount(contexts, surprises, self._n_ids).astype(np.int64)
+        kept = np.flatnonzero(is_known)
+        contexts, ids = contexts.take(kept), ids.take(kept)
+        mixed = self._pair_counts.take(kept) + novelty.take(contexts) * order_0.take(ids) // total
+        # In a huge block, a context's counts could outgrow an entry's fields.
+        mixed = 1 + (mixed - 1) // (1 + 2 * int(mixed.sum()) // FIELD_MASK)
         before = _offsets(mixed)
         edges = before.take(_offsets(np.bincount(contexts, minlength=self._n_ids)))
         sizes = np.diff(edges)
-        fitting = _quotients(MAX_ORDER_1_TOTAL, np.maximum(sizes, 1))
+        fitting = _quotients(FIELD_MASK - total, np.maximum(sizes, 1))
         scales = np.maximum(np.minimum(_quotients(total, novelty), fitting), 1)
         self._totals, self._rulers = total + sizes * scales, _paired(total + edges[:-1], scales)
 
         scales = scales.take(contexts)
         starts = total + (before[:-1] - edges.take(contexts)) * scales
-        self._intervals = np.concatenate(
-            [_paired(_offsets(order_0)[:-1], order_0), _paired(starts, mixed * scales)]
-        )
-        self._units, self._id_at = np.concatenate([order_0, mixed]), None
+        self._entries[slots.take(kept)] = _entries(starts, mixed * scales) | contexts
+        self._units, self._successors, self._id_at = np.concatenate([order_0, mixed]), ids, None
 
-    def _slots(self, pairs: np.ndarray) -> np.ndarray:
-        hashes = pairs.view(np.uint64) * MULTIPLIER
-        return (hashes >> np.uint64(64 - self._slot_bits)).view(np.int64)
+    def _slots(self, contexts: np.ndarray, ids: np.ndarray) -> np.ndarray:
+        """No two successors of a context share a slot, so its context tells an entry's pair."""
+        stride = GOLDEN_RATIO >> 32 - self._slot_bits | 1
+        return contexts * stride + ids & (1 << self._slot_bits) - 1
 
 
 class _Mixture:
@@ -243,58 +258,73 @@ class _Mixture:
 
     def __init__(self, n_ids: int, n_lanes: int):
         self._lower, self._order_2 = _Counts(n_ids), _Predictor(1 << ORDER_2_BITS)
-        self._last, self._before_last, self._history = np.zeros((3, n_lanes), np.int64)
+        self._last, self._before_last = np.zeros((2, n_lanes), np.int64)
+        self._history = np.zeros(n_lanes, np.int32)
         # By state: order 2's hits beyond those that the lower orders expected, and its misses.
         self._surplus, self._misses, self._odds = np.zeros(
             (3, (MAX_CONFIDENCE + 1) << HISTORY_BITS), np.int64
         )
-        self._n_steps, self._seen = 0, []
+        self._n_steps, self._seen, self._trials = 0, [self._last], []
 
     def predict(self) -> np.ndarray:
         """Look at each lane's contexts, and return the total frequency of its next id."""
         two = self._order_2
         two.predict((self._before_last * 40503 + self._last) & (1 << ORDER_2_BITS) - 1)
         totals = self._lower.totals(self._last)
-        self._predicted_start, frequency = self._lower.intervals(self._last, two.ids)
-        self._expected = frequency, totals
-        self._state = two.confidence << HISTORY_BITS | self._history
-        weight = totals * self._odds.take(self._state) >> SHARE_BITS
-        self._weight = np.minimum(weight, MAX_ORDER_2_WEIGHT)
-        return (totals + self._weight).astype(np.uint64)
+        self._state = self._history << CONFIDENCE_BITS | two.confidence
+        odds = self._odds.take(self._state, mode="clip")
+        # The lanes in which order 2 has a weight.
+        self._mixing = lanes = np.flatnonzero(odds >= MIN_ODDS)
+        self._predicted_start = self._lower.intervals(self._last[lanes], two.ids[lanes])[0]
+        self._weight = np.minimum(totals[lanes] * odds[lanes] >> SHARE_BITS, MAX_ORDER_2_WEIGHT)
+        totals[lanes] += self._weight
+        return totals.view(np.uint64)
 
     def find(self, targets: np.ndarray) -> np.ndarray:
         """The ids whose intervals hold the targets. The prediction's weight leads its interval."""
-        passed = np.minimum(np.maximum(targets - self._predicted_start, 0), self._weight)
-        return self._lower.find(self._last, targets - passed)
+        mixed = targets[self._mixing]
+        passed = np.minimum(np.maximum(mixed - self._predicted_start, 0), self._weight)
+        targets[self._mixing] = mixed - passed
+        return self._lower.find(self._last, targets)
 
     def interval_and_learn(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The start and the frequency of each lane's id. Then the model moves on past it."""
-        start, frequency = self._lower.intervals(self._last, ids)
-        hit = self._order_2.ids == ids
-        start = start + self._weight * (self._predicted_start < start)
-        frequency = frequency + self._weight * hit
+        following, hit, lanes = ids.astype(np.int64), self._order_2.ids == ids, self._mixing
+        start, frequency = self._lower.intervals(self._last, following)
+        own_start = start[lanes]
+        start[lanes] = own_start + self._weight * (self._predicted_start < own_start)
+        frequency[lanes] += self._weight * (self._predicted_start == own_start)
 
+        if self._n_steps < max(REFRESH_STEPS):
+            self._seen.append(following)
+            if (self._n_steps + 1) % WEIGHING_STRIDE == 0:
+                self._trials.append((self._last, self._order_2.ids, self._state, hit))
         self._order_2.learn(ids, hit)
         self._history = (self._history << 1 | hit) & (1 << HISTORY_BITS) - 1
-        self._before_last, self._last = self._last, ids.astype(np.int64)
-        if self._n_steps < max(REFRESH_STEPS):
-            self._seen.append((self._before_last, self._last, self._state, hit, *self._expected))
+        self._before_last, self._last = self._last, following
         self._n_steps += 1
         if self._n_steps in REFRESH_STEPS:
             self._refresh()
-        return start.astype(np.uint64), frequency.astype(np.uint64)
+        return start.view(np.uint64), frequency.view(np.uint64)
 
     def _refresh(self) -> None:
         """Fold in what was seen since the last time."""
-        seen, self._seen = map(np.concatenate, zip(*self._seen, strict=True)), []
-        contexts, ids, states, hits, frequencies, totals = seen
-        self._lower.refresh(contexts, ids)
+        contexts, predicted, states, hits = map(np.concatenate, zip(*self._trials, strict=True))
         n_states, one = len(self._misses), np.int64(1 << SHARE_BITS)
-        surplus = hits * one - _quotients(frequencies * one, totals)
+        _, frequencies = self._lower.intervals(contexts, predicted)
+        surplus = hits * one - _quotients(frequencies * one, self._lower.totals(contexts))
         self._surplus += np.bincount(states, surplus, n_states).astype(np.int64)
         self._misses += np.bincount(states, ~hits, n_states).astype(np.int64)
         self._odds = np.clip(self._surplus // (self._misses + 1), 0, 1 << 2 * SHARE_BITS)
 
+        seen = np.stack(self._seen)
+        self._lower.refresh(seen[:-1].ravel(), seen[1:].ravel())
+        self._seen, self._trials = [self._last], []
+
+
+def _entries(starts: np.ndarray, frequencies: np.ndarray) -> np.ndarray:
+    return (starts << FIELD_BITS | frequencies) << ID_BITS
+
 
 def _offsets(sizes: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(sizes)])

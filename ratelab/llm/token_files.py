@@ -20,7 +20,10 @@ BLOCK = "part int, start_in_part long, doc_ids array<long>, lengths array<int>,
 PART = "part int, part_start long"
 DOCUMENT = "doc_id long, start long, n_tokens long, ids binary"
 
-BLOCK_IDS = 1 << 21
+BLOCK_IDS = 1 << 22
+
+# Text that is tokenized at once. Its arrays take about ten times as much.
+TOKENIZE_BYTES = 1 << 20
 
 # Coded blocks are large and do not compress, so they are read a few at a time and stored as is.
 WRITE_OPTIONS = {
@@ -85,24 +88,44 @@ def _code_part(
     rows: Iterator[pa.RecordBatch], encoder: tokens.Encoder, block_ids: int
 ) -> Iterator[pa.RecordBatch]:
     start = 0
-    for batch in rows:
-        for chunk in batches.chunks(batch["text"]):
-            ids, offsets = encoder.ids(batch["text"][chunk])
-            lengths = np.diff(offsets)
-            even_size = -(-len(ids) // -(-len(ids) // block_ids))
-            for run in batches.runs(lengths, even_size):
-                block = ids[offsets[run.start] : offsets[run.stop]]
-                whole = np.array([0, run.stop - run.start])
-                yield pa.record_batch(
-                    {
-                        "part": batch["part"][:1],
-                        "start_in_part": pa.array([start], pa.int64()),
-                        "doc_ids": batches.nest(batch["doc_id"][chunk][run], whole),
-                        "lengths": batches.nest(lengths[run].astype(np.int32), whole),
-                        "code": pa.array([range_coder.encode(block, encoder.n_ids)], pa.binary()),
-                    }
-                )
-                start += len(block)
+    for block in _filled(_tokenized(rows, encoder), block_ids):
+        ids, offsets = batches.unnest(block["ids"])
+        whole = np.array([0, len(block)])
+        yield pa.record_batch(
+            {
+                "part": block["part"][:1],
+                "start_in_part": pa.array([start], pa.int64()),
+                "doc_ids": batches.nest(block["doc_id"], whole),
+                "lengths": batches.nest(np.diff(offsets).astype(np.int32), whole),
+                "code": pa.array([range_coder.encode(ids.to_numpy(), encoder.n_ids)], pa.binary()),
+            }
+        )
+        start += len(ids)
+
+
+def _tokenized(rows: Iterator[pa.RecordBatch], encoder: tokens.Encoder) -> Iterator[pa.RecordBatch]:
+    for chunk in batches.chunked(rows, "text", TOKENIZE_BYTES):
+        ids = batches.nest(*encoder.ids(chunk["text"]))
+        yield chunk.drop_columns("text").append_column("ids", ids)
+
+
+def _filled(documents: Iterator[pa.RecordBatch], block_ids: int) -> Iterator[pa.RecordBatch]:
+    """The documents regrouped, so that every batch but the last has just reached ``block_ids``.
+
+    A block pays for learning its model, in time and in bits, so it must not end with a batch.
+    """
+    held, n_held = [], 0
+    for batch in documents:
+        while len(batch):
+            ends = n_held + np.cumsum(batch["ids"].value_lengths().to_numpy())
+            n_taken = min(len(batch), np.searchsorted(ends, block_ids) + 1)
+            held.append(batch[:n_taken])
+            batch, n_held = batch[n_taken:], ends[n_taken - 1]
+            if n_held >= block_ids:
+                yield pa.concat_batches(held)
+                held, n_held = [], 0
+    if held:
+        yield pa.concat_batches(held)
 
 
 def _decode_blocks(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -204,6 +204,33 @@ def test_the_sample_documents_take_less_room_than_under_zstandard(medium_data):
     assert len(range_coder.encode(ids, encoder.n_ids)) < 0.9 * len(general)
 
 
+def test_pairs_that_crowd_the_lookup_table_round_trip_in_the_largest_vocabulary():
+    chance, n_ids = np.random.default_rng(0), 1 << range_coder.ID_BITS
+    phrases = np.append(chance.integers(n_ids, size=(40_000, 4)), [[0, 0, n_ids - 1, 0]], axis=0)
+    ids = phrases[-chance.zipf(1.1, 150_000) % len(phrases)].ravel()
+    assert np.array_equal(range_coder.decode(range_coder.encode(ids, n_ids)), ids)
+
+
+def test_counts_that_outgrow_an_entry_are_scaled_down(monkeypatch):
+    monkeypatch.setattr(range_coder, "FIELD_MASK", (1 << 18) - 1)
+    ids = np.random.default_rng(0).choice(3, 1_000_000, p=[0.01, 0.98, 0.01])
+    assert np.array_equal(range_coder.decode(range_coder.encode(ids, 3)), ids)
+
+
+def test_blocks_are_filled_across_batches(spark, word_ids, tmp_path, setting):
+    text = "the same few words"
+    documents = corpus.documents(spark, [(doc_id, text) for doc_id in range(45)])
+    with (
+        setting("spark.sql.execution.arrow.maxRecordsPerBatch", "3"),
+        setting("spark.sql.adaptive.coalescePartitions.initialPartitionNum", "1"),
+    ):
+        token_files.write(documents, str(tmp_path), WORDS, 2, 10 * len(word_ids(text, 2)))
+    blocks = spark.read.parquet(f"{tmp_path}/blocks").orderBy("start_in_part").collect()
+    assert [block.doc_ids for block in blocks] == [
+        list(range(45))[first : first + 10] for first in range(0, 45, 10)
+    ]
+
+
 def test_a_damaged_block_is_refused():
     block = range_coder.encode(np.arange(1000), 1000)
     # Deliberately corrupted for the test.
@@ -229,5 +256,5 @@ def test_token_files_hold_the_documents_in_order(
 def test_empty_tables(spark, no_documents, tmp_path):
     token_files.write(no_documents, str(tmp_path), WORDS, end_id=2)
     assert token_files.read(spark, str(tmp_path)).collect() == []
-    assert queries.packed_pieces(no_documents).collect() == []
+    assert packing.pack(queries.token_pieces(no_documents)).collect() == []
     assert pieces.decode(pieces.encode(no_documents, PIECES), PIECES).collect() == []
