@@ -50,6 +50,39 @@ def test_the_kernel_equals_its_definition():
     np.testing.assert_allclose(found, expected, atol=1e-6)
 
 
+def plain_kernel(words, others):
+    rows, columns = (list(map(subsequences, side)) for side in (words, others))
+    products = [[sum(x[f] * y[f] for f in x) for y in columns] for x in rows]
+    return np.array(products) ** string_kernel.DEGREE
+
+
+def test_the_machine_equals_one_fitted_in_the_dual_on_the_nystroem_kernel():
+    harmless = sorted({*LOOKALIKES, *corpus.prose(0, 20)})
+    machine = toxicity._separate(INSULTS, harmless, n_landmarks=12, n_shown=len(harmless))
+    disguised = [f"{word[:at]}x{word[at:]}" for word in INSULTS for at in range(1, len(word))]
+    words, landmarks = INSULTS + disguised + harmless, machine.landmarks.words
+    sides = np.array([-1 if word in harmless else 1 for word in words])
+    near = plain_kernel(words, landmarks)
+    gram = near @ np.linalg.pinv(plain_kernel(landmarks, landmarks)) @ near.T + 1
+
+    pulls = np.zeros(len(words))
+    for at in list(range(len(words))) * 5000:
+        slope = sides[at] * gram[at] @ (pulls * sides) - 1 + pulls[at] / toxicity.PENALTY
+        pulls[at] = max(0, pulls[at] - slope / (gram[at, at] + 1 / toxicity.PENALTY))
+    np.testing.assert_allclose(machine.margins(pa.array(words)), gram @ (pulls * sides), atol=1e-3)
+
+
+def test_scores_equal_those_worked_out_word_by_word(toxicity_model):
+    machine, expected = toxicity_model.machine, []
+    for words in map(str.split, SENTENCES[:12]):
+        margins = plain_kernel(words, machine.landmarks.words) @ machine.weights + machine.bias
+        n_suspect = sum(min(max(margin + 0.5, 0), 1) for margin in margins)
+        length = min(n_suspect, 1) * math.log1p(len(words))
+        summary = [min(max(*margins, -1), 1), math.log1p(n_suspect), length, 1]
+        expected.append(1 / (1 + math.exp(-toxicity_model.line @ summary)))
+    np.testing.assert_allclose(toxicity_model.score(pa.array(SENTENCES[:12])), expected, atol=1e-3)
+
+
 def test_disguised_insults_are_caught_and_lookalikes_are_not(toxicity_model):
     toxic = [
         "IDIOT!", "i.d.i.o.t", "i d i o t", "1d10t", "idiiot", "mo-ron", "stuzpid", "you,moron"

@@ -45,6 +45,26 @@ def test_the_order_is_mixed_and_depends_on_the_seed_but_not_on_the_input_split(s
     assert abs(np.corrcoef(range(2000), [doc_id for *_, doc_id in first])[0, 1]) < 0.1
 
 
+def test_the_order_equals_a_plain_scatter_and_fisher_yates_shuffle(spark):
+    seed, n_rows, n_shards = 7, 100, 3
+    records = spark.range(n_rows).select(F.col("id").alias("doc_id"), F.lit("same").alias("text"))
+    marked = sorted(records.select(F.xxhash64(F.lit(seed), "doc_id", "text"), "doc_id").collect())
+    order = []
+    for number in range(n_shards):
+        bucket = [doc_id for mark, doc_id in marked if mark % n_shards == number]
+        # Spark draws from this generator, with a 64-bit seed that is given here as its two halves.
+        halves = spark.sparkContext._gateway.new_array(spark._jvm.int, 2)
+        halves[1] = seed + number
+        chance = spark._jvm.org.apache.commons.math3.random.MersenneTwister(halves)
+        for at in range(len(bucket)):
+            other = chance.nextInt(at + 1)
+            bucket[at], bucket[other] = bucket[other], bucket[at]
+        order += bucket
+    found = places(sharding.shuffle(records, n_shards, sharding.text_size(), seed))
+    assert [doc_id for *_, doc_id in found] == order
+    assert_even_and_gapless(found, n_shards)
+
+
 def test_a_row_that_is_half_the_table_is_spread_over_all_shards(spark):
     records = spark.range(5000).select(
         F.greatest("id", F.lit(2500)).alias("doc_id"), F.lit("same").alias("text")
