@@ -37,7 +37,7 @@ FIELD_BITS = (64 - ID_BITS) // 2
 FIELD_MASK = (1 << FIELD_BITS) - 1
 
 # The steps after which the counts are brought up to date; ever fewer, as they settle.
-REFRESH_STEPS = frozenset({4, 12, 28, 64, 176})
+REFRESH_STEPS = frozenset({4, 12, 28, 56, 128})
 
 # The weights of order 2 are learned from one step in so many.
 WEIGHING_STRIDE = 4
@@ -54,7 +54,7 @@ HISTORY_BITS = 4
 SHARE_BITS = 10
 
 # Order 2 is left out below these odds, where looking its id up would gain next to nothing.
-MIN_ODDS = 1 << SHARE_BITS - 4
+MIN_ODDS = 1 << SHARE_BITS - 2
 
 # This keeps every total below a coder's least width.
 MAX_ORDER_2_WEIGHT = 1 << 29
@@ -206,7 +206,11 @@ class _Counts:
 
     def refresh(self, contexts: np.ndarray, ids: np.ndarray) -> None:
         self._id_counts += np.bincount(ids, minlength=self._n_ids)
-        pairs, counts = np.unique(contexts << ID_BITS | ids, return_counts=True)
+        # The pairs of most vocabularies fit into 32 bits, which sort twice as fast.
+        narrow = (contexts * self._n_ids + ids).astype(np.min_scalar_type(self._n_ids**2 - 1))
+        distinct, counts = np.unique(narrow, return_counts=True)
+        contexts, ids = np.divmod(distinct.astype(np.int64), self._n_ids)
+        pairs = contexts << ID_BITS | ids
         places = np.searchsorted(self._pairs, pairs)
         is_new = self._pairs.take(places, mode="clip") != pairs
         self._pair_counts[places[~is_new]] += counts[~is_new]

@@ -110,21 +110,21 @@ def _tokenized(rows: Iterator[pa.RecordBatch], encoder: tokens.Encoder) -> Itera
 
 
 def _filled(documents: Iterator[pa.RecordBatch], block_ids: int) -> Iterator[pa.RecordBatch]:
-    """The documents regrouped, so that every batch but the last has just reached ``block_ids``.
+    """The documents regrouped into blocks of ``block_ids``; a shorter rest joins the last one.
 
-    A block pays for learning its model, in time and in bits, so it must not end with a batch.
+    A block pays for learning its model, in time and in bits, so none should be small.
     """
     held, n_held = [], 0
     for batch in documents:
-        while len(batch):
-            ends = n_held + np.cumsum(batch["ids"].value_lengths().to_numpy())
-            n_taken = min(len(batch), np.searchsorted(ends, block_ids) + 1)
-            held.append(batch[:n_taken])
-            batch, n_held = batch[n_taken:], ends[n_taken - 1]
-            if n_held >= block_ids:
-                yield pa.concat_batches(held)
-                held, n_held = [], 0
-    if held:
+        held.append(batch)
+        n_held += len(batch["ids"].flatten())
+        while n_held >= 2 * block_ids:
+            rows = pa.concat_batches(held)
+            ends = np.cumsum(rows["ids"].value_lengths().to_numpy())
+            last = np.searchsorted(ends, block_ids)
+            yield rows[: last + 1]
+            held, n_held = [rows[last + 1 :]], n_held - ends[last]
+    if n_held:
         yield pa.concat_batches(held)
 
 

@@ -217,7 +217,7 @@ def test_counts_that_outgrow_an_entry_are_scaled_down(monkeypatch):
     assert np.array_equal(range_coder.decode(range_coder.encode(ids, 3)), ids)
 
 
-def test_blocks_are_filled_across_batches(spark, word_ids, tmp_path, setting):
+def test_blocks_are_filled_across_batches_and_none_is_short(spark, word_ids, tmp_path, setting):
     text = "the same few words"
     documents = corpus.documents(spark, [(doc_id, text) for doc_id in range(45)])
     with (
@@ -227,7 +227,7 @@ def test_blocks_are_filled_across_batches(spark, word_ids, tmp_path, setting):
         token_files.write(documents, str(tmp_path), WORDS, 2, 10 * len(word_ids(text, 2)))
     blocks = spark.read.parquet(f"{tmp_path}/blocks").orderBy("start_in_part").collect()
     assert [block.doc_ids for block in blocks] == [
-        list(range(45))[first : first + 10] for first in range(0, 45, 10)
+        list(range(*ends)) for ends in [(0, 10), (10, 20), (20, 30), (30, 45)]
     ]
 
 
