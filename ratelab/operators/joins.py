@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
@@ -37,8 +37,7 @@ class LookupTable:
 
     def __init__(self, table: DataFrame, keys: Sequence[str]):
         self.table, self.keys = table, list(keys)
-        width = _bytes(F.struct(*table.columns), table.schema)
-        self.n_bytes = table.agg(F.sum(width)).first()[0] or 0
+        self.n_bytes = table.agg(F.sum(row_bytes(table))).first()[0] or 0
 
     @property
     def is_empty(self) -> bool:
@@ -46,8 +45,7 @@ class LookupTable:
 
     @property
     def is_small(self) -> bool:
-        limit = self.table.sparkSession.conf.get(BROADCAST_SETTING, str(BROADCAST_BYTES))
-        return self.n_bytes <= int(limit)
+        return fits_a_broadcast(self.table.sparkSession, self.n_bytes)
 
     @property
     def hinted(self) -> DataFrame:
@@ -76,6 +74,15 @@ class LookupTable:
         return rows.withColumn("salt", salt).join(copies, [*self.keys, "salt"], how).drop("salt")
 
 
+def row_bytes(table: DataFrame) -> Column:
+    """Roughly the bytes that the table's columns take in a row."""
+    return _bytes(F.struct(*table.columns), table.schema)
+
+
+def fits_a_broadcast(spark: SparkSession, n_bytes: int) -> bool:
+    return n_bytes <= int(spark.conf.get(BROADCAST_SETTING, str(BROADCAST_BYTES)))
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,

@@ -79,11 +79,25 @@ def beside_stored(incoming: DataFrame, stored: DataFrame) -> DataFrame:
     return incoming.join(renamed, list(KEY), "left")
 
 
-def changes_the_store() -> Column:
-    """On the result of ``beside_stored``: the incoming row wins, and is no plain replay."""
+def changes(batch: DataFrame, stored: DataFrame) -> DataFrame:
+    """The batch's last writes that alter the store, each with whether it ``replaces`` a row.
+
+    On equal ``seq`` the batch wins, unless it only replays the stored rate. Both sides go through
+    one hash aggregate, so a single shuffle settles the repeats on either side and compares the two.
+    """
+    old = stored.select(*KEY, F.col("rate").alias("old_rate"), F.col("seq").alias("old_seq"))
+    both = batch.unionByName(old, allowMissingColumns=True).groupBy(*KEY)
+    last = both.agg(
+        *(F.max(name).alias(name) for name in ("seq", "old_seq")),
+        *(F.max_by(name, "seq").alias(name) for name in ("rate", "date")),
+        F.max_by("old_rate", "old_seq").alias("old_rate"),
+    )
     seq, old_seq = F.col("seq"), F.col("old_seq")
     differs = ~F.col("rate").eqNullSafe(F.col("old_rate"))
-    return old_seq.isNull() | (seq > old_seq) | ((seq == old_seq) & differs)
+    is_new = seq.isNotNull() & old_seq.isNull()
+    return last.where(is_new | (seq > old_seq) | ((seq == old_seq) & differs)).select(
+        *schemas.OBSERVATION_COLUMNS, old_seq.isNotNull().alias("replaces")
+    )
 
 
 def merge_actions(incoming: DataFrame, stored: DataFrame) -> DataFrame:

@@ -58,14 +58,15 @@ class Minute(NamedTuple):
     n_rows: int
     earliest: int | None
     latest: int | None
+    n_bytes: int = 0
 
 
-def minutes_of(rows: DataFrame) -> list[Minute]:
+def minutes_of(rows: DataFrame, row_bytes: Column | int = 0) -> list[Minute]:
     """The minutes that the rows fall in. The calendar bounds how many there are."""
     micros = F.unix_micros("timestamp")
     found = (
         rows.groupBy("date", _minute())
-        .agg(F.count("*"), F.min(micros), F.max(micros))
+        .agg(F.count("*"), F.min(micros), F.max(micros), F.sum(F.lit(row_bytes)))
         .withColumn("date", F.col("date").cast("string"))
     )
     return list(map(Minute, *(column.to_pylist() for column in found.toArrow().columns)))

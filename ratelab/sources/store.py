@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratelab import schemas
-from ratelab.operators import versions
+from ratelab.operators import joins, versions
 from ratelab.sources import files, footers, slices, snapshots
 from ratelab.sources.files import Location
 from ratelab.sources.journal import JournaledTable
@@ -164,25 +164,31 @@ def upsert(observations: DataFrame, root: str) -> list[str]:
         layout = _ready_for(keyed, root)
         _append(layout, incoming)
         return sorted(layout.starts, key=str)
-    minutes = slices.minutes_of(keyed)
+    minutes = slices.minutes_of(keyed, joins.row_bytes(keyed.select(*versions.KEY)))
     layout = Layout.listed(observations.sparkSession, root, _days(minutes))
     if shared := layout.slices() & set(map(layout.slice_of, minutes)):
-        with cached(incoming):
-            _merge(incoming, read_slices(layout, shared), slices.during(minutes), layout)
+        _merge(keyed, minutes, read_slices(layout, shared), layout)
     elif minutes:
         _append(layout.cut_for(minutes), incoming)
     return _days(minutes)
 
 
-def _merge(incoming: DataFrame, stored: DataFrame, at_their_times: Column, layout: Layout) -> None:
-    """Write the journal, then append, and only then replace the files that both are read from."""
-    beside = versions.beside_stored(incoming, stored.where(at_their_times))
-    with cached(layout.label(beside.where(versions.changes_the_store()))) as changes:
-        replaces = F.col("old_seq").isNotNull()
-        rewritten, extended, grown = _plan(changes, replaces, layout)
+def _merge(batch: DataFrame, minutes: list[Minute], stored: DataFrame, layout: Layout) -> None:
+    """Write the journal, then append, and only then replace the files that both are read from.
+
+    If the batch's keys are few enough to broadcast, as an hourly batch's are, a stored row with
+    another key reaches the journal without a shuffle.
+    """
+    key, rivals = list(versions.KEY), stored.where(slices.during(minutes))
+    is_small = joins.fits_a_broadcast(batch.sparkSession, sum(one.n_bytes for one in minutes))
+    if is_small:
+        rivals = rivals.join(F.broadcast(batch.select(key)), key, "semi")
+    with cached(layout.label(versions.changes(batch, rivals))) as changes:
+        rewritten, extended, grown = _plan(changes, layout)
         with contextlib.ExitStack() as journal:
             if rewritten:
-                kept = stored.join(changes.where(replaces), list(versions.KEY), "anti")
+                replaced = changes.where("replaces").select(key)
+                kept = stored.join(F.broadcast(replaced) if is_small else replaced, key, "anti")
                 whole = kept.unionByName(changes.select(stored.columns))
                 relabelled = grown.label(whole.where(slices.among(rewritten)))
                 journal.enter_context(_journaled(layout).rewriting(relabelled))
@@ -190,11 +196,9 @@ def _merge(incoming: DataFrame, stored: DataFrame, at_their_times: Column, layou
                 _append(grown, changes.where(slices.among(extended)))
 
 
-def _plan(
-    changes: DataFrame, replaces: Column, layout: Layout
-) -> tuple[set[Slice], set[Slice], Layout]:
+def _plan(changes: DataFrame, layout: Layout) -> tuple[set[Slice], set[Slice], Layout]:
     """The slices to rewrite, those to append to, and the layout with any cuts that they need."""
-    rewritten, n_added = set(), {}
+    rewritten, n_added, replaces = set(), {}, F.col("replaces")
     by_slice = changes.groupBy(F.col("date").cast("string"), slices.COLUMN)
     for *key, n_new, rewrites in by_slice.agg(F.count_if(~replaces), F.max(replaces)).collect():
         n_added[Slice(*key)] = n_new

@@ -1,4 +1,4 @@
-"""How many rows Spark's tasks really read."""
+"""How many rows Spark's tasks really read and shuffle."""
 
 import contextlib
 import uuid
@@ -12,6 +12,14 @@ JOB_GROUP = "spark.jobGroup.id"
 
 def rows_read(spark: SparkSession, action: Callable[[], object]) -> int:
     """The input records of all stages that the action runs: rows of files, and cached batches."""
+    return _total(spark, action, "inputRecords")
+
+
+def rows_shuffled(spark: SparkSession, action: Callable[[], object]) -> int:
+    return _total(spark, action, "shuffleWriteRecords")
+
+
+def _total(spark: SparkSession, action: Callable[[], object], metric: str) -> int:
     context, group = spark.sparkContext, uuid.uuid4().hex
     context.setLocalProperty(JOB_GROUP, group)
     try:
@@ -25,5 +33,5 @@ def rows_read(spark: SparkSession, action: Callable[[], object]) -> int:
     for stage in {stage for job in jobs for stage in job.stageIds}:
         # In a long session Spark forgets skipped stages at once. They have read nothing.
         with contextlib.suppress(Py4JJavaError):
-            n_rows += status.lastStageAttempt(stage).inputRecords()
+            n_rows += getattr(status.lastStageAttempt(stage), metric)()
     return n_rows

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ratelab import schemas
 from ratelab.jobs import forecast, ingest, maintenance
+from ratelab.operators import versions
 from ratelab.sources import files, footers, runs, slices, store
 from tests.building import (
     arrow_table,
@@ -22,7 +23,7 @@ from tests.building import (
     responses,
     rows_of,
 )
-from tests.scans import rows_read
+from tests.scans import rows_read, rows_shuffled
 
 BUSY_ROWS = 3 * 86_400
 
@@ -90,6 +91,37 @@ def test_one_correction_reads_and_rewrites_one_slice(spark, busy_root):
     assert rows_of(merged) == [(BUSY_ROWS, 0.5)]
 
 
+def test_a_small_batch_is_compared_without_shuffling_other_stored_rows(spark, busy_root, setting):
+    replay = a_busy_day(spark).where("seq % 2000 = 0").toArrow()
+    before, batch = data_files(busy_root), spark.createDataFrame(replay)
+    with setting("spark.sql.autoBroadcastJoinThreshold", "-1"):
+        n_shuffled = rows_shuffled(spark, lambda: store.upsert(batch, busy_root))
+    # The batch's minutes, its rows and the stored rows of its keys; the cuts are measured too.
+    assert n_shuffled <= 3 * len(replay) + len(cuts(busy_root, 0))
+    assert data_files(busy_root) == before
+
+
+def test_one_shuffle_finds_what_a_batch_changes(spark):
+    stored = [(code, 1.0, at(), 5) for code in ("fixed", "late", "replayed", "tied", "untouched")]
+    stored += [("fixed", 7.0, at(), 2), ("void", None, at(), 5), ("nan", float("nan"), at(), 5)]
+    batch = [
+        *[("new", 2.0, at(), 8)] * 2,
+        ("new", 3.0, at(), 7),
+        ("fixed", None, at(), 6),
+        ("late", 2.0, at(), 4),
+        ("tied", 2.0, at(), 5),
+        ("replayed", 1.0, at(), 5),
+        *stored[-2:],
+    ]
+    changes = versions.changes(observations(spark, batch), observations(spark, stored))
+    assert plan_of(changes).count("Exchange") == 1
+    assert rows_of(changes, "currency", "rate", "seq", "replaces") == [
+        ("fixed", None, 6, True),
+        ("new", 2.0, 8, False),
+        ("tied", 2.0, 5, True),
+    ]
+
+
 def test_a_growing_day_opens_new_slices_and_a_rewrite_splits_an_overfull_one(spark, root):
     before = data_files(root)
     late_and_new = [("GBP", 1.0, at(hours=hours), 50 + hours) for hours in (1, 2, 4, 20, 23)]
