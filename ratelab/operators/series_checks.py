@@ -37,26 +37,12 @@ def stale_runs(rates: DataFrame, least_seconds: int = DAY) -> DataFrame:
     Such a run cannot lie inside one slice of that length, so only each slice's opening and
     closing piece can belong to it.
     """
-    in_slice = Window.partitionBy("currency", "slice").orderBy("timestamp")
-    pieces = (
-        rates.withColumn("slice", period_number("timestamp", least_seconds))
-        .withColumn("changed", F.col("rate") != F.lag("rate").over(in_slice))
-        .withColumn("closes_slice", F.lead("timestamp").over(in_slice).isNull())
-        .withColumn("piece", F.count_if("changed").over(in_slice))
-        .groupBy("currency", "slice", "piece", "rate")
-        .agg(
-            F.min("timestamp").alias("first_timestamp"),
-            F.max("timestamp").alias("last_timestamp"),
-            F.count("*").alias("n_obs"),
-            F.bool_or("closes_slice").alias("closes_slice"),
-        )
-        .where((F.col("piece") == 0) | F.col("closes_slice"))
-    )
+    pieces = _outer_pieces(rates, least_seconds)
     in_series = Window.partitionBy("currency").orderBy("first_timestamp")
-    continues = (F.col("piece") == 0) & F.col("rate").eqNullSafe(F.lag("rate").over(in_series))
+    continues = F.col("opens_slice") & F.col("rate").eqNullSafe(F.lag("rate").over(in_series))
     return (
         pieces.withColumn("starts_run", ~continues)
-        .withColumn("is_last", F.lead("piece").over(in_series).isNull())
+        .withColumn("is_last", F.lead("n_obs").over(in_series).isNull())
         .withColumn("run", F.count_if("starts_run").over(in_series))
         .groupBy("currency", "run", "rate")
         .agg(
@@ -103,3 +89,42 @@ def spikes(
         .withColumn("direction", direction)
         .where(F.col("direction").isNotNull())
     )
+
+
+def _outer_pieces(rates: DataFrame, slice_seconds: int) -> DataFrame:
+    """The first and the last stretch of one rate in each slice, or the one that fills it.
+
+    A piece is read off its first and last row as the sorted rows pass. Grouping by piece would
+    hold an entry for every change of rate, which in a busy series is nearly every row.
+    """
+    in_slice = Window.partitionBy("currency", "slice").orderBy("timestamp")
+    rate, position = F.col("rate"), F.col("position")
+    starts, ends, closes_slice = F.col("starts"), F.col("ends"), F.col("closes_slice")
+
+    def at_start(name: str) -> Column:
+        return F.when(starts, F.col(name)).otherwise(F.lag(name).over(in_slice))
+
+    return (
+        rates.withColumn("slice", period_number("timestamp", slice_seconds))
+        .withColumns(
+            {
+                "position": F.row_number().over(in_slice),
+                "starts": F.coalesce(rate != F.lag(rate).over(in_slice), F.lit(True)),
+                "ends": F.coalesce(rate != F.lead(rate).over(in_slice), F.lit(True)),
+                "closes_slice": F.lead("timestamp").over(in_slice).isNull(),
+            }
+        )
+        # This makes a piece's two ends neighbours. One of a single row stays only at an edge.
+        .where((starts != ends) | (position == 1) | closes_slice)
+        .withColumns({f"first_{name}": at_start(name) for name in ("timestamp", "position")})
+        .withColumn("opens_slice", F.col("first_position") == 1)
+        .where(ends & (F.col("opens_slice") | closes_slice))
+        .select(
+            "currency",
+            "rate",
+            "first_timestamp",
+            F.col("timestamp").alias("last_timestamp"),
+            (position - F.col("first_position") + 1).alias("n_obs"),
+            "opens_slice",
+        )
+    )

@@ -1,4 +1,4 @@
-"""How many rows Spark's tasks really read and shuffle."""
+"""How many rows Spark's tasks really read and shuffle, and what that takes."""
 
 import contextlib
 import uuid
@@ -19,6 +19,15 @@ def rows_shuffled(spark: SparkSession, action: Callable[[], object]) -> int:
     return _total(spark, action, "shuffleWriteRecords")
 
 
+def tasks_run(spark: SparkSession, action: Callable[[], object]) -> int:
+    return _total(spark, action, "numCompleteTasks")
+
+
+def memory_used(spark: SparkSession, action: Callable[[], object]) -> int:
+    """The peak bytes of each task's sorts and hash tables, added up."""
+    return _total(spark, action, "peakExecutionMemory")
+
+
 def _total(spark: SparkSession, action: Callable[[], object], metric: str) -> int:
     context, group = spark.sparkContext, uuid.uuid4().hex
     context.setLocalProperty(JOB_GROUP, group)

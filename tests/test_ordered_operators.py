@@ -6,9 +6,13 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from ratelab import workspace
 from ratelab.functions.times import DAY, HOUR
 from ratelab.operators import daily, joins, ordering, series_checks
+from ratelab.plans import monitoring
+from ratelab.sources import tables
 from tests.building import at, closes, day, epoch, frame, observations, plan_of, rows_of
+from tests.scans import memory_used, tasks_run
 
 RATES = "currency string, timestamp timestamp, rate double, seq bigint"
 
@@ -57,6 +61,48 @@ def test_stale_runs(spark, quotes, least_seconds):
     assert rows_of(found) == expected != []
 
 
+def test_stale_runs_in_every_pattern_of_changes(spark):
+    quotes, expected = [], []
+    for rates in itertools.product([1.0, 2.0], repeat=10):
+        code = "".join(str(int(rate)) for rate in rates)
+        rows = [(code, at(hours=6 * (n + 3)), rate, n) for n, rate in enumerate(rates)]
+        quotes += rows
+        for rate, run in itertools.groupby(rows, key=lambda row: row[2]):
+            run = list(run)
+            if len(run) > 4:
+                expected.append((code, run[0][1], run[-1][1], len(run), rate, run[-1] == rows[-1]))
+    assert rows_of(series_checks.stale_runs(frame(spark, quotes, RATES))) == expected != []
+
+
+def test_stale_runs_take_no_memory_for_each_change_of_rate(spark):
+    def memory(rate):
+        rates = spark.range(0, 3 * DAY, numPartitions=1).select(
+            F.lit("BUSY").alias("currency"),
+            F.timestamp_seconds("id").alias("timestamp"),
+            rate.cast("double").alias("rate"),
+        )
+        return memory_used(spark, series_checks.stale_runs(rates).collect)
+
+    assert 0 < memory(F.col("id") + 1) < 1.1 * memory(F.floor(F.col("id") / HOUR) + 1)
+
+
+def test_stale_runs_of_a_larger_store_take_more_tasks(spark, quotes, tmp_path, monkeypatch):
+    stored = observations(spark, [(code, rate, time, seq) for code, time, rate, seq in quotes])
+    stored.coalesce(1).write.parquet(tables.path(tmp_path, "observations"))
+    expected = rows_of(series_checks.stale_runs(frame(spark, quotes, RATES)))
+    own = spark.newSession()
+    own.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1b")
+    before = own.conf.getAll
+
+    def run():
+        assert rows_of(monitoring.stale_rate_runs(own, str(tmp_path))) == expected != []
+
+    n_tasks = tasks_run(own, run)
+    monkeypatch.setattr(workspace, "TASK_BYTES", 100, raising=False)
+    assert tasks_run(own, run) > 2 * n_tasks
+    assert own.conf.getAll == before
+
+
 def test_gaps(spark, quotes):
     expected = [
         (before[0], before[1], after[1], seconds, seconds // HOUR - 1)
